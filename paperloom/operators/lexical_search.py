@@ -98,43 +98,66 @@ def _score_contenders(index: LexicalIndex, questions: DataFrame, k: int, bm25: B
     term's weight plus the most that the weaker terms can add reaches this score.
     """
     asked_terms = questions.selectExpr("question", "explode(split(question, ' ')) AS term")
-    profiles = (
-        index.weights(bm25, only=asked_terms)
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS profile"))
-        .withColumn("fingerprint", F.xxhash64("profile"))
+    profiles, popular, common = together(
+        questions.sparkSession,
+        lambda: _profiles(index.weights(bm25, only=asked_terms), k),
+        lambda: HotKeys.find(asked_terms, "term"),
+        lambda: common_terms(index.terms(), index.stats()),
     )
-    # Documents with the same weights tie for every question, so only the first k of them can be returned.
-    profiles = spread(materialize(top_k(profiles, ["fingerprint", "profile"], ["id"], k).select("id", "profile")), "id")
-    postings = profiles.selectExpr("id", "inline(profile)")
-
+    postings = profiles.selectExpr("document_no", "inline(profile)")
     bounds = (
-        top_k(postings.drop("id"), ["term"], [F.desc("weight")], k)
+        top_k(postings.select("term", "weight"), ["term"], [F.desc("weight")], k)
         .groupBy("term")
         .agg(F.expr("max(weight) AS highest"), F.expr(f"max(if(rank = {k}, weight, 0)) AS kth"))
     )
-    to_reach = "max(kth) OVER (PARTITION BY question)"
-    from_weaker = "sum(highest) OVER (PARTITION BY question ORDER BY highest, term) - highest"
-    needs = (
-        HotKeys.find(asked_terms, "term")
-        .join(asked_terms, bounds)
-        .withColumn("needed", F.expr(f"{to_reach} - {effort} * ({from_weaker}) - {TIE_MARGIN}"))
-        .where("needed <= highest")
-        .select("question", "term", "needed")
-    )
-    contenders = (
-        common_terms(index.terms(), index.stats())
-        .join(postings, needs, spread_by=["id"])
+    demands = _demands(popular.join(asked_terms, bounds), effort)
+    scored = (
+        common.join(postings, demands.selectExpr("question_no", "keys", "inline(needs)"), spread_by=["document_no"])
         .where("weight >= needed")
-        .select("question", "id")
+        .select("question_no", "keys", "document_no")
+        .repartition("document_no")
         .distinct()
+        .join(profiles.select("document_no", "id", "weight_by_key"), "document_no")
+        .selectExpr("*", "explode(keys) AS key")
+        .where("weight_by_key[key] > 0")
+        .groupBy("question_no", "document_no", "id")
+        .agg(F.expr("sum(weight_by_key[key]) AS score"))
+    )
+    return top_scores(scored, k, ["question_no"]).join(demands.select("question_no", "question"), "question_no")
+
+
+def _profiles(weights: DataFrame, k: int) -> DataFrame:
+    """One numbered row per document, with its weights as a list by term and as a map by the term's hash.
+
+    Documents with the same weights tie for every question, so only the first k of them can be returned.
+    """
+    profiles = (
+        weights.groupBy("id")
+        .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS profile"))
+        .withColumn("fingerprint", F.xxhash64("profile"))
     )
-    scored = contenders.join(profiles.selectExpr("id", "map_from_entries(profile) AS weights"), "id").selectExpr(
-        "question",
+    numbered = top_k(profiles, ["fingerprint", "profile"], ["id"], k).selectExpr(
+        "monotonically_increasing_id() AS document_no",
         "id",
-        "aggregate(split(question, ' '), 0d, (score, term) -> score + coalesce(weights[term], 0d)) AS score",
+        "profile",
+        "map_from_arrays(transform(profile.term, term -> xxhash64(term)), profile.weight) AS weight_by_key",
+    )
+    return spread(materialize(numbered), "document_no")
+
+
+def _demands(bounded_terms: DataFrame, effort: float) -> DataFrame:
+    """One numbered row per question: its terms' hashes, and the weight ``needed`` of each term that can have it."""
+    to_reach = "max(kth) OVER (PARTITION BY question)"
+    from_weaker = "sum(highest) OVER (PARTITION BY question ORDER BY highest, term) - highest"
+    demands = (
+        bounded_terms.withColumn("needed", F.expr(f"{to_reach} - {effort}d * ({from_weaker}) - {TIE_MARGIN}"))
+        .groupBy("question")
+        .agg(
+            F.expr("sort_array(collect_list(xxhash64(term))) AS keys"),
+            F.expr("collect_list(struct(term, needed)) FILTER (WHERE needed <= highest) AS needs"),
+        )
     )
-    return top_scores(scored, k, ["question"])
+    return spread(materialize(demands.withColumn("question_no", F.monotonically_increasing_id())), "question_no")
 
 
 def _score_all_matches(index: LexicalIndex, asked: DataFrame, ranking: Ranking, bm25: Bm25) -> DataFrame:

@@ -1,7 +1,6 @@
 """The cache of documents and extracted texts that lets a corpus build resume."""
 
 import math
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from paperloom.operators.cache_files import DOCUMENTS, TEXTS, match_files
 from paperloom.operators.documents import download
 from paperloom.sources.files import read_cache_folder
 from paperloom.sources.hosts import Host
-from paperloom.sources.storage import materialize, together
+from paperloom.sources.storage import Keep, materialize, together
 from paperloom.sources.store import Store, Table
 
 _SCHEMAS = {
@@ -65,9 +64,7 @@ class PaperCache:
     def add_texts(self, texts: DataFrame) -> None:
         self._add(texts=texts.select("paper_id", "raw_text", "page_lengths"))
 
-    def download_missing(
-        self, papers: DataFrame, host: Host, keep: Callable[[DataFrame], DataFrame] = materialize
-    ) -> DataFrame:
+    def download_missing(self, papers: DataFrame, host: Host, keep: Keep = materialize) -> DataFrame:
         """Downloads the distinct papers that have no document yet, and adds the complete downloads.
 
         Returns the rows of ``download``, which ``keep`` stores so that using them asks the host nothing.

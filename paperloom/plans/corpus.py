@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,13 @@ from paperloom.operators.chunking import Chunker, as_chunk_table, chunk_texts, c
 from paperloom.operators.documents import download, extract, failures, join_pages
 from paperloom.operators.metadata import DEFAULT_SOURCE, PAPER_COLUMNS
 from paperloom.operators.pages import assemble, latest_pages
-from paperloom.operators.skew import spread
+from paperloom.operators.skew import HotKeys, spread
 from paperloom.plans.cache import PaperCache
-from paperloom.sources.files import read_id_file
+from paperloom.sources.files import read_lines
 from paperloom.sources.hosts import Host
-from paperloom.sources.storage import save, staging, together
+from paperloom.sources.storage import Keep, save, staging, together
 
-Keep = Callable[[DataFrame], DataFrame]
+# Stores rows as the named table and returns the stored copy.
 Write = Callable[[str, DataFrame], DataFrame]
 
 
@@ -43,6 +43,7 @@ class Corpus:
     errors: paper_id, stage (lookup, fetch, extract or chunk), error_class and message.
     outcomes: one row per chosen paper, with what became of it and where its text came from.
     counts: n_entries chosen, and n_papers and n_chunks saved.
+    requests: for a build from an ID file, each distinct request with its n_lines and its paper's outcome.
     """
 
     papers: DataFrame
@@ -50,6 +51,7 @@ class Corpus:
     errors: DataFrame
     outcomes: DataFrame
     counts: dict[str, int]
+    requests: DataFrame | None = None
 
 
 def build_corpus(
@@ -79,12 +81,18 @@ def build_corpus(
             chosen = chosen if limit is None else metadata.most_recent(chosen, limit)
             return process_papers(chosen, tools, cache, keep, write)
 
-        requests = keep(look_up(read_id_file(spark, id_file), entries))
+        requests = keep(look_up(read_lines(spark, id_file), entries))
         corpus = process_papers(found_papers(requests), tools, cache, keep, write, unknown_ids(requests))
         fates = requests.select("request", "n_lines", "paper_id").join(corpus.outcomes, "paper_id")
         unknown = requests.where("paper_id IS NULL").selectExpr("request", "n_lines", "'unknown' AS outcome")
-        write("requests", fates.unionByName(unknown, allowMissingColumns=True))
-        return corpus
+        return replace(corpus, requests=write("requests", fates.unionByName(unknown, allowMissingColumns=True)))
+
+
+def resolve_id_file(id_file: str, entries: DataFrame) -> DataFrame:
+    """Checks a file of wanted IDs before a build: each ``request``, whether it was ``found``, and its entry."""
+    requests = metadata.requests_of(read_lines(entries.sparkSession, id_file))
+    resolved = metadata.resolve_requests(requests, entries, HotKeys.find(requests, "request"))
+    return resolved.selectExpr("*", "paper_id IS NOT NULL AS found")
 
 
 def look_up(lines: DataFrame, entries: DataFrame) -> DataFrame:

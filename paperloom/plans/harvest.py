@@ -1,19 +1,26 @@
-"""Harvesting a live metadata service, by search query or by a list of IDs."""
+"""Harvesting a live metadata service, by search query or by a list of IDs.
+
+Each harvest writes three tables: ``feed_pages``, in which a page that could not be had is a row with
+its error; ``rejects``; and ``paper_entries``, which a corpus build takes as it is.
+"""
 
 from dataclasses import dataclass
 from urllib.parse import urlencode
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import decode_utf8
 from paperloom.operators.documents import download
-from paperloom.operators.metadata import requests_of
+from paperloom.operators.metadata import latest_entries, requests_of
 from paperloom.operators.skew import spread
-from paperloom.plans.ingest import read_feed
-from paperloom.sources.feed import ENTRY_FIELDS, FeedFormat, as_harvested, parse_pages
+from paperloom.plans.cache import PaperCache
+from paperloom.sources.feed import ENTRY_FIELDS, FeedFormat, as_harvested, parse_pages, rejects, valid_entries
 from paperloom.sources.hosts import Host, HttpHost, RetryPolicy
-from paperloom.sources.storage import save, staging
+from paperloom.sources.storage import Keep, materialize, save, staging, together
+
+# IDs are numbered within groups of about this many, so that no task has to number them all.
+_IDS_PER_GROUP = 10_000
 
 
 @dataclass(frozen=True)
@@ -24,52 +31,86 @@ class MetadataService:
     host: Host = HttpHost(RetryPolicy(backoff=3.0), connections=1)
     feed: FeedFormat = FeedFormat()
     page_size: int = 100
-
-    def lookup_url(self, request: str) -> Column:
-        return F.concat(F.lit(f"{self.url}?id_list="), F.url_encode(request))
-
-    def page_url(self, query: str, start: Column, size: Column) -> Column:
-        fixed = urlencode({"search_query": query, "sortBy": "submittedDate", "sortOrder": "descending"})
-        return F.format_string("%s&start=%d&max_results=%d", F.lit(f"{self.url}?{fixed}"), start, size)
+    ids_per_page: int = 25
 
 
 def harvest_query(spark: SparkSession, service: MetadataService, query: str, limit: int, out_dir: str) -> DataFrame:
-    """Lands the pages of the ``limit`` newest results of a query, and returns their entries.
+    """The entries of the ``limit`` newest results of a query. The first page tells how many there are."""
+    search = urlencode({"search_query": query, "sortBy": "submittedDate", "sortOrder": "descending"})
 
-    The first page tells how many results there are. ``out_dir`` gets ``feed_pages``, in which a
-    page that could not be had is a row with its error, ``rejects`` and ``paper_entries``.
-    """
-
-    def land(first: int, end: int) -> DataFrame:
-        start = F.col("id")
-        url = service.page_url(query, start, F.least(F.lit(service.page_size), limit - start))
-        requests = spark.range(first, end, service.page_size, 1).withColumn("page_url", url)
-        return _land(requests.selectExpr("id AS page_id", "0L AS harvest_id", "int(id) AS start_index", "page_url"), service)
+    def pages_between(first: int, end: int) -> DataFrame:
+        size = F.expr(f"least({service.page_size}, {limit} - id)")
+        url = F.format_string("%s&start=%d&max_results=%d", F.lit(f"{service.url}?{search}"), "id", size)
+        starts = spark.range(first, max(first, end), service.page_size).withColumn("page_url", url)
+        return starts.selectExpr("id AS page_id", "0L AS harvest_id", "int(id) AS start_index", "page_url")
 
     with staging(spark) as keep:
-        opening = keep(land(0, min(limit, 1)))
-        total = parse_pages(opening, service.feed).agg(F.max("total_results")).first()[0]
-        if limit and total is None:
-            raise RuntimeError(f"The service gave no usable first page: {opening.select('message').first()[0]}")
-        rest = land(service.page_size, max(min(total or 0, limit), service.page_size))
-        return _store_harvest(opening.union(rest), service, out_dir)
+        opening = _land(pages_between(0, 1), service, keep)
+        total = opening.parsed.agg(F.max("total_results")).first()[0]
+        if total is None:
+            raise RuntimeError(f"The service gave no usable first page: {opening.pages.first()['message']}")
+        rest = _land(pages_between(service.page_size, min(total, limit)), service, keep)
+        return _store(opening, rest, out_dir)
 
 
 def harvest_ids(lines: DataFrame, service: MetadataService, out_dir: str) -> DataFrame:
-    """Like ``harvest_query``, with one lookup per distinct request, so a bad ID spoils no other."""
-    requests = requests_of(lines).distinct().withColumn("page_url", service.lookup_url("request"))
-    numbered = requests.selectExpr(
-        "xxhash64(request) AS page_id", "xxhash64(request) AS harvest_id", "0 AS start_index", "page_url"
+    """The entries of the IDs in a table of lines, asked for a page at a time.
+
+    One malformed ID can make the service refuse a whole page. The IDs of a page that gave no entry
+    are therefore asked for again, one by one.
+    """
+
+    def pages_of(batches: DataFrame) -> DataFrame:
+        listed = "concat('?id_list=', url_encode(array_join(ids, ',')), '&max_results=', size(ids))"
+        return batches.withColumn("page_url", F.concat(F.lit(service.url), F.expr(listed))).selectExpr(
+            "xxhash64(ids) AS page_id", "xxhash64(ids) AS harvest_id", "0 AS start_index", "page_url", "ids"
+        )
+
+    requests = requests_of(lines).distinct()
+    group = f"pmod(xxhash64(request), {requests.count() // _IDS_PER_GROUP + 1})"
+    batch = f"(row_number() OVER (PARTITION BY id_group ORDER BY request) - 1) div {service.ids_per_page}"
+    batches = (
+        requests.selectExpr("request", f"{group} AS id_group")
+        .selectExpr("*", f"{batch} AS batch")
+        .groupBy("id_group", "batch")
+        .agg(F.expr("sort_array(collect_list(request)) AS ids"))
     )
-    return _store_harvest(_land(numbered, service), service, out_dir)
+    with staging(lines.sparkSession) as keep:
+        batched = _land(pages_of(batches), service, keep)
+        refused = batched.pages.where("size(ids) > 1").join(valid_entries(batched.parsed), "page_id", "left_anti")
+        singles = refused.selectExpr("explode(ids) AS request").selectExpr("array(request) AS ids")
+        return _store(batched, _land(pages_of(singles), service, keep), out_dir)
 
 
-def _land(requests: DataFrame, service: MetadataService) -> DataFrame:
-    answers = download(requests, service.host, "page_url").withColumn("body", decode_utf8("content"))
-    return answers.selectExpr(*requests.columns, "current_timestamp() AS fetched_at", "body", "error_class", "message")
+def harvest_documents(entries: DataFrame, host: Host, cache_dir: str) -> DataFrame:
+    """Downloads the harvested papers that the cache lacks, and reports the outcome of each download."""
+    papers = materialize(latest_entries(entries).select("paper_id", "title", "pdf_url"))
+    downloads = PaperCache(entries.sparkSession, cache_dir).download_missing(papers, host)
+    return downloads.withColumn("n_bytes", F.expr("bigint(length(content))")).drop("content")
+
+
+@dataclass(frozen=True)
+class _Landed:
+    pages: DataFrame
+    parsed: DataFrame
 
 
-def _store_harvest(pages: DataFrame, service: MetadataService, out_dir: str) -> DataFrame:
-    landed = save(pages, f"{out_dir}/feed_pages").select("page_id", "fetched_at", "body")
-    entries = as_harvested(read_feed(spread(landed, "page_id"), f"{out_dir}/rejects", service.feed))
-    return save(entries.select(*ENTRY_FIELDS, "harvested_at"), f"{out_dir}/paper_entries")
+def _land(requests: DataFrame, service: MetadataService, keep: Keep) -> _Landed:
+    answers = download(requests, service.host, "page_url").withColumn("body", decode_utf8("content"))
+    pages = keep(
+        answers.selectExpr(*requests.columns, "current_timestamp() AS fetched_at", "body", "error_class", "message")
+    )
+    bodies = spread(pages.select("page_id", "fetched_at", "body"), "page_id")
+    return _Landed(pages, keep(parse_pages(bodies, service.feed)))
+
+
+def _store(first: _Landed, second: _Landed, out_dir: str) -> DataFrame:
+    parsed = first.parsed.union(second.parsed)
+    entries = as_harvested(valid_entries(parsed)).select(*ENTRY_FIELDS, "harvested_at")
+    saved, _, _ = together(
+        parsed.sparkSession,
+        lambda: save(entries, f"{out_dir}/paper_entries"),
+        lambda: save(first.pages.union(second.pages), f"{out_dir}/feed_pages"),
+        lambda: save(rejects(parsed), f"{out_dir}/rejects"),
+    )
+    return saved

@@ -10,17 +10,14 @@ from paperloom.operators.cache_files import plan_jobs
 from paperloom.operators.metadata import PAPER_COLUMNS, latest_entries
 from paperloom.plans.cache import PaperCache
 from paperloom.plans.corpus import Tools, build_corpus, save_extracted_corpus, split_good_and_failed
-from paperloom.sources.hosts import Host, RecordedHost
+from paperloom.queries.inputs import recorded_host
+from paperloom.sources.hosts import Host
 from paperloom.sources.storage import materialize, new_folder, save, staging, together
 from paperloom.sources.tables import read_table
 
 _FINGERPRINT = ("bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256")
 
 
-def recorded_host(spark: SparkSession, data_dir: str) -> RecordedHost:
-    return RecordedHost(read_table(spark, data_dir, "fetch_responses"))
-
-
 def build_corpus_by_category(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, category: str = "cs.CL", limit: int = 1000
 ) -> DataFrame:

@@ -9,8 +9,7 @@ from paperloom.operators.metrics import relevant_grades, with_ndcg, with_recall
 from paperloom.operators.skew import spread
 from paperloom.plans import evaluation
 from paperloom.plans.search import Retriever
-from paperloom.queries.inputs import by_id, current_papers, papers_of_passages
-from paperloom.queries.lexical import passage_texts
+from paperloom.queries.inputs import by_id, current_papers, papers_of_passages, passage_texts
 from paperloom.sources.storage import new_folder
 from paperloom.sources.tables import read_table
 

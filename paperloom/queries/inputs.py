@@ -1,10 +1,11 @@
-"""The standard tables in the shapes that the search operators take."""
+"""The standard tables in the shapes that the operators take."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.functions.ids import base_id
 from paperloom.operators.metadata import current_entries, with_search_text
 from paperloom.operators.skew import spread
+from paperloom.sources.hosts import RecordedHost
 from paperloom.sources.storage import materialize
 from paperloom.sources.tables import read_table
 
@@ -14,6 +15,14 @@ def by_id(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).withColumnRenamed("chunk_id", "id")
 
 
+def recorded_host(spark: SparkSession, data_dir: str) -> RecordedHost:
+    return RecordedHost(read_table(spark, data_dir, "fetch_responses"))
+
+
+def passage_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(by_id(spark, data_dir, "passages").select("id", "text"), "id")
+
+
 def papers_of_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_id(spark, data_dir, "passages").select("id", base_id("paper_id").alias("base_id"))
 

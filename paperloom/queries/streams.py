@@ -6,7 +6,7 @@ Run again with the same ``out_dir``, they process only the files that have lande
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.plans.corpus import Tools
-from paperloom.queries.corpus import recorded_host
+from paperloom.queries.inputs import recorded_host
 from paperloom.sources.storage import new_folder
 from paperloom.sources.tables import read_table, stream_table
 from paperloom.streaming.corpus import CorpusGrowth, TextAssembly

@@ -10,7 +10,7 @@ from paperloom.sources.storage import hadoop_path
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def read_id_file(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text file, or a folder of them, as one ``line`` per row."""
     return spark.read.text(path).toDF("line")
 

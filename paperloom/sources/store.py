@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperloom.sources.storage import empty_table, hadoop_path, save
+from paperloom.sources.storage import empty_table, hadoop_path, read_file, save, write_file
 
 # This many folders of one level are rewritten as one folder of the next level.
 FAN_IN = 8
@@ -172,20 +172,12 @@ class Store:
         by_name = file_system.globStatus(pattern)
         if not by_name:
             return _Manifest()
-        stream = file_system.open(by_name[len(by_name) - 1].getPath())
-        try:
-            saved = json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        saved = json.loads(read_file(self.spark, by_name[len(by_name) - 1].getPath().toString()))
         return _Manifest(saved["version"], [_Folder(**folder) for folder in saved["folders"]], saved["schemas"])
 
     def _publish(self, manifest: _Manifest) -> None:
         file_system, draft = hadoop_path(self.spark, f"{self.path}/_manifests/{uuid.uuid4().hex}.draft")
         _, final = hadoop_path(self.spark, f"{self.path}/_manifests/{manifest.version:012d}.json")
-        stream = file_system.create(draft)
-        try:
-            stream.write(json.dumps(asdict(manifest)).encode())
-        finally:
-            stream.close()
+        write_file(self.spark, draft.toString(), json.dumps(asdict(manifest)).encode())
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise RuntimeError(f"Another writer has committed version {manifest.version} of {self.path}")

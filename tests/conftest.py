@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
+from tests.helpers import AT_SCALE, configured
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Enough rows for learned models to be judged."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
@@ -52,3 +59,10 @@ def data_dir(request):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(params=["sample", "awkward", "awkward_at_scale", "empty"])
+def any_dir(request, spark):
+    """Every kind of input, including the awkward one on the paths that are meant for large tables."""
+    with configured(spark, AT_SCALE if request.param.endswith("at_scale") else {}):
+        yield request.getfixturevalue(f"{request.param.partition('_')[0]}_dir")

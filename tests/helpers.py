@@ -113,7 +113,8 @@ def share_right(rows, exact, query="query_id", document="chunk_id", k=10):
         assert all(_close(hit["score"], exact[key][hit[document]]) for hit in hits)
         lowest = min(sorted(exact[key].values(), reverse=True)[:k])
         right += sum(hit["score"] >= lowest - 1e-6 for hit in hits)
-    return right / sum(min(k, len(scores)) for scores in exact.values())
+    wanted = sum(min(k, len(scores)) for scores in exact.values())
+    return right / wanted if wanted else 1.0
 
 
 def _type_name(kind):
