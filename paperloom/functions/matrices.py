@@ -24,6 +24,27 @@ def list_owners(lists: ArrowColumn) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), list_lengths(lists))
 
 
+def flat_values(lists: ArrowColumn) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists))
+
+
+def number_terms(lists: ArrowColumn, vocabulary: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    """For each listed term that the vocabulary has: the row that lists it, and its place in the vocabulary."""
+    numbers = np.asarray(pc.index_in(pc.list_flatten(lists), vocabulary).fill_null(-1), dtype=np.int64)
+    return list_owners(lists)[numbers >= 0], numbers[numbers >= 0]
+
+
+def places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """For sorted values, how many equal ones precede each."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of many ranges, end to end: for each the number of its range, and the member itself."""
+    source = np.repeat(np.arange(len(lengths)), lengths)
+    return source, np.arange(len(source)) + (starts + lengths - np.cumsum(lengths))[source]
+
+
 def to_matrix(vectors: ArrowColumn) -> np.ndarray:
     """Equally long vectors as the rows of a matrix of doubles."""
     values = np.asarray(pc.list_flatten(vectors), dtype=np.float64)

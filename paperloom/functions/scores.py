@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paperloom.functions.matrices import places_in_runs
+
 # Scores that are further apart than this never tie.
 TIE_MARGIN = 2e-6
 
@@ -38,10 +40,14 @@ def best_columns(scores: np.ndarray, k: int, groups: np.ndarray | None = None) -
         contending &= untied >= np.partition(untied, kth, axis=1)[:, [kth]]
 
     rows, columns = np.divmod(np.flatnonzero(contending), n_columns)
-    order = np.lexsort((columns, -millionths_array(scores[rows, columns]), rows))
+    best = best_pairs(rows, scores[rows, columns], k, None if groups is None else groups[columns])
+    return rows[best], columns[best]
+
+
+def best_pairs(rows: np.ndarray, scores: np.ndarray, k: int, groups: np.ndarray | None = None) -> np.ndarray:
+    """``best_columns`` for a list of scored pairs: the places of each row's k best; ties go to the earlier."""
+    order = np.lexsort((-millionths_array(scores), rows))
     if groups is not None:
-        _, firsts = np.unique((rows * (groups[-1] + 1) + groups[columns])[order], return_index=True)
+        _, firsts = np.unique((rows << 32 | groups)[order], return_index=True)
         order = order[np.sort(firsts)]
-    rows, columns = rows[order], columns[order]
-    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-    return rows[kept], columns[kept]
+    return order[places_in_runs(rows[order]) < k]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from paperloom.functions.matrices import list_lengths, slices, to_lists, to_matrix, unit_rows
 from paperloom.functions.vectors import EMBEDDING_WIDTH, cosine, dot, is_usable, unit, vector_sum
 from paperloom.models.encoders import Encoder, TokenEncoder
-from paperloom.operators.matching import Ranking, collect_if_small, match_broadcast, match_within_cells
+from paperloom.operators.matching import Ranking, collect_if_small, exhaustive, match_broadcast, match_within_cells
 from paperloom.operators.ranking import top_scores
 from paperloom.sources.storage import materialize
 
@@ -111,6 +111,9 @@ def cosine_scorer(documents: pa.Table) -> Callable[[pa.Table], np.ndarray]:
     return scores
 
 
+BY_COSINE = exhaustive(cosine_scorer)
+
+
 def exact_search(documents: DataFrame, queries: DataFrame, ranking: Ranking) -> DataFrame:
     """Each query's nearest documents by exact cosine.
 
@@ -120,10 +123,10 @@ def exact_search(documents: DataFrame, queries: DataFrame, ranking: Ranking) ->
     queries = queries.select(*ranking.query_columns, "embedding")
     few = collect_if_small(queries)
     if few is not None:
-        return match_broadcast(documents, few, queries.schema, cosine_scorer, ranking)
+        return match_broadcast(documents, few, queries.schema, BY_COSINE, ranking)
     one_cell = F.lit(0)
     return match_within_cells(
-        documents.withColumn("cell", one_cell), queries.withColumn("cell", one_cell), cosine_scorer, ranking
+        documents.withColumn("cell", one_cell), queries.withColumn("cell", one_cell), BY_COSINE, ranking
     )
 
 

@@ -1,17 +1,20 @@
 """Learning a text encoder from the texts alone, by latent semantic analysis (Deerwester et al. 1990)."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import list_owners, to_lists, to_matrix
+from paperloom.functions.matrices import number_terms, to_lists, to_matrix
 from paperloom.functions.text import terms
 from paperloom.models.encoders import TermVectorEncoder
 from paperloom.operators.summation import MAX_MODEL_NUMBERS, sum_over_batches
 from paperloom.sources.storage import save, together
 
+_READS_PER_SENT_ROW = 8
+
 
 def train_encoder(
     texts: DataFrame, width: int = 64, max_terms: int = 100_000, min_df: int = 2, passes: int = 3, seed: int = 42
@@ -36,6 +39,8 @@ def train_encoder(
 
     vectors = np.zeros((len(vocabulary), width), np.float32)
     if rank := min(width, len(vocabulary), n_texts):
+        # A task sends on one row per term, so it should have read several times as many.
+        bags = bags.coalesce(math.ceil(known["df"].to_numpy().mean() / _READS_PER_SENT_ROW))
         basis = np.random.default_rng(seed).standard_normal((len(vocabulary), rank))
         for _ in range(passes):
             basis, _, _ = np.linalg.svd(_times_gram(bags, vocabulary, idf, basis), full_matrices=False)
@@ -58,8 +63,7 @@ def _times_gram(bags: DataFrame, vocabulary: pa.Array, idf: np.ndarray, basis: n
     axes = np.ascontiguousarray(basis.T)
 
     def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        found = pc.index_in(batch["terms"].flatten(), vocabulary).fill_null(-1).to_numpy()
-        term, text = found[found >= 0].astype(np.int64), list_owners(batch["terms"])[found >= 0]
+        text, term = number_terms(batch["terms"], vocabulary)
         weight = idf[term] / np.sqrt(np.bincount(text, idf[term] ** 2))[text]
         for column, axis in enumerate(axes):
             projected = np.bincount(text, weight * axis[term])

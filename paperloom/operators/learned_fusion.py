@@ -1,52 +1,73 @@
 """Learning from relevance judgments how to weigh lexical and dense evidence."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperloom.functions.matrices import to_matrix
 from paperloom.operators.fusion import RANK_CONSTANT, RETRIEVERS
 from paperloom.operators.ranking import top_scores
+from paperloom.operators.summation import sum_over_batches
+from paperloom.sources.storage import save
+
+_PER_SIDE = {
+    "found": "sign({side}_rank)",
+    "scaled": "{side}_scaled",
+    "scaled_squared": "pow({side}_scaled, 2)",
+    "reciprocal_rank": f"{RANK_CONSTANT} / ({RANK_CONSTANT} + {{side}}_rank)",
+    "discount": "1 / log2(1 + {side}_rank)",
+}
+
+# What the model sees of a candidate; null counts as 0. None of it depends on the range of an engine's scores.
+FEATURES = {
+    "constant": "1",
+    **{f"{side}_{name}": value.format(side=side) for side in RETRIEVERS for name, value in _PER_SIDE.items()},
+    "both_found": "sign(lexical_rank) * sign(dense_rank)",
+    "both_scaled": "lexical_scaled * dense_scaled",
+}
+
+
+@dataclass(frozen=True)
+class FusionRanker:
+    """A weight for each of FEATURES. Candidates need both sides' ranks and scaled scores."""
+
+    weights: Mapping[str, float]
+
+    @classmethod
+    def train(cls, candidates: DataFrame, relevant: DataFrame, ridge: float = 1.0) -> "FusionRanker":
+        """Regresses the gain of each candidate on its features. Unjudged candidates have no gain.
+
+        Ordering by expected gain maximises expected DCG (Cossock and Zhang 2006), and the normal
+        equations need a single pass. The ``ridge`` pulls the weights towards reciprocal rank fusion,
+        which is therefore what few or no examples give.
+        """
+        values = ", ".join(f"coalesce({value}, 0d)" for value in [*FEATURES.values(), "pow(2, grade) - 1"])
+        examples = candidates.join(relevant, ["query_id", "id"], "left").selectExpr(f"array({values}) AS example")
+
+        def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            rows = to_matrix(batch["example"])
+            total += rows[:, :-1].T @ rows
+
+        moments = sum_over_batches(examples, add_batch, (len(FEATURES), len(FEATURES) + 1))
+        gram, with_gain = moments[:, :-1], moments[:, -1]
+        weights = prior = np.array([name.endswith("reciprocal_rank") for name in FEATURES], float)
+        if with_gain.any():
+            weights = np.linalg.solve(gram + ridge * np.eye(len(FEATURES)), with_gain + ridge * prior)
+        return cls(dict(zip(FEATURES, weights.tolist())))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FusionRanker":
+        return cls(dict(spark.read.schema("feature string, weight double").parquet(path).take(len(FEATURES))))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        table = pa.table({"feature": list(self.weights), "weight": list(self.weights.values())})
+        save(spark.createDataFrame(table).coalesce(1), path)
 
-# What the model sees of a candidate. None of it depends on the range of an engine's scores.
-FEATURES = (
-    *(
-        f"coalesce({feature}, 0d)"
-        for side in RETRIEVERS
-        for feature in (
-            f"sign({side}_rank)",
-            f"{side}_scaled",
-            f"pow({side}_scaled, 2)",
-            f"{RANK_CONSTANT} / ({RANK_CONSTANT} + {side}_rank)",
-            f"1 / log2(1 + {side}_rank)",
-        )
-    ),
-    "coalesce(sign(lexical_rank) * sign(dense_rank), 0d)",
-    "coalesce(lexical_scaled * dense_scaled, 0d)",
-)
-
-
-def train_ranker(candidates: DataFrame, relevant: DataFrame, ridge: float = 1e-3) -> LinearRegressionModel | None:
-    """Regresses the gain of each candidate on FEATURES, over the queries that ``relevant`` covers.
-
-    Ordering by expected gain maximises expected DCG (Cossock and Zhang 2006), and the normal
-    equations need a single pass. Gives None if those queries have no candidates.
-    """
-    examples = (
-        candidates.join(relevant.select("query_id").distinct(), "query_id", "left_semi")
-        .join(relevant, ["query_id", "id"], "left")
-        .select(
-            array_to_vector(F.expr(f"array({', '.join(FEATURES)})")).alias("features"),
-            F.expr("pow(2, coalesce(grade, 0)) - 1 AS label"),
-        )
-    )
-    if examples.isEmpty():
-        return None
-    return LinearRegression(solver="normal", regParam=ridge).fit(examples)
-
-
-def fuse_by_model(candidates: DataFrame, model: LinearRegressionModel, k: int) -> DataFrame:
-    """Each query's k candidates of highest predicted gain, computed as a plain column expression."""
-    terms = (f"double({float(weight)!r}) * {feature}" for weight, feature in zip(model.coefficients, FEATURES))
-    score = F.round(F.expr(" + ".join(terms)) + model.intercept, 6)
-    return top_scores(candidates.withColumn("score", score), k)
+    def rank(self, candidates: DataFrame, k: int) -> DataFrame:
+        """Each query's k candidates of highest predicted gain."""
+        terms = (f"{weight!r}d * coalesce({FEATURES[name]}, 0d)" for name, weight in self.weights.items())
+        return top_scores(candidates.withColumn("score", F.expr(f"rint(({' + '.join(terms)}) * 1e6) / 1e6")), k)

@@ -1,64 +1,36 @@
-"""The BM25 formula (Robertson and Zaragoza 2009) and a stored inverted index that can be updated."""
+"""A stored inverted index that can be updated."""
 
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import tokens
+from paperloom.operators.bm25 import Bm25, CorpusStats
 from paperloom.operators.skew import HotKeys
 from paperloom.settings import HOT_KEY_ROWS
 from paperloom.sources.storage import together
 from paperloom.sources.store import Store, Table
 
 
-@dataclass(frozen=True)
-class Bm25:
-    """k1 sets how soon repeating a term stops helping, b how much long documents are penalised."""
-
-    k1: float = 1.2
-    b: float = 0.75
-
-    def weight(self, idf, tf, relative_length):
-        """What one term adds to a document's score. Takes columns or NumPy arrays alike."""
-        return idf * tf * (self.k1 + 1) / (tf + self.k1 * (1 - self.b + self.b * relative_length))
-
-
-@dataclass(frozen=True)
-class CorpusStats:
-    """Documents without tokens count too."""
-
-    n_docs: int
-    n_tokens: int
-
-    @property
-    def avgdl(self) -> float:
-        return self.n_tokens / self.n_docs if self.n_tokens else 1.0
-
-    def idf(self, df: str = "df") -> Column:
-        return F.expr(f"ln(1 + ({self.n_docs} - {df} + 5e-1) / ({df} + 5e-1))")
-
-    def idf_array(self, df: np.ndarray) -> np.ndarray:
-        return np.log(1 + (self.n_docs - df + 0.5) / (df + 0.5))
+def count_terms(bags: DataFrame, *kept: str) -> DataFrame:
+    """One row per distinct ``term`` of each row's ``tokens``, with its count ``tf`` and the kept columns.
 
-
-def postings_of(documents: DataFrame) -> DataFrame:
-    """``(term, id, tf, dl, stored_at)`` for each distinct token of each ``text``.
-
-    Terms are counted as runs in the document's sorted tokens, which needs no shuffle.
+    Terms are counted as runs in the row's sorted tokens, which needs no shuffle.
     """
-    stored_at = "stored_at" if "stored_at" in documents.columns else "timestamp(NULL) AS stored_at"
     ends = "filter(sequence(1, size(bag), 1), i -> NOT get(bag, i - 1) <=> get(bag, i))"
     runs = "transform(ends, (e, j) -> struct(get(bag, e - 1) AS term, e - coalesce(get(ends, j - 1), 0) AS tf))"
     return (
-        documents.withColumn("bag", F.sort_array(tokens("text")))
-        .selectExpr("id", stored_at, "bag", f"if(size(bag) > 0, {ends}, NULL) AS ends")
-        .selectExpr("id", "stored_at", "size(bag) AS dl", "bag", "ends")
-        .selectExpr(f"inline({runs})", "id", "dl", "stored_at")
+        bags.selectExpr(*kept, "sort_array(tokens) AS bag")
+        .selectExpr("*", f"if(size(bag) > 0, {ends}, NULL) AS ends")
+        .selectExpr(f"inline({runs})", *kept)
     )
 
 
+def _postings_of(documents: DataFrame) -> DataFrame:
+    stored_at = "stored_at" if "stored_at" in documents.columns else "timestamp(NULL) AS stored_at"
+    bags = documents.withColumn("tokens", tokens("text")).selectExpr("id", "size(tokens) AS dl", stored_at, "tokens")
+    return count_terms(bags, "id", "dl", "stored_at")
+
+
 def _sum_terms(changes: DataFrame) -> DataFrame:
     return changes.groupBy("term").agg(
         F.expr("sum(df) AS df"),
@@ -101,7 +73,7 @@ class LexicalIndex:
         with self.store.commit(version, replace) as commit:
             postings, documents, gone = together(
                 self.store.spark,
-                lambda: commit.write("postings", postings_of(added)),
+                lambda: commit.write("postings", _postings_of(added)),
                 lambda: commit.write("documents", added.drop("text")),
                 lambda: None if removed is None else commit.remove(removed.select("id")),
             )
@@ -129,18 +101,10 @@ class LexicalIndex:
     def stats(self) -> CorpusStats:
         return CorpusStats(*self.store.read("corpus_stats").select("n_docs", "n_tokens").first())
 
-    def weights(self, bm25: Bm25 = Bm25(), only: DataFrame | None = None) -> DataFrame:
-        """The postings, or those of ``only`` these terms, with their ``df`` and BM25 ``weight``."""
+    def weights(self, bm25: Bm25 = Bm25()) -> DataFrame:
+        """The postings with their term's ``df`` and their BM25 ``weight``."""
         stats, terms = self.stats(), self.terms().select("term", "df")
-        if only is not None:
-            terms = terms.join(only.select("term").distinct(), "term", "left_semi")
-        weight = bm25.weight(stats.idf(), F.col("tf"), F.col("dl") / stats.avgdl)
-        common = common_terms(terms, stats)
+        can_be_hot = stats.n_docs > HOT_KEY_ROWS.get(self.store.spark)
+        common = HotKeys.find(terms, "term", weight="df") if can_be_hot else HotKeys("term")
+        weight = stats.idf() * bm25.saturation(F.col("tf"), F.col("dl") / stats.avgdl)
         return common.join(self.postings(), terms, spread_by=["id"]).withColumn("weight", weight)
-
-
-def common_terms(terms: DataFrame, stats: CorpusStats) -> HotKeys:
-    """The terms whose postings have to be split in a join."""
-    if stats.n_docs <= HOT_KEY_ROWS.get(terms.sparkSession):
-        return HotKeys("term")
-    return HotKeys.find(terms, "term", weight="df")

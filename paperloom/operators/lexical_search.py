@@ -1,226 +1,198 @@
 """BM25 search. Documents are ``(id, text)`` and queries ``(query_id, text)``.
 
-A small table of queries is sent to the documents and scored there. A large one is joined with the
-postings by term, skipping those that cannot lift a document into the top k.
+A small table of queries is sent to all documents. For a large one the documents are dealt into
+cells, and each query is joined to the cells that hold its telling terms.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+import math
+from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import list_owners
 from paperloom.functions.scores import TIE_MARGIN
 from paperloom.functions.text import terms, tokens
-from paperloom.operators.lexical_index import Bm25, CorpusStats, LexicalIndex, common_terms
-from paperloom.operators.matching import PASSES_FILTERS, BlockScorer, Ranking, collect_if_small, match_broadcast
-from paperloom.operators.ranking import top_k, top_scores
-from paperloom.operators.skew import HotKeys, spread
-from paperloom.sources.storage import materialize, new_folder, together
+from paperloom.operators.bm25 import Bm25, CorpusStats, bm25_scorer, max_score_matcher, unpruned_matcher
+from paperloom.operators.lexical_index import LexicalIndex, count_terms
+from paperloom.operators.matching import Ranking, collect_if_small, exhaustive, match_broadcast, match_within_cells
+from paperloom.operators.skew import HotKeys
+from paperloom.settings import TILE_ROWS
+from paperloom.sources.storage import materialize, together
 
 # Up to this many terms are written into the plan, where Parquet can use them to skip data.
 _MAX_LITERAL_TERMS = 1000
+# Saturations are counted in steps of one part in this many, which bounds a term's histogram.
+_STEPS = 32
+_MAX_CELLS = 1 << 20
+_MIN_CELL_DOCUMENTS = 2048
+_PARTS = ("parts.term AS terms", "parts.df AS dfs")
 
 
 def search_texts(documents: DataFrame, queries: DataFrame, ranking: Ranking, bm25: Bm25 = Bm25()) -> DataFrame:
     """Exact search without a stored index. Few queries cost two scans of the texts and no shuffle of them."""
     asked = _with_terms(queries, ranking, [bm25])
     few = collect_if_small(asked)
-    if few is not None:
-        return _scan_texts(documents, few, asked, ranking)
-    return join_search(_scratch_index(documents, ranking), queries, ranking, bm25)
+    if few is None:
+        return search_many(documents, queries, ranking, bm25)
+    return _scan(_bags(documents, ranking), few, asked, ranking)
+
+
+def search_many(
+    documents: DataFrame, queries: DataFrame, ranking: Ranking, bm25: Bm25 = Bm25(), effort: float = 1.0
+) -> DataFrame:
+    """Search for any number of queries, in which common words cost little. Scores are always the full BM25.
+
+    At ``effort`` 1 the result is exact. A lower effort assumes that a document earns only that share
+    of what a query's common terms could add (Broder et al. 2003). That spares more work, and can
+    miss documents that barely reach the top k.
+    """
+    bags = _bags(documents, ranking)
+    return _search_cells(bags, _stats_of(bags), _with_terms(queries, ranking, [bm25]), ranking, bm25, effort)
 
 
 def search_grid(documents: DataFrame, queries: DataFrame, k: int, grid: Sequence[Bm25]) -> DataFrame:
     """``search_texts`` under each setting of the grid, told apart by ``k1`` and ``b``, in the same scans."""
-    asked = _with_terms(queries, Ranking(k), grid)
-    few = collect_if_small(asked)
-    if few is not None:
-        return _scan_texts(documents, few, asked, Ranking(k, keys=("query_id", "k1", "b")))
-    index = _scratch_index(documents, Ranking(k))
-    runs = (
-        search_index(index, queries, Ranking(k), bm25).withColumns({"k1": F.lit(bm25.k1), "b": F.lit(bm25.b)})
-        for bm25 in grid
-    )
-    return reduce(DataFrame.unionByName, runs)
+    asked, ranking = _with_terms(queries, Ranking(k), grid), Ranking(k, keys=("query_id", "k1", "b"))
+    bags, few = _bags(documents, ranking), collect_if_small(asked)
+    if few is None:
+        return _search_cells_unpruned(bags, _stats_of(bags), asked, ranking)
+    return _scan(bags, few, asked, ranking)
 
 
 def search_index(index: LexicalIndex, queries: DataFrame, ranking: Ranking, bm25: Bm25 = Bm25()) -> DataFrame:
-    """Exact search in a stored index. Only the postings of the queries' terms are used."""
+    """Exact search in a stored index. Few queries need only the postings of their own terms."""
     asked = _with_terms(queries, ranking, [bm25])
     few, stats = together(queries.sparkSession, lambda: collect_if_small(asked), index.stats)
+    postings = index.postings() if few is None else _asked_for(index.postings(), few)
+    bags = postings.groupBy("id", "dl").agg(F.expr("flatten(collect_list(array_repeat(term, tf))) AS tokens"))
+    if ranking.document_columns != ["id"]:
+        bags = bags.join(index.documents().select(*ranking.document_columns), "id")
     if few is None:
-        return join_search(index, queries, ranking, bm25)
-    idfs = _asked_for(index.terms(), few).select("term", stats.idf().alias("idf")).toArrow()
-    bags = (
-        _asked_for(index.postings(), few)
-        .groupBy("id", "dl")
-        .agg(F.expr("flatten(collect_list(array_repeat(term, tf))) AS tokens"))
+        return _search_cells(materialize(bags.withColumn("tokens", F.sort_array("tokens"))), stats, asked, ranking, bm25)
+    vocabulary = _asked_for(index.terms(), few).select("term", "df").toArrow()
+    return match_broadcast(bags, few, asked.schema, exhaustive(bm25_scorer(vocabulary, stats)), ranking)
+
+
+def _scan(bags: DataFrame, few: pa.Table, asked: DataFrame, ranking: Ranking) -> DataFrame:
+    # Every document also counts for the empty term, so the same pass gives the corpus statistics.
+    occurrences = bags.selectExpr("explode(array_append(array_distinct(tokens), '')) AS term", "dl")
+    vocabulary = (
+        _asked_for(occurrences, few)
+        .groupBy("term")
+        .agg(F.expr("count(*) AS df"), F.expr("sum(dl) AS n_tokens"))
+        .toArrow()
+        .sort_by("term")
     )
-    return match_broadcast(_with_fields(bags, index, ranking), few, asked.schema, _scorer(idfs, stats), ranking)
+    stats = CorpusStats(*(sum(vocabulary[name][:1].to_pylist()) for name in ("df", "n_tokens")))
+    return match_broadcast(bags, few, asked.schema, exhaustive(bm25_scorer(vocabulary, stats)), ranking)
 
 
-def join_search(
-    index: LexicalIndex, queries: DataFrame, ranking: Ranking, bm25: Bm25 = Bm25(), effort: float = 1.0
+def _search_cells(
+    bags: DataFrame, stats: CorpusStats, asked: DataFrame, ranking: Ranking, bm25: Bm25, effort: float = 1.0
 ) -> DataFrame:
-    """Search for any number of queries. Scores are always the full BM25 of the pair.
+    """Sends each question only to the cells that hold one of its essential terms.
 
-    At ``effort`` 1 the result is exact. A lower effort assumes that a document earns only that share
-    of what a query's more common terms could add (Broder et al. 2003), which spares most work on
-    those terms and can miss documents that barely reach the top k.
+    The k-th highest weight of any of its terms is a score that its top k must reach. Its weakest
+    terms, as many as cannot reach that score together, are not essential.
     """
-    asked = _with_terms(queries, ranking, [bm25])
     if ranking.filtered or ranking.best_per:
-        # Score bounds from all documents do not hold for a subset, so every match is scored.
-        return _score_all_matches(index, asked, ranking, bm25)
+        # Bounds that hold among all documents do not hold among some of them.
+        return _search_cells_unpruned(bags, stats, asked, ranking)
 
     # Queries with the same terms are one question and are searched once.
-    asked = asked.selectExpr(*ranking.keys, "array_join(terms, ' ') AS question").where("question != ''")
-    questions = asked.select("question").distinct()
-    best, repeated = together(
-        queries.sparkSession,
-        lambda: _score_contenders(index, questions, ranking.k, bm25, effort),
-        lambda: HotKeys.find(asked, "question"),
-    )
-    found = repeated.join(asked, _with_fields(best, index, ranking))
-    return found.select(*ranking.keys, "rank", *ranking.returned, "score")
-
-
-def _score_contenders(index: LexicalIndex, questions: DataFrame, k: int, bm25: Bm25, effort: float) -> DataFrame:
-    """MaxScore (Turtle and Flood 1995) as joins.
-
-    The k-th highest weight of any of a question's terms is a score that its top k must reach. A
-    document is found through the strongest term that it shares with the question, and only if that
-    term's weight plus the most that the weaker terms can add reaches this score.
-    """
-    asked_terms = questions.selectExpr("question", "explode(split(question, ' ')) AS term")
-    profiles, popular, common = together(
-        questions.sparkSession,
-        lambda: _profiles(index.weights(bm25, only=asked_terms), k),
+    asked = asked.selectExpr(*ranking.keys, "array_join(terms, ' ') AS question")
+    asked_terms = asked.select("question").distinct().selectExpr("question", "explode(split(question, ' ')) AS term")
+    documents = _in_cells(bags, stats)
+    step = F.ceil(bm25.saturation(F.col("tf"), F.col("dl") / stats.avgdl) * _STEPS)
+    histogram, popular, repeated = together(
+        bags.sparkSession,
+        lambda: materialize(count_terms(documents, "cell", "dl").groupBy("term", "cell", step.alias("step")).count()),
         lambda: HotKeys.find(asked_terms, "term"),
-        lambda: common_terms(index.terms(), index.stats()),
-    )
-    postings = profiles.selectExpr("document_no", "inline(profile)")
-    bounds = (
-        top_k(postings.select("term", "weight"), ["term"], [F.desc("weight")], k)
-        .groupBy("term")
-        .agg(F.expr("max(weight) AS highest"), F.expr(f"max(if(rank = {k}, weight, 0)) AS kth"))
-    )
-    demands = _demands(popular.join(asked_terms, bounds), effort)
-    scored = (
-        common.join(postings, demands.selectExpr("question_no", "keys", "inline(needs)"), spread_by=["document_no"])
-        .where("weight >= needed")
-        .select("question_no", "keys", "document_no")
-        .repartition("document_no")
-        .distinct()
-        .join(profiles.select("document_no", "id", "weight_by_key"), "document_no")
-        .selectExpr("*", "explode(keys) AS key")
-        .where("weight_by_key[key] > 0")
-        .groupBy("question_no", "document_no", "id")
-        .agg(F.expr("sum(weight_by_key[key]) AS score"))
-    )
-    return top_scores(scored, k, ["question_no"]).join(demands.select("question_no", "question"), "question_no")
-
-
-def _profiles(weights: DataFrame, k: int) -> DataFrame:
-    """One numbered row per document, with its weights as a list by term and as a map by the term's hash.
-
-    Documents with the same weights tie for every question, so only the first k of them can be returned.
-    """
-    profiles = (
-        weights.groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(term, weight))) AS profile"))
-        .withColumn("fingerprint", F.xxhash64("profile"))
-    )
-    numbered = top_k(profiles, ["fingerprint", "profile"], ["id"], k).selectExpr(
-        "monotonically_increasing_id() AS document_no",
-        "id",
-        "profile",
-        "map_from_arrays(transform(profile.term, term -> xxhash64(term)), profile.weight) AS weight_by_key",
+        lambda: HotKeys.find(asked, "question"),
     )
-    return spread(materialize(numbered), "document_no")
-
-
-def _demands(bounded_terms: DataFrame, effort: float) -> DataFrame:
-    """One numbered row per question: its terms' hashes, and the weight ``needed`` of each term that can have it."""
-    to_reach = "max(kth) OVER (PARTITION BY question)"
     from_weaker = "sum(highest) OVER (PARTITION BY question ORDER BY highest, term) - highest"
-    demands = (
-        bounded_terms.withColumn("needed", F.expr(f"{to_reach} - {effort}d * ({from_weaker}) - {TIE_MARGIN}"))
-        .groupBy("question")
+    to_reach = f"max(kth) OVER (PARTITION BY question) - {TIE_MARGIN}"
+    questions = (
+        popular.join(asked_terms, _weight_bounds(histogram, stats, ranking.k))
+        .selectExpr("*", f"{from_weaker} AS from_weaker", f"{to_reach} AS to_reach")
+        .selectExpr("*", f"highest + {effort}d * from_weaker >= to_reach AS essential")
+        .groupBy("question", "to_reach")
         .agg(
-            F.expr("sort_array(collect_list(xxhash64(term))) AS keys"),
-            F.expr("collect_list(struct(term, needed)) FILTER (WHERE needed <= highest) AS needs"),
+            F.expr("sort_array(collect_list(struct(term, df, essential))) AS parts"),
+            F.expr(f"{effort}d * sum(if(essential, 0, highest)) AS slack"),
         )
+        .withColumn("term", F.expr("explode(filter(parts, part -> part.essential).term)"))
+        .selectExpr("question", "to_reach", "slack", *_PARTS, "parts.essential", "term")
+    )
+    visits = _visits(questions, histogram, popular)
+    by_question = replace(ranking, keys=("question",))
+    best = match_within_cells(documents, visits, max_score_matcher(bm25, stats), by_question)
+    return repeated.join(asked, best).select(*ranking.keys, *best.drop("question").columns)
+
+
+def _search_cells_unpruned(bags: DataFrame, stats: CorpusStats, asked: DataFrame, ranking: Ranking) -> DataFrame:
+    """Sends each query to all cells that hold one of its terms."""
+    described_by = asked.drop("terms").columns
+    asked_terms = asked.selectExpr(*described_by, "explode(terms) AS term")
+    documents = _in_cells(bags, stats)
+    counts = materialize(count_terms(documents, "cell").groupBy("term", "cell").count())
+    popular = HotKeys.find(asked_terms, "term")
+    queries = (
+        popular.join(asked_terms, counts.groupBy("term").agg(F.expr("sum(count) AS df")))
+        .groupBy(*described_by)
+        .agg(F.expr("sort_array(collect_list(struct(term, df))) AS parts"))
+        .selectExpr(*described_by, *_PARTS, "explode(parts.term) AS term")
     )
-    return spread(materialize(demands.withColumn("question_no", F.monotonically_increasing_id())), "question_no")
+    return match_within_cells(documents, _visits(queries, counts, popular), unpruned_matcher(stats), ranking)
 
 
-def _score_all_matches(index: LexicalIndex, asked: DataFrame, ranking: Ranking, bm25: Bm25) -> DataFrame:
-    asked_terms = asked.selectExpr(*ranking.query_columns, "explode(terms) AS term")
-    scored = (
-        common_terms(index.terms(), index.stats())
-        .join(index.weights(bm25, only=asked_terms), asked_terms, spread_by=["id"])
-        .groupBy(*ranking.query_columns, "id")
-        .agg(F.expr("sum(weight) AS score"))
-    )
-    scored = _with_fields(scored, index, ranking)
-    return ranking.cut(scored.where(PASSES_FILTERS) if ranking.filtered else scored)
+def _in_cells(bags: DataFrame, stats: CorpusStats) -> DataFrame:
+    """Deals documents into cells that fit a tile and keep all cores busy; by content, so that copies meet."""
+    spark = bags.sparkSession
+    to_fit = math.ceil(1.25 * stats.n_docs / TILE_ROWS.get(spark))
+    to_share = min(2 * spark.sparkContext.defaultParallelism, stats.n_docs // _MIN_CELL_DOCUMENTS + 1)
+    # Joins test a key that may be null before they use it, and that would tokenise every text again.
+    cell = f"coalesce(int(pmod(fingerprint, {min(max(to_fit, to_share), _MAX_CELLS)})), 0) AS cell"
+    return bags.selectExpr("*", "xxhash64(tokens, dl) AS fingerprint").selectExpr("*", cell)
 
 
-def _scan_texts(documents: DataFrame, few: pa.Table, asked: DataFrame, ranking: Ranking) -> DataFrame:
-    bags = documents.select(*ranking.document_columns, tokens("text").alias("tokens")).withColumn("dl", F.size("tokens"))
-    # Every document also counts for the empty term, so the same pass gives the corpus statistics.
-    occurrences = bags.selectExpr("explode(array_append(array_distinct(tokens), '')) AS term", "dl")
-    counts = (
-        _asked_for(occurrences, few)
+def _weight_bounds(histogram: DataFrame, stats: CorpusStats, k: int) -> DataFrame:
+    """Per term: its df, a weight that no document exceeds, and one that k documents reach, or 0."""
+    return (
+        histogram.groupBy("term", "step")
+        .agg(F.expr("sum(count) AS n"))
+        .withColumn("n_as_high", F.expr("sum(n) OVER (PARTITION BY term ORDER BY step DESC)"))
         .groupBy("term")
-        .agg(F.expr("count(*) AS df"), F.expr("sum(dl) AS n_tokens"))
-        .toArrow()
-        .sort_by("term")
+        .agg(
+            F.expr("sum(n) AS df"),
+            F.expr(f"max(step) / {_STEPS} AS highest"),
+            F.expr(f"max(if(n_as_high >= {k}, step - 1, 0)) / {_STEPS} AS kth"),
+        )
+        .withColumn("idf", stats.idf())
+        .selectExpr("term", "df", "idf * highest AS highest", "idf * kth AS kth")
     )
-    stats = CorpusStats(*(sum(counts[name][:1].to_pylist()) for name in ("df", "n_tokens")))
-    idfs = counts.append_column("idf", pa.array(stats.idf_array(counts["df"].to_numpy())))
-    return match_broadcast(bags, few, asked.schema, _scorer(idfs, stats), ranking)
-
 
-def _scorer(idfs: pa.Table, stats: CorpusStats) -> BlockScorer:
-    """Scores blocks of ``(tokens, dl)`` a term at a time, from postings made for the block."""
-    vocabulary, idf = idfs["term"].combine_chunks(), idfs["idf"].to_numpy()
 
-    def known_terms(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        numbers = pc.index_in(pc.list_flatten(lists), vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-        return list_owners(lists)[numbers >= 0], numbers[numbers >= 0]
+def _visits(queries_by_term: DataFrame, counts: DataFrame, popular: HotKeys) -> DataFrame:
+    """One stored row per query and cell that holds a ``term`` for which the query is listed."""
+    holding = counts.select("term", "cell").distinct()
+    return materialize(popular.join(queries_by_term, holding).drop("term").distinct())
 
-    def prepare(documents: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-        owners, numbers = known_terms(documents["tokens"])
-        pairs, tf = np.unique(numbers * documents.num_rows + owners, return_counts=True)
-        term, holder = np.divmod(pairs, documents.num_rows)
-        starts = np.searchsorted(term, np.arange(len(vocabulary) + 1))
-        relative_length = documents["dl"].to_numpy()[holder] / stats.avgdl
-        weights = {}
 
-        def score(queries: pa.Table) -> np.ndarray:
-            settings = list(zip(queries["k1"].to_pylist(), queries["b"].to_pylist()))
-            for setting in set(settings) - weights.keys():
-                weights[setting] = Bm25(*setting).weight(idf[term], tf, relative_length)
-            scores = np.zeros((queries.num_rows, documents.num_rows))
-            for row, number in zip(*known_terms(queries["terms"])):
-                postings = slice(starts[number], starts[number + 1])
-                scores[row][holder[postings]] += weights[settings[row]][postings]
-            return np.where(scores > 0, scores, -np.inf)
+def _bags(documents: DataFrame, ranking: Ranking) -> DataFrame:
+    bags = documents.select(*ranking.document_columns, tokens("text").alias("tokens"))
+    return bags.withColumn("dl", F.size("tokens"))
 
-        return score
 
-    return prepare
+def _stats_of(bags: DataFrame) -> CorpusStats:
+    return CorpusStats(*bags.selectExpr("count(*)", "coalesce(sum(dl), 0)").first())
 
 
 def _with_terms(queries: DataFrame, ranking: Ranking, grid: Sequence[Bm25]) -> DataFrame:
-    settings = ", ".join(f"struct(double({bm25.k1}) AS k1, double({bm25.b}) AS b)" for bm25 in grid)
+    settings = ", ".join(f"struct({bm25.k1}d AS k1, {bm25.b}d AS b)" for bm25 in grid)
     return queries.select(
         *ranking.query_columns, F.sort_array(terms("text")).alias("terms"), F.expr(f"inline(array({settings}))")
     )
@@ -234,14 +206,3 @@ def _asked_for(rows: DataFrame, few: pa.Table) -> DataFrame:
         return rows.where("term IN ({})".format(", ".join(f"'{term}'" for term in vocabulary)))
     listed = rows.sparkSession.createDataFrame(pa.table({"term": vocabulary}))
     return rows.join(F.broadcast(listed), "term", "left_semi")
-
-
-def _with_fields(rows: DataFrame, index: LexicalIndex, ranking: Ranking) -> DataFrame:
-    if ranking.document_columns == ["id"]:
-        return rows
-    return rows.join(index.documents().select(*ranking.document_columns), "id")
-
-
-def _scratch_index(documents: DataFrame, ranking: Ranking) -> LexicalIndex:
-    folder = new_folder(documents.sparkSession, "lexical-index")
-    return LexicalIndex.build(documents.select(*ranking.document_columns, "text"), folder)

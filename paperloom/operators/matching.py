@@ -24,11 +24,13 @@ from paperloom.settings import BROADCAST_QUERIES, TILE_ROWS
 # query and one column per document. Minus infinity means no match.
 BlockScorer = Callable[[pa.Table], Callable[[pa.Table], np.ndarray]]
 
+# Positions in a block of queries, positions in a block of documents, and the scores of those pairs.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Yields each query's best documents. These are sorted, so that of two that tie the earlier one wins.
+Matcher = Callable[[pa.Table, pa.Table, "Ranking"], Iterator[Matches]]
+
 QUERY_FILTERS = ("category", "published_from")
 FILTERED_FIELDS = ("categories", "published")
-# The rule of ``within_filters``, for joins.
-PASSES_FILTERS = """(category IS NULL OR array_contains(categories, category))
-    AND (published_from IS NULL OR published >= published_from)"""
 
 _MAX_BROADCAST_BYTES = 128 << 20
 
@@ -77,7 +79,7 @@ def collect_if_small(queries: DataFrame) -> pa.Table | None:
 
 
 def match_broadcast(
-    documents: DataFrame, queries: pa.Table, query_schema: StructType, scorer: BlockScorer, ranking: Ranking
+    documents: DataFrame, queries: pa.Table, query_schema: StructType, matcher: Matcher, ranking: Ranking
 ) -> DataFrame:
     """Scores the queries of ``collect_if_small`` in one pass over the documents, where they lie."""
     tile_rows = TILE_ROWS.get(documents.sparkSession)
@@ -86,12 +88,12 @@ def match_broadcast(
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in tables_of(batches, tile_rows):
-            yield from _match_block(queries, block, scorer, ranking, arrow_schema).to_batches()
+            yield from _match_block(queries, block, matcher, ranking, arrow_schema).to_batches()
 
     return ranking.cut(documents.mapInArrow(match_partition, schema))
 
 
-def match_within_cells(documents: DataFrame, queries: DataFrame, scorer: BlockScorer, ranking: Ranking) -> DataFrame:
+def match_within_cells(documents: DataFrame, queries: DataFrame, matcher: Matcher, ranking: Ranking) -> DataFrame:
     """Scores each query row against the documents that share its ``cell``. Both sides may be large.
 
     Each cell is cut into a grid of tiles with a bounded number of rows from either side, so a crowded
@@ -124,13 +126,27 @@ def match_within_cells(documents: DataFrame, queries: DataFrame, scorer: BlockSc
     arrow_schema = to_arrow_schema(schema)
 
     def match_tile(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return _match_block(asked, block, scorer, ranking, arrow_schema)
+        return _match_block(asked, block, matcher, ranking, arrow_schema)
 
     tiles = tiled_queries.groupBy(*tile).cogroup(tiled_documents.groupBy(*tile))
     return ranking.cut(tiles.applyInArrow(match_tile, schema))
 
 
-def within_filters(scorer: BlockScorer) -> BlockScorer:
+def exhaustive(scorer: BlockScorer) -> Matcher:
+    """Matches by scoring all documents of a block, for as many queries at a time as a small matrix holds."""
+
+    def match(queries: pa.Table, documents: pa.Table, ranking: Ranking) -> Iterator[Matches]:
+        groups = pc.rank(documents[ranking.best_per], tiebreaker="dense").to_numpy() if ranking.best_per else None
+        score = (_within_filters(scorer) if ranking.filtered else scorer)(documents)
+        for part in slices(queries.num_rows, MATRIX_CELLS // documents.num_rows):
+            scores = score(queries[part])
+            rows, columns = best_columns(scores, ranking.k, groups)
+            yield rows + part.start, columns, scores[rows, columns]
+
+    return match
+
+
+def _within_filters(scorer: BlockScorer) -> BlockScorer:
     """Rules out documents that lack a query's category or predate it. Null fails a filter that is set."""
 
     def prepare(documents: pa.Table) -> Callable[[pa.Table], np.ndarray]:
@@ -163,20 +179,11 @@ def _result_schema(documents: StructType, queries: StructType, ranking: Ranking)
 
 
 def _match_block(
-    queries: pa.Table, documents: pa.Table, scorer: BlockScorer, ranking: Ranking, schema: pa.Schema
+    queries: pa.Table, documents: pa.Table, matcher: Matcher, ranking: Ranking, schema: pa.Schema
 ) -> pa.Table:
     if not queries.num_rows or not documents.num_rows:
         return schema.empty_table()
-    # In this order a document's position settles ties.
     documents = documents.sort_by([(name, "ascending") for name in filter(None, [ranking.best_per, "id"])])
-    groups = pc.rank(documents[ranking.best_per], tiebreaker="dense").to_numpy() if ranking.best_per else None
-    score = (within_filters(scorer) if ranking.filtered else scorer)(documents)
-
-    found = []
-    for part in slices(queries.num_rows, MATRIX_CELLS // documents.num_rows):
-        scores = score(queries[part])
-        rows, columns = best_columns(scores, ranking.k, groups)
-        found.append((rows + part.start, columns, scores[rows, columns]))
-    rows, columns, scores = map(np.concatenate, zip(*found))
+    rows, columns, scores = map(np.concatenate, zip(*matcher(queries, documents, ranking)))
     asked, matched = queries.select(ranking.keys).take(rows), documents.select(ranking.returned).take(columns)
     return pa.table([*asked.columns, *matched.columns, scores], schema=schema)

@@ -85,7 +85,7 @@ def _newest_first() -> list[Column]:
 
 
 def most_recent(entries: DataFrame, limit: int) -> DataFrame:
-    """The most recently submitted entries."""
+    """The most recently submitted entries. Store them before further steps, or Spark may sort all rows."""
     return entries.orderBy(*_newest_first()).limit(limit)
 
 

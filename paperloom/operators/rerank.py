@@ -26,5 +26,7 @@ def rerank(
     offered = documents.select("id", scorer.features().alias("_passage"))
     # Documents are joined last: their larger features are then scored without being shuffled again.
     pairs = hot.join(candidates, asked, spread_by=["id"]).join(offered, "id", "left" if keep_unknown else "inner")
-    score = F.when(F.isnull("_passage"), 0.0).otherwise(scorer.score(F.col("_question"), F.col("_passage")))
+    score = scorer.score(F.col("_question"), F.col("_passage"))
+    if keep_unknown:
+        score = F.when(F.isnull("_passage"), 0.0).otherwise(score)
     return top_scores(pairs.withColumn("score", score).drop("_question", "_passage"), k)

@@ -5,7 +5,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +20,7 @@ from paperloom.functions.matrices import (
 )
 from paperloom.functions.scores import best_columns, millionths_array
 from paperloom.operators.clustering import Codebook, directions, train_codebook
-from paperloom.operators.dense import cosine_scorer, exact_search
+from paperloom.operators.dense import BY_COSINE, exact_search
 from paperloom.operators.matching import Ranking, match_broadcast, match_within_cells
 from paperloom.operators.ranking import top_k
 from paperloom.operators.skew import HotKeys
@@ -121,7 +120,7 @@ class VectorIndex:
                 yield asked.take(rows).append_column("cell", pa.array(cells, pa.int32()))
 
         probes = queries.mapInArrow(probe, StructType(list(queries.schema)).add("cell", "integer"))
-        return match_within_cells(contenders, probes, cosine_scorer, ranking)
+        return match_within_cells(contenders, probes, BY_COSINE, ranking)
 
     def probe_curve(self, queries: DataFrame, k: int, n_probes: Sequence[int] | None = None) -> DataFrame:
         """Per n_probe, the mean ``recall`` of the exact top k and the mean share of vectors ``scanned``.
@@ -185,7 +184,7 @@ def _probes_needed(centres: np.ndarray, stored: DataFrame, queries: DataFrame, r
     numbered = sample.append_column("sample_no", pa.array(np.arange(sample.num_rows)))
     by_number = Ranking(ranking.k, ("sample_no",), ("cell",), ranking.filtered, ranking.best_per)
     schema = StructType().add("sample_no", "long")
-    neighbours = match_broadcast(stored, numbered, schema, cosine_scorer, by_number).toArrow()
+    neighbours = match_broadcast(stored, numbered, schema, BY_COSINE, by_number).toArrow()
     if not neighbours.num_rows:
         return 1
     places = _probe_places(centres, sample)[neighbours["sample_no"].to_numpy(), neighbours["cell"].to_numpy()]

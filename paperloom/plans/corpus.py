@@ -78,7 +78,7 @@ def build_corpus(
     with staging(spark) as keep:
         if id_file is None:
             chosen = metadata.select_entries(metadata.current_entries(entries), [category] if category else None)
-            chosen = chosen if limit is None else metadata.most_recent(chosen, limit)
+            chosen = chosen if limit is None else keep(metadata.most_recent(chosen, limit))
             return process_papers(chosen, tools, cache, keep, write)
 
         requests = keep(look_up(read_lines(spark, id_file), entries))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paperloom.models.scorers import LateInteraction, PairScorer, TokenOverlap
 from paperloom.operators import fusion
 from paperloom.operators.hits import logged_candidates, returned_pairs, top_papers
-from paperloom.operators.learned_fusion import fuse_by_model, train_ranker
+from paperloom.operators.learned_fusion import FusionRanker
 from paperloom.operators.metadata import current_entries
 from paperloom.operators.metrics import relevant_grades
 from paperloom.operators.rerank import rerank
@@ -42,16 +42,12 @@ def fuse_weighted_scores(spark: SparkSession, data_dir: str, k: int = 50, dense_
 def learn_fusion_ranker(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, held_out: str = "query_id % 5 = 0", k: int = 10
 ) -> DataFrame:
-    """Learns a fusion from the other questions' judgments, saves it, and ranks the held-out questions.
-
-    With nothing to learn from, they are ranked by reciprocal ranks instead.
-    """
-    candidates = materialize(logged_candidates(_hits(spark, data_dir), scaled=True))
-    model = train_ranker(candidates, relevant_grades(by_id(spark, data_dir, "judgments").where(f"NOT ({held_out})")))
-    if model is None:
-        return fusion.fuse_by_rank(candidates.where(held_out), k).selectExpr(*_RUN[:-1], "round(score, 6) AS score")
-    model.write().overwrite().save(f"{out_dir or new_folder(spark, 'ranker')}/model")
-    return fuse_by_model(candidates.where(held_out), model, k).selectExpr(*_RUN)
+    """Learns a fusion from the other questions' judgments, saves it, and ranks the held-out questions."""
+    candidates = logged_candidates(_hits(spark, data_dir), scaled=True)
+    relevant = relevant_grades(by_id(spark, data_dir, "judgments"))
+    ranker = FusionRanker.train(candidates.where(f"NOT ({held_out})"), relevant.where(f"NOT ({held_out})"))
+    ranker.save(spark, f"{out_dir or new_folder(spark, 'ranker')}/model")
+    return ranker.rank(candidates.where(held_out), k).selectExpr(*_RUN)
 
 
 def collapse_hits_to_papers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

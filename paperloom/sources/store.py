@@ -72,6 +72,7 @@ class Commit:
         written = save(rows, f"{self._store.path}/{self.folder.name}/{name}", table.partition_by)
         self.folder.tables.append(name)
         self._manifest.schemas[name] = written.schema.jsonValue()
+        self._store._last_scans[name] = [self.folder.name], written
         return written
 
     def remove(self, keys: DataFrame) -> DataFrame:
@@ -84,6 +85,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table] | None = None):
         self.spark, self.path, self.tables = spark, path, dict(tables or {})
+        # Folders never change, so a table's files are listed again only when its folders are others.
+        self._last_scans: dict[str, tuple[list[str], DataFrame]] = {}
 
     @property
     def version(self) -> int:
@@ -154,8 +157,13 @@ class Store:
         return rows.drop("_age")
 
     def _files(self, name: str, folders: list[_Folder], manifest: _Manifest) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schemas[name]))
-        return reader.parquet(*(f"{self.path}/{folder.name}/{name}" for folder in folders))
+        wanted = [folder.name for folder in folders]
+        scanned, scan = self._last_scans.get(name, (None, None))
+        if scanned != wanted:
+            reader = self.spark.read.schema(StructType.fromJson(manifest.schemas[name]))
+            scan = reader.parquet(*(f"{self.path}/{folder}/{name}" for folder in wanted))
+            self._last_scans[name] = wanted, scan
+        return scan
 
     def _compact(self, manifest: _Manifest) -> None:
         """Keeps both the folders in use and the rewrites of a row logarithmic in the number of commits."""

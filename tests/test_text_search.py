@@ -6,11 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
 
 from paperloom.models.encoders import HashingEncoder
 from paperloom.operators.encoder_training import load_encoder
 from paperloom.operators.hits import top_hits
+from paperloom.operators.learned_fusion import FusionRanker
 from paperloom.operators.lexical_index import LexicalIndex
 from paperloom.operators.lexical_search import search_index, search_texts
 from paperloom.operators.matching import Ranking
@@ -46,7 +46,7 @@ def test_known_scores(spark):
     assert scores == [(1, 1.088429), (0, 0.646255), (2, 0.413603)]
 
 
-@pytest.mark.parametrize("options, least", [({}, 0.95), ({"effort": 1.0}, 1.0)])
+@pytest.mark.parametrize("options, least", [({}, 1.0), ({"effort": 0.4}, 0.95)])
 def test_query_log_search(spark, any_dir, options, least):
     weights = bm25_weights({row["chunk_id"]: row["text"] for row in table_rows(any_dir, "passages")})
     exact = {}
@@ -168,8 +168,8 @@ def test_held_out_judgments_do_not_reach_the_model(spark, awkward_dir, tmp_path)
     folders = {"a": awkward_dir, "b": awkward_tables.write(tmp_path, tables)}
     runs = [rows_of(logged_hits.learn_fusion_ranker(spark, folder, f"{tmp_path}/{name}")) for name, folder in folders.items()]
     assert_same_rows(*runs)
-    first, second = (LinearRegressionModel.load(f"{tmp_path}/{name}/model") for name in folders)
-    assert first.coefficients.toArray() == pytest.approx(second.coefficients.toArray())
+    first, second = (FusionRanker.load(spark, f"{tmp_path}/{name}/model") for name in folders)
+    assert first.weights == pytest.approx(second.weights)
 
 
 @pytest.mark.parametrize("judgments", [[], [(101, "never returned", "rater", 2)]])
