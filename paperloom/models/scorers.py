@@ -14,6 +14,9 @@ from paperloom.functions.text import terms
 
 
 class PairScorer(Protocol):
+    # Whether a pair takes so long that even a few megabytes of them should be shared among all cores.
+    costly: bool
+
     def features(self) -> Column:
         """What the scorer needs of a question or passage. It is computed once for each, before they pair up."""
 
@@ -24,6 +27,8 @@ class PairScorer(Protocol):
 class TokenOverlap:
     """The distinct tokens in both texts over those in either. It needs no model and stays in the JVM."""
 
+    costly = False
+
     def features(self) -> Column:
         return terms("text")
 
@@ -38,6 +43,7 @@ class TextPairModel:
 
     predict: Callable[[Sequence[str], Sequence[str]], Sequence[float]]
     batch_size: int = 256
+    costly: bool = True
 
     def features(self) -> Column:
         return F.expr("coalesce(text, '')")
@@ -56,6 +62,8 @@ class LateInteraction:
     """The sum, over the question's token vectors, of the best cosine with one of the passage's
     (Khattab and Zaharia 2020). Zero vectors have cosine 0, and null or empty lists score 0."""
 
+    costly = False
+
     def features(self) -> Column:
         return F.col("token_vectors")
 

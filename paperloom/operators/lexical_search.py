@@ -19,7 +19,7 @@ from paperloom.operators.bm25 import Bm25, CorpusStats, bm25_scorer, max_score_m
 from paperloom.operators.lexical_index import LexicalIndex, count_terms
 from paperloom.operators.matching import Ranking, collect_if_small, exhaustive, match_broadcast, match_within_cells
 from paperloom.operators.skew import HotKeys
-from paperloom.settings import TILE_ROWS
+from paperloom.settings import TILE_ROWS, cores
 from paperloom.sources.storage import materialize, together
 
 # Up to this many terms are written into the plan, where Parquet can use them to skip data.
@@ -153,7 +153,7 @@ def _in_cells(bags: DataFrame, stats: CorpusStats) -> DataFrame:
     """Deals documents into cells that fit a tile and keep all cores busy; by content, so that copies meet."""
     spark = bags.sparkSession
     to_fit = math.ceil(1.25 * stats.n_docs / TILE_ROWS.get(spark))
-    to_share = min(2 * spark.sparkContext.defaultParallelism, stats.n_docs // _MIN_CELL_DOCUMENTS + 1)
+    to_share = min(2 * cores(spark), stats.n_docs // _MIN_CELL_DOCUMENTS + 1)
     # Joins test a key that may be null before they use it, and that would tokenise every text again.
     cell = f"coalesce(int(pmod(fingerprint, {min(max(to_fit, to_share), _MAX_CELLS)})), 0) AS cell"
     return bags.selectExpr("*", "xxhash64(tokens, dl) AS fingerprint").selectExpr("*", cell)

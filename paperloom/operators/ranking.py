@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperloom.functions.scores import millionths
+from paperloom.settings import cores
 from paperloom.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -22,8 +23,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank: str =
         return candidates.withColumn(rank, number).where(f"{rank} <= {k}")
 
     if k > _LARGEST_EARLY_CUT:
-        n_shares = rows.sparkSession.sparkContext.defaultParallelism
-        rows = cut(rows, [*by, F.pmod(F.xxhash64(*rows.columns), F.lit(n_shares))])
+        rows = cut(rows, [*by, F.pmod(F.xxhash64(*rows.columns), F.lit(cores(rows.sparkSession)))])
     return cut(rows, by)
 
 

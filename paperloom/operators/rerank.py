@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paperloom.models.scorers import PairScorer
 from paperloom.operators.ranking import top_scores
 from paperloom.operators.skew import HotKeys
+from paperloom.settings import cores
 
 
 def rerank(
@@ -22,6 +23,8 @@ def rerank(
     Candidates of unknown queries are dropped. So are those of unknown documents, unless
     ``keep_unknown`` gives them a score of 0. Pass ``hot`` if a query can have any number of candidates.
     """
+    if scorer.costly:
+        candidates = candidates.repartition(cores(candidates.sparkSession))
     asked = queries.select("query_id", scorer.features().alias("_question"))
     offered = documents.select("id", scorer.features().alias("_passage"))
     # Documents are joined last: their larger features are then scored without being shuffled again.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.settings import HOT_KEY_ROWS
+from paperloom.settings import HOT_KEY_ROWS, cores
 
 # Only the heaviest keys are split, which bounds what is broadcast. Any other key holds less than
 # 1 / MAX_HOT_KEYS of the rows and takes the ordinary path.
@@ -19,8 +19,8 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
 
     Use it on table scans only: asking a longer plan for its partitions would run its shuffles.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if scan.rdd.getNumPartitions() <= cores else scan
+    n_cores = cores(scan.sparkSession)
+    return scan.repartition(n_cores, *key) if scan.rdd.getNumPartitions() <= n_cores else scan
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from paperloom.functions.matrices import to_lists, to_matrix
 from paperloom.functions.vectors import vector_sum
+from paperloom.settings import cores
 
 # The most numbers in a model, and so in anything that training broadcasts or collects.
 MAX_MODEL_NUMBERS = 1 << 25
@@ -39,7 +40,7 @@ def sum_over_batches(
         yield pa.record_batch({"segment": used, "part": to_lists(segments[used])})
 
     sums = (
-        rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+        rows.coalesce(_TASKS_PER_CORE * cores(rows.sparkSession))
         .mapInArrow(sum_partition, "segment bigint, part array<double>")
         .groupBy("segment")
         .agg(vector_sum("part", width).alias("total"))

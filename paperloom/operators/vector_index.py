@@ -24,6 +24,7 @@ from paperloom.operators.dense import BY_COSINE, exact_search
 from paperloom.operators.matching import Ranking, match_broadcast, match_within_cells
 from paperloom.operators.ranking import top_k
 from paperloom.operators.skew import HotKeys
+from paperloom.settings import cores
 from paperloom.sources.storage import together
 from paperloom.sources.store import Store, Table
 
@@ -34,7 +35,7 @@ _ROWS_PER_VECTOR = 10
 
 def _by_cell(vectors: DataFrame) -> DataFrame:
     """Ranges give a cell few files, and still share a crowded one among several writers."""
-    return vectors.repartitionByRange(vectors.sparkSession.sparkContext.defaultParallelism, "cell", "id")
+    return vectors.repartitionByRange(cores(vectors.sparkSession), "cell", "id")
 
 
 _TABLES = {"vectors": Table(removed_by="id", arrange=_by_cell, partition_by=("cell",))}

@@ -7,6 +7,7 @@ from paperloom.operators.contexts import pack_contexts, with_answers
 from paperloom.operators.fusion import fuse_by_rank, unite
 from paperloom.operators.hits import logged_candidates
 from paperloom.plans.search import Retriever
+from paperloom.settings import cores
 from paperloom.sources.storage import materialize, save
 
 
@@ -36,5 +37,5 @@ def logged_contexts(
 
 def write_answers(contexts: DataFrame, answerer: Answerer | None, out_dir: str) -> DataFrame:
     """Answering is slow per row, so the contexts are dealt out to all cores however few bytes they are."""
-    dealt = contexts.repartition(contexts.sparkSession.sparkContext.defaultParallelism) if answerer else contexts
+    dealt = contexts.repartition(cores(contexts.sparkSession)) if answerer else contexts
     return save(with_answers(dealt, answerer), f"{out_dir}/answers")

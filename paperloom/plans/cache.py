@@ -1,16 +1,16 @@
 """The cache of documents and extracted texts that lets a corpus build resume."""
 
 import math
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.functions.text import decode_utf8
+from paperloom.models.extractors import Extractor
 from paperloom.operators.cache_files import DOCUMENTS, TEXTS, match_files
-from paperloom.operators.documents import download
+from paperloom.operators.documents import download, extract, join_pages
 from paperloom.sources.files import read_cache_folder
 from paperloom.sources.hosts import Host
-from paperloom.sources.storage import Keep, materialize, together
 from paperloom.sources.store import Store, Table
 
 _SCHEMAS = {
@@ -23,73 +23,64 @@ _SCHEMAS = {
 class PaperCache:
     """The ``documents`` and ``texts`` tables at ``path``, both keyed by paper_id.
 
-    Rows are only added, in whole commits: no paper is stored twice, and none is stored in part.
+    Only successes are added, and in whole commits: no paper is stored twice, and none in part.
+    Failures are logged beside them, in ``failed_downloads`` and ``failed_extractions``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._store = Store(spark, path, {name: Table(compact=False) for name in _SCHEMAS})
 
     def documents(self) -> DataFrame:
-        return self._read("documents")
+        return self._read("documents").select("paper_id", "content", "imported")
 
     def texts(self) -> DataFrame:
-        return self._read("texts")
+        return self._read("texts").select("paper_id", "raw_text", "page_lengths")
 
     def undecodable_texts(self) -> DataFrame:
         """The papers whose imported text file is not UTF-8. A build reports them instead of guessing."""
-        return self._read("undecodable_texts")
+        return self._read("undecodable_texts").select("paper_id")
 
-    def import_documents(self, files: DataFrame | str, entries: DataFrame) -> DataFrame:
-        """Adds the documents of a cache folder, or of a table of its files, that belong to one paper.
+    def import_documents(self, files: DataFrame | str, entries: DataFrame) -> None:
+        """Adds the documents of a cache folder, or of a table of its files, that belong to exactly one paper."""
+        new = self._not_in("documents", match_files(self._files(files), entries, DOCUMENTS).dropna(subset="paper_id"))
+        with self._store.commit() as commit:
+            commit.write("documents", new.selectExpr("paper_id", "content", "true AS imported"))
+
+    def import_texts(self, files: DataFrame | str, entries: DataFrame) -> None:
+        """Like ``import_documents``, for text files. They are taken whole and unchanged."""
+        new = self._not_in("texts", match_files(self._files(files), entries, TEXTS).dropna(subset="paper_id"))
+        decoded = new.withColumn("raw_text", decode_utf8("content"))
+        texts = decoded.selectExpr("paper_id", "raw_text", "CAST(NULL AS array<int>) AS page_lengths")
+        with self._store.commit() as commit:
+            commit.write_split(texts, "raw_text IS NOT NULL", "texts", "undecodable_texts")
+
+    def download_missing(self, papers: DataFrame, host: Host) -> DataFrame:
+        """Downloads the distinct papers that have no document yet, and returns the stored rows of ``download``.
 
-        Returns all its document files with their ``status``.
-        """
-        found = match_files(self._files(files), entries, DOCUMENTS)
-        documents = found.where("status = 'matched'").selectExpr("paper_id", "content", "true AS imported")
-        self._add(documents=documents)
-        return found
-
-    def import_texts(self, files: DataFrame | str, entries: DataFrame) -> DataFrame:
-        """Like ``import_documents``, for text files. ``raw_text`` is null for one that is not UTF-8."""
-        found = match_files(self._files(files), entries, TEXTS).withColumn("raw_text", decode_utf8("content"))
-        matched = found.where("status = 'matched'").selectExpr(
-            "paper_id", "raw_text", "CAST(NULL AS array<int>) AS page_lengths"
-        )
-        self._add(
-            texts=matched.where("raw_text IS NOT NULL"),
-            undecodable_texts=matched.where("raw_text IS NULL").select("paper_id"),
-        )
-        return found
-
-    def add_texts(self, texts: DataFrame) -> None:
-        self._add(texts=texts.select("paper_id", "raw_text", "page_lengths"))
-
-    def download_missing(self, papers: DataFrame, host: Host, keep: Keep = materialize) -> DataFrame:
-        """Downloads the distinct papers that have no document yet, and adds the complete downloads.
-
-        Returns the rows of ``download``, which ``keep`` stores so that using them asks the host nothing.
         Many papers go in waves with a commit each, so a stopped run loses one wave at most. ``papers``
         is read several times and should be a stored table.
         """
-        missing = papers.join(self.documents().select("paper_id"), "paper_id", "left_anti")
+        missing = self._not_in("documents", papers).selectExpr("*", "false AS imported")
         n_waves = max(1, math.ceil(missing.count() / host.wave_size)) if host.wave_size else 1
-        waves = []
+        results = []
         for wave in range(n_waves):
-            waves.append(keep(download(missing.where(f"pmod(xxhash64(paper_id), {n_waves}) = {wave}"), host)))
+            downloads = download(missing.where(f"pmod(xxhash64(paper_id), {n_waves}) = {wave}"), host)
             with self._store.commit() as commit:
-                commit.write("documents", waves[-1].where("ok").selectExpr("paper_id", "content", "false AS imported"))
-        return reduce(DataFrame.union, waves)
+                results += commit.write_split(downloads, "ok", "documents", "failed_downloads")
+        return reduce(DataFrame.union, results).drop("imported")
 
-    def _read(self, name: str) -> DataFrame:
-        return self._store.read(name, default=_SCHEMAS[name])
-
-    def _add(self, **tables: DataFrame) -> None:
+    def extract_missing(self, documents: DataFrame, extractor: Extractor) -> DataFrame:
+        """Adds the texts of ``(paper_id, content)`` rows, which must have none yet, and returns the failures."""
         with self._store.commit() as commit:
+            extracted = join_pages(extract(documents, extractor))
+            _, failed = commit.write_split(extracted, "error_class IS NULL", "texts", "failed_extractions")
+        return failed
 
-            def add_new(name: str) -> None:
-                commit.write(name, tables[name].join(self._read(name).select("paper_id"), "paper_id", "left_anti"))
+    def _read(self, name: str) -> DataFrame:
+        return self._store.read(name, default=_SCHEMAS[name])
 
-            together(self._store.spark, *(partial(add_new, name) for name in tables))
+    def _not_in(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.join(self._read(name).select("paper_id"), "paper_id", "left_anti")
 
     def _files(self, files: DataFrame | str) -> DataFrame:
         return read_cache_folder(self._store.spark, files) if isinstance(files, str) else files

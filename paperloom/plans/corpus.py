@@ -117,7 +117,7 @@ def process_papers(
     """Takes one entry per paper through every step, and hands each table of ``Corpus`` to ``write``."""
     spark = entries.sparkSession
     jobs = keep(_with_cache_state(metadata.to_papers(entries, tools.source), cache))
-    texts, errors = _obtain_texts(jobs, tools, cache, keep)
+    texts, errors = _obtain_texts(jobs, tools, cache)
 
     standing = jobs.join(errors, "paper_id", "left_anti").select(*PAPER_COLUMNS)
     papers = write("papers", standing.join(texts, "paper_id"))
@@ -190,16 +190,15 @@ def _with_cache_state(papers: DataFrame, cache: PaperCache) -> DataFrame:
     )
 
 
-def _obtain_texts(jobs: DataFrame, tools: Tools, cache: PaperCache, keep: Keep) -> tuple[DataFrame, DataFrame]:
+def _obtain_texts(jobs: DataFrame, tools: Tools, cache: PaperCache) -> tuple[DataFrame, DataFrame]:
     """Brings the cache up to date for the jobs. Returns its texts, and one error per failing paper."""
     waiting = jobs.where("need_extract AND NOT needed_fetch").select("paper_id")
     cached = cache.documents().join(waiting, "paper_id", "left_semi").select("paper_id", "content")
-    downloads = cache.download_missing(jobs.select("paper_id", "pdf_url", "need_extract"), tools.host, keep)
+    downloads = cache.download_missing(jobs.select("paper_id", "pdf_url", "need_extract"), tools.host)
 
     # New documents are extracted where they were written, so their bytes are never shuffled for it.
     fresh = downloads.where("ok AND need_extract").select("paper_id", "content")
-    extracted = keep(join_pages(extract(fresh.union(cached), tools.extractor)))
-    cache.add_texts(extracted.where("error_class IS NULL"))
+    unreadable = cache.extract_missing(fresh.union(cached), tools.extractor)
 
     not_fetched = failures(downloads, "paper_id", "fetch")
     undecodable = (
@@ -207,7 +206,7 @@ def _obtain_texts(jobs: DataFrame, tools: Tools, cache: PaperCache, keep: Keep)
         .join(not_fetched, "paper_id", "left_anti")
         .selectExpr("paper_id", "'extract'", "'bad_encoding'", "'the cached text is not valid UTF-8'")
     )
-    return cache.texts(), not_fetched.union(failures(extracted, "paper_id", "extract")).union(undecodable)
+    return cache.texts(), not_fetched.union(failures(unreadable, "paper_id", "extract")).union(undecodable)
 
 
 def _outcomes(jobs: DataFrame, errors: DataFrame, papers: DataFrame, chunks: DataFrame) -> DataFrame:

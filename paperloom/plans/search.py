@@ -81,7 +81,9 @@ def hybrid_search(
         best = fuse_by_rank(candidates, k)
     else:
         scorer = RERANKERS[reranker] if isinstance(reranker, str) else reranker
-        best = rerank(materialize(candidates), questions, documents, scorer, k)
+        # Once Spark knows how few the candidates are, it picks their documents without shuffling the others.
+        candidates = materialize(candidates)
+        best = rerank(candidates, questions, documents.join(candidates.select("id"), "id", "left_semi"), scorer, k)
     results = best.selectExpr("query_id", "rank", "id AS chunk_id", "score", "lexical_rank", "dense_rank", "found_by")
     return save(results, f"{out_dir}/results")
 

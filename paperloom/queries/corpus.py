@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.functions.text import is_blank
+from paperloom.functions.text import decode_utf8, is_blank
 from paperloom.models.extractors import Extractor, form_feed_pages
 from paperloom.operators import documents, reports
-from paperloom.operators.cache_files import plan_jobs
+from paperloom.operators.cache_files import DOCUMENTS, TEXTS, match_files, plan_jobs
 from paperloom.operators.metadata import PAPER_COLUMNS, latest_entries
 from paperloom.plans.cache import PaperCache
 from paperloom.plans.corpus import Tools, build_corpus, save_extracted_corpus, split_good_and_failed
 from paperloom.queries.inputs import recorded_host
+from paperloom.sources.files import read_cache_folder
 from paperloom.sources.hosts import Host
-from paperloom.sources.storage import materialize, new_folder, save, staging, together
+from paperloom.sources.storage import materialize, new_folder, save_split, together
 from paperloom.sources.tables import read_table
 
 _FINGERPRINT = ("bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256")
 
 
+def _cache_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return read_cache_folder(spark, folder) if folder else read_table(spark, data_dir, "cache_files")
+
+
 def build_corpus_by_category(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, category: str = "cs.CL", limit: int = 1000
 ) -> DataFrame:
@@ -50,20 +55,20 @@ def import_cached_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Loads the documents of a cache ``folder``, or of ``cache_files``, and reports on each file."""
-    cache = PaperCache(spark, out_dir or new_folder(spark, "cache"))
-    files = folder or read_table(spark, data_dir, "cache_files")
-    found = cache.import_documents(files, read_table(spark, data_dir, "paper_entries"))
+    files, entries = _cache_files(spark, data_dir, folder), read_table(spark, data_dir, "paper_entries")
+    PaperCache(spark, out_dir or new_folder(spark, "cache")).import_documents(files, entries)
     readable = "length(content) > 0 AND is_valid_utf8(string(content)) AS readable"
-    return found.selectExpr("file_path", "status", "paper_id", *_FINGERPRINT, readable)
+    found = match_files(files.selectExpr("file_path", *_FINGERPRINT, readable), entries, DOCUMENTS)
+    return found.select("file_path", "status", "paper_id", "n_bytes", "sha256", "readable")
 
 
 def import_cached_texts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Loads the texts of a cache ``folder``, or of ``cache_files``, and reports on each file."""
-    cache = PaperCache(spark, out_dir or new_folder(spark, "cache"))
-    files = folder or read_table(spark, data_dir, "cache_files")
-    found = cache.import_texts(files, read_table(spark, data_dir, "paper_entries"))
+    files, entries = _cache_files(spark, data_dir, folder), read_table(spark, data_dir, "paper_entries")
+    PaperCache(spark, out_dir or new_folder(spark, "cache")).import_texts(files, entries)
+    found = match_files(files, entries, TEXTS).withColumn("raw_text", decode_utf8("content"))
     return found.selectExpr("file_path", "status", "paper_id", "raw_text", "bigint(length(raw_text)) AS n_chars")
 
 
@@ -72,22 +77,22 @@ def fetch_with_retries(
 ) -> DataFrame:
     """Downloads every distinct URL, stores the good bodies, and reports the tries and waits of each."""
     urls = read_table(spark, data_dir, "paper_entries").select("pdf_url").dropna().distinct()
-    downloads = materialize(documents.download(urls, host or recorded_host(spark, data_dir)))
-    save(downloads.where("ok").select("pdf_url", "content"), f"{out_dir or new_folder(spark, 'downloads')}/documents")
-    return downloads.selectExpr("pdf_url", "ok", "attempts", *_FINGERPRINT, "int(wait_seconds) AS wait_seconds")
+    downloads = documents.download(urls, host or recorded_host(spark, data_dir))
+    folder = f"{out_dir or new_folder(spark, 'fetch')}/downloads"
+    good, failed = save_split(downloads, "ok", folder, "documents", "errors")
+    return good.union(failed).selectExpr("pdf_url", "ok", "attempts", *_FINGERPRINT, "int(wait_seconds) AS wait_seconds")
 
 
 def append_document_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The document cache after adding every paper version that the cache folder lacked."""
     entries = read_table(spark, data_dir, "paper_entries")
     cache = PaperCache(spark, out_dir or new_folder(spark, "cache"))
-    with staging(spark) as keep:
-        _, papers = together(
-            spark,
-            lambda: cache.import_documents(read_table(spark, data_dir, "cache_files"), entries),
-            lambda: keep(latest_entries(entries).select("paper_id", "pdf_url")),
-        )
-        cache.download_missing(papers, recorded_host(spark, data_dir), keep)
+    _, papers = together(
+        spark,
+        lambda: cache.import_documents(read_table(spark, data_dir, "cache_files"), entries),
+        lambda: materialize(latest_entries(entries).select("paper_id", "pdf_url")),
+    )
+    cache.download_missing(papers, recorded_host(spark, data_dir))
     return cache.documents().selectExpr("paper_id", "if(imported, 'earlier', 'added') AS origin", *_FINGERPRINT)
 
 
@@ -95,10 +100,10 @@ def extract_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, extractor: Extractor = form_feed_pages
 ) -> DataFrame:
     """One row per page of each document that can be downloaded. Unreadable ones go to ``errors``."""
-    downloaded = recorded_host(spark, data_dir).documents()
-    extracted = materialize(documents.extract(downloaded, extractor))
-    save(documents.failures(extracted, "pdf_url", "extract"), f"{out_dir or new_folder(spark, 'pages')}/errors")
-    return documents.page_rows(extracted, "pdf_url")
+    extracted = documents.extract(recorded_host(spark, data_dir).documents(), extractor)
+    folder = f"{out_dir or new_folder(spark, 'extract')}/extracted"
+    readable, _ = save_split(extracted, "error_class IS NULL", folder, "documents", "errors")
+    return documents.page_rows(readable, "pdf_url")
 
 
 def quarantine_failed_papers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,3 +25,11 @@ TILE_ROWS = Setting("spark.paperloom.tileRows", 32_768)
 
 # The number of pages of a very long paper that a task chunks at a time.
 BLOCK_PAGES = Setting("spark.paperloom.blockPages", 256)
+
+
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once. A cluster that grows on demand is judged by its shuffle width."""
+    present = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return present
+    return max(present, int(spark.conf.get("spark.sql.shuffle.partitions")))

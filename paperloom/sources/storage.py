@@ -8,7 +8,7 @@ from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # Stores rows and returns the stored copy.
@@ -54,11 +54,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replaces the Parquet table at ``path`` and reads it back. An empty table keeps its columns."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    _overwrite(rows).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where ``save_split`` puts a table."""
+    return f"{folder}/table={name}"
+
+
+def save_split(rows: DataFrame, condition: str, folder: str, if_true: str, if_false: str) -> list[DataFrame]:
+    """Replaces ``folder`` with two tables, written in one pass, and reads both back.
+
+    This separates the successes of a costly step from its failures without running it twice or
+    copying its output.
+    """
+    labelled = rows.selectExpr("*", f"if({condition}, '{if_true}', '{if_false}') AS table")
+    _overwrite(labelled).partitionBy("table").parquet(folder)
+    paths = [table_path(folder, name) for name in (if_true, if_false)]
+    for path in paths:
+        file_system, location = hadoop_path(rows.sparkSession, path)
+        file_system.mkdirs(location)
+    return [rows.sparkSession.read.schema(rows.schema).parquet(path) for path in paths]
+
+
+def _overwrite(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes the rows once, into the shared folder.
 

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paperloom.sources.storage import empty_table, hadoop_path, read_file, save, write_file
+from paperloom.sources.storage import empty_table, hadoop_path, read_file, save, save_split, table_path, write_file
 
 # This many folders of one level are rewritten as one folder of the next level.
 FAN_IN = 8
 
 _REMOVED = "removed"
+_MAX_LITERAL_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -63,22 +64,30 @@ class Commit:
     def __init__(self, store: "Store", manifest: _Manifest, level: int = 0):
         self._store, self._manifest = store, manifest
         self.folder = _Folder(f"v{manifest.version:08d}-{uuid.uuid4().hex[:8]}", level)
+        self._path = f"{store.path}/{self.folder.name}"
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Adds rows to a table, once per commit, and returns them as written."""
         table = self._store.tables.get(name, Table())
         for step in (table.merge, table.arrange):
             rows = step(rows) if step else rows
-        written = save(rows, f"{self._store.path}/{self.folder.name}/{name}", table.partition_by)
-        self.folder.tables.append(name)
-        self._manifest.schemas[name] = written.schema.jsonValue()
-        self._store._last_scans[name] = [self.folder.name], written
-        return written
+        return self._record(name, save(rows, table_path(self._path, name), table.partition_by))
+
+    def write_split(self, rows: DataFrame, condition: str, if_true: str, if_false: str) -> list[DataFrame]:
+        """Appends to two tables in one pass, like ``save_split``. It must be the commit's first write."""
+        parts = save_split(rows, condition, self._path, if_true, if_false)
+        return list(map(self._record, (if_true, if_false), parts))
 
     def remove(self, keys: DataFrame) -> DataFrame:
         """Deletes the rows of earlier commits that have one of these keys, and returns the keys."""
         return self.write(_REMOVED, keys.distinct())
 
+    def _record(self, name: str, written: DataFrame) -> DataFrame:
+        self.folder.tables.append(name)
+        self._manifest.schemas[name] = written.schema.jsonValue()
+        self._store._last_scans[name] = [self.folder.name], written
+        return written
+
 
 class Store:
     """The tables kept under ``path``. A table that is not described in ``tables`` is only appended to."""
@@ -98,7 +107,7 @@ class Store:
     ) -> DataFrame:
         """The table as of the last commit.
 
-        only: keys to which the rows are narrowed before they are merged.
+        only: a column of distinct keys to which the rows are narrowed before they are merged.
         default: the schema of the empty result for a table that was never written.
         """
         manifest = self._load()
@@ -109,7 +118,7 @@ class Store:
         else:
             raise FileNotFoundError(f"No table {name!r} has been committed to {self.path}")
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = _narrowed(rows, only)
         merge = self.tables.get(name, Table()).merge
         is_merged = sum(name in folder.tables for folder in manifest.folders) == 1
         return rows if is_merged or not merge else merge(rows)
@@ -161,7 +170,7 @@ class Store:
         scanned, scan = self._last_scans.get(name, (None, None))
         if scanned != wanted:
             reader = self.spark.read.schema(StructType.fromJson(manifest.schemas[name]))
-            scan = reader.parquet(*(f"{self.path}/{folder}/{name}" for folder in wanted))
+            scan = reader.parquet(*(table_path(f"{self.path}/{folder}", name) for folder in wanted))
             self._last_scans[name] = wanted, scan
         return scan
 
@@ -189,3 +198,10 @@ class Store:
         write_file(self.spark, draft.toString(), json.dumps(asdict(manifest)).encode())
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise RuntimeError(f"Another writer has committed version {manifest.version} of {self.path}")
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A few keys become a filter, with which Parquet skips most of a table that is sorted by them."""
+    (key,) = keys.columns
+    head = [row[key] for row in keys.take(_MAX_LITERAL_KEYS + 1)]
+    return rows.where(F.col(key).isin(head)) if len(head) <= _MAX_LITERAL_KEYS else rows.join(keys, key, "left_semi")

@@ -42,7 +42,7 @@ class TextAssembly(StreamJob):
     """Collects pages in any order, and publishes a paper's text while none of its pages is missing."""
 
     tables = {
-        "pages": Table(merge=latest_pages),
+        "pages": Table(merge=latest_pages, arrange=lambda pages: pages.sortWithinPartitions("paper_id")),
         "texts": Table(merge=lambda texts: newest_per(texts, "paper_id", ["assembled_in"])),
     }
 

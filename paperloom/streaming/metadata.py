@@ -71,7 +71,11 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
 class HarvestMonitor(StreamJob):
     """Counts deliveries, distinct versions and late deliveries per UTC day of ``updated`` and category."""
 
-    tables = {"counts": Table(merge=_sum_counts)}
+    tables = {
+        "counts": Table(merge=_sum_counts),
+        # Distinct counts do not add up, so the versions already counted are remembered.
+        "versions": Table(arrange=lambda versions: versions.sortWithinPartitions("day")),
+    }
 
     def __init__(self, spark: SparkSession, path: str, late_after_hours: int = 168):
         super().__init__(spark, path)
@@ -82,10 +86,10 @@ class HarvestMonitor(StreamJob):
         rows = batch.withColumn("day", utc_date("updated")).selectExpr(
             "day", "coalesce(primary_category, 'unknown') AS category", "entry_id", f"int({late}) AS n_late"
         )
-        # Distinct counts do not add up, so the versions already counted are remembered.
-        seen = self.store.read("versions", default="day date, category string, entry_id string")
+        versions = rows.drop("n_late").distinct()
+        seen = self.store.read("versions", only=rows.select("day").distinct(), default=versions.schema)
         with self.store.commit(version) as commit:
-            new = commit.write("versions", rows.select(*seen.columns).distinct().join(seen, seen.columns, "left_anti"))
+            new = commit.write("versions", versions.join(seen, seen.columns, "left_anti"))
             deliveries = rows.selectExpr("day", "category", "1 AS n_rows", "0 AS n_versions", "n_late")
             commit.write("counts", deliveries.union(new.selectExpr("day", "category", "0", "1", "0")))
 

@@ -145,7 +145,7 @@ def test_compression(spark, any_dir, out):
     assert sorted(row["chunk_id"] for row in rows) == sorted(vectors)
     if not rows:
         return
-    stored = spark.read.parquet(f"{out}/*/codebooks").orderBy("block", "code").collect()
+    stored = spark.read.parquet(f"{out}/*/table=codebooks").orderBy("block", "code").collect()
     codebooks = np.array([row.representative for row in stored]).reshape(8, 256, 8)
     for row in rows:
         distances = ((codebooks - vectors[row["chunk_id"]].reshape(8, 1, 8)) ** 2).sum(axis=2)
