@@ -53,7 +53,7 @@ def _session() -> SparkSession:
 
 
 def _encoder(options: argparse.Namespace) -> Encoder:
-    return OnnxEncoder(options.model_dir) if options.model_dir else HashingEncoder()
+    return OnnxEncoder(_session(), options.model_dir) if options.model_dir else HashingEncoder()
 
 
 def _harvest(options: argparse.Namespace) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space plus the four information separators: the characters that str.strip() removes.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-TOKEN = r"[\p{L}\p{N}]+"
+TOKEN_CHARACTERS = r"\p{L}\p{N}"
+TOKEN = f"[{TOKEN_CHARACTERS}]+"
 # One character, then all up to and with the next stop and its spaces, or the next run of newlines.
 # Written without a lazy quantifier, which would try every ending at every character.
 SENTENCE = r"(?s).(?:[^.!?\n]++|[.!?](?! ))*+(?:[.!?] ++|\n++)?"

@@ -3,15 +3,14 @@
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from paperloom.functions.matrices import sum_rows_by
-from paperloom.functions.text import term_set
+from paperloom.functions.matrices import list_owners, sum_rows_by
+from paperloom.functions.text import TOKEN_CHARACTERS
 
 
 class Encoder(Protocol):
@@ -42,11 +41,9 @@ class HashingEncoder:
     width: int = 256
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
-        owners, terms = _flatten([term_set(text) for text in texts])
-        coded = terms.cast(pa.binary()).dictionary_encode()
-        digests = b"".join([hashlib.md5(term).digest() for term in coded.dictionary.to_numpy(False)])
+        terms, owners, which = _distinct_terms(texts)
+        digests = b"".join([hashlib.md5(term).digest() for term in np.asarray(terms.cast(pa.binary()))])
         words = np.frombuffer(digests, ">u4").reshape(-1, 4)
-        which = coded.indices.to_numpy()
         components, signs = words[:, 0] % self.width, np.where(words[:, 1] < 1 << 31, 1.0, -1.0)
         sums = np.bincount(owners * self.width + components[which], signs[which], len(texts) * self.width)
         return sums.reshape(len(texts), self.width)
@@ -60,14 +57,20 @@ class TermVectorEncoder:
     vectors: np.ndarray
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
+        terms, owners, which = _distinct_terms(texts)
+        rows = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[which]
         # A fixed order of additions gives equal texts exactly equal vectors.
-        owners, terms = _flatten([sorted(term_set(text)) for text in texts])
-        which = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()
-        known = which >= 0
-        return sum_rows_by(owners[known], self.vectors[which[known]], len(texts))
-
-
-def _flatten(term_lists: list) -> tuple[np.ndarray, pa.Array]:
-    """All terms in one column, and for each the number of its text."""
-    owners = np.repeat(np.arange(len(term_lists)), [len(terms) for terms in term_lists])
-    return owners, pa.array(list(chain.from_iterable(term_lists)), pa.string())
+        order = np.lexsort((rows, owners))
+        known = order[rows[order] >= 0]
+        return sum_rows_by(owners[known], self.vectors[rows[known]], len(texts))
+
+
+def _distinct_terms(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms of all texts, and the sorted pairs of a text's number and the place of a term that it has."""
+    lowered = pa.array([text.lower() for text in texts], pa.string())
+    words = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, f"[^{TOKEN_CHARACTERS} ]+", " "))
+    coded = words.flatten().dictionary_encode()
+    is_term = pc.binary_length(words.flatten()).to_numpy() > 0
+    pairs = np.sort((list_owners(words) << 32 | coded.indices.to_numpy())[is_term])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF

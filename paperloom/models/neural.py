@@ -1,22 +1,26 @@
 """Pretrained transformer models, run with ONNX Runtime.
 
-A model is a folder with ``model.onnx`` and ``tokenizer.json``, as the usual exporters write it, at a
-path or URI that every executor can read. Each task loads it once, on first use. A text that is
-longer than the model's input is read in several windows, never cut short.
+A model is a folder with ``model.onnx`` and ``tokenizer.json``, as the usual exporters write it. Its
+files are broadcast, and each task loads them once, on first use. A text that is longer than the
+model's input is read in several windows, never cut short.
 """
 
 import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyarrow import fs
+from pyspark.sql import SparkSession
 
 from paperloom.functions.matrices import slices
+from paperloom.sources.storage import read_file
+
+_MAX_FILE_BYTES = 1 << 30
 
 
 class _OnnxModel:
-    def __init__(self, folder: str, max_tokens: int = 256, batch_size: int = 64):
-        self.folder = folder if ":" in folder else os.path.abspath(folder)
+    def __init__(self, spark: SparkSession, folder: str, max_tokens: int = 256, batch_size: int = 64):
+        files = [read_file(spark, f"{folder}/{name}", _MAX_FILE_BYTES) for name in ("tokenizer.json", "model.onnx")]
+        self._files = spark.sparkContext.broadcast(files)
         self.max_tokens, self.batch_size = max_tokens, batch_size
         self._tokenizer = self._session = None
 
@@ -32,16 +36,12 @@ class _OnnxModel:
         # Spark already runs one task per core, and says through this variable how many a task may use.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", "1"))
-        self._tokenizer = Tokenizer.from_buffer(self._read("tokenizer.json"))
+        vocabulary, graph = self._files.value
+        self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         providers = [name for name in onnxruntime.get_available_providers() if name.startswith(("CUDA", "CPU"))]
-        self._session = onnxruntime.InferenceSession(self._read("model.onnx"), options, providers)
-
-    def _read(self, name: str) -> bytes:
-        file_system, path = fs.FileSystem.from_uri(f"{self.folder}/{name}")
-        with file_system.open_input_stream(path) as stream:
-            return stream.read()
+        self._session = onnxruntime.InferenceSession(graph, options, providers)
 
     def _windows(self, text: str, n_tokens: int) -> list:
         """The text's tokens in consecutive stretches of at most ``n_tokens``, without special tokens."""

@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paperloom.functions.ids import chunk_id
-from paperloom.functions.matrices import list_lengths, list_owners, slices
+from paperloom.functions.matrices import list_lengths, list_owners, places_in_runs, slices
 from paperloom.functions.scores import millionths_array
 from paperloom.functions.text import is_blank, sentences
 from paperloom.models.encoders import Encoder, HashingEncoder
@@ -94,9 +95,17 @@ def as_chunk_table(chunks: DataFrame) -> DataFrame:
 def chunks_from_pieces(pieces: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Any chunker's lists of pieces, or those of ``only`` these papers, as CHUNK_COLUMNS.
 
-    A paper that comes twice counts once. Chunkers disagree on field names: the first of two that
-    is not empty gives the text and the title.
+    A paper that comes twice counts once. A piece is a plain string or a struct. Chunkers disagree
+    on field names: the first of two that is there and not empty gives the text and the title.
     """
+    piece_type = pieces.schema["pieces"].dataType.elementType
+    present = {"text": "piece"}
+    if isinstance(piece_type, StructType):
+        present = {name: f"piece.{name}" for name in piece_type.names}
+
+    def first_filled(*names: str) -> str:
+        return "coalesce({})".format(", ".join(f"nullif({present.get(name, 'NULL')}, '')" for name in names))
+
     lists = pieces.dropDuplicates(["paper_id"])
     if only is not None:
         lists = lists.join(only.select("paper_id"), "paper_id")
@@ -105,10 +114,9 @@ def chunks_from_pieces(pieces: DataFrame, only: DataFrame | None = None) -> Data
         numbered.selectExpr(
             "paper_id",
             "chunk_no",
-            "coalesce(nullif(piece.title, ''), nullif(piece.section_title, '')) AS section_title",
-            "coalesce(nullif(piece.text, ''), piece.chunk, '') AS text",
-            "piece.start_page",
-            "piece.end_page",
+            f"{first_filled('title', 'section_title')} AS section_title",
+            f"coalesce({first_filled('text', 'chunk')}, '') AS text",
+            *(f"int({present.get(name, 'NULL')}) AS {name}" for name in ("start_page", "end_page")),
         )
     )
 
@@ -142,11 +150,15 @@ def _chunk_one_by_one(batch: pa.RecordBatch, key: str, chunker: Chunker) -> Iter
         try:
             yield _chunk_batch(batch.slice(row, 1), key, chunker)
         except _EncoderError:
-            logging.getLogger("paperloom").exception("Could not chunk %s", batch[key][row])
+            logging.getLogger(__name__).exception("Could not chunk %s", batch[key][row])
 
 
 def _chunk_batch(batch: pa.RecordBatch, key: str, chunker: Chunker) -> pa.RecordBatch:
-    """Works on the sentences of all texts of the batch at once, laid end to end."""
+    """Works on the sentences of all texts of the batch at once, laid end to end.
+
+    ``edges`` are the positions between those sentences, and a sentence's ``origin`` is the position
+    of its paper's first character. A chunk opens wherever text, segment or stretch changes.
+    """
     pieces = batch["sentences"].flatten()
     owner = list_owners(batch["sentences"])
     first = np.searchsorted(owner, np.arange(batch.num_rows))
@@ -156,14 +168,14 @@ def _chunk_batch(batch: pa.RecordBatch, key: str, chunker: Chunker) -> pa.Record
 
     segment_start = origin
     if chunker.encoder is not None:
-        segment_start = _segment_starts(pieces, np.arange(len(pieces)) - first[owner], edges, chunker)
+        segment_start = _segment_starts(pieces, places_in_runs(owner), edges, chunker)
     place = np.stack([owner, segment_start, (edges[:-1] - segment_start) // chunker.target_chars])
     opens = np.flatnonzero(np.diff(place, prepend=-1).any(axis=0))
     borders = np.append(opens, len(pieces))
 
     row, start, end = owner[opens], edges[opens], edges[borders[1:]]
     numbers = {
-        "chunk_no": pa.array(np.arange(len(row)) - np.searchsorted(row, row)),
+        "chunk_no": pa.array(places_in_runs(row)),
         "start_char": pa.array(start - origin[opens]),
         "end_char": pa.array(end - origin[opens]),
         "start_page": _pages_at(batch, edges[first], row, start),
@@ -189,7 +201,7 @@ def _similarity(pieces: pa.Array, sentence_no: np.ndarray, part: slice, chunker:
     """The cosine of each sentence in ``part`` with the sum of those just before it in its text."""
     reach = slice(max(part.start - chunker.window, 0), part.stop)
     try:
-        vectors = np.asarray(chunker.encoder.encode(pieces[reach].to_numpy(False).tolist()), np.float64)
+        vectors = np.asarray(chunker.encoder.encode(np.asarray(pieces[reach]).tolist()), np.float64)
     except Exception as error:
         raise _EncoderError from error
     context = np.zeros_like(vectors)

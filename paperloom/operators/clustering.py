@@ -90,7 +90,7 @@ def train_codebook(
         if before and tally[..., -1].sum() <= unsettled * tally[..., -2].sum():
             return before
         codebook, before = codebook.refit(tally), codebook
-    logging.getLogger("paperloom").info("Clustering used all of its %d passes", max_passes)
+    logging.getLogger(__name__).info("Clustering used all of its %d passes", max_passes)
     return codebook
 
 

@@ -38,14 +38,17 @@ def found_by() -> Column:
     return F.expr("CASE WHEN dense_rank IS NULL THEN 'lexical' WHEN lexical_rank IS NULL THEN 'dense' ELSE 'both' END")
 
 
-def reciprocal_rank(side: str, constant: int = RANK_CONSTANT) -> Column:
-    return F.expr(f"coalesce(1d / ({constant} + {side}_rank), 0d)")
-
-
 def fuse_by_rank(united: DataFrame, k: int, constant: int = RANK_CONSTANT) -> DataFrame:
     """Reciprocal rank fusion (Cormack et al. 2009): the sizes of the retrievers' scores do not matter."""
-    score = reciprocal_rank("lexical", constant) + reciprocal_rank("dense", constant)
-    return top_scores(united.withColumn("score", score), k)
+    return top_scores(united.withColumn("score", F.expr(_reciprocal_ranks(constant))), k)
+
+
+def fused_and_single(united: DataFrame, k: int) -> DataFrame:
+    """The top k of each ``retriever``, and of ``fuse_by_rank`` as retriever "hybrid", in one pass."""
+    singles = ", ".join(f"'{side}', -double({side}_rank)" for side in RETRIEVERS)
+    runs = f"stack(3, {singles}, 'hybrid', {_reciprocal_ranks(RANK_CONSTANT)}) AS (retriever, score)"
+    contenders = united.selectExpr("query_id", "id", runs).where(f"score >= -{k}")
+    return top_scores(contenders, k, ["query_id", "retriever"]).drop("score")
 
 
 def fuse_by_score(united: DataFrame, k: int, dense_weight: float = 0.5) -> DataFrame:
@@ -61,5 +64,9 @@ def fuse_by_each_weight(united: DataFrame, k: int, dense_percents: Sequence[int]
     return top_scores(blends.withColumn("score", score), k, ["query_id", "dense_percent"])
 
 
+def _reciprocal_ranks(constant: int) -> str:
+    return " + ".join(f"coalesce(1d / ({constant} + {side}_rank), 0d)" for side in RETRIEVERS)
+
+
 def _missing_as_zero(united: DataFrame) -> DataFrame:
     return united.fillna(0.0, [f"{side}_scaled" for side in RETRIEVERS])

@@ -71,7 +71,9 @@ def search_index(index: LexicalIndex, queries: DataFrame, ranking: Ranking, bm25
     if ranking.document_columns != ["id"]:
         bags = bags.join(index.documents().select(*ranking.document_columns), "id")
     if few is None:
-        return _search_cells(materialize(bags.withColumn("tokens", F.sort_array("tokens"))), stats, asked, ranking, bm25)
+        # In one order of tokens, copies of a document can be recognised.
+        comparable = materialize(bags.withColumn("tokens", F.sort_array("tokens")))
+        return _search_cells(comparable, stats, asked, ranking, bm25)
     vocabulary = _asked_for(index.terms(), few).select("term", "df").toArrow()
     return match_broadcast(bags, few, asked.schema, exhaustive(bm25_scorer(vocabulary, stats)), ranking)
 

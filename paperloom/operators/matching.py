@@ -33,6 +33,7 @@ QUERY_FILTERS = ("category", "published_from")
 FILTERED_FIELDS = ("categories", "published")
 
 _MAX_BROADCAST_BYTES = 128 << 20
+_MAX_LITERAL_CELLS = 10_000
 
 
 @dataclass(frozen=True)
@@ -97,18 +98,23 @@ def match_within_cells(documents: DataFrame, queries: DataFrame, matcher: Matche
     """Scores each query row against the documents that share its ``cell``. Both sides may be large.
 
     Each cell is cut into a grid of tiles with a bounded number of rows from either side, so a crowded
-    or popular cell is shared among many tasks. The number of cells must be small enough to broadcast.
+    or popular cell is shared among many tasks. Callers bound the number of cells, which is broadcast.
     """
     tile_rows = TILE_ROWS.get(documents.sparkSession)
     sides = documents.selectExpr("cell", "true AS is_document").union(queries.selectExpr("cell", "false"))
-    grid = F.broadcast(
+    sizes = (
         sides.groupBy("cell")
         .agg(
             F.expr(f"int(ceil(count_if(is_document) / {tile_rows})) AS _columns"),
             F.expr(f"int(ceil(count_if(NOT is_document) / {tile_rows})) AS _rows"),
         )
         .where("_columns > 0 AND _rows > 0")
+        .toArrow()
     )
+    grid = F.broadcast(documents.sparkSession.createDataFrame(sizes))
+    if 0 < sizes.num_rows <= _MAX_LITERAL_CELLS:
+        # As a filter, the cells in use keep the others from being read where cells are stored apart.
+        documents = documents.where(f"cell IN ({', '.join(map(str, sizes['cell'].to_pylist()))})")
     tile = ["_cell", "_row", "_column"]
     tiled_documents = documents.join(grid, "cell").selectExpr(
         "cell AS _cell",

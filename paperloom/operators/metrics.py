@@ -78,7 +78,9 @@ def side_by_side(per_query: DataFrame, variant: str, values: Sequence[str], metr
     return per_query.groupBy("query_id").agg(*columns)
 
 
-def paired_gains(per_query: DataFrame, variant: str, challenger: str, baselines: Sequence[str], metric: str) -> DataFrame:
+def paired_gains(
+    per_query: DataFrame, variant: str, challenger: str, baselines: Sequence[str], metric: str
+) -> DataFrame:
     """Per ``baseline``: the challenger's wins and losses, and its mean gain with the standard error."""
 
     def summary(baseline: str) -> str:

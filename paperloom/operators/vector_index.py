@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -97,12 +98,23 @@ class VectorIndex:
                 lambda: commit.write("vectors", self._assign(added)),
             )
 
-    def search(
-        self, queries: DataFrame, ranking: Ranking, n_probe: int | None = None, recall: float = 0.96
-    ) -> DataFrame:
+    def calibrate(self, queries: DataFrame, ranking: Ranking, recall: float = 0.96) -> int:
+        """The fewest cells to search for this ``recall``, measured by searching a few of the queries exactly."""
+        asked = queries.select(*ranking.query_columns, "embedding")
+        sample = asked.orderBy(F.xxhash64(*ranking.keys)).limit(_CALIBRATION_QUERIES).toArrow()
+        numbered = sample.append_column("sample_no", pa.array(np.arange(sample.num_rows)))
+        by_number = replace(ranking, keys=("sample_no",), carry=("cell",))
+        schema = StructType().add("sample_no", "long")
+        nearest = match_broadcast(self.vectors(), numbered, schema, BY_COSINE, by_number).toArrow()
+        if not nearest.num_rows:
+            return 1
+        places = _probe_places(self.centres, sample)[nearest["sample_no"].to_numpy(), nearest["cell"].to_numpy()]
+        return int(np.quantile(places, recall, method="higher")) + 1
+
+    def search(self, queries: DataFrame, ranking: Ranking, n_probe: int | None = None) -> DataFrame:
         """Each query's nearest vectors within its ``n_probe`` nearest cells, with their true cosines.
 
-        Without ``n_probe``, the fewest cells are searched that reach ``recall`` on a sample of the queries.
+        Without ``n_probe`` it is calibrated first, which reads the whole index once.
         """
         stored = self.vectors().select(*ranking.document_columns, "embedding", "cell")
         queries = queries.select(*ranking.query_columns, "embedding")
@@ -111,7 +123,7 @@ class VectorIndex:
         centres = self.centres
         n_probe, contenders = together(
             self._store.spark,
-            lambda: n_probe or _probes_needed(centres, stored, queries, ranking, recall),
+            lambda: n_probe or self.calibrate(queries, ranking),
             lambda: _without_spare_copies(stored, ranking),
         )
 
@@ -162,8 +174,8 @@ class VectorIndex:
             for batch in batches:
                 points = directions(batch)
                 codes = codebook.encode(points)
-                similarity = np.einsum("ij,ij->i", points, codebook.decode(codes))
-                yield batch.append_column("similarity", pa.array(similarity)).append_column("cell", pa.array(codes[:, 0]))
+                similarity = pa.array(np.einsum("ij,ij->i", points, codebook.decode(codes)))
+                yield batch.append_column("similarity", similarity).append_column("cell", pa.array(codes[:, 0]))
 
         schema = StructType(list(vectors.schema)).add("similarity", "double").add("cell", "integer")
         return vectors.mapInArrow(assign, schema)
@@ -179,19 +191,6 @@ def _probe_places(centres: np.ndarray, queries: pa.RecordBatch | pa.Table) -> np
     return np.argsort(order, axis=1)
 
 
-def _probes_needed(centres: np.ndarray, stored: DataFrame, queries: DataFrame, ranking: Ranking, recall: float) -> int:
-    """Searches a fixed number of queries exactly, and sees how far down their neighbours' cells lie."""
-    sample = queries.orderBy(F.xxhash64(*ranking.keys)).limit(_CALIBRATION_QUERIES).toArrow()
-    numbered = sample.append_column("sample_no", pa.array(np.arange(sample.num_rows)))
-    by_number = Ranking(ranking.k, ("sample_no",), ("cell",), ranking.filtered, ranking.best_per)
-    schema = StructType().add("sample_no", "long")
-    neighbours = match_broadcast(stored, numbered, schema, BY_COSINE, by_number).toArrow()
-    if not neighbours.num_rows:
-        return 1
-    places = _probe_places(centres, sample)[neighbours["sample_no"].to_numpy(), neighbours["cell"].to_numpy()]
-    return int(np.quantile(places, recall, method="higher")) + 1
-
-
 def _without_spare_copies(stored: DataFrame, ranking: Ranking) -> DataFrame:
     """Of equal vectors only the k lowest ids can ever be returned, so crowded cells skip the others."""
     if ranking.filtered or ranking.best_per:

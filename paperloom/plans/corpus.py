@@ -20,6 +20,8 @@ from paperloom.sources.files import read_lines
 from paperloom.sources.hosts import Host
 from paperloom.sources.storage import Keep, save, staging, together
 
+_log = logging.getLogger(__name__)
+
 # Stores rows as the named table and returns the stored copy.
 Write = Callable[[str, DataFrame], DataFrame]
 
@@ -112,7 +114,12 @@ def unknown_ids(requests: DataFrame) -> DataFrame:
 
 
 def process_papers(
-    entries: DataFrame, tools: Tools, cache: PaperCache, keep: Keep, write: Write, earlier_errors: DataFrame | None = None
+    entries: DataFrame,
+    tools: Tools,
+    cache: PaperCache,
+    keep: Keep,
+    write: Write,
+    lookup_errors: DataFrame | None = None,
 ) -> Corpus:
     """Takes one entry per paper through every step, and hands each table of ``Corpus`` to ``write``."""
     spark = entries.sparkSession
@@ -131,19 +138,18 @@ def process_papers(
     )
     saved_errors, counts = together(
         spark,
-        lambda: write("errors", errors if earlier_errors is None else errors.unionByName(earlier_errors)),
+        lambda: write("errors", errors if lookup_errors is None else errors.unionByName(lookup_errors)),
         lambda: totals.first().asDict(),
     )
-    logging.getLogger("paperloom").info("%(n_entries)d entries gave %(n_papers)d papers and %(n_chunks)d chunks", counts)
+    _log.info("%(n_entries)d entries gave %(n_papers)d papers and %(n_chunks)d chunks", counts)
     return Corpus(papers, chunks, saved_errors, outcomes, counts)
 
 
 def split_good_and_failed(entries: DataFrame, tools: Tools, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Downloads and extracts one entry per paper without a cache. Each lands in ``papers`` or in ``errors``."""
     downloads = download(metadata.to_papers(entries, tools.source), tools.host)
-    results = join_pages(
-        extract(downloads.withColumnsRenamed({"error_class": "fetch_error", "message": "fetch_message"}), tools.extractor)
-    ).selectExpr(
+    downloads = downloads.withColumnsRenamed({"error_class": "fetch_error", "message": "fetch_message"})
+    results = join_pages(extract(downloads, tools.extractor)).selectExpr(
         *PAPER_COLUMNS,
         "raw_text",
         "if(ok, 'extract', 'fetch') AS stage",
@@ -169,7 +175,8 @@ def save_extracted_corpus(
     A paper needs both metadata and pages. One with blank text is saved without chunks.
     """
     texts = assemble(latest_pages(page_texts)).select("paper_id", "raw_text")
-    papers = save(metadata.to_papers(metadata.latest_entries(entries), source).join(texts, "paper_id"), f"{out_dir}/papers")
+    described = metadata.to_papers(metadata.latest_entries(entries), source)
+    papers = save(described.join(texts, "paper_id"), f"{out_dir}/papers")
     worded = papers.where(~is_blank("raw_text")).select("paper_id")
     chunks = save(chunks_from_pieces(pieces, only=worded), f"{out_dir}/chunks")
     return papers, chunks
@@ -186,7 +193,9 @@ def _with_cache_state(papers: DataFrame, cache: PaperCache) -> DataFrame:
     return (
         papers.join(cache.documents().select("paper_id", "imported"), "paper_id", "left")
         .join(text_files, "paper_id", "left")
-        .selectExpr(*papers.columns, "imported IS NULL AS needed_fetch", "decodable IS NULL AS need_extract", "decodable")
+        .selectExpr(
+            *papers.columns, "imported IS NULL AS needed_fetch", "decodable IS NULL AS need_extract", "decodable"
+        )
     )
 
 

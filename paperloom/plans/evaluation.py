@@ -5,11 +5,10 @@ from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paperloom.models.scorers import PairScorer
 from paperloom.operators.dense import search_by_widths
-from paperloom.operators.fusion import RETRIEVERS, fuse_by_each_weight, fuse_by_rank, unite
+from paperloom.operators.fusion import RETRIEVERS, fuse_by_each_weight, fuse_by_rank, fused_and_single, unite
 from paperloom.operators.hits import logged_candidates, top_hits, top_papers
 from paperloom.operators.lexical_index import Bm25
 from paperloom.operators.lexical_search import search_grid, search_texts
@@ -86,7 +85,9 @@ def tune_bm25(
     return means(_ndcg_per_query(run, judgments, questions, grid), grid, ["ndcg"])
 
 
-def compare_widths(documents: DataFrame, questions: DataFrame, judgments: DataFrame, widths: Sequence[int]) -> DataFrame:
+def compare_widths(
+    documents: DataFrame, questions: DataFrame, judgments: DataFrame, widths: Sequence[int]
+) -> DataFrame:
     """Per question and embedding width: its nDCG, and the ``n_shared`` hits that the widest also finds."""
     variants = {"width": widths}
     run = materialize(search_by_widths(documents, questions, widths, NDCG_K))
@@ -124,8 +125,7 @@ def sweep_dense_weight(hits: DataFrame, queries: DataFrame, judgments: DataFrame
 
 def hybrid_gains(hits: DataFrame, queries: DataFrame, judgments: DataFrame) -> DataFrame:
     """How far rank fusion beats each single retriever in nDCG, question by question."""
-    hybrid = fuse_by_rank(logged_candidates(hits), NDCG_K)
-    run = top_hits(hits, NDCG_K).drop("score").unionByName(_stacked({"hybrid": hybrid}, "retriever"))
+    run = fused_and_single(logged_candidates(hits), NDCG_K)
     per_query = _ndcg_per_query(run, judgments, queries, {"retriever": [*RETRIEVERS, "hybrid"]})
     return paired_gains(per_query, "retriever", "hybrid", RETRIEVERS, "ndcg")
 

@@ -85,7 +85,8 @@ class MetadataStore:
         stored = self.papers().selectExpr("base_id", "paper_id AS old_paper_id", "struct(version, updated) AS old")
         action = """CASE WHEN old_paper_id IS NULL THEN 'inserted'
             WHEN struct(version, updated) > old THEN 'replaced' ELSE 'ignored' END AS action"""
-        decided = materialize(incoming.join(stored, "base_id", "left").selectExpr(*STORED_COLUMNS, "old_paper_id", action))
+        compared = incoming.join(stored, "base_id", "left")
+        decided = materialize(compared.selectExpr(*STORED_COLUMNS, "old_paper_id", action))
         with self._store.commit() as commit:
             commit.write("papers", decided.where("action != 'ignored'").select(*STORED_COLUMNS))
         return decided.select("base_id", "action", "old_paper_id")

@@ -59,7 +59,7 @@ class Retriever:
 
 
 def hybrid_search(
-    passages: DataFrame,
+    documents: DataFrame,
     questions: DataFrame,
     out_dir: str,
     depth: int = 50,
@@ -68,13 +68,12 @@ def hybrid_search(
     index_dir: str | None = None,
     width: int = EMBEDDING_WIDTH,
 ) -> DataFrame:
-    """Takes each question's ``depth`` best passages both ways, and writes the k best as ``results``.
+    """Takes each question's ``depth`` best documents both ways, and writes the k best as ``results``.
 
     reranker: None merges the two lists by rank. Otherwise a name in RERANKERS, or any pair scorer,
         orders their union.
     index_dir: where to store both indexes and search them; ``Retriever.open`` can use them again.
     """
-    documents = passages.withColumnRenamed("chunk_id", "id")
     retriever = Retriever.build(documents, index_dir, width) if index_dir else Retriever.scanning(documents, width)
     candidates = unite(*retriever.retrieve(questions, depth)).withColumn("found_by", found_by())
     if reranker is None:
@@ -84,7 +83,7 @@ def hybrid_search(
         # Once Spark knows how few the candidates are, it picks their documents without shuffling the others.
         candidates = materialize(candidates)
         best = rerank(candidates, questions, documents.join(candidates.select("id"), "id", "left_semi"), scorer, k)
-    results = best.selectExpr("query_id", "rank", "id AS chunk_id", "score", "lexical_rank", "dense_rank", "found_by")
+    results = best.select("query_id", "rank", "id", "score", "lexical_rank", "dense_rank", "found_by")
     return save(results, f"{out_dir}/results")
 
 

@@ -5,20 +5,23 @@ from paperloom.queries.inputs_sql import ENTRIES, PAGES, USABLE, hashed, is_blan
 ASSEMBLE_TEXTS = f"""
 WITH {PAGES}
 SELECT paper_id, string_agg(text, chr(10) ORDER BY page_no) AS raw_text, count(*)::INT AS n_pages,
-    list(start ORDER BY page_no) AS page_starts, list(page_no ORDER BY page_no) = range(1, max(n_expected) + 1) AS complete
+    list(start ORDER BY page_no) AS page_starts,
+        list(page_no ORDER BY page_no) = range(1, max(n_expected) + 1) AS complete
 FROM placed_pages GROUP BY paper_id"""
 
 SEMANTIC_CHUNKS = f"""
 WITH pieces AS ({sentences("(SELECT doc_id AS id, text FROM documents)")}),
     own AS ({hashed("pieces", "id, number")}),
     paired AS (
-        SELECT id, number + ahead AS number, component, sum(if(ahead = 0, value, 0)) AS own, sum(if(ahead > 0, value, 0)) AS context
+        SELECT id, number + ahead AS number, component, sum(if(ahead = 0, value, 0)) AS own,
+            sum(if(ahead > 0, value, 0)) AS context
         FROM own, range(4) distances(ahead) GROUP BY ALL),
     similarities AS (
         SELECT id, number, sum(own * context) / nullif(sqrt(sum(own * own) * sum(context * context)), 0) AS cosine
         FROM paired GROUP BY ALL),
     proposed AS (
-        SELECT *, max(if(round(coalesce(cosine, 0), 6) < 0.05, start, 0)) OVER (PARTITION BY id ORDER BY number) AS opening
+        SELECT *,
+            max(if(round(coalesce(cosine, 0), 6) < 0.05, start, 0)) OVER (PARTITION BY id ORDER BY number) AS opening
         FROM pieces LEFT JOIN similarities USING (id, number)),
     segments AS (
         SELECT *, max(if(n_chars >= 100, opening, 0)) OVER (PARTITION BY id ORDER BY number) AS segment

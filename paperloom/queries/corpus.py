@@ -80,7 +80,8 @@ def fetch_with_retries(
     downloads = documents.download(urls, host or recorded_host(spark, data_dir))
     folder = f"{out_dir or new_folder(spark, 'fetch')}/downloads"
     good, failed = save_split(downloads, "ok", folder, "documents", "errors")
-    return good.union(failed).selectExpr("pdf_url", "ok", "attempts", *_FINGERPRINT, "int(wait_seconds) AS wait_seconds")
+    waited = "int(wait_seconds) AS wait_seconds"
+    return good.union(failed).selectExpr("pdf_url", "ok", "attempts", *_FINGERPRINT, waited)
 
 
 def append_document_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +117,9 @@ def quarantine_failed_papers(spark: SparkSession, data_dir: str, out_dir: str |
 
 def paper_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per paper version: the size and pages of its document, the size of its text, and its chunks."""
-    return reports.paper_sizes(*(read_table(spark, data_dir, name) for name in ("paper_entries", "cache_files", "passages")))
+    return reports.paper_sizes(
+        *(read_table(spark, data_dir, name) for name in ("paper_entries", "cache_files", "passages"))
+    )
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

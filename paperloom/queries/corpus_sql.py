@@ -69,7 +69,8 @@ WITH {_STEMS},
             len(list_filter([1, 2, 3, 4], lambda p: n_bytes >= 1024 ** p)) AS unit,
             printf('%.1f', n_bytes / 1024 ** unit) || ['B', 'KB', 'MB', 'GB', 'TB'][unit + 1] AS doc_size
         FROM document_files)
-SELECT paper_id, doc_bytes, doc_size, n_pages, n_bytes AS text_bytes, length(text) AS n_chars, coalesce(n, 0) AS n_chunks
+SELECT paper_id, doc_bytes, doc_size, n_pages, n_bytes AS text_bytes, length(text) AS n_chars,
+    coalesce(n, 0) AS n_chunks
 FROM latest LEFT JOIN measured USING (paper_id) LEFT JOIN text_files USING (paper_id)
 LEFT JOIN (SELECT paper_id, count(*) AS n FROM passages GROUP BY ALL) USING (paper_id)"""
 

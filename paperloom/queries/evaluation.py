@@ -28,7 +28,8 @@ def _log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
 def evaluate_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean nDCG@10 and Recall@50 of lexical, dense and hybrid search on the test questions."""
     retriever = Retriever.scanning(spread(by_id(spark, data_dir, "passages"), "id"))
-    return evaluation.evaluate_search(retriever, *_test_set(spark, data_dir), out_dir or new_folder(spark, "evaluation"))
+    topics, judgments = _test_set(spark, data_dir)
+    return evaluation.evaluate_search(retriever, topics, judgments, out_dir or new_folder(spark, "evaluation"))
 
 
 def generate_eval_queries(

@@ -39,7 +39,8 @@ WITH sentences AS (
     offers AS (
         SELECT DISTINCT ON (chunk_id) *, md5('42:' || chunk_id || ':' || sentence_no) AS ticket
         FROM sentences WHERE len({tokens("text")}) >= 5 ORDER BY chunk_id, ticket)
-SELECT row_number() OVER (ORDER BY ticket, chunk_id) AS query_id, {strip("text")} AS text, chunk_id, sentence_no, 1 AS grade
+SELECT row_number() OVER (ORDER BY ticket, chunk_id) AS query_id, {strip("text")} AS text, chunk_id, sentence_no,
+    1 AS grade
 FROM offers QUALIFY query_id <= 1000"""
 
 EVALUATE_SYNTHETIC_QUERIES = f"""
@@ -48,7 +49,8 @@ WITH {ENTRIES},
         SELECT paper_id AS query_id, title AS text FROM current_entries
         WHERE len({tokens("title")}) > 0 AND len({tokens("summary")}) > 0 ORDER BY md5('42:' || paper_id) LIMIT 200),
     {bm25("(SELECT paper_id AS id, summary AS text FROM current_entries)", "titles")}
-SELECT query_id AS paper_id, rank AS own_rank, if(rank <= 10, 1 / log2(rank + 1), 0) AS ndcg, (rank IS NOT NULL)::DOUBLE AS recall
+SELECT query_id AS paper_id, rank AS own_rank, if(rank <= 10, 1 / log2(rank + 1), 0) AS ndcg,
+    (rank IS NOT NULL)::DOUBLE AS recall
 FROM titles LEFT JOIN (SELECT * FROM ({top("bm25", 50)}) WHERE id = query_id) USING (query_id)"""
 
 TUNE_BM25_PARAMETERS = f"""
@@ -60,7 +62,8 @@ SELECT variant[1]::DECIMAL(3, 2) AS k1, variant[2]::DECIMAL(3, 2) AS b, n_querie
 EMBEDDING_WIDTH_TRADEOFF = f"""
 WITH {VECTORS}, {GRADES},
     asked AS (SELECT query_id, wanted, unnest([8, 16, 32, 64]) AS variant FROM topics),
-    shortened AS (SELECT query_id, variant, id, {cosine("wanted[:variant]", "vector[:variant]")} AS score FROM asked, vectors),
+    shortened AS (SELECT query_id, variant, id, {cosine("wanted[:variant]", "vector[:variant]")} AS score
+        FROM asked, vectors),
     runs AS ({top("shortened", 10, "query_id, variant")}),
     shared AS (
         SELECT query_id, variant, count(*) AS n
@@ -79,11 +82,14 @@ SELECT query_id, variant AS retriever, n_relevant, n_found, recall FROM metrics
 
 PAPER_LEVEL_METRIC_CURVES = f"""
 WITH papers AS (SELECT chunk_id, {base_id("paper_id")} AS id FROM passages),
-    grades AS (SELECT query_id, id, max(grade) AS grade FROM judgments JOIN papers USING (chunk_id) WHERE grade > 0 GROUP BY ALL),
+    grades AS (SELECT query_id, id, max(grade) AS grade FROM judgments JOIN papers USING (chunk_id) WHERE grade > 0
+        GROUP BY ALL),
     ranked AS (
-        SELECT query_id, retriever, id, row_number() OVER (PARTITION BY query_id, retriever ORDER BY max(score) DESC, id) AS rank
+        SELECT query_id, retriever, id,
+            row_number() OVER (PARTITION BY query_id, retriever ORDER BY max(score) DESC, id) AS rank
         FROM retrieval_hits JOIN papers USING (chunk_id) WHERE score IS NOT NULL GROUP BY query_id, retriever, id),
-    runs AS (SELECT * FROM (SELECT *, unnest({_CURVE_POINTS}) AS variant FROM ranked) WHERE retriever = variant.retriever),
+    runs AS (SELECT * FROM (SELECT *, unnest({_CURVE_POINTS}) AS variant FROM ranked)
+        WHERE retriever = variant.retriever),
     {metrics("runs", "search_queries", _CURVE_POINTS, "variant.k", "variant.k")}
 SELECT variant.retriever, variant.k, n_queries, ndcg, recall FROM mean_metrics"""
 
@@ -106,13 +112,15 @@ WITH {LOGGED_LISTS}, {GRADES},
         SELECT query_id, 'before' AS variant, id, rank FROM first_stage
         UNION ALL SELECT query_id, 'after', id, rank FROM ({top("rescored", 10)})),
     {metrics("runs", "search_queries", "['before', 'after']")}
-SELECT query_id, max(ndcg) FILTER (variant = 'before') AS ndcg_before, max(ndcg) FILTER (variant = 'after') AS ndcg_after
+SELECT query_id, max(ndcg) FILTER (variant = 'before') AS ndcg_before,
+    max(ndcg) FILTER (variant = 'after') AS ndcg_after
 FROM metrics GROUP BY query_id"""
 
 RETRIEVER_OVERLAP = f"""
 WITH {LOGGED_LISTS}, {GRADES},
     seen AS (
-        SELECT query_id, coalesce(lexical_rank <= 50, false) AS l, coalesce(dense_rank <= 50, false) AS d, grade > 0 AS relevant
+        SELECT query_id, coalesce(lexical_rank <= 50, false) AS l, coalesce(dense_rank <= 50, false) AS d,
+            grade > 0 AS relevant
         FROM fused FULL JOIN grades USING (query_id, id))
 SELECT query_id, count(*) FILTER (l) AS n_lexical, count(*) FILTER (d) AS n_dense, count(*) FILTER (l AND d) AS n_both,
     count(*) FILTER (relevant AND l AND NOT d) AS relevant_lexical_only,
@@ -126,13 +134,15 @@ WITH {_LOGGED_METRICS},
     gains AS (
         SELECT other.variant AS baseline, hybrid.ndcg - other.ndcg AS gain
         FROM metrics other JOIN metrics hybrid USING (query_id) WHERE hybrid.variant = 'hybrid')
-SELECT baseline, count(gain) AS n_queries, count(*) FILTER (gain > 1e-6) AS wins, count(*) FILTER (gain < -1e-6) AS losses,
+SELECT baseline, count(gain) AS n_queries, count(*) FILTER (gain > 1e-6) AS wins,
+    count(*) FILTER (gain < -1e-6) AS losses,
     avg(gain) AS mean_gain, stddev_samp(gain) / sqrt(count(gain)) AS std_error
 FROM (SELECT unnest(['lexical', 'dense']) AS baseline) LEFT JOIN gains USING (baseline) GROUP BY baseline"""
 
 POOL_UNJUDGED_HITS = f"""
 WITH {LOGGED_LISTS}
 SELECT query_id, chunk_id, best_rank, n_lists, q.text AS question, p.text AS passage
-FROM (SELECT query_id, id AS chunk_id, min(rank) AS best_rank, count(*)::INT AS n_lists FROM lists WHERE rank <= 10 GROUP BY ALL)
+FROM (SELECT query_id, id AS chunk_id, min(rank) AS best_rank, count(*)::INT AS n_lists FROM lists WHERE rank <= 10
+    GROUP BY ALL)
 ANTI JOIN (SELECT query_id, chunk_id FROM judgments WHERE grade IS NOT NULL) USING (query_id, chunk_id)
 JOIN search_queries q USING (query_id) JOIN passages p USING (chunk_id)"""

@@ -1,20 +1,23 @@
-"""Queries that need something besides the tables: a model's files, a language model or a live service."""
+"""Queries that need something besides the tables: PDF files, a model or a live service."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.models.answerers import Answerer
+from paperloom.models.extractors import Extractor, pdf_pages
 from paperloom.models.neural import OnnxCrossEncoder, OnnxEncoder
 from paperloom.models.scorers import TextPairModel
 from paperloom.operators.chunking import Chunker, as_chunk_table, chunk_texts
 from paperloom.operators.dense import embed_with_tokens
+from paperloom.operators.documents import extract, page_rows
 from paperloom.operators.pages import assemble, latest_pages
 from paperloom.operators.skew import spread
 from paperloom.plans.answering import write_answers
 from paperloom.plans.harvest import MetadataService, harvest_documents, harvest_ids
 from paperloom.queries import logged_hits
 from paperloom.queries.inputs import passage_texts
+from paperloom.sources.files import read_cache_folder
 from paperloom.sources.hosts import Host, HttpHost
-from paperloom.sources.storage import materialize, new_folder, save, together
+from paperloom.sources.storage import materialize, new_folder, save, save_split, together
 from paperloom.sources.tables import read_table
 
 
@@ -31,12 +34,23 @@ def harvest_live_service(
     return harvest_documents(entries, host, f"{out_dir}/cache")
 
 
+def extract_pdf_pages(
+    spark: SparkSession, pdf_dir: str, out_dir: str | None = None, extractor: Extractor = pdf_pages
+) -> DataFrame:
+    """One row per page of every PDF file below a folder. Files that cannot be read go to ``errors``."""
+    files = read_cache_folder(spark, pdf_dir).where("endswith(lower(file_path), '.pdf')")
+    folder = f"{out_dir or new_folder(spark, 'extract')}/extracted"
+    readable, _ = save_split(extract(files, extractor), "error_class IS NULL", folder, "documents", "errors")
+    return page_rows(readable, "file_path")
+
+
 def neural_semantic_chunks(
     spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None, threshold: float = 0.3
 ) -> DataFrame:
     """Chunks every paper's full text where a sentence model sees the subject change, with page ranges."""
     texts = spread(materialize(assemble(latest_pages(read_table(spark, data_dir, "page_texts")))), "paper_id")
-    chunks = chunk_texts(texts, "paper_id", "raw_text", Chunker(OnnxEncoder(model_dir), threshold=threshold))
+    chunker = Chunker(OnnxEncoder(spark, model_dir), threshold=threshold)
+    chunks = chunk_texts(texts, "paper_id", "raw_text", chunker)
     return save(as_chunk_table(chunks), f"{out_dir or new_folder(spark, 'chunks')}/chunks")
 
 
@@ -44,7 +58,7 @@ def embed_with_neural_model(
     spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Stores a model's sentence and token vectors for all passages and test questions."""
-    out_dir, encoder = out_dir or new_folder(spark, "embeddings"), OnnxEncoder(model_dir)
+    out_dir, encoder = out_dir or new_folder(spark, "embeddings"), OnnxEncoder(spark, model_dir)
     topics = read_table(spark, data_dir, "eval_topics").select("query_id", "text")
     passages, questions = together(
         spark,
@@ -58,7 +72,7 @@ def embed_with_neural_model(
 
 def rerank_cross_encoder(spark: SparkSession, data_dir: str, model_dir: str, k: int = 10) -> DataFrame:
     """Each question's logged candidates, reordered by a cross-encoder."""
-    return logged_hits.rerank_pair_scorer(spark, data_dir, TextPairModel(OnnxCrossEncoder(model_dir)), k)
+    return logged_hits.rerank_pair_scorer(spark, data_dir, TextPairModel(OnnxCrossEncoder(spark, model_dir)), k)
 
 
 def generate_answers(spark: SparkSession, data_dir: str, answerer: Answerer, out_dir: str | None = None) -> DataFrame:

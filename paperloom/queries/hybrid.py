@@ -60,9 +60,11 @@ def hybrid_search(
 ) -> DataFrame:
     """Indexes the passages both ways, and merges each test question's BM25 and dense hits by rank."""
     out_dir = out_dir or new_folder(spark, "search")
-    results = search.hybrid_search(*_passages_and_topics(spark, data_dir), out_dir, depth, k, index_dir=f"{out_dir}/index")
-    paper_id = paper_id_of_chunk("chunk_id").alias("paper_id")
-    return results.select("query_id", "rank", "chunk_id", paper_id, "score", "lexical_rank", "dense_rank")
+    passages, topics = _passages_and_topics(spark, data_dir)
+    results = search.hybrid_search(passages, topics, out_dir, depth, k, index_dir=f"{out_dir}/index")
+    return results.withColumn("paper_id", paper_id_of_chunk("id")).selectExpr(
+        "query_id", "rank", "id AS chunk_id", "paper_id", "score", "lexical_rank", "dense_rank"
+    )
 
 
 def hybrid_search_reranked(
@@ -71,7 +73,7 @@ def hybrid_search_reranked(
     """Two-stage search: each test question's BM25 and dense hits, reordered by a reranker."""
     out_dir = out_dir or new_folder(spark, "search")
     results = search.hybrid_search(*_passages_and_topics(spark, data_dir), out_dir, reranker=reranker)
-    return results.select("query_id", "rank", "chunk_id", "score", "found_by")
+    return results.selectExpr("query_id", "rank", "id AS chunk_id", "score", "found_by")
 
 
 def hybrid_search_abstracts(spark: SparkSession, data_dir: str, encoder: Encoder = HashingEncoder()) -> DataFrame:

@@ -19,7 +19,8 @@ HYBRID_SEARCH_ABSTRACTS = f"""
 WITH {ENTRIES}, {bm25("abstracts", "eval_topics")},
     offered AS ({hashed("abstracts", "id")}),
     asked AS ({hashed("eval_topics", "query_id")}),
-    dots AS (SELECT query_id, id, sum(asked.value * offered.value) AS dot FROM asked JOIN offered USING (component) GROUP BY ALL),
+    dots AS (SELECT query_id, id, sum(asked.value * offered.value) AS dot FROM asked JOIN offered USING (component)
+        GROUP BY ALL),
     cosines AS (
         SELECT query_id, id, coalesce(dot, 0) / sqrt(q.squares * p.squares) AS score
         FROM (SELECT query_id, sum(value * value) AS squares FROM asked GROUP BY ALL) q

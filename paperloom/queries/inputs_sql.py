@@ -39,7 +39,8 @@ def top(scored: str, k: int, by: str = "query_id", tie: str = "id") -> str:
 def hashed(texts: str, key: str) -> str:
     """The non-zero components of the hashing encoder's vectors."""
     return f"""
-    SELECT {key}, ('0x' || md5(term)[:8])::BIGINT % 256 AS component, sum(if(md5(term)[9] < '8', 1, -1))::DOUBLE AS value
+    SELECT {key}, ('0x' || md5(term)[:8])::BIGINT % 256 AS component,
+        sum(if(md5(term)[9] < '8', 1, -1))::DOUBLE AS value
     FROM (SELECT {key}, unnest(list_distinct({tokens("text")})) AS term FROM {texts})
     GROUP BY ALL HAVING value != 0"""
 
@@ -60,14 +61,17 @@ def bm25(documents: str, questions: str, settings: str = "(1.2, 0.75)") -> str:
     """``weights`` of ``(id, text)`` documents, and their ``bm25`` scores for ``(query_id, text)`` questions."""
     return f"""
     bags AS (SELECT id, {tokens("text")} AS bag FROM {documents}),
-    postings AS (SELECT id, term, dl, count(*) AS tf FROM (SELECT id, len(bag) AS dl, unnest(bag) AS term FROM bags) GROUP BY ALL),
+    postings AS (
+        SELECT id, term, dl, count(*) AS tf
+        FROM (SELECT id, len(bag) AS dl, unnest(bag) AS term FROM bags) GROUP BY ALL),
     weights AS (
         SELECT *, ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl)) AS weight
         FROM (SELECT *, count(*) OVER (PARTITION BY term) AS df FROM postings),
             (SELECT count(*) AS n, avg(len(bag)) AS avgdl FROM bags), (VALUES {settings}) settings(k1, b)),
     bm25 AS (
         SELECT query_id, id, k1, b, sum(weight) AS score
-        FROM (SELECT query_id, unnest(list_distinct({tokens("text")})) AS term FROM {questions}) JOIN weights USING (term)
+        FROM (SELECT query_id, unnest(list_distinct({tokens("text")})) AS term FROM {questions})
+        JOIN weights USING (term)
         GROUP BY ALL)"""
 
 
@@ -79,7 +83,8 @@ def metrics(run: str, queries: str, variants: str, ndcg_k: str = "10", recall_k:
             coalesce(sum((2 ** grade - 1) / log2(rank + 1)) FILTER (rank <= {ndcg_k}), 0) AS dcg,
             sum((2 ** grade - 1) / log2(place + 1)) FILTER (place <= {ndcg_k}) AS ideal_dcg,
             dcg / ideal_dcg AS ndcg, n_found / n_relevant AS recall
-        FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS place, unnest({variants}) AS variant FROM grades)
+        FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS place,
+            unnest({variants}) AS variant FROM grades)
         LEFT JOIN {run} USING (query_id, id, variant)
         WHERE query_id IN (SELECT query_id FROM {queries})
         GROUP BY query_id, variant),
@@ -105,7 +110,8 @@ PAGES = """
     placed_pages AS (
         SELECT *, (sum(length(text) + 1) OVER (PARTITION BY paper_id ORDER BY page_no) - length(text) - 1)::INT AS start
         FROM last_pages),
-    full_texts AS (SELECT paper_id AS id, string_agg(text, chr(10) ORDER BY page_no) AS text FROM last_pages GROUP BY ALL)"""
+    full_texts AS (
+        SELECT paper_id AS id, string_agg(text, chr(10) ORDER BY page_no) AS text FROM last_pages GROUP BY ALL)"""
 
 PASSAGE_TEXTS = "(SELECT chunk_id AS id, text FROM passages)"
 
@@ -114,7 +120,8 @@ USABLE = """coalesce(len(embedding) = 64 AND len(list_filter(embedding, lambda x
 
 VECTORS = f"""
     vectors AS (SELECT chunk_id AS id, paper_id, embedding::DOUBLE[] AS vector FROM passages WHERE {USABLE}),
-    topics AS (SELECT query_id, category, published_from, embedding::DOUBLE[] AS wanted FROM eval_topics WHERE {USABLE}),
+    topics AS (
+        SELECT query_id, category, published_from, embedding::DOUBLE[] AS wanted FROM eval_topics WHERE {USABLE}),
     cosines AS (SELECT *, {cosine("wanted", "vector")} AS score FROM topics, vectors)"""
 
 PASSES_FILTERS = """(category IS NULL OR list_contains(categories, category))
@@ -123,7 +130,8 @@ PASSES_FILTERS = """(category IS NULL OR list_contains(categories, category))
 FUSED = """
     fused AS (
         SELECT query_id, id, sum(1 / (60 + rank)) AS score, count(*)::INT AS n_lists,
-            max(rank) FILTER (retriever = 'lexical') AS lexical_rank, max(rank) FILTER (retriever = 'dense') AS dense_rank
+            max(rank) FILTER (retriever = 'lexical') AS lexical_rank,
+            max(rank) FILTER (retriever = 'dense') AS dense_rank
         FROM lists GROUP BY ALL)"""
 
 SEARCHED_LISTS = f"""{bm25(PASSAGE_TEXTS, "eval_topics")}, {VECTORS},
@@ -134,11 +142,14 @@ SEARCHED_LISTS = f"""{bm25(PASSAGE_TEXTS, "eval_topics")}, {VECTORS},
 LOGGED_LISTS = f"""
     lists AS (
         SELECT *, row_number() OVER (whole ORDER BY score DESC, id)::INT AS rank,
-            coalesce((score - min(score) OVER whole) / nullif(max(score) OVER whole - min(score) OVER whole, 0), 1) AS scaled
-        FROM (SELECT query_id, retriever, chunk_id AS id, max(score) AS score FROM retrieval_hits WHERE score IS NOT NULL GROUP BY ALL)
+            min(score) OVER whole AS lowest, max(score) OVER whole AS highest,
+            if(highest = lowest, 1, (score - lowest) / (highest - lowest)) AS scaled
+        FROM (SELECT query_id, retriever, chunk_id AS id, max(score) AS score FROM retrieval_hits
+            WHERE score IS NOT NULL GROUP BY ALL)
         WINDOW whole AS (PARTITION BY query_id, retriever)),
     scaled AS (
-        SELECT query_id, id, sum(if(retriever = 'lexical', scaled, 0)) AS lexical, sum(if(retriever = 'dense', scaled, 0)) AS dense
+        SELECT query_id, id, sum(if(retriever = 'lexical', scaled, 0)) AS lexical,
+            sum(if(retriever = 'dense', scaled, 0)) AS dense
         FROM lists GROUP BY ALL), {FUSED}"""
 
 GRADES = "grades AS (SELECT query_id, chunk_id AS id, max(grade) AS grade FROM judgments WHERE grade > 0 GROUP BY ALL)"

@@ -18,7 +18,8 @@ WITH {ENTRIES},
         FROM (SELECT paper_id, true AS is_early, unnest({tokens("text")}) AS term FROM early
             UNION ALL SELECT paper_id, false, unnest({tokens("text")}) FROM abstracts)
         GROUP BY term)
-SELECT *, if(df_after > 0, ln(1 + ((SELECT count(*) FROM abstracts) - df_after + 0.5) / (df_after + 0.5)), NULL) AS idf_after
+SELECT *,
+    if(df_after > 0, ln(1 + ((SELECT count(*) FROM abstracts) - df_after + 0.5) / (df_after + 0.5)), NULL) AS idf_after
 FROM counts"""
 
 BM25_SEARCH = f"""
@@ -39,4 +40,5 @@ WITH chunks AS (
             SELECT id AS doc_id, start // 500 AS stretch, string_agg(text, '' ORDER BY number) AS text
             FROM ({sentences("(SELECT doc_id AS id, text FROM documents)")}) GROUP BY ALL)),
     {bm25("chunks", "(SELECT item_id AS query_id, text FROM benchmark)")}
-SELECT query_id, rank, id[1] AS doc_id, id[2]::INT AS chunk_no, score, text FROM ({top("bm25", 10)}) JOIN chunks USING (id)"""
+SELECT query_id, rank, id[1] AS doc_id, id[2]::INT AS chunk_no, score, text FROM ({top("bm25", 10)})
+    JOIN chunks USING (id)"""

@@ -60,7 +60,9 @@ def collapse_hits_to_papers(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
 
 
-def rerank_pair_scorer(spark: SparkSession, data_dir: str, scorer: PairScorer = TokenOverlap(), k: int = 10) -> DataFrame:
+def rerank_pair_scorer(
+    spark: SparkSession, data_dir: str, scorer: PairScorer = TokenOverlap(), k: int = 10
+) -> DataFrame:
     """Each question's logged candidates, reordered by a scorer that sees question and passage together."""
     hits = _hits(spark, data_dir)
     queries, passages = read_table(spark, data_dir, "search_queries"), by_id(spark, data_dir, "passages")

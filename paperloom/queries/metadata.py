@@ -85,7 +85,8 @@ def latest_papers(spark: SparkSession, data_dir: str, category: str = "cs.CL", l
 def latest_papers_per_category(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """The most recently submitted papers of every category, ranked."""
     current = metadata.current_entries(read_table(spark, data_dir, "paper_entries"))
-    return metadata.most_recent_per_category(current, limit).select("category", "rank", "paper_id", "title", "published")
+    ranked = metadata.most_recent_per_category(current, limit)
+    return ranked.select("category", "rank", "paper_id", "title", "published")
 
 
 def export_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,8 @@ DEDUPE_PAPERS = f"""
 WITH {ENTRIES}
 SELECT base_id, paper_id, version, title, primary_category, updated, harvested_at, n_versions, n_rows
 FROM current_entries
-JOIN (SELECT base_id, count(DISTINCT version) AS n_versions, count(*) AS n_rows FROM entries GROUP BY ALL) USING (base_id)"""
+JOIN (SELECT base_id, count(DISTINCT version) AS n_versions, count(*) AS n_rows FROM entries
+    GROUP BY ALL) USING (base_id)"""
 
 LATEST_PAPERS = f"""
 WITH {ENTRIES}

@@ -15,7 +15,8 @@ FROM paper_entries GROUP BY ALL"""
 STREAM_ASSEMBLE_TEXTS = f"""
 WITH {PAGES}
 SELECT paper_id, n_expected, count(*) FILTER (page_no <= n_expected)::INT AS n_received,
-    if(n_received = n_expected, string_agg(text, chr(10) ORDER BY page_no) FILTER (page_no <= n_expected), NULL) AS raw_text
+    if(n_received = n_expected, string_agg(text, chr(10) ORDER BY page_no) FILTER (page_no <= n_expected),
+        NULL) AS raw_text
 FROM last_pages GROUP BY paper_id, n_expected"""
 
 STREAM_INDEX_PASSAGES = f"""

@@ -36,6 +36,7 @@ SELECT query_id, rank, id AS chunk_id, paper_id, title, score FROM ({top("qualif
 
 PREFIX_SHORTLIST_SEARCH = f"""
 WITH {VECTORS},
-    first_pass AS (SELECT query_id, id, score AS full_score, {cosine("wanted[:16]", "vector[:16]")} AS score FROM cosines),
+    first_pass AS (SELECT query_id, id, score AS full_score, {cosine("wanted[:16]", "vector[:16]")} AS score
+        FROM cosines),
     shortlist AS (SELECT query_id, id, full_score AS score, rank AS shortlist_rank FROM ({top("first_pass", 100)}))
 SELECT query_id, rank, id AS chunk_id, score, shortlist_rank FROM ({top("shortlist", 10)})"""

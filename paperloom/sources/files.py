@@ -1,4 +1,4 @@
-"""Inputs and outputs that are not Parquet: ID files, cache folders and JSON lines."""
+"""Inputs and outputs that are not Parquet: ID files, feed and cache folders, and JSON lines."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
+def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of saved XML answers as ``(page_id, fetched_at, body)``, for the ingest jobs."""
+    return spark.read.text(folder, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_name) AS page_id", "_metadata.file_modification_time AS fetched_at", "value AS body"
+    )
+
+
 def read_cache_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below the folder: its ``file_path`` relative to it, and its ``content``.
 

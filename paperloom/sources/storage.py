@@ -21,9 +21,10 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def read_file(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def read_file(spark: SparkSession, path: str, max_bytes: int = 64 << 20) -> bytes:
     file_system, location = hadoop_path(spark, path)
+    if file_system.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} has more than {max_bytes} bytes")
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
 

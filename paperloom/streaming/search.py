@@ -40,8 +40,9 @@ class TopicWatch(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         passages = usable(batch, self.width).withColumn("base_id", base_id("paper_id"))
+        best = exact_search(passages.withColumnRenamed("chunk_id", "id"), self.topics, self.ranking)
         with self.store.commit(version) as commit:
-            commit.write("matches", exact_search(passages.withColumnRenamed("chunk_id", "id"), self.topics, self.ranking))
+            commit.write("matches", best)
 
     def matches(self) -> DataFrame:
         return self.store.read("matches")
@@ -60,8 +61,9 @@ class HitMerge(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         sides = (f"if(retriever = '{side}', score, NULL) AS {side}_score" for side in RETRIEVERS)
         scored = batch.where("score IS NOT NULL").withColumn("day", utc_date("logged_at"))
+        hits = scored.selectExpr("query_id", "day", "chunk_id", *sides, "logged_at AS last_logged_at")
         with self.store.commit(version) as commit:
-            commit.write("candidates", scored.selectExpr("query_id", "day", "chunk_id", *sides, "logged_at AS last_logged_at"))
+            commit.write("candidates", hits)
 
     def candidates(self) -> DataFrame:
         return self.store.read("candidates")

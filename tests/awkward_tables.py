@@ -10,7 +10,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-STRING, INT, LONG, TIME = pa.string(), pa.int32(), pa.int64(), pa.timestamp("us", "UTC")
+STRING, INT, LONG, DOUBLE, TIME = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us", "UTC")
 VECTORS = {"embedding": pa.list_(pa.float32()), "token_vectors": pa.list_(pa.list_(pa.float32()))}
 PAGE_RANGE = {"start_page": INT, "end_page": INT}
 PIECE = pa.struct({**dict.fromkeys(("text", "chunk", "title", "section_title"), STRING), **PAGE_RANGE})
@@ -45,16 +45,17 @@ COLUMNS = {
     },
     "eval_topics": {"query_id": LONG, "text": STRING, "category": STRING, "published_from": TIME, **VECTORS},
     "search_queries": {"query_id": LONG, "text": STRING, **VECTORS, "asked_at": TIME},
-    "retrieval_hits": {"query_id": LONG, "retriever": STRING, "chunk_id": STRING, "score": pa.float64(), "logged_at": TIME},
+    "retrieval_hits": {"query_id": LONG, "retriever": STRING, "chunk_id": STRING, "score": DOUBLE, "logged_at": TIME},
     "judgments": {"query_id": LONG, "chunk_id": STRING, "assessor": STRING, "grade": INT},
     "documents": {"doc_id": LONG, "text": STRING},
     "benchmark": {"item_id": LONG, "text": STRING},
 }
 
 ABS = "http://papers.example/abs/"
-WORDS = "the the the of of and Spark joins sorts cats purr ÉTÉ été straße 森波 𝒩orm x² ½ é a_b it's 🙂 NULL 42 ﬁn".split()
-BREAKS = [" "] * 12 + [". ", ".  ", "? ", "!\n", "\n", "\n\n", ". \n", ". . ", "\r\n", " ", ", ", "."]
-BLANKS = ["", " ", "\n", " \t  \x1c\x85"]
+WORDS = "the the the of of and Spark joins sorts cats purr".split()
+WORDS += "ÉTÉ été straße 森波 𝒩orm x² ½ e\u0301 a_b it's 🙂 NULL 42 ﬁn".split()
+BREAKS = [" "] * 12 + [". ", ".  ", "? ", "!\n", "\n", "\n\n", ". \n", ". . ", "\r\n", "\u00a0", ", ", "."]
+BLANKS = ["", " ", "\n", " \t\u00a0\u2003\x1c\x85"]
 CODES = ["cs.CL", "cs.CL", "cs.AI", "cs.LG", "cs.ai", "cs.CLX", "unknown", None]
 BASES = [f"2401.{n:05d}" for n in range(40)] + ["nav-sys/7", "nav-sys_7", "cs/v9", "a+b/é 1"]
 EDGES = [datetime(year, month, 1, tzinfo=timezone.utc) for year, month in ((2023, 1), (2024, 7), (2025, 1), (2023, 9))]
@@ -74,7 +75,9 @@ def build(seed=7):
     chunks = [row[0] for row in passages] + [f"gone.{n}v1::chunk_0000" for n in range(9)]
     topics, logged = range(1, 13), range(100, 125)
     return {
-        "paper_entries": maker.with_repeats([maker.entry(paper, n) for paper in papers for n in range(maker.randint(1, 3))]),
+        "paper_entries": maker.with_repeats(
+            [maker.entry(paper, n) for paper in papers for n in range(maker.randint(1, 3))]
+        ),
         "feed_pages": maker.feed_pages(papers + [f"2502.{n}v{n + 1}" for n in range(12)]),
         "id_lines": list(enumerate(maker.id_lines(papers))),
         "fetch_responses": [row for paper in papers for row in maker.responses(paper)],
@@ -82,10 +85,7 @@ def build(seed=7):
         "page_texts": maker.with_repeats(maker.page_texts([*papers[::3], "9999.1v1"])),
         "chunker_pieces": maker.with_repeats([(paper, maker.pieces()) for paper in papers[::2]]),
         "passages": passages,
-        "eval_topics": [
-            (n, maker.question() or "", maker.choice([None, None, *CODES]), maker.maybe(maker.time(), 0.6), *maker.vectors())
-            for n in topics
-        ],
+        "eval_topics": [(n, maker.question() or "", *maker.filters(), *maker.vectors()) for n in topics],
         "search_queries": [(n, maker.question(), *maker.vectors(), maker.time()) for n in logged],
         "retrieval_hits": maker.with_repeats(maker.hits([*logged[:-2], 999], chunks)),
         "judgments": maker.with_repeats(
@@ -95,7 +95,9 @@ def build(seed=7):
                 for _ in range(maker.choice([0, 1, 30, 200]))
             ]
         ),
-        "documents": list(enumerate([None, *BLANKS, "𝒩" * 1500, "\n" * 600 + "x", *(maker.text(400) for _ in range(25))] * 2)),
+        "documents": list(
+            enumerate([None, *BLANKS, "𝒩" * 1500, "\n" * 600 + "x", *(maker.text(400) for _ in range(25))] * 2)
+        ),
         "benchmark": [(n, maker.question()) for n in range(8)],
     }
 
@@ -110,7 +112,9 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def time(self):
-        return self.choice(EDGES) + self.choice([timedelta(0), timedelta(microseconds=-1), timedelta(days=40, hours=13)])
+        return self.choice(EDGES) + self.choice(
+            [timedelta(0), timedelta(microseconds=-1), timedelta(days=40, hours=13)]
+        )
 
     def text(self, most_words):
         if self.random() < 0.15:
@@ -122,6 +126,9 @@ class _Maker(random.Random):
     def question(self):
         return self.choice([None, "?!", "unheard", "the of", "OF the the", *(self.text(6) for _ in range(7))])
 
+    def filters(self):
+        return self.choice([None, None, *CODES]), self.maybe(self.time(), 0.6)
+
     def document(self):
         pages = "\f".join(self.text(90) for _ in range(self.randint(1, 4))).encode()
         return self.choice([pages] * 6 + [b"", b"\f", b"ok\f\xff", b"\xed\xa0\x80", b"\xef\xbb\xbfmarked", b"x" * 1280])
@@ -129,7 +136,8 @@ class _Maker(random.Random):
     def vectors(self):
         theme = random.Random(self.randrange(5))
         fine = [theme.gauss(0, 1) + self.gauss(0, 0.4) for _ in range(64)]
-        broken = [None, [], fine[:32], [0.0] * 64] + [[bad, *fine[1:]] for bad in (None, *map(float, ("nan", "inf", "-inf")))]
+        broken = [None, [], fine[:32], [0.0] * 64]
+        broken += [[bad, *fine[1:]] for bad in (None, *map(float, ("nan", "inf", "-inf")))]
         embedding = self.choice([fine] * 4 + [[1.0] * 64] * 2 + [[0.0] * 16 + fine[16:], self.choice(broken)])
         tokens = [[float(self.randint(-2, 2)) for _ in range(16)] for _ in range(self.randrange(5))]
         return embedding, self.maybe(tokens + self.choice([[], [], [[0.0] * 16]]))
@@ -153,18 +161,24 @@ class _Maker(random.Random):
 
     def feed_entry(self, papers):
         paper = self.choice(papers)
-        times = ["2023-01-01T00:00:00Z", "2022-12-31T19:00:00-05:00", " 2024-07-01T02:00:00.5+02:00\n", "2024-12-31T23:30-01:00"]
+        times = ["2023-01-01T00:00:00Z", "2022-12-31T19:00:00-05:00"]
+        times += [" 2024-07-01T02:00:00.5+02:00\n", "2024-12-31T23:30-01:00"]
         bad_times = ["unknown", "", "2024-02-30T00:00:00Z", "2024-03-01", "2024-03-01T10:00:00"]
+        odd_ids = [f" {ABS}{paper} ", ABS + "no-version", "http://papers.example/errors#v1"]
         elements = [
-            f"<id>{self.choice([ABS + paper] * 9 + [f' {ABS}{paper} ', ABS + 'no-version', 'http://papers.example/errors#v1'])}</id>",
+            f"<id>{self.choice([ABS + paper] * 9 + odd_ids)}</id>",
             f"<updated>{self.choice(times * 8 + bad_times)}</updated>",
             f"<published>{self.choice(times * 4 + bad_times)}</published>",
-            f'<title type="text"> {self.choice(WORDS)} &amp; &#233;<![CDATA[ <b></feed> ]]></title>',
+            f'<title type="text">\u00a0{self.choice(WORDS)} &amp; &#233;<![CDATA[ <b></feed> ]]></title>',
             f"<summary>{escape(self.text(9).replace(chr(0x1C), ''))}</summary>",
-            *(f"<author><name>{self.choice(['A. One', ' Two ', ''])}</name></author>" for _ in range(self.randrange(3))),
+            *(
+                f"<author><name>{self.choice(['A. One', ' Two ', ''])}</name></author>"
+                for _ in range(self.randrange(3))
+            ),
             *(f'<category term="{self.choice(CODES) or ""}"/>' for _ in range(self.randrange(5))),
             f'<x:primary_category term="{self.choice(CODES) or " "}"/>',
-            f'<link href="{ABS}{paper}"/><link title="pdf" href="pdf/{paper}?a&amp;b"/><link title="pdf" href="second"/>',
+            f'<link href="{ABS}{paper}"/><link title="pdf" href="pdf/{paper}?a&amp;b"/>'
+            '<link title="pdf" href="second"/>',
             "<author/><category/><source><id>other</id><title>other</title></source><!-- <entry> -->",
         ]
         return "<entry>" + "".join(element for element in elements if self.random() < 0.95) + "</entry>"
@@ -172,25 +186,32 @@ class _Maker(random.Random):
     def feed_pages(self, papers):
         def page():
             total = self.choice(["14", "14", " 30 ", "9", "0", "many", "2.5", "-4"])
-            entries = "".join(self.choice([self.feed_entry(papers)] * 9 + ["<entry/>"]) for _ in range(self.choice([0, 1, 5, 7])))
-            return f'<?xml version="1.0"?>\n<feed xmlns:x="urn:x"><x:totalResults>{total}</x:totalResults>{entries}</feed>\n'
+            entries = "".join(
+                self.choice([self.feed_entry(papers)] * 9 + ["<entry/>"]) for _ in range(self.choice([0, 1, 5, 7]))
+            )
+            content = f"<x:totalResults>{total}</x:totalResults>{entries}"
+            return f'<?xml version="1.0"?>\n<feed xmlns:x="urn:x">{content}</feed>\n'
 
         bodies = [page() for _ in range(40)]
-        bodies += bodies[:3] + [None, "", "<html><entry/></html>", "<feeds/>", "<feed/>", "<!-- a --><feed></feed><!-- b -->"]
-        bodies += [page()[:-9], page() + "junk", page() + "<feed/>", page().replace("</feed>\n", "&nbsp;</feed>"), " " + page()]
+        bodies += bodies[:3]
+        bodies += [None, "", "<html><entry/></html>", "<feeds/>", "<feed/>", "<!-- a --><feed></feed><!-- b -->"]
+        bodies += [page()[:-9], page() + "junk", page() + "<feed/>"]
+        bodies += [page().replace("</feed>\n", "&nbsp;</feed>"), " " + page()]
         harvests = [self.choice([0, self.randrange(16)]) for _ in bodies]
         rows = [(n, harvests[n], 5 * self.randrange(4), self.time(), body) for n, body in enumerate(bodies)]
         return rows + [(900, 900, 0, self.time(), None), (901, 901, 0, self.time(), "<feed/>")]
 
     def id_lines(self, papers):
-        odd = [*BLANKS[:2], "\t ", "# notes", "2401.00001v7", "2401.00001V1", ABS + papers[0]]
+        odd = [*BLANKS[:2], "\t\u00a0", "# notes", "2401.00001v7", "2401.00001V1", ABS + papers[0]]
         wanted = self.sample(papers, 30) + self.sample(BASES, 25) + odd + [BASES[3]] * 30
-        return [self.choice(["", " ", " "]) + line + self.choice(["", "\t", "　"]) for line in wanted]
+        return [self.choice(["", " ", "\u00a0"]) + line + self.choice(["", "\t", "\u3000"]) for line in wanted]
 
     def responses(self, paper):
-        failures = [(404, None, b"gone"), (200, "reset", b"cut"), (None, "timeout", None), (200, None, None), (None, None, b"?")]
+        failures = [(404, None, b"gone"), (200, "reset", b"cut"), (None, "timeout", None)]
+        failures += [(200, None, None), (None, None, b"?")]
+        url = f"https://docs.example/pdf/{paper}"
         return [
-            (f"https://docs.example/pdf/{paper}", attempt, *self.choice([(200, None, self.document()), self.choice(failures)]))
+            (url, attempt, *self.choice([(200, None, self.document()), self.choice(failures)]))
             for attempt in range(1, 5)
             if self.random() < 0.8
         ]
@@ -198,8 +219,11 @@ class _Maker(random.Random):
     def cache_files(self, papers):
         stems = sorted({paper.replace("/", "_") for paper in papers if paper.isascii()}) + ["a_b_1v1", "orphan"]
         paths = [f"{kind}/{stem}.{end}" for stem in stems for kind, end in (("pdfs", "pdf"), ("texts", "txt"))]
-        always = ["pdfs/nav-sys_7v1.pdf", "texts/nav-sys_7v1.txt", "pdfs/x.pdf.tmp", "pdfs/x.txt", "old/pdfs/x.pdf", "pdfs/a b+%20.pdf"]
-        return [(path, self.document(), self.time()) for path in sorted({*self.sample(paths, len(paths) // 2), *always})]
+        always = ["pdfs/nav-sys_7v1.pdf", "texts/nav-sys_7v1.txt"]
+        always += ["pdfs/x.pdf.tmp", "pdfs/x.txt", "old/pdfs/x.pdf", "pdfs/a b+%20.pdf"]
+        return [
+            (path, self.document(), self.time()) for path in sorted({*self.sample(paths, len(paths) // 2), *always})
+        ]
 
     def page_texts(self, papers):
         rows = []

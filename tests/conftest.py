@@ -10,11 +10,11 @@ from tests.helpers import AT_SCALE, configured
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's time zone is far from UTC, so that results which depend on it fail."""
+    """Tasks get a second try. The time zone is far from UTC, so that results which depend on it fail."""
     os.environ["TZ"] = "UTC"
     time.tzset()
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("paperloom-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

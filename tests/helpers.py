@@ -57,7 +57,8 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(frame, data_dir, sql):
     actual, expected = frame.toArrow(), run_sql(data_dir, sql)
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
@@ -85,7 +86,10 @@ def paper_id(entry):
 
 
 def latest(entries):
-    return {key: max(rows, key=lambda e: (e["updated"], e["harvested_at"])) for key, rows in grouped(entries, paper_id).items()}
+    return {
+        key: max(rows, key=lambda e: (e["updated"], e["harvested_at"]))
+        for key, rows in grouped(entries, paper_id).items()
+    }
 
 
 def current(entries):

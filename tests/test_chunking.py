@@ -73,3 +73,9 @@ def test_chunk_numbers_outgrow_their_padding(spark):
     chunks = {row["chunk_id"]: row for row in rows_of(chunks_from_pieces(pieces))}
     assert len(chunks) == 10_001
     assert (chunks["pv1::chunk_10000"]["section_title"], chunks["pv1::chunk_10000"]["text"]) == ("Chunk 10000", "")
+
+
+@pytest.mark.parametrize("piece", ["'words'", "named_struct('chunk', 'words', 'title', '')"])
+def test_pieces_may_be_strings_or_lack_fields(spark, piece):
+    chunks = chunks_from_pieces(spark.sql(f"SELECT 'pv1' AS paper_id, array({piece}) AS pieces"))
+    assert chunks.collect() == [("pv1", "pv1::chunk_0000", "Chunk 0", "words", None, None)]

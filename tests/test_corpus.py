@@ -6,8 +6,10 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from paperloom.models.encoders import HashingEncoder
+from paperloom.models.extractors import python_extractor
 from paperloom.operators.chunking import CHUNK_COLUMNS, Chunker
 from paperloom.operators.metadata import PAPER_COLUMNS, latest_entries, to_papers
 from paperloom.plans.cache import PaperCache
@@ -139,7 +141,8 @@ def test_build_by_category(spark, any_dir, out):
 
 
 def test_build_by_id_file(spark, any_dir, out, tmp_path):
-    replay, entries, id_file = Replay(any_dir), read_table(spark, any_dir, "paper_entries"), write_id_file(any_dir, tmp_path)
+    replay, entries = Replay(any_dir), read_table(spark, any_dir, "paper_entries")
+    id_file = write_id_file(any_dir, tmp_path)
     tools = Tools(recorded_host(spark, any_dir))
     corpus = build_corpus(entries, tools, f"{out}/cache", out, category="overridden", limit=1, id_file=id_file)
     counts, expected = saved_chunk_counts(spark, out), []
@@ -189,7 +192,21 @@ def test_a_stopped_download_keeps_its_finished_waves(spark, awkward_dir, out):
     cache.download_missing(papers, host)
     assert kept and kept.isdisjoint(sum(host.waves, []))
     expected = [{"paper_id": paper, "content": replay.download(paper)} for paper in replay.latest]
-    assert_same_rows(rows_of(cache.documents().drop("imported")), [row for row in expected if row["content"] is not None])
+    assert_same_rows(
+        rows_of(cache.documents().drop("imported")), [row for row in expected if row["content"] is not None]
+    )
+
+
+def test_workers_that_die_lose_and_repeat_nothing(spark, awkward_dir, out):
+    def die_once(content):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return content.decode().split("\f")
+
+    replay, tools = Replay(awkward_dir), Tools(recorded_host(spark, awkward_dir), python_extractor(die_once))
+    corpus = build_corpus(read_table(spark, awkward_dir, "paper_entries"), tools, f"{out}/cache", out)
+    sizes = corpus.outcomes.select("paper_id", "outcome", "n_chars", "chunk_chars")
+    assert_same_rows(rows_of(sizes), list(map(replay.sizes, replay.current)))
 
 
 def test_a_smaller_selection_replaces_the_tables(spark, awkward_dir, out):
@@ -219,7 +236,9 @@ def test_quarantine(spark, any_dir, out):
     for paper, entry in replay.latest.items():
         fate, last = replay.fate(paper), replay.tries.get((entry["pdf_url"], 3), {})
         if fate["outcome"] == "fetch_failed":
-            by_status = {None: "no_answer", 200: "no_body"}.get(last.get("http_status"), f"http_{last.get('http_status')}")
+            by_status = {None: "no_answer", 200: "no_body"}.get(
+                last.get("http_status"), f"http_{last.get('http_status')}"
+            )
             cause = (last.get("fault") or by_status) if entry["pdf_url"] else "no_url"
             errors.append({"paper_id": paper, "stage": "fetch", "error_class": cause})
         elif fate["outcome"] == "extract_failed":
@@ -235,7 +254,9 @@ def test_quarantine(spark, any_dir, out):
 def test_streamed_build(spark, any_dir):
     replay = Replay(any_dir)
     wanted = {replay.names[request] for request in replay.requests if request in replay.names}
-    assert_same_rows(rows_of(streams.stream_build_corpus(spark, any_dir).drop("n_chunks")), list(map(replay.sizes, wanted)))
+    assert_same_rows(
+        rows_of(streams.stream_build_corpus(spark, any_dir).drop("n_chunks")), list(map(replay.sizes, wanted))
+    )
 
 
 def test_a_real_cache_folder_imports_like_its_table(spark, awkward_dir, out, tmp_path):
@@ -252,4 +273,6 @@ def test_a_real_cache_folder_imports_like_its_table(spark, awkward_dir, out, tmp
     replay, cache = Replay(awkward_dir, use_cache=True), PaperCache(spark, out)
     stored = [{"paper_id": paper, "content": replay.cached(paper, "pdfs/{}.pdf")} for paper in replay.latest]
     assert_same_rows(rows_of(cache.documents().drop("imported")), [row for row in stored if row["content"] is not None])
-    assert_same_rows(rows_of(cache.texts().drop("page_lengths")), rows_of(texts.select("paper_id", "raw_text").dropna()))
+    assert_same_rows(
+        rows_of(cache.texts().drop("page_lengths")), rows_of(texts.select("paper_id", "raw_text").dropna())
+    )

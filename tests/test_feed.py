@@ -7,7 +7,7 @@ from xml.etree import ElementTree
 from paperloom.plans.ingest import MetadataStore, read_feed
 from paperloom.queries import metadata, streams
 from paperloom.sources.feed import ENTRY_FIELDS, FeedFormat, parse_pages, valid_entries
-from paperloom.sources.files import read_json_lines
+from paperloom.sources.files import read_feed_folder, read_json_lines
 from paperloom.sources.tables import read_table
 from tests.helpers import assert_same_rows, current, grouped, paper_id, rows_of, split_id, table_rows
 
@@ -110,7 +110,8 @@ def test_ingest(spark, any_dir, out):
     wanted = [
         entry
         for entry in entries_of(any_dir)
-        if {"cs.AI", "cs.LG"} & set(entry["categories"]) and entry["published"] and 2023 <= entry["published"].year < 2025
+        if {"cs.AI", "cs.LG"} & set(entry["categories"])
+        if entry["published"] and 2023 <= entry["published"].year < 2025
     ]
     expected = [
         {
@@ -162,10 +163,11 @@ def test_streamed_ingest(spark, any_dir):
     assert_same_rows(rows_of(streams.stream_ingest_feed(spark, any_dir)), expected)
 
 
-def test_another_services_format(spark):
+def test_saved_answers_of_another_service(spark, tmp_path):
     body = """<feed xmlns="http://www.w3.org/2005/Atom"><s:total xmlns:s="urn:s">7</s:total>
         <entry><id>urn:a+b/abs/1v1</id><updated>2024-01-01T00:00:00Z</updated><p:main xmlns:p="urn:p" term="q"/></entry>
         </feed>"""
-    parsed = parse_pages(spark.createDataFrame([(body,)], "body string"), FeedFormat("urn:a+b/abs/", "s:total", "p:main"))
+    (tmp_path / "page.xml").write_text(body)
+    parsed = parse_pages(read_feed_folder(spark, str(tmp_path)), FeedFormat("urn:a+b/abs/", "s:total", "p:main"))
     assert parsed.first().total_results == 7
     assert valid_entries(parsed).first().primary_category == "q"

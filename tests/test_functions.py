@@ -19,7 +19,7 @@ def apply(spark, expression, values, kind="string"):
 
 
 def test_white_space_is_what_python_strips(spark):
-    characters = [chr(code) for code in range(0x3100)] + ["﻿"]
+    characters = [chr(code) for code in range(0x3100)] + ["\ufeff"]
     assert apply(spark, text.is_blank("x"), characters) == [character.isspace() for character in characters]
     spaces = "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
     samples = ["", spaces, f"{spaces}a{spaces}b{spaces}", "a" + " " * 200_000 + "b\n"]
@@ -28,7 +28,7 @@ def test_white_space_is_what_python_strips(spark):
 
 
 def test_spark_and_python_find_the_same_terms(spark):
-    samples = [None, "", "a_b it's", "ÉTÉ été", "x² ½ Ⅷ", "ΟΔΟΣ İstanbul", "森波語🙂𝒩", "Straße ǅ"]
+    samples = [None, "", "a_b it's", "ÉTÉ e\u0301te\u0301", "x² ½ Ⅷ", "ΟΔΟΣ İstanbul", "森波語🙂𝒩", "Straße ǅ"]
     assert [set(found) for found in apply(spark, text.terms("x"), samples)] == list(map(text.term_set, samples))
 
 

@@ -83,7 +83,8 @@ def small_service():
             for n in numbers
             if int(n) < 230
         )
-        return SimpleNamespace(status_code=200, content=f"<feed><x:totalResults>230</x:totalResults>{entries}</feed>".encode())
+        page = f"<feed><x:totalResults>230</x:totalResults>{entries}</feed>"
+        return SimpleNamespace(status_code=200, content=page.encode())
 
     return MetadataService("http://papers.example/query", HttpHost(NO_WAITS, 1, new_session=session_of(get=get)))
 
@@ -118,6 +119,17 @@ def test_a_python_extractor_gives_all_pages_or_none(spark):
     assert extracted.collect() == [(["a?", "b?"], None), (None, "UnicodeDecodeError"), (None, "empty_document")]
 
 
+def test_a_folder_of_files_is_extracted_page_by_page(spark, out, tmp_path):
+    (tmp_path / "files").mkdir()
+    for name, content in {"a.pdf": b"one|two", "bad.PDF": b"\xff", "empty.pdf": b"", "notes.txt": b"no"}.items():
+        (tmp_path / "files" / name).write_bytes(content)
+    extractor = python_extractor(lambda content: content.decode().split("|"))
+    pages = external.extract_pdf_pages(spark, f"{tmp_path}/files", out, extractor)
+    assert sorted(pages.collect()) == [("a.pdf", 1, 2, "one"), ("a.pdf", 2, 2, "two")]
+    errors = spark.read.parquet(f"{out}/extracted/table=errors")
+    assert sorted(row.file_path for row in errors.collect()) == ["bad.PDF", "empty.pdf"]
+
+
 def test_pdf_reading_uses_the_library_that_is_there(monkeypatch):
     page = SimpleNamespace(get_text=lambda: "first choice", extract_text=lambda: "second choice")
     monkeypatch.setitem(sys.modules, "pymupdf", None)
@@ -133,7 +145,9 @@ def test_the_pair_scorer_is_pluggable(spark, awkward_dir):
     questions = {row["query_id"]: row["text"] or "" for row in table_rows(awkward_dir, "search_queries")}
     passages = {row["chunk_id"]: row["text"] for row in table_rows(awkward_dir, "passages")}
     rows = rows_of(logged_hits.rerank_pair_scorer(spark, awkward_dir, scorer))
-    assert rows and all(row["score"] == len(questions[row["query_id"]]) - len(passages[row["chunk_id"]]) for row in rows)
+    assert rows and all(
+        row["score"] == len(questions[row["query_id"]]) - len(passages[row["chunk_id"]]) for row in rows
+    )
 
 
 def test_the_reranker_is_a_switch(spark, awkward_dir):
@@ -145,7 +159,9 @@ def test_the_reranker_is_a_switch(spark, awkward_dir):
 
 
 def test_the_answerer_gets_each_question_with_its_context(spark, any_dir):
-    answers = hybrid.answer_questions(spark, any_dir, answerer=lambda asked, known: list(map(str.__add__, asked, known)))
+    answers = hybrid.answer_questions(
+        spark, any_dir, answerer=lambda asked, known: list(map(str.__add__, asked, known))
+    )
     assert_matches_sql(answers.drop("answer"), any_dir, hybrid_sql.ANSWER_CONTEXTS)
     questions = {row["query_id"]: row["text"] for row in table_rows(any_dir, "eval_topics")}
     assert all(row["answer"] == questions[row["query_id"]] + row["context"] for row in rows_of(answers))
@@ -171,7 +187,9 @@ def test_the_completion_service_batches_prompts_and_retries():
         choices = [{"index": n, "text": f" {prompt}"} for n, prompt in enumerate(json["prompt"])]
         return SimpleNamespace(raise_for_status=lambda: None, json=lambda: {"choices": choices[::-1]})
 
-    service = CompletionService("url", "model", prompt="{question}/{context}", new_session=session_of(post=post), sleep=waits.append)
+    service = CompletionService(
+        "url", "model", prompt="{question}/{context}", new_session=session_of(post=post), sleep=waits.append
+    )
     with pytest.raises(requests.ConnectionError):
         service(["a"], ["1"])
     assert service(["a", "b"], ["{1}", "2"]) == ["a/{1}", "b/2"]
@@ -200,8 +218,8 @@ def model_dir(tmp_path, monkeypatch):
     return str(tmp_path)
 
 
-def test_the_neural_encoder_reads_long_texts_to_their_end(model_dir):
-    encoder = OnnxEncoder(model_dir, max_tokens=11, batch_size=2)
+def test_the_neural_encoder_reads_long_texts_to_their_end(spark, model_dir):
+    encoder = OnnxEncoder(spark, model_dir, max_tokens=11, batch_size=2)
     long_text, empty, short = encoder.encode_tokens(["hay " * 30 + "needle", "", "needle"])
     assert [tokens.sum(axis=0).tolist() for tokens in (long_text, empty, short)] == [
         [0, 4, 4, 30, 1],
@@ -211,6 +229,7 @@ def test_the_neural_encoder_reads_long_texts_to_their_end(model_dir):
     assert encoder.encode(["needle"])[0] == pytest.approx([0, 1 / 3, 1 / 3, 0, 1 / 3])
 
 
-def test_the_cross_encoder_scores_a_pair_by_its_best_window(model_dir):
+def test_the_cross_encoder_scores_a_pair_by_its_best_window(spark, model_dir):
     passages = ["hay " * 30 + "needle needle", "hay " * 30, ""]
-    assert OnnxCrossEncoder(model_dir, max_tokens=11, batch_size=2)(["needle hay hay"] * 3, passages).tolist() == [2, 0, 0]
+    model = OnnxCrossEncoder(spark, model_dir, max_tokens=11, batch_size=2)
+    assert model(["needle hay hay"] * 3, passages).tolist() == [2, 0, 0]

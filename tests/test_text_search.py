@@ -67,7 +67,9 @@ def test_an_updated_index_equals_a_rebuilt_one_and_ignores_repeats(spark, awkwar
     for view in (LexicalIndex.weights, LexicalIndex.terms, LexicalIndex.documents):
         assert_same_rows(rows_of(view(updated)), rows_of(view(rebuilt)))
     ranking = Ranking(5, filtered=True)
-    assert_same_rows(rows_of(search_index(updated, topics, ranking)), rows_of(search_texts(abstracts_of(entries), topics, ranking)))
+    assert_same_rows(
+        rows_of(search_index(updated, topics, ranking)), rows_of(search_texts(abstracts_of(entries), topics, ranking))
+    )
 
 
 def test_both_indexes_hold_every_paper(spark, any_dir, out):
@@ -81,9 +83,8 @@ def test_both_indexes_hold_every_paper(spark, any_dir, out):
     for paper, weights in bm25_weights(texts).items():
         top = min(weights.items(), key=lambda item: (-round(item[1], 6), item[0]), default=(None, None))
         counts = {"n_tokens": len(tokens(texts[paper])), "n_terms": len(weights)}
-        expected.append(
-            {"paper_id": paper, **counts, "top_term": top[0], "top_weight": top[1], "cell": cell_of_text.get(texts[paper])}
-        )
+        cell = cell_of_text.get(texts[paper])
+        expected.append({"paper_id": paper, **counts, "top_term": top[0], "top_weight": top[1], "cell": cell})
     assert_same_rows(actual, expected)
 
 
@@ -113,10 +114,15 @@ def test_stored_indexes_answer_like_a_search_of_the_source(spark, any_dir):
         lengths = {paper: np.linalg.norm(hashed[paper]) * np.linalg.norm(wanted) for paper in passing}
         by_words = ranks({paper: score for paper, score in matches.items() if score}, 50)
         by_vector = ranks({paper: hashed[paper] @ wanted / length for paper, length in lengths.items() if length}, 50)
-        fused = {paper: sum(1 / (60 + run[paper]) for run in (by_words, by_vector) if paper in run) for paper in by_words | by_vector}
+        fused = {
+            paper: sum(1 / (60 + run[paper]) for run in (by_words, by_vector) if paper in run)
+            for paper in by_words | by_vector
+        }
         for paper, rank in ranks(fused, 10).items():
             sides = {"lexical_rank": by_words.get(paper), "dense_rank": by_vector.get(paper)}
-            expected.append({"query_id": topic["query_id"], "rank": rank, "paper_id": paper, "score": fused[paper], **sides})
+            expected.append(
+                {"query_id": topic["query_id"], "rank": rank, "paper_id": paper, "score": fused[paper], **sides}
+            )
     assert_same_rows(rows_of(hybrid.search_stored_indexes(spark, any_dir, n_probe=1000)), expected)
 
 
@@ -133,7 +139,8 @@ def test_the_learned_encoder_is_saved_and_consistent(spark, any_dir, out):
 
 def test_the_learned_encoder_puts_papers_of_a_category_together(spark, large_dir):
     papers = current(table_rows(large_dir, "paper_entries"))
-    rows = [row for row in rows_of(vectors.train_text_encoder(spark, large_dir)) if papers[row["paper_id"]]["primary_category"]]
+    embedded = rows_of(vectors.train_text_encoder(spark, large_dir))
+    rows = [row for row in embedded if papers[row["paper_id"]]["primary_category"]]
     categories = np.array([papers[row["paper_id"]]["primary_category"] for row in rows])
     points = np.array([row["embedding"] for row in rows])
     nearest = (points @ points.T - 3 * np.eye(len(points))).argmax(axis=1)
@@ -166,7 +173,10 @@ def test_held_out_judgments_do_not_reach_the_model(spark, awkward_dir, tmp_path)
     tables = awkward_tables.build()
     tables["judgments"] = [(*row[:3], 3) if row[0] % 5 == 0 else row for row in tables["judgments"]]
     folders = {"a": awkward_dir, "b": awkward_tables.write(tmp_path, tables)}
-    runs = [rows_of(logged_hits.learn_fusion_ranker(spark, folder, f"{tmp_path}/{name}")) for name, folder in folders.items()]
+    runs = [
+        rows_of(logged_hits.learn_fusion_ranker(spark, folder, f"{tmp_path}/{name}"))
+        for name, folder in folders.items()
+    ]
     assert_same_rows(*runs)
     first, second = (FusionRanker.load(spark, f"{tmp_path}/{name}/model") for name in folders)
     assert first.weights == pytest.approx(second.weights)
@@ -195,7 +205,8 @@ def test_vocabulary_estimates(spark, any_dir):
 
 def test_chunk_length_estimates(spark, any_dir):
     entries = latest(table_rows(any_dir, "paper_entries"))
-    groups = grouped(table_rows(any_dir, "passages"), lambda row: entries.get(row["paper_id"], {}).get("primary_category") or "unknown")
+    passages = table_rows(any_dir, "passages")
+    groups = grouped(passages, lambda row: entries.get(row["paper_id"], {}).get("primary_category") or "unknown")
     rows = rows_of(chunks.approx_chunk_length_quantiles(spark, any_dir))
     assert sorted(row["category"] for row in rows) == sorted(groups)
     for row in rows:

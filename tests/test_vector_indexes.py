@@ -1,6 +1,7 @@
 """Clustering, approximate search and compression against exact NumPy."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -47,10 +48,13 @@ def test_cells_have_settled(spark, any_dir, out):
     assert np.mean(used[(points @ sums.T / np.linalg.norm(sums, axis=1)).argmax(axis=1)] == cells) >= 0.95
 
 
-def test_one_cell_is_read_alone(spark, sample_dir, out, capsys):
+def test_only_the_wanted_cells_are_read(spark, sample_dir, out, capsys):
     queries.train_vector_cells(spark, sample_dir, out)
-    VectorIndex(spark, out).vectors().where("cell = 3").explain("formatted")
+    index, topic = VectorIndex(spark, out), usable(read_table(spark, sample_dir, "eval_topics")).limit(1)
+    index.vectors().where("cell = 3").explain("formatted")
     assert "PartitionFilters: [isnotnull(cell" in capsys.readouterr().out
+    index.search(topic, Ranking(10), n_probe=2).explain("formatted")
+    assert re.search(r"PartitionFilters: .*cell#\d+ IN \(\d+,\d+\)", capsys.readouterr().out)
 
 
 def test_more_cells_than_distinct_vectors(spark, out):
@@ -78,7 +82,9 @@ def test_searching_all_cells_is_exact(spark, any_dir):
 def test_calibration_copes_with_vectors_that_do_not_cluster(spark, out):
     points = np.random.default_rng(1).standard_normal((2600, 64), np.float32)
     rows = [{"id": str(n), "embedding": point.tolist()} for n, point in enumerate(points)]
-    stored, asked = (spark.createDataFrame(part, "id string, embedding array<float>") for part in (rows[600:], rows[:600]))
+    stored, asked = (
+        spark.createDataFrame(part, "id string, embedding array<float>") for part in (rows[600:], rows[:600])
+    )
     found = VectorIndex.build(stored, out, max_passes=1).search(asked.toDF("query_id", "embedding"), Ranking(10))
     exact = cosines(unit_vectors(rows[:600], "id"), unit_vectors(rows[600:], "id"))
     assert share_right(rows_of(found), exact, document="id") >= 0.9
