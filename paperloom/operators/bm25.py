@@ -52,10 +52,10 @@ class _BlockPostings:
     """A block's postings for a vocabulary of ``(term, df)``, ordered by term number and document."""
 
     def __init__(self, documents: pa.Table, vocabulary: pa.Table, stats: CorpusStats):
-        self.n_docs = documents.num_rows
+        self._n_docs = documents.num_rows
         owners, numbers = number_terms(documents["tokens"], vocabulary["term"])
-        self.keys, self._tf = np.unique(numbers * self.n_docs + owners, return_counts=True)
-        term, self.holder = np.divmod(self.keys, self.n_docs)
+        self._keys, self._tf = np.unique(numbers * self._n_docs + owners, return_counts=True)
+        term, self.holder = np.divmod(self._keys, self._n_docs)
         self.starts = np.searchsorted(term, np.arange(vocabulary.num_rows + 1))
         self._idf = stats.idf_array(vocabulary["df"].to_numpy())[term]
         self._relative_length = documents["dl"].to_numpy()[self.holder] / stats.avgdl
@@ -63,6 +63,12 @@ class _BlockPostings:
     def weights(self, bm25: Bm25) -> np.ndarray:
         return self._idf * bm25.saturation(self._tf, self._relative_length)
 
+    def look_up(self, weights: np.ndarray, terms: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """The weight of each term in its document, or 0 if the document lacks it."""
+        wanted = terms * self._n_docs + holders
+        nearest = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
+        return weights[nearest] * (self._keys[nearest] == wanted)
+
 
 def bm25_scorer(vocabulary: pa.Table, stats: CorpusStats) -> BlockScorer:
     """Scores every document, for queries with ``terms``, ``k1`` and ``b``."""
@@ -105,27 +111,28 @@ def max_score_matcher(bm25: Bm25, stats: CorpusStats) -> Matcher:
         distinct = _first_copies(documents["fingerprint"].to_numpy(), ranking.k)
         vocabulary = _vocabulary_of(queries)
         postings = _BlockPostings(documents.take(distinct), vocabulary, stats)
-        weights, n_docs = postings.weights(bm25), postings.n_docs
+        weights = postings.weights(bm25)
+        slack, to_reach = queries["slack"].to_numpy(), queries["to_reach"].to_numpy()
+
+        # One entry for each term of each query.
         asker, term = number_terms(queries["terms"], vocabulary["term"])
         essential = flat_values(queries["essential"])
-        slack, to_reach = queries["slack"].to_numpy(), queries["to_reach"].to_numpy()
         to_read = np.diff(postings.starts)[term] * essential
         other_terms, n_others = term[~essential], np.bincount(asker[~essential], minlength=queries.num_rows)
         first_other = np.cumsum(n_others) - n_others
 
-        step_of_query = np.cumsum(np.bincount(asker, to_read)) // MATRIX_CELLS
-        for step in np.split(np.arange(len(term)), np.flatnonzero(np.diff(step_of_query[asker])) + 1):
-            source, read = ranges(postings.starts[term[step]], to_read[step])
-            pairs, scores = _sum_by(asker[step][source] * n_docs + postings.holder[read], weights[read])
-            rows = pairs // n_docs
+        for entries in _whole_queries(asker, to_read):
+            # Score by the essential terms alone.
+            source, read = ranges(postings.starts[term[entries]], to_read[entries])
+            rows, columns, scores = _sum_by_pair(asker[entries][source], postings.holder[read], weights[read])
+            # Keep the documents that the other terms could lift over the cut.
             cut = np.maximum(to_reach, _kth_highest(rows, scores, ranking.k, len(slack)) - TIE_MARGIN)
             hopeful = scores >= (cut - slack)[rows]
-            rows, columns, scores = rows[hopeful], pairs[hopeful] % n_docs, scores[hopeful]
-
+            rows, columns, scores = rows[hopeful], columns[hopeful], scores[hopeful]
+            # Complete their scores.
             pair, other = ranges(first_other[rows], n_others[rows])
-            wanted = other_terms[other] * n_docs + columns[pair]
-            nearest = np.searchsorted(postings.keys, wanted).clip(max=len(weights) - 1)
-            scores += np.bincount(pair, weights[nearest] * (postings.keys[nearest] == wanted), len(scores))
+            scores += np.bincount(pair, postings.look_up(weights, other_terms[other], columns[pair]), len(scores))
+
             above = np.flatnonzero(scores >= cut[rows])
             best = above[best_pairs(rows[above], scores[above], ranking.k)]
             yield rows[best], distinct[columns[best]], scores[best]
@@ -133,6 +140,12 @@ def max_score_matcher(bm25: Bm25, stats: CorpusStats) -> Matcher:
     return match
 
 
+def _whole_queries(asker: np.ndarray, to_read: np.ndarray) -> list[np.ndarray]:
+    """Groups of entries, cut between queries, that each read a bounded number of postings."""
+    group_of_query = np.cumsum(np.bincount(asker, to_read)) // MATRIX_CELLS
+    return np.split(np.arange(len(asker)), np.flatnonzero(np.diff(group_of_query[asker])) + 1)
+
+
 def _vocabulary_of(queries: pa.Table) -> pa.Table:
     listed = pa.table({"term": pc.list_flatten(queries["terms"]), "df": pc.list_flatten(queries["dfs"])})
     return listed.group_by(listed.column_names, use_threads=False).aggregate([])
@@ -144,10 +157,11 @@ def _first_copies(fingerprints: np.ndarray, k: int) -> np.ndarray:
     return np.sort(order[places_in_runs(fingerprints[order]) < k])
 
 
-def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sum_by_pair(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Matches:
+    keys = rows << 32 | columns
     order = np.argsort(keys, kind="stable")
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order[firsts]], np.add.reduceat(values[order], firsts)
+    return rows[order[firsts]], columns[order[firsts]], np.add.reduceat(values[order], firsts)
 
 
 def _kth_highest(rows: np.ndarray, scores: np.ndarray, k: int, n_rows: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from paperloom.operators.cache_files import DOCUMENTS, TEXTS, match_files
 from paperloom.operators.documents import download, extract, join_pages
 from paperloom.sources.files import read_cache_folder
 from paperloom.sources.hosts import Host
-from paperloom.sources.store import Store, Table
+from paperloom.sources.store import Store
 
 _SCHEMAS = {
     "documents": "paper_id string, content binary, imported boolean",
@@ -24,11 +24,12 @@ class PaperCache:
     """The ``documents`` and ``texts`` tables at ``path``, both keyed by paper_id.
 
     Only successes are added, and in whole commits: no paper is stored twice, and none in part.
-    Failures are logged beside them, in ``failed_downloads`` and ``failed_extractions``.
+    Failures are logged beside them, in ``failed_downloads`` and ``failed_extractions``. Let the
+    cache ``compact`` itself if it gets many small additions, as from a stream.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = Store(spark, path, {name: Table(compact=False) for name in _SCHEMAS})
+    def __init__(self, spark: SparkSession, path: str, compact: bool = False):
+        self._store = Store(spark, path, compact=compact)
 
     def documents(self) -> DataFrame:
         return self._read("documents").select("paper_id", "content", "imported")

@@ -26,6 +26,9 @@ TILE_ROWS = Setting("spark.paperloom.tileRows", 32_768)
 # The number of pages of a very long paper that a task chunks at a time.
 BLOCK_PAGES = Setting("spark.paperloom.blockPages", 256)
 
+# The most input in one micro-batch, so that a stream commits its way through a backlog.
+STREAM_BATCH_BYTES = Setting("spark.paperloom.streamBatchBytes", 256 << 30)
+
 
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once. A cluster that grows on demand is judged by its shuffle width."""

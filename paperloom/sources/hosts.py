@@ -95,20 +95,25 @@ class HttpHost:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         schema = StructType(requests.schema.fields + from_arrow_schema(_ANSWER).fields)
-        return requests.repartition(max(1, self.connections)).mapInArrow(self._answer_batches, schema)
+        dealt = requests.repartition(max(1, self.connections)).sortWithinPartitions("url")
+        return dealt.mapInArrow(self._answer_batches, schema)
 
     def _answer_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hands every document back on its own, so a task holds one at a time."""
+        """Asks once for a run of equal URLs, and hands every row back on its own to hold one document at a time."""
+        last_url, answer = None, pa.RecordBatch.from_pylist([{}], _ANSWER)
         with self.new_session() as session:
             for batch in batches:
                 for row, url in enumerate(batch["url"].to_pylist()):
-                    answer = pa.RecordBatch.from_pylist([self._download(session, url) if url else {}], _ANSWER)
+                    if url != last_url:
+                        last_url, answer = url, pa.RecordBatch.from_pylist([self._download(session, url)], _ANSWER)
                     yield pa.record_batch(
                         batch.slice(row, 1).columns + answer.columns, batch.schema.names + _ANSWER.names
                     )
 
-    def _download(self, session: Any, url: str) -> dict:
+    def _download(self, session: Any, url: str | None) -> dict:
         answer = {}
+        if url is None:
+            return answer
         for attempt in range(1, self.policy.attempts + 1):
             if answer:
                 self.sleep(self.policy.backoff * answer["attempt"])

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 # Stores rows and returns the stored copy.
 Keep = Callable[[DataFrame], DataFrame]
 
+# Left alone, Parquet may buffer thousands of rows before it checks their size: too many whole documents.
+_BULKY_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 64}
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -71,7 +74,7 @@ def save_split(rows: DataFrame, condition: str, folder: str, if_true: str, if_fa
     copying its output.
     """
     labelled = rows.selectExpr("*", f"if({condition}, '{if_true}', '{if_false}') AS table")
-    _overwrite(labelled).partitionBy("table").parquet(folder)
+    _overwrite(labelled).options(**_BULKY_ROWS).partitionBy("table").parquet(folder)
     paths = [table_path(folder, name) for name in (if_true, if_false)]
     for path in paths:
         file_system, location = hadoop_path(rows.sparkSession, path)

@@ -34,14 +34,12 @@ class Table:
     merge: folds rows of the same key into one. Order and grouping of commits must not matter to it.
     removed_by: the column by which ``Commit.remove`` deletes rows.
     arrange, partition_by: the layout of the files.
-    compact: False for bulky rows that are not worth rewriting.
     """
 
     merge: Callable[[DataFrame], DataFrame] | None = None
     removed_by: str | None = None
     arrange: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
-    compact: bool = True
 
 
 @dataclass
@@ -90,10 +88,13 @@ class Commit:
 
 
 class Store:
-    """The tables kept under ``path``. A table that is not described in ``tables`` is only appended to."""
+    """The tables kept under ``path``. A table that is not described in ``tables`` is only appended to.
 
-    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table] | None = None):
-        self.spark, self.path, self.tables = spark, path, dict(tables or {})
+    Turn ``compact`` off where commits are few and too large to be worth rewriting.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table] | None = None, compact: bool = True):
+        self.spark, self.path, self.tables, self.compact = spark, path, dict(tables or {}), compact
         # Folders never change, so a table's files are listed again only when its folders are others.
         self._last_scans: dict[str, tuple[list[str], DataFrame]] = {}
 
@@ -133,7 +134,7 @@ class Store:
         commit = Commit(self, manifest)
         yield commit
         manifest.folders = [commit.folder] if replace else [*manifest.folders, commit.folder]
-        if all(table.compact for table in self.tables.values()):
+        if self.compact:
             self._compact(manifest)
         self._publish(manifest)
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperloom.settings import STREAM_BATCH_BYTES
+
 _VECTORS = "embedding array<float>, token_vectors array<array<float>>"
 
 SCHEMAS = {
@@ -42,13 +44,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of the files that land in it."""
     # By default Spark would ignore a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": STREAM_BATCH_BYTES.get(spark)}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{name}.{{parquet}}")

@@ -22,7 +22,7 @@ class CorpusGrowth(StreamJob):
     def __init__(self, path: str, entries: DataFrame, tools: Tools, cache_dir: str):
         super().__init__(entries.sparkSession, path)
         self.entries, self.tools = entries, tools
-        self.cache = PaperCache(entries.sparkSession, cache_dir)
+        self.cache = PaperCache(entries.sparkSession, cache_dir, compact=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         stored, failed = (self.store.read(name, default="paper_id string") for name in ("papers", "errors"))

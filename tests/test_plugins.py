@@ -51,11 +51,12 @@ def test_the_live_host_retries_and_waits():
         return SimpleNamespace(status_code=step, content=b"body")
 
     host = HttpHost(new_session=session_of(get=get), sleep=waits.append)
-    answers = pa.Table.from_batches(host._answer_batches([pa.record_batch({"url": [*script, None]})]))
+    answers = pa.Table.from_batches(host._answer_batches([pa.record_batch({"url": [*script, "at once", None]})]))
     assert [tuple(row.values()) for row in answers.to_pylist()] == [
         ("late", 3, 200, None, b"body"),
         ("never", 3, None, "reset", None),
         ("at once", 1, 200, None, b"body"),
+        ("at once", 1, 200, None, b"body"),
         (None, None, None, None, None),
     ]
     assert waits == [2, 4, 3, 2, 4, 3]

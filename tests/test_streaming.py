@@ -1,5 +1,6 @@
 """Streams give the same result for any arrival order and batch size, and survive being stopped."""
 
+import glob
 import os
 import shutil
 
@@ -10,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from paperloom.plans.corpus import Tools
 from paperloom.queries import streams
+from paperloom.settings import STREAM_BATCH_BYTES
 from paperloom.sources.hosts import RecordedHost
 from paperloom.sources.store import Store
 from paperloom.sources.tables import read_table
 from paperloom.streaming.corpus import CorpusGrowth
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, configured, rows_of
 
 STREAMED_TABLES = {
     streams.stream_ingest_feed: "feed_pages",
@@ -34,7 +36,7 @@ def test_shuffled_batches_with_stops_equal_one_batch(spark, awkward_dir, out, tm
     landing = str(shutil.copytree(awkward_dir, tmp_path / "landing", ignore=shutil.ignore_patterns(name)))
     os.mkdir(f"{landing}/{name}")
     table = pq.read_table(f"{awkward_dir}/{name}")
-    parts = np.array_split(np.random.default_rng(5).permutation(table.num_rows), 3)
+    parts = np.array_split(np.random.default_rng(5).permutation(table.num_rows), 4)
     publish = Store._publish
     monkeypatch.setattr("paperloom.sources.store.FAN_IN", 2)
 
@@ -48,13 +50,15 @@ def test_shuffled_batches_with_stops_equal_one_batch(spark, awkward_dir, out, tm
 
         return stopping_publish
 
-    for number, part in enumerate(parts):
-        pq.write_table(table.take(part), f"{landing}/{name}/{number}.parquet")
-        if number:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Store, "_publish", stop(after_publishing=number == 2))
+    with configured(spark, {STREAM_BATCH_BYTES.name: 1}):
+        for after_publishing, numbers in ((False, (0, 1)), (True, (2, 3))):
+            for number in numbers:
+                pq.write_table(table.take(parts[number]), f"{landing}/{name}/{number}.parquet")
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+                patch.setattr(Store, "_publish", stop(after_publishing))
                 query(spark, landing, out)
-        result = query(spark, landing, out)
+            result = query(spark, landing, out)
+    assert len(glob.glob(f"{out}/**/_checkpoint/commits/[0-9]", recursive=True)) == len(parts)
     assert_same_rows(rows_of(result), rows_of(query(spark, awkward_dir)))
 
 
