@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import MATRIX_CELLS, list_lengths, slices, to_matrix, unit_rows
+from paperloom.functions.matrices import MATRIX_CELLS, from_blobs, list_lengths, slices, to_blobs, to_matrix, unit_rows
 from paperloom.functions.text import terms
 
 
@@ -65,16 +65,29 @@ class LateInteraction:
     costly = False
 
     def features(self) -> Column:
-        return F.col("token_vectors")
+        """As bytes, the vectors reach the scoring in one copy per pair instead of number by number."""
+        return F.arrow_udf(_packed, "n_tokens bigint, vectors binary")("token_vectors")
 
     def score(self, question: Column, passage: Column) -> Column:
         return F.arrow_udf(_max_similarity, "double")(question, passage)
 
 
+def _packed(token_vectors: pa.Array) -> pa.Array:
+    n_tokens = list_lengths(token_vectors)
+    vectors = to_blobs(to_matrix(token_vectors.flatten()).astype(np.float32), n_tokens)
+    return pa.StructArray.from_arrays([n_tokens, vectors], ["n_tokens", "vectors"])
+
+
+def _unpacked(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number of tokens, and the unit vectors of all tokens."""
+    counts, vectors = packed.flatten()
+    n_tokens = counts.fill_null(0).to_numpy()
+    return n_tokens, unit_rows(from_blobs(vectors, np.float32, n_tokens.sum()).astype(np.float64))
+
+
 def _max_similarity(questions: pa.Array, passages: pa.Array) -> pa.Array:
     """Pairs with the same numbers of tokens are stacked and multiplied at once, so nothing is padded."""
-    n_asked, n_offered = list_lengths(questions), list_lengths(passages)
-    asked, offered = (unit_rows(to_matrix(side.flatten())) for side in (questions, passages))
+    (n_asked, asked), (n_offered, offered) = _unpacked(questions), _unpacked(passages)
     first_asked, first_offered = np.cumsum(n_asked) - n_asked, np.cumsum(n_offered) - n_offered
 
     scores = np.zeros(len(questions))

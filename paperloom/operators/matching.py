@@ -108,13 +108,14 @@ def match_within_cells(documents: DataFrame, queries: DataFrame, matcher: Matche
             F.expr(f"int(ceil(count_if(is_document) / {tile_rows})) AS _columns"),
             F.expr(f"int(ceil(count_if(NOT is_document) / {tile_rows})) AS _rows"),
         )
-        .where("_columns > 0 AND _rows > 0")
+        .where("_columns > 0")
         .toArrow()
     )
-    grid = F.broadcast(documents.sparkSession.createDataFrame(sizes))
-    if 0 < sizes.num_rows <= _MAX_LITERAL_CELLS:
+    visited = sizes.filter(pc.greater(sizes["_rows"], 0))
+    grid = F.broadcast(documents.sparkSession.createDataFrame(visited))
+    if 0 < visited.num_rows < min(sizes.num_rows, _MAX_LITERAL_CELLS):
         # As a filter, the cells in use keep the others from being read where cells are stored apart.
-        documents = documents.where(f"cell IN ({', '.join(map(str, sizes['cell'].to_pylist()))})")
+        documents = documents.where(f"cell IN ({', '.join(map(str, visited['cell'].to_pylist()))})")
     tile = ["_cell", "_row", "_column"]
     tiled_documents = documents.join(grid, "cell").selectExpr(
         "cell AS _cell",

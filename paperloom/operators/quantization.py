@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from paperloom.functions.matrices import to_lists, to_matrix
+from paperloom.functions.matrices import from_blobs, to_blobs, to_lists, to_matrix
 from paperloom.operators.clustering import Codebook, directions, train_codebook
 from paperloom.sources.storage import together
 from paperloom.sources.store import Store
@@ -33,9 +33,8 @@ class CompressedVectors:
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                packed = pa.py_buffer(codebook.encode(directions(batch)).astype(np.uint8).tobytes())
-                codes = pa.Array.from_buffers(pa.binary(n_blocks), batch.num_rows, [None, packed])
-                yield pa.record_batch({"id": batch["id"], "codes": codes.cast(pa.binary())})
+                codes = codebook.encode(directions(batch)).astype(np.uint8)
+                yield pa.record_batch({"id": batch["id"], "codes": to_blobs(codes, np.ones(len(codes), int))})
 
         block, code = np.indices(centres.shape[:2], np.int32).reshape(2, -1)
         codebooks = pa.table({"block": block, "code": code, "representative": to_lists(np.vstack(centres))})
@@ -56,8 +55,7 @@ class CompressedVectors:
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                packed = np.frombuffer(b"".join(batch["codes"].to_pylist()), np.uint8)
-                codes = packed.reshape(batch.num_rows, -1).astype(np.int32)
+                codes = from_blobs(batch["codes"], np.uint8, batch.num_rows).astype(np.int32)
                 codebook = Codebook(representatives.reshape(codes.shape[1], _CODES_PER_BLOCK, -1), spherical=False)
                 yield pa.record_batch(
                     {"id": batch["id"], "codes": to_lists(codes), "embedding": to_lists(codebook.decode(codes))}
