@@ -57,19 +57,6 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def to_blobs(matrix: np.ndarray, rows_per_blob: np.ndarray) -> pa.BinaryArray:
-    """Consecutive runs of a matrix's rows as their raw bytes."""
-    borders = np.concatenate([[0], np.cumsum(rows_per_blob)]) * matrix[:1].nbytes
-    buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(rows_per_blob), buffers)
-
-
-def from_blobs(blobs: pa.BinaryArray, dtype: type, n_rows: int) -> np.ndarray:
-    """The ``n_rows`` rows that the values of ``to_blobs`` hold between them. Nulls hold none."""
-    values = np.frombuffer(b"".join(np.asarray(blobs.drop_null())), dtype)
-    return values.reshape(n_rows, values.size // max(n_rows, 1))
-
-
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1. Zero rows stay zero."""
     lengths = np.sqrt(np.einsum("...j,...j->...", matrix, matrix))[..., None]
