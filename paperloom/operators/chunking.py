@@ -20,14 +20,11 @@ from paperloom.functions.matrices import list_lengths, list_owners, places_in_ru
 from paperloom.functions.scores import millionths_array
 from paperloom.functions.text import is_blank, sentences
 from paperloom.models.encoders import Encoder, HashingEncoder
-from paperloom.operators.pages import assemble, assemble_sections, latest_pages
-from paperloom.operators.skew import HotKeys
+from paperloom.operators.pages import assemble, assemble_sections, latest_pages, long_papers
 
 CHUNK_COLUMNS = ("paper_id", "chunk_id", "section_title", "text", "start_page", "end_page")
 
 _SENTENCES_PER_CALL = 4096
-# In the search for hot papers, a page is as much work as this many ordinary rows.
-_ROWS_PER_PAGE = 25
 
 
 @dataclass(frozen=True)
@@ -65,7 +62,7 @@ def chunk_texts(texts: DataFrame, key: str, text: str, chunker: Chunker = Chunke
 def chunk_page_texts(page_texts: DataFrame, target_chars: int = 500) -> DataFrame:
     """``chunk_texts`` by size over a table of pages. A very long paper is shared among tasks."""
     chunker = Chunker(encoder=None, target_chars=target_chars)
-    hot = HotKeys.find(page_texts, "paper_id", weight=str(_ROWS_PER_PAGE))
+    hot = long_papers(page_texts)
     chunks = chunk_texts(assemble(latest_pages(hot.cold_rows(page_texts))), "paper_id", "raw_text", chunker)
     if not hot:
         return chunks

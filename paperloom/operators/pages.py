@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 from paperloom.functions.text import is_blank
 from paperloom.operators.documents import join_pages
+from paperloom.operators.skew import HotKeys
 from paperloom.settings import BLOCK_PAGES
 
+# A page is as much work as this many ordinary rows.
+_ROWS_PER_PAGE = 25
+
+
+def long_papers(pages: DataFrame) -> HotKeys:
+    return HotKeys.find(pages, "paper_id", weight=_ROWS_PER_PAGE)
+
 
 def latest_pages(page_texts: DataFrame) -> DataFrame:
     """Per paper and page: the text last extracted, empty for null, and the highest ``page_count`` claimed."""
@@ -42,17 +50,20 @@ def assemble(pages: DataFrame, by: Sequence[str] = ("paper_id",)) -> DataFrame:
 
 
 def assemble_complete(pages: DataFrame) -> DataFrame:
-    """Per paper: n_expected pages, n_received of them, and raw_text once none is missing."""
-    gathered = pages.groupBy("paper_id").agg(
-        F.expr("max(page_count) AS n_expected"), F.expr("sort_array(collect_list(struct(page_no, text))) AS pages")
-    )
-    expected = gathered.withColumn("pages", F.expr("filter(pages, page -> page.page_no <= n_expected).text"))
-    return expected.selectExpr(
-        "paper_id",
-        "n_expected",
-        "size(pages) AS n_received",
-        r"if(size(pages) = n_expected, array_join(pages, '\n'), NULL) AS raw_text",
+    """Per paper: n_expected pages, n_received of them, and raw_text once none is missing.
+
+    Pages are counted first, so nothing is gathered for a paper that is still waiting.
+    """
+    hot = long_papers(pages)
+    claims = pages.groupBy("paper_id").agg(F.expr("max(page_count) AS n_expected"))
+    counts = (
+        hot.join(pages.select("paper_id", "page_no"), claims)
+        .groupBy("paper_id", "n_expected")
+        .agg(F.expr("int(count_if(page_no <= n_expected)) AS n_received"))
     )
+    wanted = hot.join(pages, counts.where("n_received = n_expected"), spread_by=["page_no"])
+    texts = assemble(wanted.where("page_no <= n_expected")).select("paper_id", "raw_text")
+    return counts.join(texts, "paper_id", "left")
 
 
 def assemble_sections(pages: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ class HotKeys:
     splits: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, weight: str = "1") -> "HotKeys":
-        """Counts the rows per key in one narrow pass. ``weight`` says how many rows a row stands for."""
+    def find(cls, rows: DataFrame, key: str, weight: int | str = 1) -> "HotKeys":
+        """Counts the rows per key in one narrow pass. ``weight``, a number or a column, is what a row counts for."""
         spark = rows.sparkSession
         limit = HOT_KEY_ROWS.get(spark)
         heaviest = (

@@ -195,7 +195,7 @@ def _without_spare_copies(stored: DataFrame, ranking: Ranking) -> DataFrame:
     """Of equal vectors only the k lowest ids can ever be returned, so crowded cells skip the others."""
     if ranking.filtered or ranking.best_per:
         return stored
-    crowded = HotKeys.find(stored, "cell", weight=str(_ROWS_PER_VECTOR))
+    crowded = HotKeys.find(stored, "cell", weight=_ROWS_PER_VECTOR)
     if not crowded:
         return stored
     fingerprinted = crowded.hot_rows(stored).withColumn("fingerprint", F.xxhash64("embedding"))
