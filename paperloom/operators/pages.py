@@ -50,11 +50,27 @@ def assemble(pages: DataFrame, by: Sequence[str] = ("paper_id",)) -> DataFrame:
 
 
 def assemble_complete(pages: DataFrame) -> DataFrame:
-    """Per paper: n_expected pages, n_received of them, and raw_text once none is missing.
-
-    Pages are counted first, so nothing is gathered for a paper that is still waiting.
-    """
+    """Per paper: n_expected pages, n_received of them, and raw_text once none is missing."""
     hot = long_papers(pages)
+    ordinary = _gather_then_count(hot.cold_rows(pages))
+    return ordinary.unionByName(_count_then_gather(hot.hot_rows(pages), hot)) if hot else ordinary
+
+
+def _gather_then_count(pages: DataFrame) -> DataFrame:
+    gathered = pages.groupBy("paper_id").agg(
+        F.expr("max(page_count) AS n_expected"), F.expr("sort_array(collect_list(struct(page_no, text))) AS pages")
+    )
+    expected = gathered.withColumn("pages", F.expr("filter(pages, page -> page.page_no <= n_expected).text"))
+    return expected.selectExpr(
+        "paper_id",
+        "n_expected",
+        "size(pages) AS n_received",
+        r"if(size(pages) = n_expected, array_join(pages, '\n'), NULL) AS raw_text",
+    )
+
+
+def _count_then_gather(pages: DataFrame, hot: HotKeys) -> DataFrame:
+    """Takes more steps, but gathers nothing for a long paper that is still waiting for pages."""
     claims = pages.groupBy("paper_id").agg(F.expr("max(page_count) AS n_expected"))
     counts = (
         hot.join(pages.select("paper_id", "page_no"), claims)
