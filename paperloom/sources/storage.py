@@ -1,6 +1,6 @@
 """Writing tables, and scratch space that every executor can reach."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -40,15 +40,15 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then uses ``$PAPERLOOM_LOCAL_SCRATCH``, or its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not root and context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paperloom-"))
-    return context.getCheckpointDir()
+    return (root or os.environ.get("PAPERLOOM_LOCAL_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -95,16 +95,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Keep]:
-    """Gives a ``materialize`` whose copies last until the block ends, for jobs that store their results."""
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, which is removed when the block ends."""
     folder = new_folder(spark, "staging")
     try:
-        yield lambda rows: save(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield folder
     finally:
         file_system, own_folder = hadoop_path(spark, folder)
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a ``materialize`` whose copies last until the block ends, for jobs that store their results."""
+    with staging_folder(spark) as folder:
+        yield lambda rows: save(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimiser knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
