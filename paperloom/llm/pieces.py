@@ -8,6 +8,8 @@ Texts are never shuffled. A task replaces the words of each block of texts by sl
 list, and only those lists travel to the lattice and back, so the commonest word costs one row per block.
 """
 
+import base64
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -88,7 +90,7 @@ def encode(
     vocabulary: Vocabulary,
     carry: Sequence[Column | str] = ("doc_id",),
     text_column: str = "text",
-    block_bytes: int = 64 << 20,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """One row per document: the ``carry`` columns, at least one, and the ``token_ids`` of its whole text.
 
@@ -118,16 +120,10 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     A null list gives null. Control pieces, null ids and ids outside the vocabulary give nothing, and byte
     pieces that are not UTF-8 give U+FFFD.
     """
-    surfaces = pa.array([*vocabulary.surfaces, b""], pa.binary())
-
-    @F.arrow_udf("binary")
-    def join_pieces(lists: pa.Array) -> pa.Array:
-        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(surfaces) - 1)
-        bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, surfaces.take(ids), mask=lists.is_null()), b"")
-
-    ids = F.col(token_ids) if isinstance(token_ids, str) else token_ids
-    text = F.make_valid_utf8(join_pieces(ids.cast("array<int>")).cast("string"))
+    # As JSON, the whole table reaches Spark in one call. The optimiser folds it into a constant array.
+    table = json.dumps([base64.b64encode(surface).decode() for surface in vocabulary.surfaces])
+    surfaces = F.from_json(F.lit(table), "array<binary>").cast("array<string>")
+    text = F.make_valid_utf8(F.array_join(F.transform(token_ids, lambda id_: F.get(surfaces, id_.try_cast("int"))), ""))
     return F.regexp_replace(text, r"\A ", "") if vocabulary.adds_space else text
 
 
@@ -217,7 +213,7 @@ class _WordCutter:
         self.pairs = numbers.reshape(-1, 2) + 1
 
     def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turns batches of ``(row, text)`` into small batches of ``(row, words)``."""
+        """Turns batches of ``(row, text)`` into small batches of ``(row, words)``, each with its own dictionary."""
         processor = SentencePieceProcessor(model_proto=self.model)
         number = np.zeros(0x110000, np.int32)
         number[self.alphabet] = np.arange(1, width := len(self.alphabet) + 1)
@@ -235,7 +231,8 @@ class _WordCutter:
                 cuts, data = np.flatnonzero(is_cut), np.frombuffer(whole.encode() + b" ", np.uint8)
                 byte_cuts = np.flatnonzero(data & 0xC0 != 0x80)[cuts].astype(np.int32)
                 words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(byte_cuts), pa.py_buffer(data))
-                lists = pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts), words, mask=texts.is_null())
+                bounds = np.searchsorted(cuts, text_starts)
+                lists = pa.ListArray.from_arrays(bounds, words.dictionary_encode(), mask=texts.is_null())
                 yield pa.record_batch({"row": batch["row"][rows], "words": lists})
 
 
@@ -258,30 +255,33 @@ def _code_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> D
     return texts.mapInArrow(code, schema)
 
 
-def _code_block(parts: list[pa.RecordBatch], block_id: int) -> list[pa.RecordBatch]:
-    block = pa.Table.from_batches(parts)
-    coded = pc.list_flatten(block["words"]).dictionary_encode().combine_chunks()
-    slots, bounds = coded.indices.to_numpy(), offsets(pc.list_value_length(block["words"]).fill_null(0).to_numpy())
-    # Slots are numbered in order of first appearance.
-    known = np.maximum.accumulate(np.concatenate([[-1], slots], dtype=np.int32))[bounds] + 1
-    packed = [slots[start:stop].astype("<i4").tobytes() for start, stop in pairwise(bounds)]
-    columns = {
-        "row": block["row"].combine_chunks(),
-        "block": np.full(len(block), block_id),
-        "slots": pa.array(packed, pa.binary(), mask=block["words"].is_null().to_numpy()),
-        "first_slot": known[:-1],
-        "new_words": pa.ListArray.from_arrays(known, coded.dictionary),
-    }
-    return pa.table(columns).to_batches(1000)
+def _code_block(parts: list[pa.RecordBatch], block_id: int) -> Iterator[pa.RecordBatch]:
+    dictionaries = [part["words"].values.dictionary for part in parts]
+    merged, n_known = pa.concat_arrays(dictionaries).dictionary_encode(), 0
+    for part, first in zip(parts, offsets(np.array([len(own) for own in dictionaries]))):
+        words = part["words"]
+        slots, bounds = merged.indices[first:].take(words.values.indices).to_numpy(), words.offsets.to_numpy()
+        # Slots are numbered in order of first appearance.
+        known = np.maximum.accumulate(np.concatenate([[n_known], slots + 1], dtype=np.int32))[bounds]
+        packed = [slots[start:stop].astype("<i4").tobytes() for start, stop in pairwise(bounds)]
+        n_known = known[-1]
+        yield pa.record_batch(
+            {
+                "row": part["row"],
+                "block": np.full(len(part), block_id),
+                "slots": pa.array(packed, pa.binary(), mask=words.is_null().to_numpy(zero_copy_only=False)),
+                "first_slot": known[:-1],
+                "new_words": pa.ListArray.from_arrays(known, merged.dictionary),
+            }
+        )
 
 
 def _expand(texts: pa.Table, words: pa.Table) -> pa.Table:
     """Replaces each slot of a block's texts by its word's ids."""
-    ids_by_slot = words.sort_by("slot")["ids"].combine_chunks()
-    packed, parts = texts["slots"].combine_chunks(), []
-    for rows in bounded_slices(packed):
-        own = packed[rows].fill_null(b"")
+    ids_by_slot, parts = words.sort_by("slot")["ids"].combine_chunks(), []
+    for packed in (chunk[rows] for chunk in texts["slots"].chunks for rows in bounded_slices(chunk)):
+        own = packed.fill_null(b"")
         ids = ids_by_slot.take(np.frombuffer(b"".join(own.to_pylist()), "<i4"))
         bounds = offsets(ids.value_lengths().to_numpy())[offsets(pc.binary_length(own).to_numpy() // 4)]
-        parts.append(pa.ListArray.from_arrays(bounds, ids.flatten(), mask=packed[rows].is_null()))
+        parts.append(pa.ListArray.from_arrays(bounds, ids.flatten(), mask=packed.is_null()))
     return pa.table({"row": texts["row"], "token_ids": pa.chunked_array(parts, pa.list_(pa.int32()))})

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from paperloom.sources.storage import save, staging_folder
 
 # Once a step is stored nothing reads its shuffle files again, so disk need only hold one step's.
+# Small Arrow batches keep down the memory that Python workers take beside the executor's heap.
 _LEAN = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
