@@ -8,7 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.llm import embedding_dedup, line_dedup, mixing, pieces, quality, simhash, substring_dedup
+from paperloom.llm import (
+    embedding_dedup,
+    html_extraction,
+    line_dedup,
+    mixing,
+    pieces,
+    quality,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from paperloom.llm.columns import word_count, words
 from paperloom.operators.skew import spread
 from paperloom.sources.storage import materialize
@@ -76,6 +86,21 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", *ratios)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document. The labels of a quarter of them are held out, so that the scores can be judged.
+
+    Of the other labels, the toxic ones give the examples; the clean ones serve only to estimate the prior.
+    """
+    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    examples = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(toxicity.Training.max_examples)
+    confirmed = documents.join(F.broadcast(examples), "doc_id", "left_semi")
+    model = toxicity.train_toxicity(confirmed, documents, prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
     vocabulary = load_vocabulary(spark, model_path)
@@ -87,3 +112,10 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
         (F.xxhash64(pieces.decode("token_ids", vocabulary)) == F.col("text_hash")).alias("round_trip"),
     )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    pages = spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    texts = html_extraction.extract_main_text(pages, html_extraction.default_extractor(spark))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
