@@ -49,14 +49,17 @@ class Chunker:
 BY_SIZE = Chunker(encoder=None)
 
 
-def chunk_texts(texts: DataFrame, key: str, text: str, chunker: Chunker = Chunker()) -> DataFrame:
+def chunk_texts(
+    texts: DataFrame, key: str, text: str, chunker: Chunker = Chunker(), skip_failures: bool = False
+) -> DataFrame:
     """One row per chunk of each text that is not blank. A text's chunks concatenate to it.
 
     Gives the key, chunk_no, start_char and end_char (from 0, end exclusive), start_page, end_page
     and text. Pages are known if ``texts`` has ``page_lengths``, and count from 1 unless it has
-    ``page_nos``. A text on which the encoder fails is logged and gives no chunks.
+    ``page_nos``. A text on which the encoder fails stops the job. With ``skip_failures`` it is
+    logged and gives no chunks instead, and the caller must report the texts that have none.
     """
-    return _chunk(texts.where(~is_blank(text)), key, text, chunker, ["page_lengths", "page_nos"])
+    return _chunk(texts.where(~is_blank(text)), key, text, chunker, ["page_lengths", "page_nos"], skip_failures)
 
 
 def chunk_page_texts(page_texts: DataFrame, target_chars: int = 500) -> DataFrame:
@@ -118,12 +121,16 @@ def chunks_from_pieces(pieces: DataFrame, only: DataFrame | None = None) -> Data
     )
 
 
-def _chunk(texts: DataFrame, key: str, text: str, chunker: Chunker, optional: list[str]) -> DataFrame:
+def _chunk(
+    texts: DataFrame, key: str, text: str, chunker: Chunker, optional: list[str], skip_failures: bool = False
+) -> DataFrame:
     def chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             try:
                 yield _chunk_batch(batch, key, chunker)
             except _EncoderError:
+                if not skip_failures:
+                    raise
                 # An encoder that cannot even do this is broken, and that should stop the job.
                 chunker.encoder.encode(["A plain sentence."])
                 yield from _chunk_one_by_one(batch, key, chunker)
@@ -200,7 +207,7 @@ def _similarity(pieces: pa.Array, sentence_no: np.ndarray, part: slice, chunker:
     try:
         vectors = np.asarray(chunker.encoder.encode(np.asarray(pieces[reach]).tolist()), np.float64)
     except Exception as error:
-        raise _EncoderError from error
+        raise _EncoderError(f"The encoder failed: {error!r}") from error
     context = np.zeros_like(vectors)
     for back in range(1, chunker.window + 1):
         same_text = sentence_no[reach][back:, None] >= back

@@ -82,6 +82,7 @@ def http_session() -> Any:
 class HttpHost:
     """Downloads over HTTP in ``connections`` tasks, each with one session and its own waits.
 
+    A task lets at least the policy's ``delay`` pass after every request, whatever its outcome.
     The request rate grows with ``connections``; use 1 for a host that limits it. A task that is
     run again repeats its requests, so callers store the answers before they use them.
     """
@@ -115,11 +116,10 @@ class HttpHost:
         if url is None:
             return answer
         for attempt in range(1, self.policy.attempts + 1):
-            if answer:
-                self.sleep(self.policy.backoff * answer["attempt"])
             answer = {"attempt": attempt, **self._get(session, url)}
-            if "body" in answer:
-                self.sleep(self.policy.delay)
+            is_last = "body" in answer or attempt == self.policy.attempts
+            self.sleep(max(self.policy.delay, 0 if is_last else self.policy.backoff * attempt))
+            if is_last:
                 break
         return answer
 

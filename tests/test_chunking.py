@@ -39,6 +39,17 @@ def test_an_encoder_that_never_works_stops_the_job(spark):
         chunks_of(spark, "Some text.", Chunker(Missing()))
 
 
+def test_a_text_that_breaks_the_encoder_is_not_dropped_silently(spark):
+    class Fragile:
+        def encode(self, texts):
+            if "Huge." in texts:
+                raise MemoryError
+            return np.ones((len(texts), 2))
+
+    with pytest.raises(PythonException, match="MemoryError"):
+        chunks_of(spark, "Huge.", Chunker(Fragile()))
+
+
 def test_a_very_long_text_is_chunked_whole(spark):
     # No word of one subject shares a hashed component with a word of the other.
     subjects = ["Cats purr and nap all day long. " * 7, "Spark joins or sorts its many tables. " * 7]

@@ -59,7 +59,8 @@ def test_the_live_host_retries_and_waits():
         ("at once", 1, 200, None, b"body"),
         (None, None, None, None, None),
     ]
-    assert waits == [2, 4, 3, 2, 4, 3]
+    # No two requests are less than three seconds apart, not even after a last failure.
+    assert waits == [3, 4, 3, 3, 4, 3, 3]
 
 
 def test_a_url_that_is_not_one_fails_alone(spark):
