@@ -1,6 +1,7 @@
 """Encoders turn a batch of texts into vectors. These two need no pretrained model."""
 
 import hashlib
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -51,14 +52,16 @@ class HashingEncoder:
 
 @dataclass(frozen=True, eq=False)
 class TermVectorEncoder:
-    """Adds up one learned vector per distinct known token."""
+    """Adds up one learned vector per distinct token whose CRC-32 falls into one of the known ``buckets``."""
 
-    terms: pa.Array
+    n_buckets: int
+    buckets: pa.Array
     vectors: np.ndarray
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:
         terms, owners, which = _distinct_terms(texts)
-        rows = pc.index_in(terms, self.terms).fill_null(-1).to_numpy()[which]
+        hashes = np.fromiter(map(zlib.crc32, np.asarray(terms.cast(pa.binary()))), np.int64)
+        rows = pc.index_in(hashes % self.n_buckets, self.buckets).fill_null(-1).to_numpy()[which]
         # A fixed order of additions gives equal texts exactly equal vectors.
         order = np.lexsort((rows, owners))
         known = order[rows[order] >= 0]

@@ -13,28 +13,27 @@ from paperloom.models.encoders import TermVectorEncoder
 from paperloom.operators.summation import MAX_MODEL_NUMBERS, sum_over_batches
 from paperloom.sources.storage import save, together
 
+TERM_BUCKETS = 1 << 19
+
 _READS_PER_SENT_ROW = 8
 
 
 def train_encoder(
-    texts: DataFrame, width: int = 64, max_terms: int = 100_000, min_df: int = 2, passes: int = 3, seed: int = 42
+    texts: DataFrame, width: int = 64, n_buckets: int = TERM_BUCKETS, min_df: int = 2, passes: int = 3, seed: int = 42
 ) -> TermVectorEncoder:
     """Finds the main directions of the tf-idf matrix of ``text`` by subspace iteration (Halko et al. 2011).
 
-    The encoder knows the ``max_terms`` most widespread terms that occur in at least ``min_df`` texts.
+    Terms are hashed into ``n_buckets``, which bounds the model however large the vocabulary grows. Every
+    bucket that occurs in ``min_df`` texts gets a vector, so terms may share one but none is left out.
     Every pass reads all of ``texts``, so they should be a stored table. The matrix is never formed.
     """
-    bags = texts.select(terms("text").alias("terms"))
-    widespread = (
-        bags.selectExpr("explode_outer(terms) AS term")
-        .groupBy("term")
-        .agg(F.expr("count(term) AS df"))
-        .where(f"df >= {max(min_df, 1)}")
-        .orderBy(F.desc("df"), "term")
-        .limit(min(max_terms, MAX_MODEL_NUMBERS // width))
-    )
-    known, n_texts = together(texts.sparkSession, widespread.toArrow, texts.count)
-    vocabulary = known["term"].combine_chunks()
+    if n_buckets * width > MAX_MODEL_NUMBERS:
+        raise ValueError(f"{n_buckets} buckets of width {width} are too many to send to every task")
+    bags = texts.select(F.transform(terms("text"), lambda term: F.crc32(term) % n_buckets).alias("terms"))
+    counts = bags.selectExpr("explode_outer(terms) AS bucket").groupBy("bucket").agg(F.expr("count(bucket) AS df"))
+    known, n_texts = together(texts.sparkSession, counts.where(f"df >= {max(min_df, 1)}").toArrow, texts.count)
+    known = known.sort_by("bucket")
+    vocabulary = known["bucket"].combine_chunks()
     idf = np.log((n_texts + 1) / known["df"].to_numpy())
 
     vectors = np.zeros((len(vocabulary), width), np.float32)
@@ -45,17 +44,18 @@ def train_encoder(
         for _ in range(passes):
             basis, _, _ = np.linalg.svd(_times_gram(bags, vocabulary, idf, basis), full_matrices=False)
         vectors[:, :rank] = basis * idf[:, None]
-    return TermVectorEncoder(vocabulary, vectors)
+    return TermVectorEncoder(n_buckets, vocabulary, vectors)
 
 
 def save_encoder(spark: SparkSession, encoder: TermVectorEncoder, path: str) -> None:
-    table = pa.table({"term": encoder.terms, "vector": to_lists(encoder.vectors)})
-    save(spark.createDataFrame(table), path)
+    table = pa.table({"bucket": encoder.buckets, "vector": to_lists(encoder.vectors)})
+    save(spark.createDataFrame(table).withColumn("n_buckets", F.lit(encoder.n_buckets)), path)
 
 
 def load_encoder(spark: SparkSession, path: str) -> TermVectorEncoder:
-    table = spark.read.schema("term string, vector array<float>").parquet(path).toArrow()
-    return TermVectorEncoder(table["term"].combine_chunks(), to_matrix(table["vector"]).astype(np.float32))
+    table = spark.read.schema("bucket long, vector array<float>, n_buckets int").parquet(path).toArrow()
+    n_buckets = max(table["n_buckets"][:1].to_pylist(), default=1)
+    return TermVectorEncoder(n_buckets, table["bucket"].combine_chunks(), to_matrix(table["vector"]).astype(np.float32))
 
 
 def _times_gram(bags: DataFrame, vocabulary: pa.Array, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
