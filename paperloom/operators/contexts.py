@@ -9,20 +9,23 @@ from pyspark.sql.types import StructType
 
 from paperloom.functions.matrices import slices
 from paperloom.models.answerers import Answerer
+from paperloom.operators.skew import HotKeys
 
 SEPARATOR = "\n\n"
 
 
-def pack_contexts(run: DataFrame, queries: DataFrame, documents: DataFrame, max_chars: int) -> DataFrame:
+def pack_contexts(
+    run: DataFrame, queries: DataFrame, documents: DataFrame, max_chars: int, popular: HotKeys = HotKeys("id")
+) -> DataFrame:
     """One row per query: its ``question``, its ``context`` and the ``chunk_ids`` in it.
 
     ``run`` holds a few ranked documents per query. The context is the longest leading stretch of
     their texts that fits ``max_chars`` with separators; no text is cut or skipped.
+    ``popular`` names the documents that very many queries have.
     """
     used = f"sum(length(text) + {len(SEPARATOR)}) OVER (PARTITION BY query_id ORDER BY rank) - {len(SEPARATOR)}"
     packed = (
-        run.select("query_id", "rank", "id")
-        .join(documents.select("id", "text"), "id")
+        popular.join(run.select("query_id", "rank", "id"), documents.select("id", "text"))
         .withColumn("used", F.expr(used))
         .where(f"used <= {max_chars}")
         .groupBy("query_id")

@@ -66,8 +66,8 @@ def top_papers(hits: DataFrame, papers_of: DataFrame, k: int) -> DataFrame:
     A paper has the score of its best document, ``best_id``, and ``n_hits`` documents in the list.
     """
     per_paper = (
-        best_hits(hits)
-        .join(papers_of, "id")
+        HotKeys.find(hits, "id")
+        .join(best_hits(hits), papers_of, spread_by=["query_id"])
         .groupBy(*LIST, "base_id")
         .agg(F.expr("min(struct(-score AS cost, id)) AS best"), F.expr("count(*) AS n_hits"))
         .selectExpr(*LIST, "base_id", "-best.cost AS score", "best.id AS best_id", "n_hits")

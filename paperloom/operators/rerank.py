@@ -1,12 +1,16 @@
 """Reordering candidates with a scorer that is too costly to run on the whole corpus."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.models.scorers import PairScorer
+from paperloom.operators.matching import collect_if_small
 from paperloom.operators.ranking import top_scores
 from paperloom.operators.skew import HotKeys
 from paperloom.settings import cores
+from paperloom.sources.storage import materialize, together
 
 
 def rerank(
@@ -15,20 +19,26 @@ def rerank(
     documents: DataFrame,
     scorer: PairScorer,
     k: int,
-    hot: HotKeys = HotKeys("query_id"),
     keep_unknown: bool = False,
 ) -> DataFrame:
     """Gives distinct ``(query_id, id)`` candidates a new ``score`` and keeps each query's k best.
 
     Candidates of unknown queries are dropped. So are those of unknown documents, unless
-    ``keep_unknown`` gives them a score of 0. Pass ``hot`` if a query can have any number of candidates.
+    ``keep_unknown`` gives them a score of 0.
     """
-    if scorer.costly:
-        candidates = candidates.repartition(cores(candidates.sparkSession))
     asked = queries.select("query_id", scorer.features().alias("_question"))
     offered = documents.select("id", scorer.features().alias("_passage"))
-    # Documents are joined last: their larger features are then scored without being shuffled again.
-    pairs = hot.join(candidates, asked, spread_by=["id"]).join(offered, "id", "left" if keep_unknown else "inner")
+    how, spark = "left" if keep_unknown else "inner", candidates.sparkSession
+    if collect_if_small(asked) is not None:
+        # Only bare pairs move, and a document has at most one for each of the few queries.
+        pairs = candidates.join(offered, "id", how).join(F.broadcast(asked), "query_id")
+    else:
+        candidates = materialize(candidates)
+        long_lists, popular = together(spark, *(partial(HotKeys.find, candidates, key) for key in ("query_id", "id")))
+        # One side's features must travel with the pairs. A question's are the smaller.
+        pairs = popular.join(long_lists.join(candidates, asked, spread_by=["id"]), offered, how, ["query_id"])
+    if scorer.costly:
+        pairs = pairs.repartition(cores(spark))
     score = scorer.score(F.col("_question"), F.col("_passage"))
     if keep_unknown:
         score = F.when(F.isnull("_passage"), 0.0).otherwise(score)

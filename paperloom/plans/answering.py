@@ -6,6 +6,7 @@ from paperloom.models.answerers import Answerer
 from paperloom.operators.contexts import pack_contexts, with_answers
 from paperloom.operators.fusion import fuse_by_rank, unite
 from paperloom.operators.hits import logged_candidates
+from paperloom.operators.skew import HotKeys
 from paperloom.plans.search import Retriever
 from paperloom.settings import cores
 from paperloom.sources.storage import materialize, save
@@ -24,15 +25,17 @@ def answer_questions(
     """Finds each question's k best documents by hybrid search, and writes ``answers`` with their sources."""
     retriever = retriever or Retriever.scanning(documents)
     best = materialize(fuse_by_rank(unite(*retriever.retrieve(questions, depth)), k))
-    return write_answers(pack_contexts(best, questions, documents, max_chars), answerer, out_dir)
+    contexts = pack_contexts(best, questions, documents, max_chars, HotKeys.find(best, "id"))
+    return write_answers(contexts, answerer, out_dir)
 
 
 def logged_contexts(
     hits: DataFrame, queries: DataFrame, documents: DataFrame, k: int = 5, max_chars: int = 2000
 ) -> DataFrame:
     """Each logged question's context, from the k best fused hits whose documents still exist."""
-    available = logged_candidates(hits).join(documents.select("id"), "id")
-    return pack_contexts(fuse_by_rank(available, k), queries, documents, max_chars)
+    popular = HotKeys.find(hits, "id")
+    available = popular.join(logged_candidates(hits), documents.select("id"), spread_by=["query_id"])
+    return pack_contexts(fuse_by_rank(available, k), queries, documents, max_chars, popular)
 
 
 def write_answers(contexts: DataFrame, answerer: Answerer | None, out_dir: str) -> DataFrame:

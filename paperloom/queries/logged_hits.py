@@ -9,7 +9,6 @@ from paperloom.operators.learned_fusion import FusionRanker
 from paperloom.operators.metadata import current_entries
 from paperloom.operators.metrics import relevant_grades
 from paperloom.operators.rerank import rerank
-from paperloom.operators.skew import HotKeys
 from paperloom.plans.answering import logged_contexts
 from paperloom.queries.inputs import by_id, papers_of_passages
 from paperloom.sources.storage import materialize, new_folder
@@ -66,7 +65,7 @@ def rerank_pair_scorer(
     """Each question's logged candidates, reordered by a scorer that sees question and passage together."""
     hits = _hits(spark, data_dir)
     queries, passages = read_table(spark, data_dir, "search_queries"), by_id(spark, data_dir, "passages")
-    return rerank(returned_pairs(hits), queries, passages, scorer, k, HotKeys.find(hits, "query_id")).selectExpr(*_RUN)
+    return rerank(returned_pairs(hits), queries, passages, scorer, k).selectExpr(*_RUN)
 
 
 def rerank_late_interaction(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

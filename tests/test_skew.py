@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paperloom.models.scorers import TokenOverlap
 from paperloom.operators.ranking import rank_across_tasks, top_k
+from paperloom.operators.rerank import rerank
 from paperloom.operators.skew import HotKeys
 from paperloom.queries import chunks, evaluation, lexical, metadata, vectors
 from tests.helpers import AT_SCALE, assert_same_rows, configured, rows_of
@@ -29,6 +31,18 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed):
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1000
 
 
+def test_a_passage_in_every_list_is_reranked_by_many_tasks(spark, skewed):
+    class ByTask(TokenOverlap):
+        def score(self, question, passage):
+            return F.spark_partition_id()
+
+    texts = skewed.selectExpr("id", "'words' AS text")
+    candidates = texts.selectExpr("id AS query_id", "0L AS id")
+    scored = rerank(candidates, texts.withColumnRenamed("id", "query_id"), texts, ByTask(), k=1)
+    loads = [row["count"] for row in scored.groupBy("score").count().collect()]
+    assert sum(loads) == 4000 and max(loads) < 1000
+
+
 @pytest.mark.parametrize("k", [None, 3, 1500])
 def test_ranks_equal_a_window(skewed, k):
     rows, order = skewed.dropna(), [F.desc("score"), "id"]
