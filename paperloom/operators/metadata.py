@@ -57,10 +57,13 @@ def current_entries(entries: DataFrame) -> DataFrame:
     return newest_per(with_ids(entries), "base_id")
 
 
-def delivery_counts(entries: DataFrame) -> DataFrame:
-    """Per base_id, its distinct versions and all its rows."""
-    per_version = with_ids(entries).groupBy("base_id", "version").count()
-    return per_version.groupBy("base_id").agg(F.expr("count(*) AS n_versions"), F.expr("sum(count) AS n_rows"))
+def count_deliveries(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per base_id, these columns of its current entry, its distinct versions and all its rows, in one pass."""
+    papers = with_ids(entries).groupBy("base_id")
+    current = F.max_by(F.struct(*columns), F.struct(*REVISION)).alias("current")
+    n_versions = F.expr("bigint(size(collect_set(version))) AS n_versions")
+    counted = papers.agg(current, n_versions, F.expr("count(*) AS n_rows"))
+    return counted.select("base_id", "current.*", "n_versions", "n_rows")
 
 
 def select_entries(
@@ -123,8 +126,10 @@ def resolve_requests(requests: DataFrame, entries: DataFrame, hot: HotKeys = Hot
     """Adds to each request the entry that it names, or nulls.
 
     A paper_id names its latest entry and a base_id its current one; an unknown version does not
-    fall back to another. Pass ``hot`` unless the requests are distinct.
+    fall back to another. Pass ``hot`` unless the requests are distinct. Entries that nobody asks for
+    are dropped first; if the requests are a small stored table, that happens in the scan.
     """
     named = with_ids(entries).selectExpr("*", "posexplode(array(paper_id, base_id)) AS (_vagueness, request)")
-    answers = first_per(named, ["request"], ["_vagueness", *map(F.desc, REVISION)]).drop("_vagueness")
+    asked_for = named.join(requests.select("request").distinct() if hot else requests, "request", "left_semi")
+    answers = first_per(asked_for, ["request"], ["_vagueness", *map(F.desc, REVISION)]).drop("_vagueness")
     return hot.join(requests, answers, "left")

@@ -11,7 +11,7 @@ from paperloom.operators.cache_files import DOCUMENTS, TEXTS, match_files
 from paperloom.operators.documents import download, extract, join_pages
 from paperloom.sources.files import read_cache_folder
 from paperloom.sources.hosts import Host
-from paperloom.sources.store import Store
+from paperloom.sources.store import Store, Table
 
 _SCHEMAS = {
     "documents": "paper_id string, content binary, imported boolean",
@@ -29,7 +29,7 @@ class PaperCache:
     """
 
     def __init__(self, spark: SparkSession, path: str, compact: bool = False):
-        self._store = Store(spark, path, compact=compact)
+        self._store = Store(spark, path, dict.fromkeys(_SCHEMAS, Table(removed_by="paper_id")), compact)
 
     def documents(self) -> DataFrame:
         return self._read("documents").select("paper_id", "content", "imported")
@@ -70,12 +70,18 @@ class PaperCache:
                 results += commit.write_split(downloads, "ok", "documents", "failed_downloads")
         return reduce(DataFrame.union, results).drop("imported")
 
-    def extract_missing(self, documents: DataFrame, extractor: Extractor) -> DataFrame:
-        """Adds the texts of ``(paper_id, content)`` rows, which must have none yet, and returns the failures."""
+    def extract_missing(self, documents: DataFrame, extractor: Extractor) -> tuple[DataFrame, DataFrame]:
+        """Adds the texts of ``(paper_id, content)`` rows, which must have none yet. Returns them and the failures."""
         with self._store.commit() as commit:
             extracted = join_pages(extract(documents, extractor))
-            _, failed = commit.write_split(extracted, "error_class IS NULL", "texts", "failed_extractions")
-        return failed
+            added, failed = commit.write_split(extracted, "error_class IS NULL", "texts", "failed_extractions")
+        return added.select("paper_id", "raw_text", "page_lengths"), failed
+
+    def forget(self, papers: DataFrame) -> None:
+        """Drops the documents and texts of these papers, so that they are downloaded afresh."""
+        if not papers.isEmpty():
+            with self._store.commit() as commit:
+                commit.remove(papers.select("paper_id"))
 
     def _read(self, name: str) -> DataFrame:
         return self._store.read(name, default=_SCHEMAS[name])

@@ -83,7 +83,7 @@ def build_corpus(
             chosen = chosen if limit is None else keep(metadata.most_recent(chosen, limit))
             return process_papers(chosen, tools, cache, keep, write)
 
-        requests = keep(look_up(read_lines(spark, id_file), entries))
+        requests = look_up(read_lines(spark, id_file), entries, keep)
         corpus = process_papers(found_papers(requests), tools, cache, keep, write, unknown_ids(requests))
         fates = requests.select("request", "n_lines", "paper_id").join(corpus.outcomes, "paper_id")
         unknown = requests.where("paper_id IS NULL").selectExpr("request", "n_lines", "'unknown' AS outcome")
@@ -97,10 +97,10 @@ def resolve_id_file(id_file: str, entries: DataFrame) -> DataFrame:
     return resolved.selectExpr("*", "paper_id IS NOT NULL AS found")
 
 
-def look_up(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each distinct request with its ``n_lines`` and the entry that it names, or nulls."""
-    requests = metadata.requests_of(lines).groupBy("request").agg(F.expr("count(*) AS n_lines"))
-    return metadata.resolve_requests(requests, entries)
+def look_up(lines: DataFrame, entries: DataFrame, keep: Keep) -> DataFrame:
+    """Stores each distinct request with its ``n_lines`` and the entry that it names, or nulls."""
+    requests = keep(metadata.requests_of(lines).groupBy("request").agg(F.expr("count(*) AS n_lines")))
+    return keep(metadata.resolve_requests(requests, entries))
 
 
 def found_papers(requests: DataFrame) -> DataFrame:
@@ -129,7 +129,8 @@ def process_papers(
     standing = jobs.join(errors, "paper_id", "left_anti").select(*PAPER_COLUMNS)
     papers = write("papers", standing.join(texts, "paper_id"))
     to_chunk = spread(papers.select("paper_id", "raw_text", "page_lengths"), "paper_id")
-    chunks = write("chunks", as_chunk_table(chunk_texts(to_chunk, "paper_id", "raw_text", tools.chunker)))
+    pieces = chunk_texts(to_chunk, "paper_id", "raw_text", tools.chunker, skip_failures=True)
+    chunks = write("chunks", as_chunk_table(pieces))
 
     outcomes = write("outcomes", _outcomes(jobs, errors, papers, chunks))
     errors = outcomes.where("stage IS NOT NULL").select(*errors.columns)
@@ -200,14 +201,25 @@ def _with_cache_state(papers: DataFrame, cache: PaperCache) -> DataFrame:
 
 
 def _obtain_texts(jobs: DataFrame, tools: Tools, cache: PaperCache) -> tuple[DataFrame, DataFrame]:
-    """Brings the cache up to date for the jobs. Returns its texts, and one error per failing paper."""
-    waiting = jobs.where("need_extract AND NOT needed_fetch").select("paper_id")
-    cached = cache.documents().join(waiting, "paper_id", "left_semi").select("paper_id", "content")
-    downloads = cache.download_missing(jobs.select("paper_id", "pdf_url", "need_extract"), tools.host)
+    """Brings the cache up to date for the jobs. Returns their texts, perhaps among others, and their errors.
+
+    Earlier documents and texts are read only if a job needs one, so new papers do not pay for history.
+    """
+    is_waiting = "need_extract AND NOT needed_fetch"
+    old_documents, old_texts = cache.documents(), cache.texts()
+    (n_waiting, n_ready), downloads = together(
+        jobs.sparkSession,
+        jobs.selectExpr(f"count_if({is_waiting})", "count_if(NOT need_extract)").first,
+        lambda: cache.download_missing(jobs.select("paper_id", "pdf_url", "need_extract"), tools.host),
+    )
 
     # New documents are extracted where they were written, so their bytes are never shuffled for it.
-    fresh = downloads.where("ok AND need_extract").select("paper_id", "content")
-    unreadable = cache.extract_missing(fresh.union(cached), tools.extractor)
+    documents = downloads.where("ok AND need_extract").select("paper_id", "content")
+    if n_waiting:
+        cached = old_documents.join(jobs.where(is_waiting), "paper_id", "left_semi")
+        documents = documents.union(cached.select(*documents.columns))
+    new_texts, unreadable = cache.extract_missing(documents, tools.extractor)
+    texts = new_texts.union(old_texts) if n_ready else new_texts
 
     not_fetched = failures(downloads, "paper_id", "fetch")
     undecodable = (
@@ -215,7 +227,7 @@ def _obtain_texts(jobs: DataFrame, tools: Tools, cache: PaperCache) -> tuple[Dat
         .join(not_fetched, "paper_id", "left_anti")
         .selectExpr("paper_id", "'extract'", "'bad_encoding'", "'the cached text is not valid UTF-8'")
     )
-    return cache.texts(), not_fetched.union(failures(unreadable, "paper_id", "extract")).union(undecodable)
+    return texts, not_fetched.union(failures(unreadable, "paper_id", "extract")).union(undecodable)
 
 
 def _outcomes(jobs: DataFrame, errors: DataFrame, papers: DataFrame, chunks: DataFrame) -> DataFrame:

@@ -69,10 +69,9 @@ def normalize_papers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per paper, with the number of versions and rows that it stands for."""
-    entries = read_table(spark, data_dir, "paper_entries")
-    counted = metadata.current_entries(entries).join(metadata.delivery_counts(entries), "base_id")
-    columns = "title primary_category updated harvested_at n_versions n_rows".split()
-    return counted.selectExpr("base_id", "paper_id", "int(version) AS version", *columns)
+    columns = "paper_id version title primary_category updated harvested_at".split()
+    counted = metadata.count_deliveries(read_table(spark, data_dir, "paper_entries"), columns)
+    return counted.withColumn("version", counted["version"].cast("int"))
 
 
 def latest_papers(spark: SparkSession, data_dir: str, category: str = "cs.CL", limit: int = 1000) -> DataFrame:

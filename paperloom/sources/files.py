@@ -1,6 +1,5 @@
 """Inputs and outputs that are not Parquet: ID files, feed and cache folders, and JSON lines."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,9 +35,8 @@ def read_cache_folder(spark: SparkSession, folder: str) -> DataFrame:
         path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(root) + 2)).alias("file_path")
 
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     filled = scan.select(relative("_metadata.file_path"), "content")
-    empty = listed.select(relative("uri")).join(filled.select("file_path"), "file_path", "left_anti")
+    empty = _listed_files(scan).select(relative("value")).join(filled.select("file_path"), "file_path", "left_anti")
     return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
@@ -50,3 +48,11 @@ def save_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Replaces the JSON lines at ``path``, with nulls and microseconds, and reads them back."""
     rows.write.mode("overwrite").options(ignoreNullFields=False, **_JSON_OPTIONS).json(path)
     return read_json_lines(rows.sparkSession, path, rows.schema)
+
+
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The URIs that Spark already holds for a scan, dealt out to tasks without passing through Python."""
+    spark = scan.sparkSession
+    uris = spark._jsc.parallelize(spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles()))
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris.rdd(), strings).toDF(), spark)

@@ -62,6 +62,12 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a ``save`` to this path has finished."""
+    file_system, marker = hadoop_path(spark, f"{path}/_SUCCESS")
+    return file_system.exists(marker)
+
+
 def table_path(folder: str, name: str) -> str:
     """Where ``save_split`` puts a table."""
     return f"{folder}/table={name}"

@@ -186,16 +186,18 @@ class Store:
             manifest.folders = [*older, merged.folder]
 
     def _load(self) -> _Manifest:
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/_manifests/*.json")
-        by_name = file_system.globStatus(pattern)
-        if not by_name:
-            return _Manifest()
-        saved = json.loads(read_file(self.spark, by_name[len(by_name) - 1].getPath().toString()))
-        return _Manifest(saved["version"], [_Folder(**folder) for folder in saved["folders"]], saved["schemas"])
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/_manifests/*")
+        for shelf in reversed(list(file_system.globStatus(pattern) or ())):
+            if by_name := file_system.globStatus(shelf.getPath().suffix("/*.json")):
+                saved = json.loads(read_file(self.spark, by_name[len(by_name) - 1].getPath().toString()))
+                return _Manifest(saved["version"], [_Folder(**own) for own in saved["folders"]], saved["schemas"])
+        return _Manifest()
 
     def _publish(self, manifest: _Manifest) -> None:
-        file_system, draft = hadoop_path(self.spark, f"{self.path}/_manifests/{uuid.uuid4().hex}.draft")
-        _, final = hadoop_path(self.spark, f"{self.path}/_manifests/{manifest.version:012d}.json")
+        # Manifests are shelved by the thousand, so that finding the last does not list a stream's whole past.
+        shelf = f"{self.path}/_manifests/{manifest.version // 1000:09d}"
+        file_system, draft = hadoop_path(self.spark, f"{shelf}/{uuid.uuid4().hex}.draft")
+        _, final = hadoop_path(self.spark, f"{shelf}/{manifest.version:012d}.json")
         write_file(self.spark, draft.toString(), json.dumps(asdict(manifest)).encode())
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise RuntimeError(f"Another writer has committed version {manifest.version} of {self.path}")

@@ -27,7 +27,7 @@ class CorpusGrowth(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         stored, failed = (self.store.read(name, default="paper_id string") for name in ("papers", "errors"))
         with staging(self.store.spark) as keep, self.store.commit(version) as commit:
-            requests = keep(look_up(batch, self.entries))
+            requests = look_up(batch, self.entries, keep)
             new = found_papers(requests).join(stored, "paper_id", "left_anti")
             process_papers(new, self.tools, self.cache, keep, commit.write, unknown_ids(requests))
             if version:

@@ -54,6 +54,13 @@ def test_the_second_of_two_writers_fails(spark, out):
     assert Store(spark, out).read("numbers").count() == 1
 
 
+def test_the_last_of_many_versions_is_found(spark, out):
+    for version in (7, 999, 1000, 12_345):
+        with Store(spark, out).commit(version):
+            pass
+        assert Store(spark, out).version == version
+
+
 def test_a_table_that_was_never_written(spark, out):
     assert Store(spark, out).read("missing", default="key int").columns == ["key"]
     with pytest.raises(FileNotFoundError):
