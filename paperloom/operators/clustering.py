@@ -10,14 +10,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paperloom.functions.matrices import MATRIX_CELLS, slices, sum_rows_by, to_matrix, unit_rows
 from paperloom.operators.summation import MAX_MODEL_NUMBERS, sum_over_batches
 
-_SEEDS_PER_CENTRE = 32
-_SEEDING_STEPS = 8
-# Seeding runs in one process, so it takes fewer steps once it would exceed this many comparisons.
-_SEEDING_COMPARISONS = 1 << 26
 # Matrix products differ in their last bits from batch to batch; closer centres than this tie.
 _TIE = 1e-12
 
@@ -56,13 +53,13 @@ class Codebook:
             ]
         )
 
-    def refit(self, tally: np.ndarray) -> "Codebook":
-        """Moves each centre to the middle of its points. One without points stays."""
+    def refit(self, tally: np.ndarray, spares: np.ndarray) -> "Codebook":
+        """Moves each centre to the middle of its points. One without points starts afresh from its spare."""
         sums, counts = tally[..., :-2], tally[..., -2:-1]
         if self.spherical:
-            centres = np.where(sums.any(axis=2, keepdims=True), unit_rows(sums), self.centres)
+            centres = np.where(sums.any(axis=2, keepdims=True), unit_rows(sums), spares)
         else:
-            centres = np.where(counts > 0, sums / np.maximum(counts, 1), self.centres)
+            centres = np.where(counts > 0, sums / np.maximum(counts, 1), spares)
         return replace(self, centres=centres)
 
 
@@ -72,25 +69,33 @@ def directions(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def train_codebook(
     vectors: DataFrame,
-    n_vectors: int,
     n_centres: int,
     n_blocks: int = 1,
-    max_passes: int = 50,
-    unsettled: float = 0.04,
+    max_passes: int = 100,
+    unsettled: float = 0.045,
     seed: int = 42,
 ) -> Codebook:
-    """Lloyd's algorithm over all ``n_vectors`` embeddings, started from a bounded sample.
+    """Lloyd's algorithm over all the embeddings, of which there must be one, started from distinct random ones.
 
-    Training ends when at most the ``unsettled`` share of vectors would change centre in another
-    step. A single block is clustered by cosine, several by Euclidean distance.
+    Training ends when at most the ``unsettled`` share of the vectors would change centre in another step.
+    A single block is clustered by cosine, several by Euclidean distance. Too many centres are an error.
     """
-    codebook, before = _seed(vectors, n_vectors, n_centres, n_blocks, seed), None
+    width = vectors.selectExpr("size(embedding)").first()[0]
+    if n_centres * (width + 2 * n_blocks) > MAX_MODEL_NUMBERS:
+        raise ValueError(f"{n_centres} centres of width {width} are too many to send to every task")
+    seeds, rng = _distinct_draws(vectors, 2 * n_centres, seed), np.random.default_rng(seed)
+
+    def as_centres(points: np.ndarray) -> np.ndarray:
+        return np.stack(np.hsplit(np.resize(points, (n_centres, width)), n_blocks))
+
+    codebook, before = Codebook(as_centres(seeds), spherical=n_blocks == 1), None
     for _ in range(max_passes):
         tally = _tally_all(vectors, codebook, before)
         if before and tally[..., -1].sum() <= unsettled * tally[..., -2].sum():
             return before
-        codebook, before = codebook.refit(tally), codebook
-    logging.getLogger(__name__).info("Clustering used all of its %d passes", max_passes)
+        spares = as_centres(rng.permutation(seeds)) if len(seeds) > n_centres else codebook.centres
+        codebook, before = codebook.refit(tally, spares), codebook
+    logging.getLogger(__name__).warning("Clustering has not settled after %d passes", max_passes)
     return codebook
 
 
@@ -102,16 +107,8 @@ def _tally_all(vectors: DataFrame, codebook: Codebook, before: Codebook | None)
     return sum_over_batches(vectors.select("embedding"), add_batch, (n_blocks, n_centres, width + 2))
 
 
-def _seed(vectors: DataFrame, n_vectors: int, n_centres: int, n_blocks: int, seed: int) -> Codebook:
-    """Starting centres from a sample that is drawn by hash, so it does not depend on partitioning."""
-    width = vectors.selectExpr("size(embedding)").first()[0]
-    n_centres = min(n_centres, MAX_MODEL_NUMBERS // (width + 2 * n_blocks))
-    wanted = min(_SEEDS_PER_CENTRE * n_centres, MAX_MODEL_NUMBERS // width)
-    drawn = vectors.where(f"abs(xxhash64(id, {seed}) / pow(2, 63)) <= {wanted} / {n_vectors}")
-    points = np.unique(directions(drawn.select("embedding").limit(2 * wanted).toArrow()), axis=0)
-
-    chosen = np.resize(np.random.default_rng(seed).permutation(len(points)), n_centres)
-    codebook = Codebook(np.stack(np.hsplit(points[chosen], n_blocks)), spherical=n_blocks == 1)
-    for _ in range(min(_SEEDING_STEPS, _SEEDING_COMPARISONS // (len(points) * n_centres * n_blocks))):
-        codebook = codebook.refit(codebook.tally(points))
-    return codebook
+def _distinct_draws(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
+    """The directions of the ``count`` different embeddings with the least hashes. Only hashes are shuffled."""
+    drawn = vectors.select(F.xxhash64(F.lit(seed), "embedding").alias("draw"), "embedding")
+    least = drawn.select("draw").distinct().orderBy("draw").limit(count)
+    return directions(drawn.join(F.broadcast(least), "draw", "left_semi").distinct().toArrow().sort_by("draw"))

@@ -31,6 +31,8 @@ Matcher = Callable[[pa.Table, pa.Table, "Ranking"], Iterator[Matches]]
 
 QUERY_FILTERS = ("category", "published_from")
 FILTERED_FIELDS = ("categories", "published")
+PASSES_FILTERS = """(category IS NULL OR array_contains(categories, category))
+    AND (published_from IS NULL OR published >= published_from)"""
 
 _MAX_BROADCAST_BYTES = 128 << 20
 _MAX_LITERAL_CELLS = 10_000
@@ -94,19 +96,23 @@ def match_broadcast(
     return ranking.cut(documents.mapInArrow(match_partition, schema))
 
 
-def match_within_cells(documents: DataFrame, queries: DataFrame, matcher: Matcher, ranking: Ranking) -> DataFrame:
+def match_within_cells(
+    documents: DataFrame, queries: DataFrame, matcher: Matcher, ranking: Ranking, cell_sizes: DataFrame | None = None
+) -> DataFrame:
     """Scores each query row against the documents that share its ``cell``. Both sides may be large.
 
     Each cell is cut into a grid of tiles with a bounded number of rows from either side, so a crowded
     or popular cell is shared among many tasks. Callers bound the number of cells, which is broadcast.
+    ``cell_sizes`` of ``(cell, n_vectors)`` saves a pass over the documents.
     """
     tile_rows = TILE_ROWS.get(documents.sparkSession)
-    sides = documents.selectExpr("cell", "true AS is_document").union(queries.selectExpr("cell", "false"))
+    counted = cell_sizes or documents.selectExpr("cell", "1L AS n_vectors")
+    sides = counted.selectExpr("cell", "n_vectors", "0 AS n_queries").union(queries.selectExpr("cell", "0", "1"))
     sizes = (
         sides.groupBy("cell")
         .agg(
-            F.expr(f"int(ceil(count_if(is_document) / {tile_rows})) AS _columns"),
-            F.expr(f"int(ceil(count_if(NOT is_document) / {tile_rows})) AS _rows"),
+            F.expr(f"int(ceil(sum(n_vectors) / {tile_rows})) AS _columns"),
+            F.expr(f"int(ceil(sum(n_queries) / {tile_rows})) AS _rows"),
         )
         .where("_columns > 0")
         .toArrow()

@@ -21,12 +21,12 @@ class CompressedVectors:
         self._store = Store(spark, path)
 
     @classmethod
-    def build(cls, vectors: DataFrame, path: str, n_blocks: int = 8, max_passes: int = 2) -> "CompressedVectors":
+    def build(cls, vectors: DataFrame, path: str, n_blocks: int = 8) -> "CompressedVectors":
         """Learns the codebooks from usable ``(id, embedding)`` rows and stores every row's codes."""
         spark = vectors.sparkSession
         centres = np.zeros((n_blocks, 0, 0), np.float32)
-        if n_vectors := vectors.count():
-            centres = train_codebook(vectors, n_vectors, _CODES_PER_BLOCK, n_blocks, max_passes).centres
+        if not vectors.isEmpty():
+            centres = train_codebook(vectors, _CODES_PER_BLOCK, n_blocks).centres
         # Codes are chosen by the values as they are stored.
         centres = centres.astype(np.float32)
         codebook = Codebook(centres.astype(np.float64), spherical=False)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,9 @@ from paperloom.operators.matching import Ranking, match_broadcast, match_within_
 from paperloom.operators.ranking import top_k
 from paperloom.operators.skew import HotKeys
 from paperloom.settings import cores
-from paperloom.sources.storage import together
-from paperloom.sources.store import Store, Table
+from paperloom.sources.storage import materialize, together
+from paperloom.sources.store import Commit, Store, Table
 
-_CALIBRATION_QUERIES = 256
 # In the search for crowded cells, a vector is as much work as this many ordinary rows.
 _ROWS_PER_VECTOR = 10
 
@@ -39,38 +38,59 @@ def _by_cell(vectors: DataFrame) -> DataFrame:
     return vectors.repartitionByRange(cores(vectors.sparkSession), "cell", "id")
 
 
-_TABLES = {"vectors": Table(removed_by="id", arrange=_by_cell, partition_by=("cell",))}
+def _sum_sizes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("cell").agg(F.expr("sum(n_vectors) AS n_vectors"))
+
+
+VECTOR_TABLES = {
+    "vectors": Table(removed_by="id", arrange=_by_cell, partition_by=("cell",)),
+    "cell_sizes": Table(merge=_sum_sizes),
+}
+_TUNINGS = "k int, n_probe int, version long"
+
+
+@dataclass(frozen=True)
+class Calibration:
+    """The cells to search are chosen so that ``sample`` queries, searched exactly too, reach this ``recall``."""
+
+    recall: float = 0.96
+    sample: int = 256
 
 
 class VectorIndex:
-    """The index stored at ``path``: a ``centres`` table, and a ``vectors`` table with a folder per cell."""
+    """The index stored at ``path``: ``centres``, ``cell_sizes``, and ``vectors`` with a folder per cell.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._store = Store(spark, path, _TABLES)
+    Pass a ``store`` that has the VECTOR_TABLES to keep the index in step with other tables.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, store: Store | None = None):
+        self._store = store or Store(spark, path, VECTOR_TABLES)
         self._centres: np.ndarray | None = None
 
     @classmethod
-    def build(cls, vectors: DataFrame, path: str, n_cells: int | None = None, max_passes: int = 50) -> "VectorIndex":
+    def build(cls, vectors: DataFrame, path: str, n_cells: int | None = None) -> "VectorIndex":
         """Clusters usable ``(id, embedding)`` rows, by default into sqrt(n) cells, and replaces the index.
 
         Other columns are stored too. Every pass reads ``vectors``, so they should be a stored table.
         """
-        spark = vectors.sparkSession
-        index = cls(spark, path)
-        n_vectors = vectors.count()
-        index._centres = np.zeros((0, 0))
-        if n_vectors:
-            n_cells = n_cells or math.isqrt(n_vectors - 1) + 1
-            index._centres = train_codebook(vectors, n_vectors, n_cells, max_passes=max_passes).centres[0]
-        centres = pa.table({"cell": np.arange(index.n_cells, dtype=np.int32), "centre": to_lists(index.centres)})
+        index = cls(vectors.sparkSession, path)
         with index._store.commit(replace=True) as commit:
-            together(
-                spark,
-                lambda: commit.write("centres", spark.createDataFrame(centres).coalesce(1)),
-                lambda: commit.write("vectors", index._assign(vectors)),
-            )
+            index.write_new(commit, vectors, n_cells)
         return index
 
+    def write_new(self, commit: Commit, vectors: DataFrame, n_cells: int | None = None) -> None:
+        """The work of ``build``, within a commit of the caller's."""
+        spark, n_vectors = vectors.sparkSession, vectors.count()
+        self._centres = np.zeros((0, 0))
+        if n_vectors:
+            self._centres = train_codebook(vectors, n_cells or math.isqrt(n_vectors - 1) + 1).centres[0]
+        centres = pa.table({"cell": np.arange(self.n_cells, dtype=np.int32), "centre": to_lists(self.centres)})
+        together(
+            spark,
+            lambda: commit.write("centres", spark.createDataFrame(centres).coalesce(1)),
+            lambda: self._write_vectors(commit, vectors),
+        )
+
     @property
     def centres(self) -> np.ndarray:
         """One row per cell. Training bounds their size."""
@@ -86,22 +106,34 @@ class VectorIndex:
         """The stored rows, with their ``cell`` and their ``similarity`` to its centre."""
         return self._store.read("vectors")
 
+    def cell_sizes(self) -> DataFrame:
+        """Each ``cell`` that has been used, with its ``n_vectors``."""
+        return self._store.read("cell_sizes")
+
     def update(self, added: DataFrame, removed: DataFrame) -> None:
         """Deletes the ``removed`` ids and adds vectors to their nearest cells, in one step. Centres stay."""
-        if not self.n_cells:
-            self._centres = self.build(added, self._store.path).centres
-            return
         with self._store.commit() as commit:
-            together(
-                self._store.spark,
-                lambda: commit.remove(removed.select("id")),
-                lambda: commit.write("vectors", self._assign(added)),
-            )
-
-    def calibrate(self, queries: DataFrame, ranking: Ranking, recall: float = 0.96) -> int:
-        """The fewest cells to search for this ``recall``, measured by searching a few of the queries exactly."""
+            self.write_changes(commit, added, commit.remove(removed.select("id")))
+
+    def write_changes(self, commit: Commit, added: DataFrame, gone: DataFrame) -> None:
+        """The work of ``update``, within a commit that has removed the ids in ``gone``."""
+        if self.n_cells:
+            self._write_vectors(commit, added, gone)
+        else:
+            self.write_new(commit, added)
+
+    def tune(self, queries: DataFrame, k: int, calibration: Calibration = Calibration()) -> int:
+        """Stores the result of ``calibrate``, which later unfiltered searches for k neighbours then use."""
+        n_probe = self.calibrate(queries, Ranking(k), calibration)
+        tuning = f"SELECT {k} AS k, {n_probe} AS n_probe, {self._store.version}L AS version"
+        with self._store.commit() as commit:
+            commit.write("tunings", self._store.spark.sql(tuning))
+        return n_probe
+
+    def calibrate(self, queries: DataFrame, ranking: Ranking, calibration: Calibration = Calibration()) -> int:
+        """The fewest cells to search for the wanted recall. It reads the whole index once."""
         asked = queries.select(*ranking.query_columns, "embedding")
-        sample = asked.orderBy(F.xxhash64(*ranking.keys)).limit(_CALIBRATION_QUERIES).toArrow()
+        sample = asked.orderBy(F.xxhash64(*ranking.keys)).limit(calibration.sample).toArrow()
         numbered = sample.append_column("sample_no", pa.array(np.arange(sample.num_rows)))
         by_number = replace(ranking, keys=("sample_no",), carry=("cell",))
         schema = StructType().add("sample_no", "long")
@@ -109,31 +141,31 @@ class VectorIndex:
         if not nearest.num_rows:
             return 1
         places = _probe_places(self.centres, sample)[nearest["sample_no"].to_numpy(), nearest["cell"].to_numpy()]
-        return int(np.quantile(places, recall, method="higher")) + 1
+        return int(np.quantile(places, calibration.recall, method="higher")) + 1
 
     def search(self, queries: DataFrame, ranking: Ranking, n_probe: int | None = None) -> DataFrame:
         """Each query's nearest vectors within its ``n_probe`` nearest cells, with their true cosines.
 
-        Without ``n_probe`` it is calibrated first, which reads the whole index once.
+        Without ``n_probe``, the one that ``tune`` has stored is used, or else it is calibrated now.
         """
         stored = self.vectors().select(*ranking.document_columns, "embedding", "cell")
         queries = queries.select(*ranking.query_columns, "embedding")
         if not self.n_cells:
             return exact_search(stored, queries, ranking)
-        centres = self.centres
-        n_probe, contenders = together(
-            self._store.spark,
-            lambda: n_probe or self.calibrate(queries, ranking),
-            lambda: _without_spare_copies(stored, ranking),
-        )
+        centres, sizes = self.centres, self.cell_sizes()
+        n_probe = n_probe or self._tuned_probes(ranking) or self.calibrate(queries, ranking)
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for asked in _in_blocks(batches, len(centres)):
                 rows, cells = best_columns(directions(asked) @ centres.T, n_probe)
                 yield asked.take(rows).append_column("cell", pa.array(cells, pa.int32()))
 
-        probes = queries.mapInArrow(probe, StructType(list(queries.schema)).add("cell", "integer"))
-        return match_within_cells(contenders, probes, BY_COSINE, ranking)
+        probes, contenders = together(
+            self._store.spark,
+            lambda: materialize(queries.mapInArrow(probe, StructType(list(queries.schema)).add("cell", "integer"))),
+            lambda: _without_spare_copies(stored, sizes, ranking),
+        )
+        return match_within_cells(contenders, probes, BY_COSINE, ranking, sizes)
 
     def probe_curve(self, queries: DataFrame, k: int, n_probes: Sequence[int] | None = None) -> DataFrame:
         """Per n_probe, the mean ``recall`` of the exact top k and the mean share of vectors ``scanned``.
@@ -144,8 +176,8 @@ class VectorIndex:
         centres, stored = self.centres, self.vectors()
         doubling = {min(1 << power, self.n_cells) for power in range(self.n_cells.bit_length() + 1)}
         levels = np.array(sorted(n_probes or doubling), np.int32)
-        counted = stored.groupBy("cell").count().toArrow()
-        sizes = np.bincount(counted["cell"].to_numpy(), counted["count"].to_numpy(), self.n_cells)
+        counted = self.cell_sizes().toArrow()
+        sizes = np.bincount(counted["cell"].to_numpy(), counted["n_vectors"].to_numpy(), self.n_cells)
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for asked in _in_blocks(batches, len(centres)):
@@ -167,6 +199,16 @@ class VectorIndex:
             .agg(F.expr("avg(recall) AS recall"), F.expr("avg(scanned) AS scanned"))
         )
 
+    def _tuned_probes(self, ranking: Ranking) -> int | None:
+        tunings = self._store.read("tunings", default=_TUNINGS).where(f"k = {ranking.k}")
+        return None if ranking.filtered or ranking.best_per else tunings.agg(F.max_by("n_probe", "version")).first()[0]
+
+    def _write_vectors(self, commit: Commit, added: DataFrame, gone: DataFrame | None = None) -> None:
+        changes = commit.write("vectors", self._assign(added)).selectExpr("cell", "1L AS n_vectors")
+        if gone is not None:
+            changes = changes.union(self._store.read("vectors", only=gone).selectExpr("cell", "-1L"))
+        commit.write("cell_sizes", changes)
+
     def _assign(self, vectors: DataFrame) -> DataFrame:
         codebook = Codebook(self.centres[None], spherical=True)
 
@@ -191,11 +233,11 @@ def _probe_places(centres: np.ndarray, queries: pa.RecordBatch | pa.Table) -> np
     return np.argsort(order, axis=1)
 
 
-def _without_spare_copies(stored: DataFrame, ranking: Ranking) -> DataFrame:
+def _without_spare_copies(stored: DataFrame, sizes: DataFrame, ranking: Ranking) -> DataFrame:
     """Of equal vectors only the k lowest ids can ever be returned, so crowded cells skip the others."""
     if ranking.filtered or ranking.best_per:
         return stored
-    crowded = HotKeys.find(stored, "cell", weight=_ROWS_PER_VECTOR)
+    crowded = HotKeys.find(sizes, "cell", weight=f"n_vectors * {_ROWS_PER_VECTOR}")
     if not crowded:
         return stored
     fingerprinted = crowded.hot_rows(stored).withColumn("fingerprint", F.xxhash64("embedding"))

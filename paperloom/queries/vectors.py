@@ -7,12 +7,12 @@ from paperloom.functions.text import terms
 from paperloom.functions.times import utc_instant
 from paperloom.models.encoders import Encoder, HashingEncoder
 from paperloom.operators import dense
-from paperloom.operators.encoder_training import save_encoder, train_encoder
+from paperloom.operators.encoder_training import TERM_BUCKETS, save_encoder, train_encoder
 from paperloom.operators.matching import Ranking
 from paperloom.operators.metadata import current_entries, with_search_text
 from paperloom.operators.quantization import CompressedVectors
 from paperloom.operators.skew import HotKeys
-from paperloom.operators.vector_index import VectorIndex
+from paperloom.operators.vector_index import Calibration, VectorIndex
 from paperloom.plans import indexing
 from paperloom.queries.inputs import by_id, current_papers
 from paperloom.sources.storage import new_folder, save, together
@@ -27,9 +27,8 @@ def _topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense.usable(read_table(spark, data_dir, "eval_topics"))
 
 
-def _routing_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> VectorIndex:
-    folder = out_dir or new_folder(spark, "vector-index")
-    return VectorIndex.build(_passage_vectors(spark, data_dir), folder, max_passes=indexing.ROUTING_PASSES)
+def _passage_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> VectorIndex:
+    return VectorIndex.build(_passage_vectors(spark, data_dir), out_dir or new_folder(spark, "vector-index"))
 
 
 def embed_abstracts(
@@ -43,11 +42,13 @@ def embed_abstracts(
     return save(vectors, f"{out_dir or new_folder(spark, 'embeddings')}/vectors")
 
 
-def train_text_encoder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_text_encoder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int = TERM_BUCKETS
+) -> DataFrame:
     """Learns an encoder from the abstracts alone, saves it for later questions, and embeds every paper."""
     out_dir = out_dir or new_folder(spark, "encoder")
     papers = current_papers(spark, data_dir, "paper_id", "text")
-    encoder = train_encoder(papers)
+    encoder = train_encoder(papers, n_buckets=n_buckets)
     vectors = papers.select("paper_id", dense.embed("text", encoder).alias("embedding"))
     saved, _ = together(
         spark, lambda: save(vectors, f"{out_dir}/vectors"), lambda: save_encoder(spark, encoder, f"{out_dir}/encoder")
@@ -96,17 +97,23 @@ def train_vector_cells(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ann_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10, n_probe: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    n_probe: int | None = None,
+    calibration: Calibration = Calibration(),
 ) -> DataFrame:
-    """About the nearest passages for the whole query log. By default the cells to search are calibrated."""
+    """About the nearest passages for the whole query log. Without ``n_probe`` it is calibrated, and stored."""
     queries = dense.usable(read_table(spark, data_dir, "search_queries"))
-    run = _routing_index(spark, data_dir, out_dir).search(queries, Ranking(k), n_probe)
+    index = _passage_index(spark, data_dir, out_dir)
+    run = index.search(queries, Ranking(k), n_probe or index.tune(queries, k, calibration))
     return run.withColumnRenamed("id", "chunk_id")
 
 
 def ann_probe_tradeoff(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
     """How recall and work grow with the number of index cells searched."""
-    return _routing_index(spark, data_dir, out_dir).probe_curve(_topics(spark, data_dir), k)
+    return _passage_index(spark, data_dir, out_dir).probe_curve(_topics(spark, data_dir), k)
 
 
 def upsert_vector_index(
@@ -134,8 +141,14 @@ def compress_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return compressed.decoded().toDF("chunk_id", "codes", "decoded")
 
 
-def related_papers(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+def related_papers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    calibration: Calibration = Calibration(),
+) -> DataFrame:
     """About the most similar other papers of every paper."""
     passages = read_table(spark, data_dir, "passages")
-    related = indexing.related_papers(passages, out_dir or new_folder(spark, "paper-index"), k)
+    related = indexing.related_papers(passages, out_dir or new_folder(spark, "paper-index"), k, calibration)
     return related.selectExpr("query_id AS paper_id", "rank", "id AS related_id", "score")

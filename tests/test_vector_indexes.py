@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from paperloom.operators.clustering import Codebook
 from paperloom.operators.dense import exact_search, usable
 from paperloom.operators.matching import Ranking
 from paperloom.operators.vector_index import VectorIndex
@@ -29,6 +30,14 @@ def highest_versions(passages):
     return [row for rows in by_base.values() for row in rows if row["paper_id"] in highest]
 
 
+def paper_vectors(passages):
+    pooled = [
+        {"paper_id": paper, "embedding": list(sum(unit_vectors(rows, "chunk_id").values()))}
+        for paper, rows in grouped(highest_versions(passages), "paper_id").items()
+    ]
+    return unit_vectors(pooled, "paper_id")
+
+
 def test_cells_have_settled(spark, any_dir, out):
     passages = table_rows(any_dir, "passages")
     vectors = unit_vectors(passages, "chunk_id")
@@ -64,6 +73,39 @@ def test_more_cells_than_distinct_vectors(spark, out):
     assert sorted(row["count"] for row in index.vectors().groupBy("cell").count().collect()) == [15, 15]
 
 
+def test_cells_are_used_although_copies_dominate(spark, out):
+    number = "float(hash(if(id < 900, id, -1), i) / pow(2, 31))"
+    vectors = spark.range(90_000).selectExpr("string(id) AS id", f"transform(sequence(1, 16), i -> {number}) embedding")
+    index = VectorIndex.build(vectors, out)
+    assert index.n_cells == 300 and index.cell_sizes().count() >= 240
+    with pytest.raises(ValueError, match="too many"):
+        VectorIndex.build(vectors, out, n_cells=10**7)
+
+
+def test_a_centre_without_points_starts_afresh():
+    codebook = Codebook(np.array([[[1.0, 0.0], [-1.0, 0.0]]]), spherical=True)
+    refitted = codebook.refit(codebook.tally(np.array([[0.6, 0.8]])), spares=np.array([[[0.0, -1.0], [0.0, 1.0]]]))
+    assert refitted.centres.tolist() == [[[0.6, 0.8], [0.0, 1.0]]]
+
+
+def test_recall_holds_on_the_large_tables(spark, large_dir, out):
+    def recall(rows, key, asked, offered, kth):
+        products = np.array(list(asked.values())) @ np.array(list(offered.values())).T
+        lowest = dict(zip(asked, np.partition(products, -kth, axis=1)[:, -kth]))
+        return sum(row["score"] >= lowest[row[key]] - 1e-6 for row in rows) / (10 * len(asked))
+
+    passages = table_rows(large_dir, "passages")
+    questions, papers = unit_vectors(table_rows(large_dir, "search_queries"), "query_id"), paper_vectors(passages)
+    found = rows_of(queries.ann_search(spark, large_dir, out))
+    assert recall(found, "query_id", questions, unit_vectors(passages, "chunk_id"), 10) >= 0.9
+    assert recall(rows_of(queries.related_papers(spark, large_dir)), "paper_id", papers, papers, 11) >= 0.9
+
+    later = VectorIndex(spark, out)
+    later.calibrate = None
+    again = later.search(usable(read_table(spark, large_dir, "search_queries")), Ranking(10))
+    assert_same_rows(rows_of(again.withColumnRenamed("id", "chunk_id")), found)
+
+
 def test_approximate_search_finds_most_neighbours(spark, any_dir):
     exact = cosines(
         unit_vectors(table_rows(any_dir, "search_queries"), "query_id"),
@@ -85,7 +127,7 @@ def test_calibration_copes_with_vectors_that_do_not_cluster(spark, out):
     stored, asked = (
         spark.createDataFrame(part, "id string, embedding array<float>") for part in (rows[600:], rows[:600])
     )
-    found = VectorIndex.build(stored, out, max_passes=1).search(asked.toDF("query_id", "embedding"), Ranking(10))
+    found = VectorIndex.build(stored, out).search(asked.toDF("query_id", "embedding"), Ranking(10))
     exact = cosines(unit_vectors(rows[:600], "id"), unit_vectors(rows[600:], "id"))
     assert share_right(rows_of(found), exact, document="id") >= 0.9
 
@@ -127,6 +169,8 @@ def test_upsert(spark, any_dir, out):
     stored = rows_of(index.vectors())
     upsert_passages(index, read_table(spark, any_dir, "passages"))
     assert_same_rows(rows_of(index.vectors()), stored)
+    sizes = {cell: len(rows) for cell, rows in grouped(stored, "cell").items()}
+    assert dict(index.cell_sizes().where("n_vectors != 0").collect()) == sizes
 
 
 def test_upsert_into_an_empty_index(spark, awkward_dir):
@@ -135,11 +179,7 @@ def test_upsert_into_an_empty_index(spark, awkward_dir):
 
 
 def test_related_papers(spark, any_dir):
-    pooled = [
-        {"paper_id": paper, "embedding": list(sum(unit_vectors(rows, "chunk_id").values()))}
-        for paper, rows in grouped(highest_versions(table_rows(any_dir, "passages")), "paper_id").items()
-    ]
-    exact = cosines(*[unit_vectors(pooled, "paper_id")] * 2)
+    exact = cosines(*[paper_vectors(table_rows(any_dir, "passages"))] * 2)
     for paper, others in exact.items():
         del others[paper]
     assert share_right(rows_of(queries.related_papers(spark, any_dir)), exact, "paper_id", "related_id") >= 0.9
