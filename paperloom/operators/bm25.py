@@ -1,20 +1,18 @@
 """BM25 (Robertson and Zaragoza 2009), and how a task scores one block of documents with it.
 
-A block has each document's ``tokens`` and its length ``dl``. Tokens that no query has may be left out.
+A block has each document's ``tokens`` and its length ``dl``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import MATRIX_CELLS, flat_values, number_terms, places_in_runs, ranges
-from paperloom.functions.scores import TIE_MARGIN, best_pairs
-from paperloom.operators.matching import BlockScorer, Matcher, Matches, Ranking, exhaustive
+from paperloom.functions.matrices import number_terms
+from paperloom.operators.matching import BlockScorer
 
 
 @dataclass(frozen=True)
@@ -52,10 +50,9 @@ class _BlockPostings:
     """A block's postings for a vocabulary of ``(term, df)``, ordered by term number and document."""
 
     def __init__(self, documents: pa.Table, vocabulary: pa.Table, stats: CorpusStats):
-        self._n_docs = documents.num_rows
         owners, numbers = number_terms(documents["tokens"], vocabulary["term"])
-        self._keys, self._tf = np.unique(numbers * self._n_docs + owners, return_counts=True)
-        term, self.holder = np.divmod(self._keys, self._n_docs)
+        keys, self._tf = np.unique(numbers * documents.num_rows + owners, return_counts=True)
+        term, self.holder = np.divmod(keys, documents.num_rows)
         self.starts = np.searchsorted(term, np.arange(vocabulary.num_rows + 1))
         self._idf = stats.idf_array(vocabulary["df"].to_numpy())[term]
         self._relative_length = documents["dl"].to_numpy()[self.holder] / stats.avgdl
@@ -63,12 +60,6 @@ class _BlockPostings:
     def weights(self, bm25: Bm25) -> np.ndarray:
         return self._idf * bm25.saturation(self._tf, self._relative_length)
 
-    def look_up(self, weights: np.ndarray, terms: np.ndarray, holders: np.ndarray) -> np.ndarray:
-        """The weight of each term in its document, or 0 if the document lacks it."""
-        wanted = terms * self._n_docs + holders
-        nearest = np.searchsorted(self._keys, wanted).clip(max=len(self._keys) - 1)
-        return weights[nearest] * (self._keys[nearest] == wanted)
-
 
 def bm25_scorer(vocabulary: pa.Table, stats: CorpusStats) -> BlockScorer:
     """Scores every document, for queries with ``terms``, ``k1`` and ``b``."""
@@ -89,85 +80,3 @@ def bm25_scorer(vocabulary: pa.Table, stats: CorpusStats) -> BlockScorer:
         return score
 
     return prepare
-
-
-def unpruned_matcher(stats: CorpusStats) -> Matcher:
-    """``bm25_scorer`` for queries that bring the ``dfs`` of their terms."""
-
-    def match(queries: pa.Table, documents: pa.Table, ranking: Ranking) -> Iterator[Matches]:
-        return exhaustive(bm25_scorer(_vocabulary_of(queries), stats))(queries, documents, ranking)
-
-    return match
-
-
-def max_score_matcher(bm25: Bm25, stats: CorpusStats) -> Matcher:
-    """MaxScore (Turtle and Flood 1995): only the postings of a query's ``essential`` terms are read through.
-
-    Its other terms, which add at most ``slack``, are looked up for just those documents that could
-    then make the top k, for which a score of ``to_reach`` is known to be needed.
-    """
-
-    def match(queries: pa.Table, documents: pa.Table, ranking: Ranking) -> Iterator[Matches]:
-        distinct = _first_copies(documents["fingerprint"].to_numpy(), ranking.k)
-        vocabulary = _vocabulary_of(queries)
-        postings = _BlockPostings(documents.take(distinct), vocabulary, stats)
-        weights = postings.weights(bm25)
-        slack, to_reach = queries["slack"].to_numpy(), queries["to_reach"].to_numpy()
-
-        # One entry for each term of each query.
-        asker, term = number_terms(queries["terms"], vocabulary["term"])
-        essential = flat_values(queries["essential"])
-        to_read = np.diff(postings.starts)[term] * essential
-        other_terms, n_others = term[~essential], np.bincount(asker[~essential], minlength=queries.num_rows)
-        first_other = np.cumsum(n_others) - n_others
-
-        for entries in _whole_queries(asker, to_read):
-            # Score by the essential terms alone.
-            source, read = ranges(postings.starts[term[entries]], to_read[entries])
-            rows, columns, scores = _sum_by_pair(asker[entries][source], postings.holder[read], weights[read])
-            # Keep the documents that the other terms could lift over the cut.
-            cut = np.maximum(to_reach, _kth_highest(rows, scores, ranking.k, len(slack)) - TIE_MARGIN)
-            hopeful = scores >= (cut - slack)[rows]
-            rows, columns, scores = rows[hopeful], columns[hopeful], scores[hopeful]
-            # Complete their scores.
-            pair, other = ranges(first_other[rows], n_others[rows])
-            scores += np.bincount(pair, postings.look_up(weights, other_terms[other], columns[pair]), len(scores))
-
-            above = np.flatnonzero(scores >= cut[rows])
-            best = above[best_pairs(rows[above], scores[above], ranking.k)]
-            yield rows[best], distinct[columns[best]], scores[best]
-
-    return match
-
-
-def _whole_queries(asker: np.ndarray, to_read: np.ndarray) -> list[np.ndarray]:
-    """Groups of entries, cut between queries, that each read a bounded number of postings."""
-    group_of_query = np.cumsum(np.bincount(asker, to_read)) // MATRIX_CELLS
-    return np.split(np.arange(len(asker)), np.flatnonzero(np.diff(group_of_query[asker])) + 1)
-
-
-def _vocabulary_of(queries: pa.Table) -> pa.Table:
-    listed = pa.table({"term": pc.list_flatten(queries["terms"]), "df": pc.list_flatten(queries["dfs"])})
-    return listed.group_by(listed.column_names, use_threads=False).aggregate([])
-
-
-def _first_copies(fingerprints: np.ndarray, k: int) -> np.ndarray:
-    """Equal documents tie for every query, so only the first k of them can be returned."""
-    order = np.argsort(fingerprints, kind="stable")
-    return np.sort(order[places_in_runs(fingerprints[order]) < k])
-
-
-def _sum_by_pair(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Matches:
-    keys = rows << 32 | columns
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return rows[order[firsts]], columns[order[firsts]], np.add.reduceat(values[order], firsts)
-
-
-def _kth_highest(rows: np.ndarray, scores: np.ndarray, k: int, n_rows: int) -> np.ndarray:
-    """Each row's k-th highest of its positive scores, or 0 if it has fewer."""
-    span, counts = scores.max(initial=0) + 1, np.bincount(rows, minlength=n_rows)
-    by_row_then_score = np.sort(rows * span - scores)
-    full, kth = np.flatnonzero(counts >= k), np.zeros(n_rows)
-    kth[full] = full * span - by_row_then_score[(np.cumsum(counts) - counts)[full] + k - 1]
-    return kth

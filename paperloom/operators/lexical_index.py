@@ -8,7 +8,7 @@ from paperloom.operators.bm25 import Bm25, CorpusStats
 from paperloom.operators.skew import HotKeys
 from paperloom.settings import HOT_KEY_ROWS
 from paperloom.sources.storage import together
-from paperloom.sources.store import Store, Table
+from paperloom.sources.store import Commit, Store, Table
 
 
 def count_terms(bags: DataFrame, *kept: str) -> DataFrame:
@@ -44,7 +44,7 @@ def _sum_stats(changes: DataFrame) -> DataFrame:
     return totals.selectExpr("*", "try_divide(n_tokens, n_docs) AS avgdl")
 
 
-_TABLES = {
+LEXICAL_TABLES = {
     # Each file holds some documents' postings in term order: no term is hot, and term filters skip pages.
     "postings": Table(removed_by="id", arrange=lambda postings: postings.sortWithinPartitions("term")),
     "documents": Table(removed_by="id"),
@@ -54,10 +54,13 @@ _TABLES = {
 
 
 class LexicalIndex:
-    """The index stored at ``path``. An update writes new postings, removed ids and changes of the counts."""
+    """The index stored at ``path``. An update writes new postings, removed ids and changes of the counts.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = Store(spark, path, _TABLES)
+    Pass a ``store`` that has the LEXICAL_TABLES to keep the index in step with other tables.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, store: Store | None = None):
+        self.store = store or Store(spark, path, LEXICAL_TABLES)
 
     @classmethod
     def build(cls, documents: DataFrame, path: str) -> "LexicalIndex":
@@ -71,22 +74,25 @@ class LexicalIndex:
     ) -> None:
         """Deletes the ``removed`` ids and then adds documents, whose ids must be new, in one step."""
         with self.store.commit(version, replace) as commit:
-            postings, documents, gone = together(
-                self.store.spark,
-                lambda: commit.write("postings", _postings_of(added)),
-                lambda: commit.write("documents", added.drop("text")),
-                lambda: None if removed is None else commit.remove(removed.select("id")),
-            )
-            terms = postings.selectExpr("term", "1 AS df", "tf AS total_tf", "stored_at AS first_stored_at")
-            sizes = documents.selectExpr("1 AS n_docs", "0 AS n_tokens")
-            if gone is not None:
-                terms = terms.union(self.store.read("postings", only=gone).selectExpr("term", "-1", "-tf", "NULL"))
-                sizes = sizes.union(self.store.read("documents", only=gone).selectExpr("-1", "0"))
-            together(
-                self.store.spark,
-                lambda: commit.write("terms", terms),
-                lambda: commit.write("corpus_stats", sizes.union(terms.selectExpr("0", "total_tf"))),
-            )
+            self.write_changes(commit, added, None if removed is None else commit.remove(removed.select("id")))
+
+    def write_changes(self, commit: Commit, added: DataFrame, gone: DataFrame | None = None) -> None:
+        """The work of ``update``, within a commit that has removed the ids in ``gone``."""
+        postings, documents = together(
+            self.store.spark,
+            lambda: commit.write("postings", _postings_of(added)),
+            lambda: commit.write("documents", added.drop("text")),
+        )
+        terms = postings.selectExpr("term", "1 AS df", "tf AS total_tf", "stored_at AS first_stored_at")
+        sizes = documents.selectExpr("1 AS n_docs", "0 AS n_tokens")
+        if gone is not None:
+            terms = terms.union(self.store.read("postings", only=gone).selectExpr("term", "-1", "-tf", "NULL"))
+            sizes = sizes.union(self.store.read("documents", only=gone).selectExpr("-1", "0"))
+        together(
+            self.store.spark,
+            lambda: commit.write("terms", terms),
+            lambda: commit.write("corpus_stats", sizes.union(terms.selectExpr("0", "total_tf"))),
+        )
 
     def postings(self) -> DataFrame:
         return self.store.read("postings")

@@ -1,84 +1,64 @@
 """BM25 search. Documents are ``(id, text)`` and queries ``(query_id, text)``.
 
-A small table of queries is sent to all documents. For a large one the documents are dealt into
-cells, and each query is joined to the cells that hold its telling terms.
+A small table of queries is sent to all documents or postings. A large one is joined to the postings by term.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperloom.functions.scores import TIE_MARGIN
 from paperloom.functions.text import terms, tokens
-from paperloom.operators.bm25 import Bm25, CorpusStats, bm25_scorer, max_score_matcher, unpruned_matcher
-from paperloom.operators.lexical_index import LexicalIndex, count_terms
-from paperloom.operators.matching import Ranking, collect_if_small, exhaustive, match_broadcast, match_within_cells
+from paperloom.operators.bm25 import Bm25, CorpusStats, bm25_scorer
+from paperloom.operators.lexical_index import LexicalIndex
+from paperloom.operators.matching import PASSES_FILTERS, Ranking, collect_if_small, exhaustive, match_broadcast
+from paperloom.operators.pruned_search import search_pruned
 from paperloom.operators.skew import HotKeys
-from paperloom.settings import TILE_ROWS, cores
-from paperloom.sources.storage import materialize, together
+from paperloom.settings import cores
+from paperloom.sources.storage import new_folder, together
 
 # Up to this many terms are written into the plan, where Parquet can use them to skip data.
 _MAX_LITERAL_TERMS = 1000
-# Saturations are counted in steps of one part in this many, which bounds a term's histogram.
-_STEPS = 32
-_MAX_CELLS = 1 << 20
-_MIN_CELL_DOCUMENTS = 2048
-_PARTS = ("parts.term AS terms", "parts.df AS dfs")
 
 
 def search_texts(documents: DataFrame, queries: DataFrame, ranking: Ranking, bm25: Bm25 = Bm25()) -> DataFrame:
-    """Exact search without a stored index. Few queries cost two scans of the texts and no shuffle of them."""
-    asked = _with_terms(queries, ranking, [bm25])
-    few = collect_if_small(asked)
-    if few is None:
-        return search_many(documents, queries, ranking, bm25)
-    return _scan(_bags(documents, ranking), few, asked, ranking)
-
-
-def search_many(
-    documents: DataFrame, queries: DataFrame, ranking: Ranking, bm25: Bm25 = Bm25(), effort: float = 1.0
-) -> DataFrame:
-    """Search for any number of queries, in which common words cost little. Scores are always the full BM25.
-
-    At ``effort`` 1 the result is exact. A lower effort assumes that a document earns only that share
-    of what a query's common terms could add (Broder et al. 2003). That spares more work, and can
-    miss documents that barely reach the top k.
-    """
-    bags = _bags(documents, ranking)
-    return _search_cells(bags, _stats_of(bags), _with_terms(queries, ranking, [bm25]), ranking, bm25, effort)
+    """Exact search. Few queries cost two scans of the texts and no shuffle of them; many get an index first."""
+    return _search_texts(documents, queries, ranking, [bm25])
 
 
 def search_grid(documents: DataFrame, queries: DataFrame, k: int, grid: Sequence[Bm25]) -> DataFrame:
     """``search_texts`` under each setting of the grid, told apart by ``k1`` and ``b``, in the same scans."""
-    asked, ranking = _with_terms(queries, Ranking(k), grid), Ranking(k, keys=("query_id", "k1", "b"))
-    bags, few = _bags(documents, ranking), collect_if_small(asked)
-    if few is None:
-        return _search_cells_unpruned(bags, _stats_of(bags), asked, ranking)
-    return _scan(bags, few, asked, ranking)
+    return _search_texts(documents, queries, Ranking(k, keys=("query_id", "k1", "b")), grid)
 
 
 def search_index(index: LexicalIndex, queries: DataFrame, ranking: Ranking, bm25: Bm25 = Bm25()) -> DataFrame:
-    """Exact search in a stored index. Few queries need only the postings of their own terms."""
+    """Exact search in a stored index, all in the JVM. Few queries read only the postings of their own terms."""
     asked = _with_terms(queries, ranking, [bm25])
     few, stats = together(queries.sparkSession, lambda: collect_if_small(asked), index.stats)
-    postings = index.postings() if few is None else _asked_for(index.postings(), few)
-    bags = postings.groupBy("id", "dl").agg(F.expr("flatten(collect_list(array_repeat(term, tf))) AS tokens"))
-    if ranking.document_columns != ["id"]:
-        bags = bags.join(index.documents().select(*ranking.document_columns), "id")
     if few is None:
-        # In one order of tokens, copies of a document can be recognised.
-        comparable = materialize(bags.withColumn("tokens", F.sort_array("tokens")))
-        return _search_cells(comparable, stats, asked, ranking, bm25)
-    vocabulary = _asked_for(index.terms(), few).select("term", "df").toArrow()
-    return match_broadcast(bags, few, asked.schema, exhaustive(bm25_scorer(vocabulary, stats)), ranking)
+        return _search_many(index, queries, ranking, [bm25])
+    spark = queries.sparkSession
+    wanted = F.broadcast(_by_term(asked)).join(_asked_for(index.terms(), few).select("term", "df"), "term")
+    # With a document's postings together, its scores are summed and cut before any query-document pair moves.
+    n_tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    postings = _asked_for(index.postings(), few).repartition(n_tasks, "id")
+    return _rank_matches(postings.join(F.broadcast(wanted), "term"), index, stats, ranking)
+
+
+def _search_texts(documents: DataFrame, queries: DataFrame, ranking: Ranking, grid: Sequence[Bm25]) -> DataFrame:
+    asked = _with_terms(queries, ranking, grid)
+    few = collect_if_small(asked)
+    if few is not None:
+        return _scan(documents, few, asked, ranking)
+    texts = documents.select(*ranking.document_columns, "text")
+    return _search_many(LexicalIndex.build(texts, new_folder(queries.sparkSession, "index")), queries, ranking, grid)
 
 
-def _scan(bags: DataFrame, few: pa.Table, asked: DataFrame, ranking: Ranking) -> DataFrame:
+def _scan(documents: DataFrame, few: pa.Table, asked: DataFrame, ranking: Ranking) -> DataFrame:
+    bags = documents.select(*ranking.document_columns, tokens("text").alias("tokens"))
+    bags = bags.withColumn("dl", F.size("tokens"))
     # Every document also counts for the empty term, so the same pass gives the corpus statistics.
     occurrences = bags.selectExpr("explode(array_append(array_distinct(tokens), '')) AS term", "dl")
     vocabulary = (
@@ -92,112 +72,33 @@ def _scan(bags: DataFrame, few: pa.Table, asked: DataFrame, ranking: Ranking) ->
     return match_broadcast(bags, few, asked.schema, exhaustive(bm25_scorer(vocabulary, stats)), ranking)
 
 
-def _search_cells(
-    bags: DataFrame, stats: CorpusStats, asked: DataFrame, ranking: Ranking, bm25: Bm25, effort: float = 1.0
-) -> DataFrame:
-    """Sends each question only to the cells that hold one of its essential terms.
-
-    The k-th highest weight of any of its terms is a score that its top k must reach. Its weakest
-    terms, as many as cannot reach that score together, are not essential.
-    """
-    if ranking.filtered or ranking.best_per:
-        # Bounds that hold among all documents do not hold among some of them.
-        return _search_cells_unpruned(bags, stats, asked, ranking)
-
-    # Queries with the same terms are one question and are searched once.
-    asked = asked.selectExpr(*ranking.keys, "array_join(terms, ' ') AS question")
-    asked_terms = asked.select("question").distinct().selectExpr("question", "explode(split(question, ' ')) AS term")
-    documents = _in_cells(bags, stats)
-    step = F.ceil(bm25.saturation(F.col("tf"), F.col("dl") / stats.avgdl) * _STEPS)
-    histogram, popular, repeated = together(
-        bags.sparkSession,
-        lambda: materialize(count_terms(documents, "cell", "dl").groupBy("term", "cell", step.alias("step")).count()),
-        lambda: HotKeys.find(asked_terms, "term"),
-        lambda: HotKeys.find(asked, "question"),
-    )
-    from_weaker = "sum(highest) OVER (PARTITION BY question ORDER BY highest, term) - highest"
-    to_reach = f"max(kth) OVER (PARTITION BY question) - {TIE_MARGIN}"
-    questions = (
-        popular.join(asked_terms, _weight_bounds(histogram, stats, ranking.k))
-        .selectExpr("*", f"{from_weaker} AS from_weaker", f"{to_reach} AS to_reach")
-        .selectExpr("*", f"highest + {effort}d * from_weaker >= to_reach AS essential")
-        .groupBy("question", "to_reach")
-        .agg(
-            F.expr("sort_array(collect_list(struct(term, df, essential))) AS parts"),
-            F.expr(f"{effort}d * sum(if(essential, 0, highest)) AS slack"),
-        )
-        .withColumn("term", F.expr("explode(filter(parts, part -> part.essential).term)"))
-        .selectExpr("question", "to_reach", "slack", *_PARTS, "parts.essential", "term")
-    )
-    visits = _visits(questions, histogram, popular)
-    by_question = replace(ranking, keys=("question",))
-    best = match_within_cells(documents, visits, max_score_matcher(bm25, stats), by_question)
-    return repeated.join(asked, best).select(*ranking.keys, *best.drop("question").columns)
-
-
-def _search_cells_unpruned(bags: DataFrame, stats: CorpusStats, asked: DataFrame, ranking: Ranking) -> DataFrame:
-    """Sends each query to all cells that hold one of its terms."""
-    described_by = asked.drop("terms").columns
-    asked_terms = asked.selectExpr(*described_by, "explode(terms) AS term")
-    documents = _in_cells(bags, stats)
-    counts = materialize(count_terms(documents, "cell").groupBy("term", "cell").count())
-    popular = HotKeys.find(asked_terms, "term")
-    queries = (
-        popular.join(asked_terms, counts.groupBy("term").agg(F.expr("sum(count) AS df")))
-        .groupBy(*described_by)
-        .agg(F.expr("sort_array(collect_list(struct(term, df))) AS parts"))
-        .selectExpr(*described_by, *_PARTS, "explode(parts.term) AS term")
-    )
-    return match_within_cells(documents, _visits(queries, counts, popular), unpruned_matcher(stats), ranking)
+def _search_many(index: LexicalIndex, queries: DataFrame, ranking: Ranking, grid: Sequence[Bm25]) -> DataFrame:
+    if not (ranking.filtered or ranking.best_per or "k1" in ranking.keys):
+        return search_pruned(index, queries, ranking, grid[0])
+    # Score bounds among all documents under one setting do not hold here, so every posting of a term is read.
+    asked, frequencies = _by_term(_with_terms(queries, ranking, grid)), index.terms().select("term", "df")
+    wanted = HotKeys.find(asked, "term").join(asked, frequencies)
+    costly = HotKeys.find(wanted.select("term", "df").union(frequencies), "term", weight="df")
+    return _rank_matches(costly.join(index.postings(), wanted, spread_by=["id"]), index, index.stats(), ranking)
 
 
-def _in_cells(bags: DataFrame, stats: CorpusStats) -> DataFrame:
-    """Deals documents into cells that fit a tile and keep all cores busy; by content, so that copies meet."""
-    spark = bags.sparkSession
-    to_fit = math.ceil(1.25 * stats.n_docs / TILE_ROWS.get(spark))
-    to_share = min(2 * cores(spark), stats.n_docs // _MIN_CELL_DOCUMENTS + 1)
-    # Joins test a key that may be null before they use it, and that would tokenise every text again.
-    cell = f"coalesce(int(pmod(fingerprint, {min(max(to_fit, to_share), _MAX_CELLS)})), 0) AS cell"
-    return bags.selectExpr("*", "xxhash64(tokens, dl) AS fingerprint").selectExpr("*", cell)
-
-
-def _weight_bounds(histogram: DataFrame, stats: CorpusStats, k: int) -> DataFrame:
-    """Per term: its df, a weight that no document exceeds, and one that k documents reach, or 0."""
-    return (
-        histogram.groupBy("term", "step")
-        .agg(F.expr("sum(count) AS n"))
-        .withColumn("n_as_high", F.expr("sum(n) OVER (PARTITION BY term ORDER BY step DESC)"))
-        .groupBy("term")
-        .agg(
-            F.expr("sum(n) AS df"),
-            F.expr(f"max(step) / {_STEPS} AS highest"),
-            F.expr(f"max(if(n_as_high >= {k}, step - 1, 0)) / {_STEPS} AS kth"),
-        )
-        .withColumn("idf", stats.idf())
-        .selectExpr("term", "df", "idf * highest AS highest", "idf * kth AS kth")
-    )
-
-
-def _visits(queries_by_term: DataFrame, counts: DataFrame, popular: HotKeys) -> DataFrame:
-    """One stored row per query and cell that holds a ``term`` for which the query is listed."""
-    holding = counts.select("term", "cell").distinct()
-    return materialize(popular.join(queries_by_term, holding).drop("term").distinct())
-
-
-def _bags(documents: DataFrame, ranking: Ranking) -> DataFrame:
-    bags = documents.select(*ranking.document_columns, tokens("text").alias("tokens"))
-    return bags.withColumn("dl", F.size("tokens"))
-
-
-def _stats_of(bags: DataFrame) -> CorpusStats:
-    return CorpusStats(*bags.selectExpr("count(*)", "coalesce(sum(dl), 0)").first())
+def _rank_matches(matches: DataFrame, index: LexicalIndex, stats: CorpusStats, ranking: Ranking) -> DataFrame:
+    """Sums rows that each pair a posting with a query that has its term."""
+    weight = stats.idf() * Bm25(F.col("k1"), F.col("b")).saturation(F.col("tf"), F.col("dl") / stats.avgdl)
+    scored = matches.groupBy(*ranking.query_columns, "id").agg(F.sum(weight).alias("score"))
+    if ranking.document_columns != ["id"]:
+        scored = scored.join(index.documents().select(*ranking.document_columns), "id")
+    return ranking.cut(scored.where(PASSES_FILTERS) if ranking.filtered else scored)
 
 
 def _with_terms(queries: DataFrame, ranking: Ranking, grid: Sequence[Bm25]) -> DataFrame:
     settings = ", ".join(f"struct({bm25.k1}d AS k1, {bm25.b}d AS b)" for bm25 in grid)
-    return queries.select(
-        *ranking.query_columns, F.sort_array(terms("text")).alias("terms"), F.expr(f"inline(array({settings}))")
-    )
+    given = [name for name in ranking.query_columns if name not in ("k1", "b")]
+    return queries.select(*given, F.sort_array(terms("text")).alias("terms"), F.expr(f"inline(array({settings}))"))
+
+
+def _by_term(asked: DataFrame) -> DataFrame:
+    return asked.withColumn("term", F.explode("terms")).drop("terms")
 
 
 def _asked_for(rows: DataFrame, few: pa.Table) -> DataFrame:

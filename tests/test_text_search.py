@@ -2,18 +2,20 @@
 
 import math
 import re
+import shutil
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from paperloom.models.encoders import HashingEncoder
-from paperloom.operators.encoder_training import load_encoder
+from paperloom.operators.encoder_training import load_encoder, train_encoder
 from paperloom.operators.hits import top_hits
 from paperloom.operators.learned_fusion import FusionRanker
 from paperloom.operators.lexical_index import LexicalIndex
 from paperloom.operators.lexical_search import search_index, search_texts
 from paperloom.operators.matching import Ranking
+from paperloom.operators.pruned_search import PrunedSearch, search_pruned
 from paperloom.plans.indexing import AbstractIndexes, abstracts_of, update_abstract_index
 from paperloom.queries import chunks, hybrid, lexical, logged_hits, vectors
 from paperloom.queries.inputs import by_id
@@ -46,7 +48,7 @@ def test_known_scores(spark):
     assert scores == [(1, 1.088429), (0, 0.646255), (2, 0.413603)]
 
 
-@pytest.mark.parametrize("options, least", [({}, 1.0), ({"effort": 0.4}, 0.95)])
+@pytest.mark.parametrize("options, least", [({"effort": 1.0}, 1.0), ({}, 0.95), ({"effort": 0.4}, 0.95)])
 def test_query_log_search(spark, any_dir, options, least):
     weights = bm25_weights({row["chunk_id"]: row["text"] for row in table_rows(any_dir, "passages")})
     exact = {}
@@ -57,6 +59,24 @@ def test_query_log_search(spark, any_dir, options, least):
     assert share_right(rows_of(lexical.bm25_search_query_log(spark, any_dir, **options)), exact) >= least
 
 
+def test_stored_postings_are_scored_in_the_jvm(spark, sample_dir, out, capsys):
+    index = LexicalIndex.build(by_id(spark, sample_dir, "passages").select("id", "text"), out)
+    search_index(index, read_table(spark, sample_dir, "eval_topics"), Ranking(10)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "row_number(), 10, Partial" in plan and not re.search("collect_list|Arrow|Python", plan)
+
+
+def test_common_words_and_copies_are_not_read_through(spark, out):
+    text = "if(id < 3000, 'the same copy', concat('the of w', id % 200, repeat(' pad', int(id % 7))))"
+    documents = spark.range(9000).selectExpr("id", f"{text} AS text")
+    questions = spark.range(200).selectExpr("id AS query_id", "if(id = 0, 'the copy', concat('of the w', id)) AS text")
+    index = LexicalIndex.build(documents, out)
+    search = PrunedSearch(index, questions.selectExpr("query_id AS question", "split(text, ' ') AS terms"), k=5)
+    assert search.postings_read(search.score(search.likely_documents()), effort=1.0).count() <= 200 * 30
+    scanned = search_texts(documents, questions, Ranking(5))
+    assert_same_rows(rows_of(search_pruned(index, questions, Ranking(5))), rows_of(scanned))
+
+
 def test_an_updated_index_equals_a_rebuilt_one_and_ignores_repeats(spark, awkward_dir, out):
     entries, topics = (read_table(spark, awkward_dir, name) for name in ("paper_entries", "eval_topics"))
     lexical.update_bm25_index(spark, awkward_dir, f"{out}/updated")
@@ -93,7 +113,7 @@ def test_a_paper_whose_words_cancel_out_still_gets_a_cell(spark, awkward_dir):
     assert papers.where("(n_tokens > 0) != (cell IS NOT NULL)").isEmpty()
 
 
-def test_stored_indexes_answer_like_a_search_of_the_source(spark, any_dir):
+def test_stored_indexes_answer_like_a_search_of_the_source(spark, any_dir, out, tmp_path):
     papers = current(table_rows(any_dir, "paper_entries"))
     weights = bm25_weights({paper: search_text(entry) for paper, entry in papers.items()})
     hashed = {paper: HashingEncoder().encode([search_text(entry)])[0] for paper, entry in papers.items()}
@@ -123,7 +143,10 @@ def test_stored_indexes_answer_like_a_search_of_the_source(spark, any_dir):
             expected.append(
                 {"query_id": topic["query_id"], "rank": rank, "paper_id": paper, "score": fused[paper], **sides}
             )
-    assert_same_rows(rows_of(hybrid.search_stored_indexes(spark, any_dir, n_probe=1000)), expected)
+    assert_same_rows(rows_of(hybrid.search_stored_indexes(spark, any_dir, out, n_probe=1000)), expected)
+    # A later job, with default settings, has the questions but not the entries.
+    shutil.copy(f"{any_dir}/eval_topics.parquet", tmp_path)
+    assert_same_rows(rows_of(hybrid.search_stored_indexes(spark, str(tmp_path), out)), expected)
 
 
 def test_the_learned_encoder_is_saved_and_consistent(spark, any_dir, out):
@@ -137,6 +160,12 @@ def test_the_learned_encoder_is_saved_and_consistent(spark, any_dir, out):
         assert row["embedding"] == pytest.approx(again / (np.linalg.norm(again) or 1), abs=1e-6)
 
 
+def test_a_huge_vocabulary_loses_no_repeated_term(spark):
+    text = "array_join(transform(sequence(0, 99), i -> concat('é', id div 2 * 100 + i)), ' ') AS text"
+    encoder = train_encoder(spark.range(2600).selectExpr(text), width=4, passes=1)
+    assert encoder.encode([f"é{number}" for number in range(130_000)]).any(axis=1).all()
+
+
 def test_the_learned_encoder_puts_papers_of_a_category_together(spark, large_dir):
     papers = current(table_rows(large_dir, "paper_entries"))
     embedded = rows_of(vectors.train_text_encoder(spark, large_dir))
