@@ -83,9 +83,8 @@ def _search(options: argparse.Namespace) -> None:
     spark = _session()
     chunks = spark.read.parquet(options.chunks).selectExpr("chunk_id AS id", "text")
     questions = requests_of(read_lines(spark, options.questions)).distinct()
-    run = hybrid_text_search(
-        chunks, questions.selectExpr("request AS query_id", "request AS text"), _encoder(options), k=options.k
-    )
+    asked = questions.selectExpr("request AS query_id", "request AS text")
+    run = hybrid_text_search(chunks, asked, _encoder(options), k=options.k, index_dir=options.index_dir)
     save(run.selectExpr("query_id AS question", "rank", "id AS chunk_id", "score"), f"{options.out_dir}/result")
 
 
@@ -143,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--questions", required=True, help="one question per line")
     option("--out-dir", required=True)
     option("--model-dir", help="an ONNX sentence model to embed with instead of word overlap")
+    option("--index-dir", help="where to index the chunks once; later searches reuse what is there")
     option("-k", type=int, default=10, help="hits per question")
 
     option = command("query", _query, "run a ready-made query over the standard tables")

@@ -5,14 +5,18 @@ from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from paperloom.functions.ids import chunk_id
 from paperloom.models.scorers import PairScorer
+from paperloom.operators.chunking import Chunker, chunk_texts
 from paperloom.operators.dense import search_by_widths
 from paperloom.operators.fusion import RETRIEVERS, fuse_by_each_weight, fuse_by_rank, fused_and_single, unite
 from paperloom.operators.hits import logged_candidates, top_hits, top_papers
 from paperloom.operators.lexical_index import Bm25
 from paperloom.operators.lexical_search import search_grid, search_texts
 from paperloom.operators.matching import Ranking
+from paperloom.operators.metadata import with_versions
 from paperloom.operators.metrics import (
     for_each,
     grade_run,
@@ -25,6 +29,7 @@ from paperloom.operators.metrics import (
 )
 from paperloom.operators.question_sets import sentence_questions, title_questions
 from paperloom.operators.rerank import rerank
+from paperloom.operators.skew import spread
 from paperloom.plans.search import Retriever
 from paperloom.sources.storage import materialize, save, together
 
@@ -85,6 +90,32 @@ def tune_bm25(
     return means(_ndcg_per_query(run, judgments, questions, grid), grid, ["ndcg"])
 
 
+def compare_chunk_sizes(
+    passages: DataFrame, questions: DataFrame, judgments: DataFrame, sizes: Sequence[int]
+) -> DataFrame:
+    """Cuts the stored papers anew at each ``chunk_size``, and measures BM25 over papers: n_chunks, nDCG and recall.
+
+    A paper, in all its versions, has its best chunk's score and the highest grade of its stored passages.
+    """
+    in_order = "array_join(sort_array(collect_list(struct(chunk_no, text))).text, '') AS text"
+    texts = spread(materialize(passages.groupBy("paper_id").agg(F.expr(in_order))), "paper_id")
+
+    def trial(size: int) -> tuple[DataFrame, DataFrame]:
+        pieces = with_versions(chunk_texts(texts, "paper_id", "text", Chunker(None, target_chars=size)))
+        chunks = materialize(pieces.select(chunk_id("paper_id", "chunk_no").alias("id"), "base_id", "text"))
+        run = search_texts(chunks, questions, Ranking(RECALL_K, best_per="base_id"))
+        label = f"{size} AS chunk_size"
+        count = chunks.selectExpr(label, "count(*) AS n_chunks")
+        return run.selectExpr("query_id", label, "base_id AS id", "rank"), count
+
+    trials = together(passages.sparkSession, *(partial(trial, size) for size in sizes))
+    runs, counts = (reduce(DataFrame.union, parts) for parts in zip(*trials))
+    variants = {"chunk_size": sizes}
+    graded = grade_run(runs, _paper_grades(judgments, with_versions(passages)), questions, variants, RECALL_K)
+    per_question = with_recall(with_ndcg(graded, NDCG_K), RECALL_K)
+    return counts.join(means(per_question, variants, ["ndcg", "recall"]), "chunk_size")
+
+
 def compare_widths(
     documents: DataFrame, questions: DataFrame, judgments: DataFrame, widths: Sequence[int]
 ) -> DataFrame:
@@ -110,8 +141,7 @@ def paper_level_curves(
 ) -> DataFrame:
     """Mean nDCG and recall per retriever and cut-off ``k``. A paper has its best document's score and grade."""
     run = top_papers(hits, papers_of, max(cutoffs)).withColumnRenamed("base_id", "id")
-    judged = relevant_grades(judgments).join(papers_of, "id").selectExpr("query_id", "base_id AS id", "grade")
-    graded = grade_run(run, relevant_grades(judged), queries, {"retriever": RETRIEVERS}, max(cutoffs))
+    graded = grade_run(run, _paper_grades(judgments, papers_of), queries, {"retriever": RETRIEVERS}, max(cutoffs))
     per_query = with_recall(with_ndcg(for_each(graded, {"k": cutoffs}), "k"), "k")
     return means(per_query, {"retriever": RETRIEVERS, "k": cutoffs}, ["ndcg", "recall"])
 
@@ -141,6 +171,11 @@ def rerank_gains(
     return side_by_side(_ndcg_per_query(run, judgments, queries, {"moment": moments}), "moment", moments, "ndcg")
 
 
+def _paper_grades(judgments: DataFrame, papers_of: DataFrame) -> DataFrame:
+    judged = relevant_grades(judgments).join(papers_of, "id")
+    return relevant_grades(judged.selectExpr("query_id", "base_id AS id", "grade"))
+
+
 def _ndcg_per_query(run: DataFrame, judgments: DataFrame, queries: DataFrame, variants: Mapping) -> DataFrame:
     return with_ndcg(grade_run(run, relevant_grades(judgments), queries, variants, NDCG_K), NDCG_K)
 

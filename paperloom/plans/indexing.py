@@ -1,24 +1,26 @@
 """Building search indexes and keeping them current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import TOKEN
 from paperloom.functions.vectors import EMBEDDING_WIDTH, is_usable
 from paperloom.models.encoders import Encoder, HashingEncoder
-from paperloom.operators.dense import embed, pool, usable, width_of
+from paperloom.operators.dense import embed, exact_search, pool, usable, width_of
 from paperloom.operators.fusion import fuse_by_rank, unite
-from paperloom.operators.lexical_index import LexicalIndex
+from paperloom.operators.lexical_index import LEXICAL_TABLES, LexicalIndex
 from paperloom.operators.lexical_search import search_index
-from paperloom.operators.matching import FILTERED_FIELDS, Ranking
+from paperloom.operators.matching import FILTERED_FIELDS, Ranking, collect_if_small
 from paperloom.operators.metadata import REVISION, current_entries, newest_per, with_search_text, with_versions
 from paperloom.operators.ranking import top_scores
 from paperloom.operators.skew import HotKeys, spread
-from paperloom.operators.vector_index import VectorIndex
+from paperloom.operators.vector_index import VECTOR_TABLES, Calibration, VectorIndex
+from paperloom.plans.ingest import newest_in_feed, read_feed
+from paperloom.sources.feed import FeedFormat
 from paperloom.sources.storage import materialize, save, staging, together
-
-# Where an index only has to route searches, the sample's centres and one pass over all vectors will do.
-ROUTING_PASSES = 1
+from paperloom.sources.store import Store
 
 _ABSTRACT_COLUMNS = ("id", "text", "base_id", *REVISION, *FILTERED_FIELDS)
 _PASSAGE_COLUMNS = ("chunk_id AS id", "paper_id", "base_id", "version", "embedding")
@@ -27,48 +29,88 @@ _PASSAGE_COLUMNS = ("chunk_id AS id", "paper_id", "base_id", "version", "embeddi
 class AbstractIndexes:
     """The ``lexical`` and ``vectors`` indexes over titles and abstracts in ``index_dir``.
 
-    They can be searched without the source table, given the encoder that they were built with.
+    They can be searched and updated without the source table, given the settings that they were built with.
+    Both change in one commit, so a stopped job leaves them whole and in step.
+
+    A paper's words can cancel out or be unknown to the encoder. With ``fill_zero_vectors`` it gets a
+    neutral direction, and otherwise no vector. Papers without tokens never get one.
     """
 
-    def __init__(self, spark: SparkSession, index_dir: str, encoder: Encoder = HashingEncoder()):
-        self.lexical = LexicalIndex(spark, f"{index_dir}/lexical")
-        self.vectors = VectorIndex(spark, f"{index_dir}/vectors")
-        self.encoder = encoder
-
-    @classmethod
-    def build(cls, entries: DataFrame, index_dir: str, encoder: Encoder = HashingEncoder()) -> "AbstractIndexes":
-        """Indexes every paper's current entry both ways. Papers without tokens get no vector."""
-        spark, width = entries.sparkSession, width_of(encoder)
-        # Words can cancel out or be unknown. Such a paper stays in the index, with a neutral direction.
-        direction = F.when(is_usable("embedding", width), F.col("embedding")).otherwise(
-            F.expr(f"array_repeat(float(1 / sqrt({width})), {width})")
-        )
-        with staging(spark) as keep:
+    def __init__(
+        self, spark: SparkSession, index_dir: str, encoder: Encoder = HashingEncoder(), fill_zero_vectors: bool = True
+    ):
+        self._store = Store(spark, index_dir, LEXICAL_TABLES | VECTOR_TABLES)
+        self.lexical = LexicalIndex(spark, index_dir, self._store)
+        self.encoder, self.fill_zero_vectors = encoder, fill_zero_vectors
+
+    @property
+    def vectors(self) -> VectorIndex:
+        return VectorIndex(self._store.spark, self._store.path, self._store)
+
+    def exists(self) -> bool:
+        return self._store.version >= 0
+
+    def build(self, entries: DataFrame) -> "AbstractIndexes":
+        """Replaces both indexes with those of every paper's current entry."""
+        with staging(self._store.spark) as keep, self._store.commit(replace=True) as commit:
             papers = spread(keep(abstracts_of(entries)), "id")
-            vectors = (
-                papers.where(F.lower("text").rlike(TOKEN))
-                .select("id", *FILTERED_FIELDS, embed("text", encoder).alias("embedding"))
-                .withColumn("embedding", direction)
+            together(
+                self._store.spark,
+                lambda: self.lexical.write_changes(commit, papers),
+                lambda: self.vectors.write_new(commit, keep(self._embed(papers))),
             )
+        return self
+
+    def update(self, entries: DataFrame, revision: Sequence[str] = REVISION) -> DataFrame:
+        """Adds new papers, and replaces those whose entry is greater in ``revision``. No other is read again.
+
+        Returns the ``id`` of each changed paper with its ``action``, inserted or replaced.
+        """
+        changed = materialize(_changed_abstracts(self.lexical, entries, revision))
+        papers = spread(changed.select(*_ABSTRACT_COLUMNS), "id")
+        with staging(self._store.spark) as keep, self._store.commit() as commit:
+            gone = commit.remove(changed.selectExpr("old_id AS id").dropna())
             together(
-                spark,
-                lambda: LexicalIndex.build(papers, f"{index_dir}/lexical"),
-                lambda: VectorIndex.build(keep(vectors), f"{index_dir}/vectors", max_passes=ROUTING_PASSES),
+                self._store.spark,
+                lambda: self.lexical.write_changes(commit, papers, gone),
+                lambda: self.vectors.write_changes(commit, keep(self._embed(papers)), gone),
             )
-        return cls(spark, index_dir, encoder)
+        return changed.selectExpr("id", "if(old_id IS NULL, 'inserted', 'replaced') AS action")
+
+    def apply_feed(self, pages: DataFrame, feed: FeedFormat = FeedFormat()) -> DataFrame:
+        """``update`` from landed feed pages. What cannot be read goes to ``rejects`` with a reason."""
+        entries = read_feed(pages, f"{self._store.path}/rejects", feed)
+        return self.update(newest_in_feed(entries), revision=("version", "updated"))
 
     def search(
         self, questions: DataFrame, k: int = 10, depth: int = 50, filtered: bool = False, n_probe: int | None = None
     ) -> DataFrame:
-        """Merges each question's exact BM25 hits with its approximate nearest papers."""
+        """Merges each question's exact BM25 hits with its nearest papers.
+
+        Those come from the ``n_probe`` nearest cells. Without it, questions that are few enough to broadcast
+        are compared with every vector where it lies, which costs no more than calibrating for them would.
+        """
         ranking = Ranking(depth, filtered=filtered)
-        embedded = usable(questions.withColumn("embedding", embed("text", self.encoder)), width_of(self.encoder))
-        lexical, dense = together(
-            questions.sparkSession,
-            lambda: search_index(self.lexical, questions, ranking),
-            lambda: self.vectors.search(materialize(embedded), ranking, n_probe),
-        )
-        return fuse_by_rank(unite(lexical, dense), k)
+
+        def nearest() -> DataFrame:
+            embedded = materialize(questions.withColumn("embedding", embed("text", self.encoder)))
+            asked = usable(embedded, width_of(self.encoder))
+            if n_probe is None and collect_if_small(asked) is not None:
+                return exact_search(self.vectors.vectors(), asked, ranking)
+            return self.vectors.search(asked, ranking, n_probe)
+
+        runs = together(self._store.spark, lambda: search_index(self.lexical, questions, ranking), nearest)
+        return fuse_by_rank(unite(*runs), k)
+
+    def _embed(self, papers: DataFrame) -> DataFrame:
+        width = width_of(self.encoder)
+        worded = papers.where(F.lower("text").rlike(TOKEN))
+        vectors = worded.select("id", *FILTERED_FIELDS, embed("text", self.encoder).alias("embedding"))
+        if not self.fill_zero_vectors:
+            return usable(vectors, width)
+        neutral = F.expr(f"array_repeat(float(1 / sqrt({width})), {width})")
+        direction = F.when(is_usable("embedding", width), F.col("embedding")).otherwise(neutral)
+        return vectors.withColumn("embedding", direction)
 
 
 def abstracts_of(entries: DataFrame) -> DataFrame:
@@ -81,13 +123,9 @@ def update_abstract_index(index: LexicalIndex, entries: DataFrame) -> None:
 
     Stale and repeated entries change nothing, and no other paper's text is read again.
     """
-    revision = f"struct({', '.join(REVISION)})"
-    indexed = index.documents().selectExpr("base_id", "id AS old_id", f"{revision} AS old")
-    compared = abstracts_of(entries).join(indexed, "base_id", "left")
     with staging(entries.sparkSession) as keep:
-        changed = keep(compared.where(f"old_id IS NULL OR {revision} > old"))
-        replaced = changed.where("old_id IS NOT NULL").selectExpr("old_id AS id")
-        index.update(spread(changed.select(*_ABSTRACT_COLUMNS), "id"), replaced)
+        changed = keep(_changed_abstracts(index, entries, REVISION))
+        index.update(spread(changed.select(*_ABSTRACT_COLUMNS), "id"), changed.selectExpr("old_id AS id").dropna())
 
 
 def index_passage_vectors(passages: DataFrame, index_dir: str, width: int = EMBEDDING_WIDTH) -> VectorIndex:
@@ -110,7 +148,7 @@ def index_newest_passages(passages: DataFrame, index_dir: str, width: int = EMBE
     newest = HotKeys.find(given, "base_id").join(given, _highest_versions(given), spread_by=["id"])
     with staging(passages.sparkSession) as keep:
         vectors = keep(newest.where("version = highest").select(*given.columns))
-        return VectorIndex.build(vectors, index_dir, max_passes=ROUTING_PASSES)
+        return VectorIndex.build(vectors, index_dir)
 
 
 def upsert_passages(index: VectorIndex, passages: DataFrame, width: int = EMBEDDING_WIDTH) -> None:
@@ -127,17 +165,31 @@ def upsert_passages(index: VectorIndex, passages: DataFrame, width: int = EMBEDD
         )
 
 
-def related_papers(passages: DataFrame, index_dir: str, k: int = 10, width: int = EMBEDDING_WIDTH) -> DataFrame:
+def related_papers(
+    passages: DataFrame,
+    index_dir: str,
+    k: int = 10,
+    calibration: Calibration = Calibration(),
+    width: int = EMBEDDING_WIDTH,
+) -> DataFrame:
     """For each paper, as ``query_id``, about its k most similar other papers, through a vector index.
 
     A paper is the pooled passages of its highest version with usable embeddings.
     """
     newest = newest_per(with_versions(pool(usable(passages, width), ["paper_id"], width)), "base_id", ["version"])
     papers = usable(materialize(newest.selectExpr("paper_id AS id", "embedding")), width)
-    index = VectorIndex.build(papers, index_dir, max_passes=ROUTING_PASSES)
-    with_itself = index.search(papers.withColumnRenamed("id", "query_id"), Ranking(k + 1))
+    index = VectorIndex.build(papers, index_dir)
+    asked, ranking = papers.withColumnRenamed("id", "query_id"), Ranking(k + 1)
+    with_itself = index.search(asked, ranking, index.calibrate(asked, ranking, calibration))
     return top_scores(with_itself.where("id != query_id"), k)
 
 
 def _highest_versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy("base_id").agg(F.expr("max(version) AS highest"))
+
+
+def _changed_abstracts(index: LexicalIndex, entries: DataFrame, revision: Sequence[str]) -> DataFrame:
+    """The ``abstracts_of`` that are new to the index or newer than its own, with the ``old_id`` that they replace."""
+    state = f"struct({', '.join(revision)})"
+    indexed = index.documents().selectExpr("base_id", "id AS old_id", f"{state} AS old")
+    return abstracts_of(entries).join(indexed, "base_id", "left").where(f"old_id IS NULL OR {state} > old")

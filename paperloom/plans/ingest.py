@@ -26,6 +26,11 @@ def read_feed(pages: DataFrame, rejects_path: str, feed: FeedFormat = FeedFormat
     return valid_entries(parsed)
 
 
+def newest_in_feed(feed_entries: DataFrame) -> DataFrame:
+    """One harvested entry per paper from the entries of ``read_feed``."""
+    return newest_per(with_ids(as_harvested(feed_entries)), "base_id", FEED_REVISION)
+
+
 def export(rows: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Writes the rows as ``jsonl`` and as ``parquet``, and returns both as read back."""
     copies = together(
@@ -81,7 +86,7 @@ class MetadataStore:
 
         Returns, per incoming base_id, the ``action`` (inserted, replaced or ignored) and the ``old_paper_id``.
         """
-        incoming = newest_per(with_ids(as_harvested(feed_entries)), "base_id", FEED_REVISION)
+        incoming = newest_in_feed(feed_entries)
         stored = self.papers().selectExpr("base_id", "paper_id AS old_paper_id", "struct(version, updated) AS old")
         action = """CASE WHEN old_paper_id IS NULL THEN 'inserted'
             WHEN struct(version, updated) > old THEN 'replaced' ELSE 'ignored' END AS action"""

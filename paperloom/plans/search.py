@@ -15,12 +15,24 @@ from paperloom.operators.fusion import found_by, fuse_by_rank, unite
 from paperloom.operators.lexical_index import LexicalIndex
 from paperloom.operators.lexical_search import search_index, search_texts
 from paperloom.operators.matching import Ranking
+from paperloom.operators.pruned_search import search_pruned
 from paperloom.operators.rerank import rerank
-from paperloom.sources.storage import materialize, save, together
+from paperloom.operators.skew import HotKeys, spread
+from paperloom.operators.vector_index import Calibration, VectorIndex
+from paperloom.plans.corpus import Tools, build_corpus
+from paperloom.sources.storage import is_saved, materialize, save, together
 
 RERANKERS: dict[str, PairScorer] = {"late_interaction": LateInteraction(), "pair_scorer": TokenOverlap()}
 
 
+@dataclass(frozen=True)
+class Effort:
+    """How hard an approximate search tries: see ``search_pruned`` and ``Calibration``."""
+
+    lexical: float = 0.7
+    dense: Calibration = Calibration(recall=0.98)
+
+
 @dataclass(frozen=True)
 class Retriever:
     """Exact lexical and dense search over ``(id, text, embedding)`` documents."""
@@ -49,6 +61,11 @@ class Retriever:
         lexical = LexicalIndex(spark, f"{index_dir}/lexical")
         return cls(partial(search_index, lexical), spark.read.parquet(f"{index_dir}/vectors"), width)
 
+    @staticmethod
+    def is_built(spark: SparkSession, index_dir: str) -> bool:
+        lexical = LexicalIndex(spark, f"{index_dir}/lexical")
+        return lexical.store.version >= 0 and is_saved(spark, f"{index_dir}/vectors")
+
     def retrieve(self, questions: DataFrame, depth: int) -> list[DataFrame]:
         """The lexical and the dense run for ``(query_id, text, embedding)`` questions."""
         return together(
@@ -87,16 +104,82 @@ def hybrid_search(
     return save(results, f"{out_dir}/results")
 
 
+def search_question_log(
+    documents: DataFrame,
+    questions: DataFrame,
+    out_dir: str,
+    depth: int = 50,
+    k: int = 10,
+    effort: Effort = Effort(),
+    width: int = EMBEDDING_WIDTH,
+) -> DataFrame:
+    """Hybrid search for any number of questions, which may miss a few hits. The scores of both sides are true ones.
+
+    It stores a ``lexical`` and a ``vectors`` index, joins the questions to them, and writes ``results``.
+    """
+    ranking, asked = Ranking(depth), usable(questions, width)
+
+    def by_words() -> DataFrame:
+        index = LexicalIndex.build(documents.select("id", "text"), f"{out_dir}/lexical")
+        return search_pruned(index, questions, ranking, effort=effort.lexical)
+
+    def by_vectors() -> DataFrame:
+        index = VectorIndex.build(materialize(usable(documents, width).select("id", "embedding")), f"{out_dir}/vectors")
+        return index.search(asked, ranking, index.tune(asked, depth, effort.dense))
+
+    best = fuse_by_rank(unite(*together(questions.sparkSession, by_words, by_vectors)), k)
+    sides = ["lexical_rank", "lexical_score", "dense_rank", "dense_score"]
+    return save(best.select("query_id", "rank", "id", "score", *sides), f"{out_dir}/results")
+
+
 def hybrid_text_search(
-    documents: DataFrame, questions: DataFrame, encoder: Encoder = HashingEncoder(), depth: int = 50, k: int = 10
+    documents: DataFrame,
+    questions: DataFrame,
+    encoder: Encoder = HashingEncoder(),
+    depth: int = 50,
+    k: int = 10,
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """Hybrid search from ``text`` alone: both sides are embedded on the way."""
+    """Hybrid search from ``text`` alone: both sides are embedded on the way.
+
+    With ``index_dir`` the documents are embedded and indexed there once, and later calls do not read them.
+    """
     # Cosines need no unit vectors, and rounding those to single precision could split ties.
-    vector = embed("text", encoder, normalize=False)
-    retriever = Retriever.scanning(documents.withColumn("embedding", vector), width_of(encoder))
+    vector, width, spark = embed("text", encoder, normalize=False), width_of(encoder), questions.sparkSession
+    embedded = documents.withColumn("embedding", vector)
+    if index_dir is None:
+        retriever = Retriever.scanning(embedded, width)
+    elif Retriever.is_built(spark, index_dir):
+        retriever = Retriever.open(spark, index_dir, width)
+    else:
+        retriever = Retriever.build(embedded, index_dir, width)
     return fuse_by_rank(unite(*retriever.retrieve(questions.withColumn("embedding", vector), depth)), k)
 
 
+def search_corpus(
+    entries: DataFrame,
+    tools: Tools,
+    questions: DataFrame,
+    out_dir: str,
+    encoder: Encoder = HashingEncoder(),
+    depth: int = 50,
+    k: int = 10,
+) -> DataFrame:
+    """From harvested entries to ``results``: each question's best chunks with title, text and page range.
+
+    The first call builds the corpus in ``out_dir`` and indexes its chunks. Later ones only search.
+    """
+    spark, index_dir = questions.sparkSession, f"{out_dir}/index"
+    if not Retriever.is_built(spark, index_dir):
+        build_corpus(entries, tools, f"{out_dir}/cache", out_dir)
+    chunks = spark.read.parquet(f"{out_dir}/chunks").withColumnRenamed("chunk_id", "id")
+    titles = spark.read.parquet(f"{out_dir}/papers").select("paper_id", "title")
+    best = materialize(hybrid_text_search(spread(chunks, "id"), questions, encoder, depth, k, index_dir))
+    hits = HotKeys.find(best, "id").join(best, chunks).join(titles, "paper_id")
+    shown = "query_id rank id paper_id title text start_page end_page score lexical_rank dense_rank".split()
+    return save(hits.select(*shown).withColumnRenamed("id", "chunk_id"), f"{out_dir}/results")
+
+
 def search_long_texts(
     texts: DataFrame, key: str, questions: DataFrame, k: int = 10, chunker: Chunker = BY_SIZE
 ) -> DataFrame:

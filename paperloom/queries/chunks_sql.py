@@ -1,6 +1,6 @@
 """The results of the queries in ``chunks``, in DuckDB's SQL."""
 
-from paperloom.queries.inputs_sql import ENTRIES, PAGES, USABLE, hashed, is_blank, sentences
+from paperloom.queries.inputs_sql import ENTRIES, PAGES, USABLE, is_blank, semantic_chunks, sentences
 
 ASSEMBLE_TEXTS = f"""
 WITH {PAGES}
@@ -10,25 +10,7 @@ SELECT paper_id, string_agg(text, chr(10) ORDER BY page_no) AS raw_text, count(*
 FROM placed_pages GROUP BY paper_id"""
 
 SEMANTIC_CHUNKS = f"""
-WITH pieces AS ({sentences("(SELECT doc_id AS id, text FROM documents)")}),
-    own AS ({hashed("pieces", "id, number")}),
-    paired AS (
-        SELECT id, number + ahead AS number, component, sum(if(ahead = 0, value, 0)) AS own,
-            sum(if(ahead > 0, value, 0)) AS context
-        FROM own, range(4) distances(ahead) GROUP BY ALL),
-    similarities AS (
-        SELECT id, number, sum(own * context) / nullif(sqrt(sum(own * own) * sum(context * context)), 0) AS cosine
-        FROM paired GROUP BY ALL),
-    proposed AS (
-        SELECT *,
-            max(if(round(coalesce(cosine, 0), 6) < 0.05, start, 0)) OVER (PARTITION BY id ORDER BY number) AS opening
-        FROM pieces LEFT JOIN similarities USING (id, number)),
-    segments AS (
-        SELECT *, max(if(n_chars >= 100, opening, 0)) OVER (PARTITION BY id ORDER BY number) AS segment
-        FROM (SELECT *, sum(length(text)) OVER (PARTITION BY id, opening) AS n_chars FROM proposed))
-SELECT id AS doc_id, (row_number() OVER (PARTITION BY id ORDER BY min(start)) - 1)::INT AS chunk_no,
-    min(start) AS start_char, max(start + length(text))::INT AS end_char, string_agg(text, '' ORDER BY number) AS text
-FROM segments GROUP BY id, segment, (start - segment) // 500"""
+SELECT id AS doc_id, * EXCLUDE id FROM ({semantic_chunks("(SELECT doc_id AS id, text FROM documents)")})"""
 
 CHUNK_WITH_PAGE_RANGES = f"""
 WITH {PAGES},

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperloom.functions.text import decode_utf8, is_blank
+from paperloom.functions.times import utc_instant
 from paperloom.models.extractors import Extractor, form_feed_pages
 from paperloom.operators import documents, reports
 from paperloom.operators.cache_files import DOCUMENTS, TEXTS, match_files, plan_jobs
-from paperloom.operators.metadata import PAPER_COLUMNS, latest_entries
+from paperloom.operators.metadata import PAPER_COLUMNS, latest_entries, with_versions
 from paperloom.plans.cache import PaperCache
 from paperloom.plans.corpus import Tools, build_corpus, save_extracted_corpus, split_good_and_failed
+from paperloom.plans.current_corpus import CurrentCorpus
 from paperloom.queries.inputs import recorded_host
 from paperloom.sources.files import read_cache_folder
 from paperloom.sources.hosts import Host
@@ -46,6 +48,26 @@ def resume_corpus_build(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+def update_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, built_at: str = "2024-07-01"
+) -> DataFrame:
+    """Saves the papers harvested before ``built_at``, applies all entries, and tells what became of each paper."""
+    entries = read_table(spark, data_dir, "paper_entries")
+    corpus = CurrentCorpus(spark, out_dir or new_folder(spark, "corpus"), Tools(recorded_host(spark, data_dir)))
+    corpus.update(entries.where(F.col("harvested_at") < utc_instant(built_at)))
+    before = with_versions(corpus.papers()).selectExpr("base_id", "paper_id AS old_paper_id")
+    corpus.update(entries)
+    after = with_versions(corpus.papers()).selectExpr("base_id", "paper_id", "title", "length(raw_text) AS n_chars")
+    chunked = with_versions(corpus.chunks()).groupBy("base_id")
+    sizes = chunked.agg(F.expr("count(*) AS n_chunks"), F.expr("sum(length(text)) AS chunk_chars"))
+    action = """CASE WHEN old_paper_id IS NULL THEN 'added' WHEN paper_id IS NULL THEN 'removed'
+        WHEN paper_id = old_paper_id THEN 'kept' ELSE 'replaced' END AS action"""
+    compared = before.join(after, "base_id", "full").join(sizes, "base_id", "left")
+    return compared.fillna(0, ["n_chunks", "chunk_chars"]).selectExpr(
+        "base_id", action, "old_paper_id", "paper_id", "title", "bigint(n_chars) AS n_chars", "n_chunks", "chunk_chars"
+    )
+
+
 def plan_fetch_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per paper version: its cache paths, and whether it still needs a download or an extraction."""
     return plan_jobs(read_table(spark, data_dir, "paper_entries"), read_table(spark, data_dir, "cache_files"))

@@ -1,6 +1,6 @@
 """The results of the queries in ``corpus``, in DuckDB's SQL."""
 
-from paperloom.queries.inputs_sql import ENTRIES, PAGES, is_blank
+from paperloom.queries.inputs_sql import DOWNLOADS, ENTRIES, PAGES, is_blank
 
 _STEMS = f"""{ENTRIES},
     stems AS (
@@ -16,11 +16,6 @@ _STEMS = f"""{ENTRIES},
     document_files AS (SELECT * FROM files WHERE regexp_full_match(file_path, 'pdfs/[^/]+[.]pdf')),
     text_files AS (SELECT * FROM files WHERE regexp_full_match(file_path, 'texts/[^/]+[.]txt'))"""
 
-_DOWNLOADS = """
-    downloads AS (
-        SELECT DISTINCT ON (pdf_url) pdf_url, attempt, body FROM fetch_responses
-        WHERE attempt <= 3 AND http_status = 200 AND fault IS NULL AND body IS NOT NULL ORDER BY pdf_url, attempt)"""
-
 _SAVED = f"""{ENTRIES}, {PAGES},
     saved AS (
         SELECT paper_id, title, length(text) AS n_chars, {is_blank("text")} AS is_blank,
@@ -45,20 +40,20 @@ WITH {_STEMS}
 SELECT file_path, status, paper_id, text AS raw_text, length(text) AS n_chars FROM text_files"""
 
 FETCH_WITH_RETRIES = f"""
-WITH {_DOWNLOADS}
+WITH {DOWNLOADS}
 SELECT pdf_url, attempt IS NOT NULL AS ok, coalesce(attempt, 3) AS attempts, octet_length(body) AS n_bytes,
     sha256(body) AS sha256, coalesce([3, 5, 9][attempt], 6) AS wait_seconds
 FROM (SELECT DISTINCT pdf_url FROM paper_entries WHERE pdf_url IS NOT NULL) LEFT JOIN downloads USING (pdf_url)"""
 
 APPEND_DOCUMENT_CACHE = f"""
-WITH {_STEMS}, {_DOWNLOADS}
+WITH {_STEMS}, {DOWNLOADS}
 SELECT paper_id, if(content IS NULL, 'added', 'earlier') AS origin,
     octet_length(coalesce(content, body)) AS n_bytes, sha256(coalesce(content, body)) AS sha256
 FROM latest LEFT JOIN document_files USING (paper_id) LEFT JOIN downloads USING (pdf_url)
 WHERE coalesce(content, body) IS NOT NULL"""
 
 EXTRACT_PAGES = f"""
-WITH {_DOWNLOADS}
+WITH {DOWNLOADS}
 SELECT pdf_url, generate_subscripts(split, 1)::INT AS page_no, len(split)::INT AS n_pages, unnest(split) AS text
 FROM (SELECT pdf_url, string_split(nullif(try(decode(body)), ''), chr(12)) AS split FROM downloads)"""
 

@@ -1,12 +1,14 @@
 """Queries that measure search quality and help to extend the test set."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paperloom.models.scorers import LateInteraction
 from paperloom.operators.dense import usable
 from paperloom.operators.hits import overlap, unjudged_pool
 from paperloom.operators.metrics import relevant_grades, with_ndcg, with_recall
-from paperloom.operators.skew import spread
+from paperloom.operators.skew import HotKeys, spread
 from paperloom.plans import evaluation
 from paperloom.plans.search import Retriever
 from paperloom.queries.inputs import by_id, current_papers, papers_of_passages, passage_texts
@@ -52,6 +54,11 @@ def tune_bm25_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("CAST(k1 AS decimal(3,2)) AS k1", "CAST(b AS decimal(3,2)) AS b", "n_queries", "ndcg")
 
 
+def tune_chunk_size(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (250, 500, 1000, 2000)) -> DataFrame:
+    """Mean nDCG@10 and Recall@50 over papers when the stored papers are cut anew at several chunk sizes."""
+    return evaluation.compare_chunk_sizes(by_id(spark, data_dir, "passages"), *_test_set(spark, data_dir), sizes)
+
+
 def embedding_width_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shortening the embeddings costs each test question."""
     topics, judgments = _test_set(spark, data_dir)
@@ -102,9 +109,7 @@ def compare_retrievers(spark: SparkSession, data_dir: str) -> DataFrame:
 def pool_unjudged_hits(spark: SparkSession, data_dir: str, depth: int = 10) -> DataFrame:
     """The top hits that nobody has judged yet, with the texts that an assessor needs."""
     hits, queries, judgments = _log(spark, data_dir)
-    return (
-        unjudged_pool(hits, judgments, depth)
-        .join(queries.selectExpr("query_id", "text AS question"), "query_id")
-        .join(by_id(spark, data_dir, "passages").selectExpr("id", "text AS passage"), "id")
-        .selectExpr("query_id", "id AS chunk_id", "best_rank", "n_lists", "question", "passage")
-    )
+    pool = unjudged_pool(hits, judgments, depth).join(queries.selectExpr("query_id", "text AS question"), "query_id")
+    passages = by_id(spark, data_dir, "passages").selectExpr("id", "text AS passage")
+    shown = HotKeys.find(hits, "id").join(pool, passages, spread_by=["query_id"])
+    return shown.selectExpr("query_id", "id AS chunk_id", "best_rank", "n_lists", "question", "passage")

@@ -13,6 +13,7 @@ from paperloom.queries.inputs_sql import (
     cosine,
     late_interaction,
     metrics,
+    sentences,
     strip,
     tokens,
     top,
@@ -146,3 +147,22 @@ FROM (SELECT query_id, id AS chunk_id, min(rank) AS best_rank, count(*)::INT AS
     GROUP BY ALL)
 ANTI JOIN (SELECT query_id, chunk_id FROM judgments WHERE grade IS NOT NULL) USING (query_id, chunk_id)
 JOIN search_queries q USING (query_id) JOIN passages p USING (chunk_id)"""
+
+
+def _chunk_size_trial(size: int) -> str:
+    return f"""(
+WITH papers AS (SELECT paper_id AS id, string_agg(text, '' ORDER BY chunk_no) AS text FROM passages GROUP BY ALL),
+    chunks AS (
+        SELECT [id, (start // {size})::TEXT] AS id, string_agg(text, '' ORDER BY number) AS text
+        FROM ({sentences("papers", size)}) GROUP BY ALL),
+    {bm25("chunks", "eval_topics")},
+    best AS (SELECT query_id, {base_id("id[1]")} AS id, max(score) AS score FROM bm25 GROUP BY ALL),
+    runs AS (SELECT *, {size} AS variant FROM ({top("best", 50)})),
+    grades AS (
+        SELECT query_id, {base_id("paper_id")} AS id, max(grade) AS grade
+        FROM judgments JOIN passages USING (chunk_id) WHERE grade > 0 GROUP BY ALL),
+    {metrics("runs", "eval_topics", str([size]))}
+SELECT variant AS chunk_size, (SELECT count(*) FROM chunks) AS n_chunks, n_queries, ndcg, recall FROM mean_metrics)"""
+
+
+TUNE_CHUNK_SIZE = " UNION ALL ".join(map(_chunk_size_trial, (250, 500, 1000, 2000)))

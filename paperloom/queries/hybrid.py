@@ -9,8 +9,9 @@ from paperloom.models.answerers import Answerer, quote_best_sentence
 from paperloom.models.encoders import Encoder, HashingEncoder
 from paperloom.operators.skew import spread
 from paperloom.plans import answering, search
+from paperloom.plans.corpus import Tools
 from paperloom.plans.indexing import AbstractIndexes
-from paperloom.queries.inputs import by_id, current_papers
+from paperloom.queries.inputs import by_id, current_papers, recorded_host
 from paperloom.sources.storage import new_folder
 from paperloom.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def build_search_indexes(
 ) -> DataFrame:
     """Stores both indexes over titles and abstracts, and describes each paper as they hold it."""
     entries = read_table(spark, data_dir, "paper_entries")
-    indexes = AbstractIndexes.build(entries, out_dir or new_folder(spark, "indexes"), encoder)
+    indexes = AbstractIndexes(spark, out_dir or new_folder(spark, "indexes"), encoder).build(entries)
     per_paper = (
         indexes.lexical.weights()
         .withColumn("level", millionths("weight"))
@@ -44,14 +45,42 @@ def build_search_indexes(
     )
 
 
+def update_search_indexes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applies the feed pages to both abstract indexes together, and describes each paper as they then hold it."""
+    indexes = AbstractIndexes(spark, out_dir or new_folder(spark, "indexes"), fill_zero_vectors=False)
+    indexes.build(read_table(spark, data_dir, "paper_entries"))
+    before = indexes.vectors.vectors().selectExpr("id", "cell AS cell_before")
+    changes = indexes.apply_feed(read_table(spark, data_dir, "feed_pages"))
+    sums = indexes.lexical.weights().groupBy("id").agg(F.expr("sum(tf) AS tf"), F.expr("sum(weight) AS weight"))
+    return (
+        indexes.lexical.documents()
+        .join(changes, "id", "left")
+        .join(sums, "id", "left")
+        .join(before, "id", "left")
+        .join(indexes.vectors.vectors().select("id", "embedding", "cell"), "id", "left")
+        .selectExpr(
+            "id AS paper_id",
+            "coalesce(action, 'kept') AS action",
+            "coalesce(tf, 0) AS n_tokens",
+            "coalesce(weight, 0) AS weight_sum",
+            "embedding",
+            "if(action IS NULL, cell_before, NULL) AS cell_before",
+            "cell AS cell_after",
+        )
+    )
+
+
 def search_stored_indexes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10, n_probe: int | None = None
 ) -> DataFrame:
-    """Hybrid search within each test question's filters, from the stored abstract indexes alone."""
-    index_dir = out_dir or new_folder(spark, "indexes")
-    AbstractIndexes.build(read_table(spark, data_dir, "paper_entries"), index_dir)
-    topics = read_table(spark, data_dir, "eval_topics")
-    run = AbstractIndexes(spark, index_dir).search(topics, k, filtered=True, n_probe=n_probe)
+    """Hybrid search within each test question's filters, from the abstract indexes stored in ``out_dir``.
+
+    The harvested entries are read only if there are no indexes yet.
+    """
+    indexes = AbstractIndexes(spark, out_dir or new_folder(spark, "indexes"))
+    if not indexes.exists():
+        indexes.build(read_table(spark, data_dir, "paper_entries"))
+    run = indexes.search(read_table(spark, data_dir, "eval_topics"), k, filtered=True, n_probe=n_probe)
     return run.selectExpr("query_id", "rank", "id AS paper_id", "score", "lexical_rank", "dense_rank")
 
 
@@ -67,6 +96,30 @@ def hybrid_search(
     )
 
 
+def hybrid_search_query_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    depth: int = 50,
+    k: int = 10,
+    effort: search.Effort = search.Effort(),
+) -> DataFrame:
+    """Hybrid search for the whole query log through stored indexes of the passages, allowing a few misses."""
+    passages = spread(by_id(spark, data_dir, "passages"), "id")
+    questions = read_table(spark, data_dir, "search_queries")
+    results = search.search_question_log(passages, questions, out_dir or new_folder(spark, "search"), depth, k, effort)
+    return results.withColumnRenamed("id", "chunk_id")
+
+
+def search_built_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = HashingEncoder()
+) -> DataFrame:
+    """Builds the corpus, indexes its chunks, and gives each test question its best ones with page ranges."""
+    entries, topics = (read_table(spark, data_dir, name) for name in ("paper_entries", "eval_topics"))
+    tools = Tools(recorded_host(spark, data_dir))
+    return search.search_corpus(entries, tools, topics, out_dir or new_folder(spark, "corpus"), encoder)
+
+
 def hybrid_search_reranked(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, reranker: str | None = "late_interaction"
 ) -> DataFrame:

@@ -1,6 +1,34 @@
 """The results of the queries in ``hybrid``, in DuckDB's SQL."""
 
-from paperloom.queries.inputs_sql import ENTRIES, FUSED, SEARCHED_LISTS, bm25, hashed, late_interaction, top
+from paperloom.queries.inputs_sql import (
+    DOWNLOADS,
+    ENTRIES,
+    FUSED,
+    SEARCHED_LISTS,
+    bm25,
+    hashed,
+    late_interaction,
+    semantic_chunks,
+    top,
+)
+
+
+def _fused_from_text(texts: str) -> str:
+    """``fused`` lists of the test questions over ``(id, text)`` rows, with the hashing encoder on both sides."""
+    return f"""{bm25(texts, "eval_topics")},
+    offered AS ({hashed(texts, "id")}),
+    asked AS ({hashed("eval_topics", "query_id")}),
+    dots AS (SELECT query_id, id, sum(asked.value * offered.value) AS dot FROM asked JOIN offered USING (component)
+        GROUP BY ALL),
+    cosines AS (
+        SELECT query_id, id, coalesce(dot, 0) / sqrt(q.squares * p.squares) AS score
+        FROM (SELECT query_id, sum(value * value) AS squares FROM asked GROUP BY ALL) q
+        JOIN (SELECT id, sum(value * value) AS squares FROM offered GROUP BY ALL) p ON true
+        LEFT JOIN dots USING (query_id, id)),
+    lists AS (
+        SELECT query_id, 'lexical' AS retriever, id, rank FROM ({top("bm25", 50)})
+        UNION ALL SELECT query_id, 'dense', id, rank FROM ({top("cosines", 50)})), {FUSED}"""
+
 
 HYBRID_SEARCH = f"""
 WITH {SEARCHED_LISTS}
@@ -16,21 +44,23 @@ WITH {SEARCHED_LISTS},
 SELECT query_id, rank, id AS chunk_id, score, found_by FROM ({top("rescored", 10)})"""
 
 HYBRID_SEARCH_ABSTRACTS = f"""
-WITH {ENTRIES}, {bm25("abstracts", "eval_topics")},
-    offered AS ({hashed("abstracts", "id")}),
-    asked AS ({hashed("eval_topics", "query_id")}),
-    dots AS (SELECT query_id, id, sum(asked.value * offered.value) AS dot FROM asked JOIN offered USING (component)
-        GROUP BY ALL),
-    cosines AS (
-        SELECT query_id, id, coalesce(dot, 0) / sqrt(q.squares * p.squares) AS score
-        FROM (SELECT query_id, sum(value * value) AS squares FROM asked GROUP BY ALL) q
-        JOIN (SELECT id, sum(value * value) AS squares FROM offered GROUP BY ALL) p ON true
-        LEFT JOIN dots USING (query_id, id)),
-    lists AS (
-        SELECT query_id, 'lexical' AS retriever, id, rank FROM ({top("bm25", 50)})
-        UNION ALL SELECT query_id, 'dense', id, rank FROM ({top("cosines", 50)})), {FUSED}
+WITH {ENTRIES}, {_fused_from_text("abstracts")}
 SELECT query_id, rank, id AS paper_id, score FROM ({top("fused", 10)})"""
 
+SEARCH_BUILT_CORPUS = f"""
+WITH {ENTRIES}, {DOWNLOADS},
+    papers AS (
+        SELECT paper_id AS id, title, try(decode(body)) AS paged, replace(paged, chr(12), chr(10)) AS text
+        FROM current_entries JOIN downloads USING (pdf_url)),
+    chunks AS (
+        SELECT printf('%s::chunk_%04d', papers.id, chunk_no) AS id, papers.id AS paper_id, title, pieces.text,
+            len(string_split(left(paged, start_char), chr(12)))::INT AS start_page,
+            len(string_split(left(paged, end_char - 1), chr(12)))::INT AS end_page
+        FROM ({semantic_chunks("papers")}) pieces JOIN papers USING (id)),
+    {_fused_from_text("chunks")}
+SELECT query_id, rank, id AS chunk_id, paper_id, title, text, start_page, end_page, score, lexical_rank, dense_rank
+FROM ({top("fused", 10)}) JOIN chunks USING (id)"""
+
 # What ``answer_questions`` hands to the answerer.
 ANSWER_CONTEXTS = f"""
 WITH {SEARCHED_LISTS},

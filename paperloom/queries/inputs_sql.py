@@ -45,18 +45,42 @@ def hashed(texts: str, key: str) -> str:
     GROUP BY ALL HAVING value != 0"""
 
 
-def sentences(texts: str) -> str:
-    """The sentences of ``(id, text)`` rows, cut at 500 characters, with their number and start."""
+def sentences(texts: str, size: int = 500) -> str:
+    """The sentences of ``(id, text)`` rows, cut at ``size`` characters, with their number and start."""
     return f"""
     SELECT *, (sum(length(text)) OVER (PARTITION BY id ORDER BY number) - length(text))::INT AS start
     FROM (
         SELECT id, unnest(pieces) AS text, generate_subscripts(pieces, 1) AS number
         FROM (
             SELECT id, flatten(list_transform(regexp_extract_all(text, '{SENTENCE}'), lambda whole:
-                list_transform(range(1, length(whole) + 1, 500), lambda i: substr(whole, i, 500)))) AS pieces
+                list_transform(range(1, length(whole) + 1, {size}), lambda i: substr(whole, i, {size})))) AS pieces
             FROM {texts} WHERE NOT {is_blank("text")}))"""
 
 
+def semantic_chunks(texts: str) -> str:
+    """The chunks of ``(id, text)`` rows under the default chunker."""
+    return f"""
+WITH pieces AS ({sentences(texts)}),
+    own AS ({hashed("pieces", "id, number")}),
+    paired AS (
+        SELECT id, number + ahead AS number, component, sum(if(ahead = 0, value, 0)) AS own,
+            sum(if(ahead > 0, value, 0)) AS context
+        FROM own, range(4) distances(ahead) GROUP BY ALL),
+    similarities AS (
+        SELECT id, number, sum(own * context) / nullif(sqrt(sum(own * own) * sum(context * context)), 0) AS cosine
+        FROM paired GROUP BY ALL),
+    proposed AS (
+        SELECT *,
+            max(if(round(coalesce(cosine, 0), 6) < 0.05, start, 0)) OVER (PARTITION BY id ORDER BY number) AS opening
+        FROM pieces LEFT JOIN similarities USING (id, number)),
+    segments AS (
+        SELECT *, max(if(n_chars >= 100, opening, 0)) OVER (PARTITION BY id ORDER BY number) AS segment
+        FROM (SELECT *, sum(length(text)) OVER (PARTITION BY id, opening) AS n_chars FROM proposed))
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY min(start)) - 1)::INT AS chunk_no,
+    min(start) AS start_char, max(start + length(text))::INT AS end_char, string_agg(text, '' ORDER BY number) AS text
+FROM segments GROUP BY id, segment, (start - segment) // 500"""
+
+
 def bm25(documents: str, questions: str, settings: str = "(1.2, 0.75)") -> str:
     """``weights`` of ``(id, text)`` documents, and their ``bm25`` scores for ``(query_id, text)`` questions."""
     return f"""
@@ -113,6 +137,11 @@ PAGES = """
     full_texts AS (
         SELECT paper_id AS id, string_agg(text, chr(10) ORDER BY page_no) AS text FROM last_pages GROUP BY ALL)"""
 
+DOWNLOADS = """
+    downloads AS (
+        SELECT DISTINCT ON (pdf_url) pdf_url, attempt, body FROM fetch_responses
+        WHERE attempt <= 3 AND http_status = 200 AND fault IS NULL AND body IS NOT NULL ORDER BY pdf_url, attempt)"""
+
 PASSAGE_TEXTS = "(SELECT chunk_id AS id, text FROM passages)"
 
 USABLE = """coalesce(len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
