@@ -3,12 +3,13 @@
 1. A few likely documents are scored in full. The k-th best of them is a score that the top k must reach.
 2. A term's postings fall into bands of impact. A question is joined only to the bands in which a document
    could reach that score with the help of the question's commoner terms.
-3. Of the documents met there, those that can still reach it are scored in full.
+3. Within that join, a Bloom filter of each document's terms rules out most that lack such help. Only the
+   others become rows to shuffle, and are scored in full.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperloom.functions.scores import TIE_MARGIN
@@ -24,6 +25,8 @@ from paperloom.sources.storage import materialize, together
 _BANDS_PER_UNIT = 16
 # A term is common if it has more than this many postings for each wanted hit. Others are cheap to read exactly.
 _POSTINGS_PER_HIT = 50
+# The longs in a document's filter of all its terms, and in that of the terms that it repeats.
+_HELD_LONGS, _REPEATED_LONGS = 8, 2
 
 
 def search_pruned(
@@ -54,16 +57,16 @@ class PrunedSearch:
 
     def __init__(self, index: LexicalIndex, asked: DataFrame, k: int, bm25: Bm25 = Bm25()):
         asked_terms = asked.distinct().selectExpr("question", "explode(terms) AS term")
-        stats, spare, self.popular, self.repeated = together(
+        stats, self.sketches, self.popular, self.repeated = together(
             asked.sparkSession,
             index.stats,
-            lambda: materialize(_spare_copies(index.postings(), k)),
+            lambda: materialize(_sketches(index.postings())),
             lambda: HotKeys.find(asked_terms, "term", weight=k),
             lambda: HotKeys.find(asked, "question", weight=k),
         )
-        impact = bm25.saturation(F.col("tf"), F.col("dl") / stats.avgdl)
-        self.k = k
-        self.postings = index.postings().join(spare, "id", "left_anti").select("term", "id", impact.alias("impact"))
+        impact, self.single_impact = (bm25.saturation(tf, F.col("dl") / stats.avgdl) for tf in (F.col("tf"), F.lit(1)))
+        contending = index.postings().join(materialize(_spare_copies(self.sketches, k)), "id", "left_anti")
+        self.k, self.postings = k, contending.select("term", "id", "dl", impact.alias("impact"))
         self.leaders = materialize(top_k(self.postings, ["term"], [F.desc("impact"), "id"], k))
         highest = self.leaders.where("rank = 1").selectExpr("term", "impact AS highest")
         is_common = F.expr(f"df > {_POSTINGS_PER_HIT * k} AS is_common")
@@ -84,34 +87,67 @@ class PrunedSearch:
     def postings_read(self, scored: DataFrame, effort: float) -> DataFrame:
         """Each question with the postings that could be the rarest match of a document in its top k."""
         kth = top_scores(scored, self.k, ["question"]).where(f"rank = {self.k}")
-        rarer_last = "OVER (PARTITION BY question ORDER BY idf, term)"
+        commoner = "OVER (PARTITION BY question ORDER BY idf, term ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         plans = materialize(
             self.terms.join(kth.selectExpr("question", f"score - {TIE_MARGIN} AS to_reach"), "question", "left")
             .fillna(0.0, ["to_reach"])
-            .selectExpr("*", f"sum(idf * highest) {rarer_last} - idf * highest AS from_commoner")
+            .selectExpr("*", f"coalesce(sum(idf * highest) {commoner}, 0) AS from_commoner")
             .selectExpr("*", f"if(is_common, {effort}d, 1d) AS effort")
             .selectExpr("*", "greatest((to_reach - effort * from_commoner) / idf, 0d) AS lowest")
-            .selectExpr("*", "effort * idf * least(lowest, highest) AS if_unread")
-            .selectExpr("*", f"sum(if_unread) {rarer_last} - to_reach AS margin")
+            .selectExpr("*", f"collect_list(struct(xxhash64(term) AS hash, idf, highest)) {commoner} AS others")
             .where("lowest <= highest")
         )
         bands = f"explode(sequence(ceil(lowest * {_BANDS_PER_UNIT}), ceil(highest * {_BANDS_PER_UNIT}))) AS band"
         visits = plans.selectExpr("*", bands).selectExpr(
-            "struct(term, band) AS list", "question", "idf", "if_unread", "margin"
+            "struct(term, band) AS list", "question", "idf", "to_reach", "others"
         )
         listed = self.postings.selectExpr(f"struct(term, ceil(impact * {_BANDS_PER_UNIT}) AS band) AS list", "*")
         sides = listed.selectExpr("list", "true AS is_posting").union(visits.selectExpr("list", "false"))
         work = sides.groupBy("list").agg(F.expr("count_if(is_posting) * (1 + count_if(NOT is_posting)) AS n_pairs"))
-        return HotKeys.find(work, "list", weight="n_pairs").join(listed.drop("term"), visits, spread_by=["id"])
+        sketched = listed.drop("term").join(self.sketches.drop("fingerprint"), "id")
+        return HotKeys.find(work, "list", weight="n_pairs").join(sketched, visits, spread_by=["id"])
 
     def candidates(self, scored: DataFrame, effort: float) -> DataFrame:
-        """The pairs whose postings, with the most that the unread ones could add, reach the k-th best of ``scored``."""
-        bound = F.expr("sum(idf * impact - if_unread) + max(margin) AS excess")
-        return self.postings_read(scored, effort).groupBy("question", "id").agg(bound).where("excess >= 0")
+        """The pairs whose posting, with the most that commoner terms could add, reaches the k-th best of ``scored``."""
 
+        def add(bound: Column, other: Column) -> Column:
+            repeats = _may_hold(F.col("repeated"), _REPEATED_LONGS, other["hash"])
+            impact = F.when(repeats, other["highest"]).otherwise(self.single_impact)
+            holds = _may_hold(F.col("held"), _HELD_LONGS, other["hash"])
+            return F.when(holds, bound + other["idf"] * impact).otherwise(bound)
 
-def _spare_copies(postings: DataFrame, k: int) -> DataFrame:
+        hopeful = F.aggregate("others", F.expr("idf * impact"), add) >= F.col("to_reach")
+        return self.postings_read(scored, effort).where(hopeful).select("question", "id").distinct()
+
+
+def _filter_bits(term_hash: Column) -> Column:
+    """The two bits that stand for a term, both in the long of the filter that its hash picks."""
+    one, two = (F.call_function("shiftleft", F.expr("1L"), F.shiftright(term_hash, by).cast("int")) for by in (40, 50))
+    return one.bitwiseOR(two)
+
+
+def _may_hold(longs: Column, n_longs: int, term_hash: Column) -> Column:
+    return F.bitwise_not(longs[F.pmod(term_hash, n_longs)]).bitwiseAND(_filter_bits(term_hash)) == 0
+
+
+def _sketches(postings: DataFrame) -> DataFrame:
+    """Per document: Bloom filters of its ``held`` and its ``repeated`` terms, and a ``fingerprint`` of their counts."""
+
+    def bloom_filter(n_longs: int, min_tf: int) -> Column:
+        place = F.when(F.col("tf") >= min_tf, F.pmod("hash", n_longs))
+        longs = (F.bit_or(F.when(place == number, F.col("bits")).otherwise(0)) for number in range(n_longs))
+        return F.array(*longs)
+
+    hashed = postings.withColumn("hash", F.xxhash64("term")).withColumn("bits", _filter_bits(F.col("hash")))
+    return hashed.groupBy("id").agg(
+        bloom_filter(_HELD_LONGS, 1).alias("held"),
+        bloom_filter(_REPEATED_LONGS, 2).alias("repeated"),
+        F.expr("bit_xor(xxhash64(hash, tf)) AS fingerprint"),
+    )
+
+
+def _spare_copies(sketches: DataFrame, k: int) -> DataFrame:
     """Documents with the same terms and counts tie for every question, so only the first k can be returned."""
-    prints = postings.groupBy("id").agg(F.expr("bit_xor(xxhash64(term, tf)) AS fingerprint"))
+    prints = sketches.select("id", "fingerprint")
     last = top_k(prints, ["fingerprint"], ["id"], k).where(f"rank = {k}").selectExpr("fingerprint", "id AS last_id")
     return HotKeys.find(prints, "fingerprint").join(prints, last).where("id > last_id").select("id")
