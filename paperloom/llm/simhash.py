@@ -125,10 +125,15 @@ def _links(prints: DataFrame, max_distance: int, list_rows: int, work: Workspace
 def _posting_lists(n_lists: int, max_distance: int) -> Column:
     """The lists that a fingerprint is posted in, such that any two close ones meet in at least one.
 
-    One byte tells only 256 lists apart. Where more are needed to keep them short, the lists of several
-    positions are intersected. Of the first d + k positions, close fingerprints agree in at least k.
+    One byte tells only 256 lists apart. Where that leaves them long, the lists of several positions are
+    intersected: of the first d + k positions, close fingerprints agree in at least k. A greater k gives
+    shorter lists but more of them, and the one with the fewest comparisons is taken.
     """
-    depth = min(max(1, math.ceil(math.log(n_lists, 256))), _BYTES - max_distance)
+
+    def comparisons(depth: int) -> float:
+        return math.comb(max_distance + depth, depth) * max(1, n_lists / 256**depth)
+
+    depth = min(range(1, _BYTES - max_distance + 1), key=comparisons)
     byte = [F.shiftrightunsigned("node", 8 * position).bitwiseAND(255) for position in range(max_distance + depth)]
     keys = [F.pmod(F.xxhash64(*chosen), F.lit(n_lists)) for chosen in combinations(byte, depth)]
     return F.array(*(key + number * n_lists for number, key in enumerate(keys)))
