@@ -19,6 +19,8 @@ from paperloom.settings import cores
 from paperloom.sources.storage import materialize
 
 _EDGES = "node long, link long"
+# Parts are hashed to tasks, which is even only if there are several for each.
+_PARTS_PER_CORE = 4
 
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,7 +40,7 @@ def connected_components(links: DataFrame, work: Workspace, part_edges: int = 50
 
     The component is the least node reachable. Steps repeat until every part agrees on it.
     """
-    n_parts = max(cores(links.sparkSession), math.ceil(links.count() / part_edges))
+    n_parts = max(_PARTS_PER_CORE * cores(links.sparkSession), math.ceil(links.count() / part_edges))
     parts = {f"{end}_part": F.pmod(F.xxhash64(end), F.lit(n_parts)).cast("int") for end in ("node", "link")}
     each_end = F.explode(F.array_distinct(F.array(*parts)))
     edges = links.where("node != link").selectExpr("greatest(node, link) AS node", "least(node, link) AS link")
