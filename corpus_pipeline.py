@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives every row, repeats too, as ``doc_id``, ``source``, ``token_ids`` (null for a null text) and ``n_tokens``."""
+    """Every row, repeats too, as ``doc_id``, ``source``, ``token_ids`` (null for a null text) and ``n_tokens``."""
     encoded = pieces.encode(spread(docs), load_vocabulary(spark), carry=["doc_id", "source"])
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
 
