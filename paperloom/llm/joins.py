@@ -62,5 +62,6 @@ def apply_findings(
     """
     key_name, finding = unused_name(documents, "row_key"), unused_name(documents, "finding")
     found = findings.select(F.struct(*ROW_KEY).alias(key_name), F.col("finding").alias(finding))
-    joined = documents.withColumn(key_name, F.struct(*key)).join(found, key_name, "left")
+    # Findings grow with the corpus and compress so well that their stored size would invite a broadcast.
+    joined = documents.withColumn(key_name, F.struct(*key)).join(found.hint("merge"), key_name, "left")
     return with_fields(joined, change(F.col(finding))).drop(key_name, finding)
