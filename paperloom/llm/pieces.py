@@ -1,29 +1,30 @@
 """SentencePiece encoding through a relational lattice, and decoding.
 
-Texts are cut into words wherever no piece could span the cut. Each distinct word's substrings are exploded
-and joined to the piece table. The edges are grouped by word, and a higher-order aggregate folds them into a
-Viterbi trellis and walks back through it. The ids equal those of the sentencepiece library.
+Texts are cut into words wherever no piece could span the cut, and each distinct word is segmented once, in
+``piece_lattice``. The ids equal those of the sentencepiece library.
 
 Texts are never shuffled. A task replaces the words of each block of texts by slots in the block's own word
 list, and only those lists travel to the lattice and back, so the commonest word costs one row per block.
 """
 
-import base64
-import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from paperloom.functions.matrices import slices
 from paperloom.llm.batches import bounded_slices, offsets
+from paperloom.llm.piece_lattice import Piece, best_paths
 from paperloom.llm.scratch import Buckets, shuffle_width, workspace
 from paperloom.sources.storage import materialize, new_folder, read_file
 
@@ -35,24 +36,36 @@ MAX_MODEL_BYTES = 16 << 20
 MAX_LATTICE_CHARS = 512
 
 _SPACE = "▁"
+_SPARK_HASH_SEED = 42
 _KIND = ModelProto.SentencePiece
-_PATH = "array<struct<stop: int, size: int, score: double, id: int>>"
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """A SentencePiece model of the unigram or BPE kind, with byte fallback and no user-defined pieces.
+class _Decoder:
+    """``surfaces`` has the bytes that each id stands for, and at the end none, for ids that stand for nothing."""
 
-    ``pieces`` has each ordinary piece with its id and score, and ``surfaces`` the bytes that each id decodes to.
-    """
+    surfaces: pa.Array
+    adds_space: bool
+
+    def texts(self, lists: pa.Array) -> pa.Array:
+        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(self.surfaces) - 1)
+        bounds = offsets(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self.surfaces.take(ids), mask=lists.is_null()), b"")
+        if not self.adds_space:
+            return joined
+        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A SentencePiece model of the unigram or BPE kind, with byte fallback and no user-defined pieces."""
 
     model: bytes
     word_model: bytes
-    pieces: list[tuple[str, int, float]]
-    surfaces: list[bytes]
+    pieces: list[Piece]
     is_bpe: bool
     first_byte_id: int
-    adds_space: bool
+    decoder: _Decoder
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
@@ -77,12 +90,16 @@ class Vocabulary:
                 surfaces.append(bytes.fromhex(entry.piece[3:5]))
             else:
                 surfaces.append(trainer.unk_surface.encode() if entry.type == _KIND.UNKNOWN else b"")
-        is_bpe, adds_space = trainer.model_type == TrainerSpec.BPE, normalizer.add_dummy_prefix
+        texts = {piece for piece, _, _ in pieces}
+        if not texts.issuperset("".join(texts)):
+            raise ValueError("Every character of a piece must be a piece itself")
+        is_bpe = trainer.model_type == TrainerSpec.BPE
+        decoder = _Decoder(pa.array([*surfaces, b""]), normalizer.add_dummy_prefix)
         # The same model for words that are normalised already.
         normalizer.add_dummy_prefix = normalizer.remove_extra_whitespaces = False
         normalizer.precompiled_charsmap = b""
         bare = ModelProto(pieces=proto.pieces, trainer_spec=trainer, normalizer_spec=normalizer)
-        return cls(model, bare.SerializeToString(), pieces, surfaces, is_bpe, kinds.index(_KIND.BYTE), adds_space)
+        return cls(model, bare.SerializeToString(), pieces, is_bpe, kinds.index(_KIND.BYTE), decoder)
 
 
 def encode(
@@ -90,28 +107,36 @@ def encode(
     vocabulary: Vocabulary,
     carry: Sequence[Column | str] = ("doc_id",),
     text_column: str = "text",
-    block_bytes: int = 32 << 20,
+    verify: bool = False,
+    block_bytes: int = 48 << 20,
 ) -> DataFrame:
     """One row per document: the ``carry`` columns, at least one, and the ``token_ids`` of its whole text.
 
+    With ``verify`` the ids are decoded again, and ``round_trip`` tells whether that gives the text back.
+
     A null text gives null and an empty one no ids. Characters without a piece become byte pieces, and the
     names of control pieces are ordinary text. Ids play no part, so null ids and repeated rows are encoded
     like others. An empty table gives no rows. ``block_bytes`` sizes tasks and changes no result.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.struct(*carry).alias("row"), F.make_valid_utf8(text_column).alias("text"))
+    row = F.struct(F.struct(*carry).alias("carried"), F.xxhash64(text_column).alias("text_hash"))
+    texts = documents.select(row.alias("row"), F.make_valid_utf8(text_column).alias("text"))
     with workspace(spark) as work:
         by_block = Buckets(shuffle_width(spark), ("block",))
         coded = by_block.write(_code_words(texts, vocabulary, block_bytes), new_folder(spark, "words"))
         listed = coded.selectExpr("block", "first_slot", "posexplode(new_words) AS (step, word)")
         words = listed.select("word").repartition(shuffle_width(spark), "word").distinct()
-        encodings = work.keep(encode_words(words, vocabulary))
+        encodings = work.keep(_encode_words(words, vocabulary))
         slots = listed.selectExpr("block", "first_slot + step AS slot", "word")
         lists = materialize(slots.join(encodings, "word").drop("word"))
 
     blocks = coded.select("block", "row", "slots").groupBy("block").cogroup(lists.groupBy("block"))
-    encoded = blocks.applyInArrow(_expand, f"{coded.select('row').schema.toDDL()}, token_ids array<int>")
-    return encoded.select(F.col("row").withField("token_ids", F.col("token_ids")).alias("row")).select("row.*")
+    schema = f"{coded.select('row').schema.toDDL()}, token_ids array<int>, decoded_hash long"
+    encoded = blocks.applyInArrow(partial(_expand, vocabulary.decoder if verify else None), schema)
+    result = F.col("row.carried").withField("token_ids", F.col("token_ids"))
+    if verify:
+        result = result.withField("round_trip", F.expr("token_ids IS NULL OR decoded_hash = row.text_hash"))
+    return encoded.select(result.alias("result")).select("result.*")
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -120,87 +145,35 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     A null list gives null. Control pieces, null ids and ids outside the vocabulary give nothing, and byte
     pieces that are not UTF-8 give U+FFFD.
     """
-    # As JSON, the whole table reaches Spark in one call. The optimiser folds it into a constant array.
-    table = json.dumps([base64.b64encode(surface).decode() for surface in vocabulary.surfaces])
-    surfaces = F.from_json(F.lit(table), "array<binary>").cast("array<string>")
-    text = F.make_valid_utf8(F.array_join(F.transform(token_ids, lambda id_: F.get(surfaces, id_.try_cast("int"))), ""))
-    return F.regexp_replace(text, r"\A ", "") if vocabulary.adds_space else text
-
-
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(word, ids)`` for distinct normalised words. A character without a piece must be a word of its own."""
-    spark, word_model = words.sparkSession, vocabulary.word_model
-    table = pa.table(list(zip(*vocabulary.pieces)), names=["piece", "id", "score"])
-    pieces = F.broadcast(spark.createDataFrame(table, "piece string, id int, score double"))
-    longest = max(len(piece) for piece, _, _ in vocabulary.pieces)
-    substrings = (
-        words.where(F.length("word").between(2, MAX_LATTICE_CHARS))
-        .selectExpr("word", "explode(sequence(1, length(word))) AS stop")
-        .selectExpr("*", f"explode(sequence(1, least(stop, {longest}))) AS size")
-        .selectExpr("*", "substring(word, stop - size + 1, size) AS piece")
-    )
-    edges = F.sort_array(F.collect_list(F.struct("stop", "size", "score", "id")))
-    lattices = substrings.join(pieces, "piece").groupBy("word").agg(edges.alias("edges"))
-    paths = lattices.select("word", _viterbi("edges", vocabulary.is_bpe).alias("ids"))
+    decoder = vocabulary.decoder
+
+    @F.arrow_udf("binary")
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([decoder.texts(lists[rows]) for rows in slices(len(lists), 256)])
 
+    ids = F.col(token_ids) if isinstance(token_ids, str) else token_ids
+    return F.make_valid_utf8(join_pieces(ids.try_cast("array<int>")).cast("string"))
+
+
+def _encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(word, ids)`` for distinct normalised words. A character without a piece is always a word of its own."""
+    word_model = vocabulary.word_model
+    paths = best_paths(words.where(F.length("word") <= MAX_LATTICE_CHARS), vocabulary.pieces, vocabulary.is_bpe)
+
+    characters = "".join(piece for piece, _, _ in vocabulary.pieces if len(piece) == 1)
     as_bytes = F.transform(
         F.regexp_extract_all(F.hex("word"), F.lit(".."), 0),
         lambda digits: F.conv(digits, 16, 10).cast("int") + vocabulary.first_byte_id,
     )
-    characters = words.where(F.length("word") == 1).join(pieces, F.col("word") == F.col("piece"), "left")
-    single = characters.select("word", F.when(F.isnull("id"), as_bytes).otherwise(F.array("id")))
+    unknown = words.where((F.length("word") == 1) & ~F.lit(characters).contains(F.col("word")))
 
     @F.arrow_udf("array<int>")
     def encode_whole(long_words: pa.Array) -> pa.Array:
         processor = SentencePieceProcessor(model_proto=word_model)
         return pa.array(processor.encode(long_words.to_pylist(), num_threads=1), pa.list_(pa.int32()))
 
-    overlong = words.where(F.length("word") > MAX_LATTICE_CHARS).select("word", encode_whole("word"))
-    return paths.union(single).union(overlong)
-
-
-def _viterbi(edges: str, is_bpe: bool) -> Column:
-    """The ids on the best path through edges that are sorted by where they stop, then by size.
-
-    The trellis has a column for each character so far, the last first. A column lists the edges that have
-    in turn been the best way to end there, the survivor first.
-    """
-
-    def step(trellis: Column, edge: Column) -> Column:
-        opener, challenger, wins = _bpe_rule(trellis, edge) if is_bpe else _unigram_rule(trellis, edge)
-        column = F.concat(F.array(challenger), trellis[0])
-        return (
-            F.when(edge["size"] == 1, F.concat(F.array(F.array(opener)), trellis))
-            .when(wins, F.concat(F.array(column), F.slice(trellis, 2, MAX_LATTICE_CHARS)))
-            .otherwise(trellis)
-        )
-
-    def step_back(path: Column, column: Column) -> Column:
-        joins = F.when(F.size(path) == 0, True).otherwise(path[0]["stop"] - path[0]["size"] == column[0]["stop"])
-        return F.when(joins, F.concat(F.array(column[0]), path)).otherwise(path)
-
-    trellis = F.aggregate(edges, F.array().cast(f"array<{_PATH}>"), step)
-    return F.aggregate(trellis, F.array().cast(_PATH), step_back)["id"]
-
-
-def _unigram_rule(trellis: Column, edge: Column) -> tuple[Column, Column, Column]:
-    """Scores are log probabilities. An edge in the trellis carries its path's sum, and the highest wins."""
-
-    def after(column_no: Column | int) -> Column:
-        return edge.withField("score", F.coalesce(F.get(trellis, column_no)[0]["score"], F.lit(0.0)) + edge["score"])
-
-    challenger = after(edge["size"])
-    return after(0), challenger, challenger["score"] >= trellis[0][0]["score"]
-
-
-def _bpe_rule(trellis: Column, edge: Column) -> tuple[Column, Column, Column]:
-    """Scores give the order of merges, so their sums mean nothing. The best path is the one that merging leaves.
-
-    An edge wins if, when its turn comes, it is exactly the survivor plus the piece that then stands before it.
-    """
-    survivor = trellis[0][0]
-    formed = F.filter(trellis[survivor["size"]], lambda other: (other["score"] >= edge["score"]) | (other["size"] == 1))
-    return edge, edge, formed[0]["size"] + survivor["size"] == edge["size"]
+    overlong = words.where(F.length("word") > MAX_LATTICE_CHARS)
+    return paths.union(unknown.select("word", as_bytes)).union(overlong.select("word", encode_whole("word")))
 
 
 class _WordCutter:
@@ -276,12 +249,15 @@ def _code_block(parts: list[pa.RecordBatch], block_id: int) -> Iterator[pa.Recor
         )
 
 
-def _expand(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _expand(decoder: _Decoder | None, texts: pa.Table, words: pa.Table) -> pa.Table:
     """Replaces each slot of a block's texts by its word's ids."""
-    ids_by_slot, parts = words.sort_by("slot")["ids"].combine_chunks(), []
+    ids_by_slot, parts, hashes = words.sort_by("slot")["ids"].combine_chunks(), [], []
     for packed in (chunk[rows] for chunk in texts["slots"].chunks for rows in bounded_slices(chunk)):
         own = packed.fill_null(b"")
         ids = ids_by_slot.take(np.frombuffer(b"".join(own.to_pylist()), "<i4"))
         bounds = offsets(ids.value_lengths().to_numpy())[offsets(pc.binary_length(own).to_numpy() // 4)]
         parts.append(pa.ListArray.from_arrays(bounds, ids.flatten(), mask=packed.is_null()))
-    return pa.table({"row": texts["row"], "token_ids": pa.chunked_array(parts, pa.list_(pa.int32()))})
+        decoded = decoder.texts(parts[-1]).to_pylist() if decoder else [None] * len(packed)
+        hashes += [xxhash.xxh64_intdigest(text or b"", _SPARK_HASH_SEED) for text in decoded]
+    token_ids, decoded_hash = pa.chunked_array(parts, pa.list_(pa.int32())), np.array(hashes, np.uint64).view(np.int64)
+    return pa.table({"row": texts["row"], "token_ids": token_ids, "decoded_hash": decoded_hash})

@@ -103,15 +103,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    vocabulary = load_vocabulary(spark, model_path)
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    encoded = pieces.encode(documents, vocabulary, carry=["doc_id", F.xxhash64("text").alias("text_hash")])
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        (F.xxhash64(pieces.decode("token_ids", vocabulary)) == F.col("text_hash")).alias("round_trip"),
-    )
+    encoded = pieces.encode(documents, load_vocabulary(spark, model_path), verify=True)
+    return encoded.selectExpr("*", "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

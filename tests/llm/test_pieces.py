@@ -71,6 +71,11 @@ def test_null_and_repeated_rows(spark, vocabulary):
     assert sorted(found, key=str) == sorted([(1, None), (None, [264]), (2, [272]), (2, [272]), (2, [])], key=str)
 
 
+def test_verifying_finds_the_one_character_that_does_not_come_back(spark, vocabulary):
+    encoded = encode(documents(spark, enumerate(["a▁b", " a b", "", None])), vocabulary, verify=True)
+    assert [row["doc_id"] for row in rows_of(encoded) if not row["round_trip"]] == [0]
+
+
 def test_decoding_ids_that_no_text_gives(spark, vocabulary):
     lists = table(spark, [([1, 272, 2],), ([272, None, -4, 10**6],), ([3 + 0xFF],), (None,), ([],)], "ids array<long>")
     decoded = rows_of(lists.select(decode("ids", vocabulary).alias("text")))
