@@ -12,9 +12,9 @@ class Boosting:
     """Each tree sees random shares of the rows and of the features."""
 
     trees: int = 80
-    depth: int = 5
-    learning_rate: float = 0.25
-    row_share: float = 0.3
+    depth: int = 6
+    learning_rate: float = 0.2
+    row_share: float = 0.2
     feature_share: float = 0.5
     penalty: float = 2.0
     seed: int = 0
@@ -42,7 +42,7 @@ class BoostedTrees:
             columns = rng.permutation(len(bins))[: max(1, round(settings.feature_share * len(bins)))]
             predicted = 0.5 + 0.5 * np.tanh(logits[rows] / 2)
             slopes, curvatures = labels[rows] - predicted, predicted * (1 - predicted)
-            column_no, bin_no, values = _grow(bins[columns][:, rows], slopes, curvatures, settings)
+            column_no, bin_no, values = _grow(bins[columns].take(rows, axis=1), slopes, curvatures, settings)
             model.features[tree], model.leaves[tree] = columns[column_no], settings.learning_rate * values
             model.thresholds[tree] = borders[columns[column_no], bin_no]
             logits += model._output(tree, matrix)

@@ -1,4 +1,4 @@
-"""Web pages as trees of block elements and runs of text, and the features of their nodes."""
+"""Web pages as trees of block elements and runs of text."""
 
 import re
 from collections import Counter
@@ -25,13 +25,13 @@ CUES = {
     "share": "share sharing social follow",
 }
 _CUE_BITS = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words.split()}
-_CONTENT = _CUE_BITS["content"]
+CONTENT_CUE = _CUE_BITS["content"]
 
 # Each of these groups of tags is a kind of node. Runs of text and all other elements are two more.
 _KINDS = ["p", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tbody tr", "td th", "blockquote pre figure"]
 _KINDS += ["article", "main", "section", "header", "nav aside footer dialog", "form"]
-_KIND_OF = {tag: kind for kind, tags in enumerate(_KINDS) for tag in tags.split()}
-_TEXT, _OTHER = len(_KINDS), len(_KINDS) + 1
+KIND_OF = {tag: kind for kind, tags in enumerate(_KINDS) for tag in tags.split()}
+TEXT_KIND, _OTHER_KIND = len(_KINDS), len(_KINDS) + 1
 
 _INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp small
@@ -89,60 +89,6 @@ class Forest(NamedTuple):
         return found
 
 
-def node_features(forest: Forest) -> np.ndarray:
-    """One row per node: its tag and cues, its subtree, its ancestors, its siblings and its place in the page."""
-    parent, depth, kind, cues = forest.parent, forest.depth, forest.kind, forest.cues
-    number, root = np.arange(len(parent)), forest.nearest(depth == 0)
-    own_chars = np.fromiter(map(len, forest.texts), np.int64)
-    own_stops = np.fromiter((text.count(".") + text.count(",") for text in forest.texts), np.int64)
-    chars, runs, headlines = map(forest.subtree_sums, (own_chars, kind == _TEXT, kind == _KIND_OF["h1"]))
-
-    def per(amount: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return amount / np.maximum(total, 1)
-
-    def before(values: np.ndarray) -> np.ndarray:
-        running = np.cumsum(values) - values
-        return running - running[root]
-
-    def steps_up(flagged: np.ndarray) -> np.ndarray:
-        ancestor = forest.nearest(flagged)
-        return np.where(flagged[ancestor], depth - depth[ancestor], 99)
-
-    link_share, page_share = per(forest.subtree_sums(forest.link_chars), chars), per(chars, chars[root])
-    controls, is_article = forest.subtree_sums(forest.controls), kind == _KIND_OF["article"]
-    articles = forest.subtree_sums(is_article | (kind == _KIND_OF["main"]))
-    paragraphs = np.bincount(parent, chars * ((kind == _KIND_OF["p"]) | (kind == _TEXT)), len(parent))
-    subtree = [chars, runs, per(chars, forest.end - number), per(chars, runs), link_share, page_share, controls]
-    subtree += [per(forest.subtree_sums(own_stops), chars), headlines, articles, per(paragraphs, chars)]
-
-    # A run of text that fills its element is judged by that element's surroundings.
-    element = np.where((kind == _TEXT) & (runs[parent] == 1), parent, number)
-    above, is_furniture = parent[element], cues & ~_CONTENT != 0
-    furniture, headed = forest.nearest(is_furniture), forest.nearest(headlines > 0)
-    hints = [steps_up(cues >> bit & 1 == 1) for bit in range(len(CUES))]
-    to_furniture, to_article = steps_up(is_furniture), steps_up(is_article)
-    hints += [to_furniture, to_article, to_furniture - hints[0], to_furniture - to_article, steps_up(headlines > 0)]
-    hints += [steps_up(kind == _KIND_OF[tag]) for tag in ("main", "nav", "li", "td", "blockquote")]
-    ancestors = [depth, per(paragraphs, chars)[above], per(paragraphs, chars[root])[above], articles[root]]
-    for holder in (above, parent[above], furniture):
-        ancestors += [page_share[holder], link_share[holder], headlines[holder], controls[holder], articles[holder]]
-    ancestors += [page_share[headed], depth[headed], headlines[root], headlines[forest.nearest(is_article)]]
-
-    order = np.argsort(parent, kind="stable")
-    follows = (parent[order[1:]] == parent[order[:-1]]) & (depth[order[:-1]] > 0)
-    _, family, family_sizes = np.unique(parent << 32 | forest.style, return_inverse=True, return_counts=True)
-    siblings = [np.bincount(parent, minlength=len(parent))[parent], family_sizes[family], per(chars, chars[parent])]
-    for node, neighbour in ((order[1:], order[:-1]), (order[:-1], order[1:])):
-        for measure in (chars, link_share, kind == _KIND_OF["p"]):
-            siblings.append(np.full(len(parent), -1.0))
-            siblings[-1][node[follows]] = measure[neighbour[follows]]
-    siblings = [measure[element] for measure in siblings] + [family_sizes[family][above]]
-
-    place = [per(before(own_chars), chars[root]), before(kind == _KIND_OF["h1"]), before(kind == _KIND_OF["p"])]
-    tags = [kind == _TEXT, *(kind[element] == own for own in range(len(_KINDS)))]
-    return np.array([*tags, *hints, *subtree, *ancestors, *siblings, *place], np.float32).T.copy()
-
-
 @dataclass(slots=True)
 class _Node:
     parent: int
@@ -178,7 +124,7 @@ class _TreeBuilder(HTMLParser):
         self.reset()
         self.stack, self.open_tags = [_Open("", len(self.nodes), True, False)], Counter()
         self.pending, self.link_chars, self.in_link = [], 0, False
-        self.nodes.append(_Node(len(self.nodes), 0, 0, _OTHER, False))
+        self.nodes.append(_Node(len(self.nodes), 0, 0, _OTHER_KIND, False))
         self.feed(html)
         self.close()
         while self.stack:
@@ -206,14 +152,14 @@ class _TreeBuilder(HTMLParser):
         outer = self.stack[-1]
         self.in_link |= tag == "a"
         # An inline element that is named like an advert or a menu is judged on its own, except in code.
-        is_inline = tag in _INLINE and (cues <= _CONTENT or self.open_tags["pre"] or self.open_tags["code"])
+        is_inline = tag in _INLINE and (cues <= CONTENT_CUE or self.open_tags["pre"] or self.open_tags["code"])
         if is_inline or hidden or outer.unseen:
             self.stack.append(_Open(tag, outer.block, False, hidden or outer.unseen))
         else:
             self._end_run()
             above = self.nodes[outer.block]
             self.stack.append(_Open(tag, len(self.nodes), True, False))
-            kind = _KIND_OF.get(tag, _OTHER)
+            kind = KIND_OF.get(tag, _OTHER_KIND)
             self.nodes.append(_Node(outer.block, 0, above.depth + 1, kind, marked or above.marked, "", 0, cues, style))
         self.open_tags[tag] += 1
 
@@ -265,5 +211,6 @@ class _TreeBuilder(HTMLParser):
             if text := " ".join("".join(self.pending).split()):
                 block = self.stack[-1].block
                 above, linked = self.nodes[block], min(self.link_chars, len(text))
-                self.nodes.append(_Node(block, len(self.nodes) + 1, above.depth + 1, _TEXT, above.marked, text, linked))
+                run = _Node(block, len(self.nodes) + 1, above.depth + 1, TEXT_KIND, above.marked, text, linked)
+                self.nodes.append(run)
             self.pending, self.link_chars = [], 0

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from paperloom.llm.batches import bounded_slices
 from paperloom.llm.boosting import BoostedTrees, Boosting
 from paperloom.llm.columns import utf8
-from paperloom.llm.dom import Forest, node_features
+from paperloom.llm.dom import Forest
+from paperloom.llm.dom_features import node_features
 from paperloom.llm.page_layouts import compose_page
 
 
@@ -80,7 +81,7 @@ def train_extractor(
     return Extractor(BoostedTrees.fit(rows[:, 1:].copy(), rows[:, 0], settings))
 
 
-def composed_pages(spark: SparkSession, count: int = 1500, first_seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 2200, first_seed: int = 0) -> DataFrame:
     """Labelled ``html`` in many made-up layouts. Add labelled pages of your own to adapt to your sites."""
 
     @F.arrow_udf("string")

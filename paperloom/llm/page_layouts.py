@@ -22,9 +22,9 @@ def compose_page(seed: int) -> str:
 class _Composer:
     def __init__(self, seed: int):
         self.rng = random.Random(seed)
-        self.semantic, self.telling = self.chance(0.55), self.chance(0.7)
+        self.semantic, self.telling = self.chance(0.5), self.chance(0.6)
         self.stops = self.rng.choice([0, 0.05, 0.15, 0.15, 0.3])
-        self.wordy = self.rng.choice([4, 15, 60, 60, 120, 400] if self.semantic or self.telling else [60, 120, 400])
+        self.wordy = self.rng.choice([4, 15, 60, 60, 120, 400] if self.semantic or self.telling else [30, 60, 120, 400])
 
     def page(self) -> str:
         if self.chance(0.04):
@@ -34,19 +34,21 @@ class _Composer:
         if self.chance(0.5):
             column = f"<main>{column}</main>" if self.semantic else self.box("content", column)
         columns = self.shuffled(column, self.some(0.5, self.sidebar), self.some(0.35, self.advert))
-        if not self.semantic and self.chance(0.15):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns if column)}</tr></table>"
-        else:
-            middle = self.wrapped("".join(columns))
-        top = self.some(0.2, self.notice) + self.some(0.6, self.masthead, self.menu)
+        top = "".join(self.shuffled(self.some(0.4, self.notice), self.some(0.6, self.masthead, self.menu)))
         bottom = self.some(0.2, self.form, self.teasers) + self.some(0.85, self.footer) + self.some(0.15, self.notice)
-        return f"<html><head><title>{self.words(8)}</title></head><body>{self.wrapped(top + middle + bottom)}</body>"
+        if not self.semantic and self.chance(0.2):
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(filter(None, columns))}<tr><td>{bottom}</table>"
+        else:
+            body = top + self.wrapped("".join(columns)) + bottom
+        return f"<html><head><title>{self.words(8)}</title></head><body>{self.wrapped(body)}</body>"
 
     def article(self) -> str:
         tag = self.rng.choice(["h1", "h1", "h1", "h2"])
         headline = f"<{tag} data-main>{self.words(14)}</{tag}>" if self.chance(0.85) else ""
         if headline and self.chance(0.2):
             headline = f"<header>{headline}</header>" if self.semantic else self.box("header", headline)
+        if not self.semantic and self.chance(0.08):
+            return f"<div data-main>{headline}{'<br>'.join(self.prose() for _ in range(self.size(12)))}</div>"
         sections = [self.body_text() for _ in range(self.rng.choice([1, 1, 1, 2, 3]))]
         if self.chance(0.4):
             plain = self.chance(0.3)
@@ -58,7 +60,7 @@ class _Composer:
         kinds = [self.paragraph, self.subheading, self.listing, self.quotation, self.table, self.interruption]
         weights = [12, *[self.chance(0.5) for _ in kinds[1:]]]
         blocks = [self.paragraph, *self.rng.choices(kinds, weights, k=self.size(24) - 1)]
-        if self.chance(0.06):
+        if self.chance(0.06 if self.semantic else 0.15):
             return f"<div data-main>{'<br><br>'.join(self.prose() for _ in blocks)}</div>"
         text = "".join(block() for block in blocks)
         return re.sub(r"<(/?)p\b", r"<\1div", text) if self.chance(0.1) else text
@@ -82,7 +84,8 @@ class _Composer:
         return f"<table data-main>{''.join(rows)}</table>"
 
     def interruption(self) -> str:
-        return self.rng.choice([self.advert, self.advert, self.teasers, self.form, self.sharing, self.notice])()
+        told = [self.notice, self.sidebar] if self.telling else []
+        return self.rng.choice([self.advert, self.advert, self.teasers, self.form, self.sharing, *told])()
 
     def menu(self) -> str:
         return self.box("menu", self.links(3))
@@ -93,7 +96,7 @@ class _Composer:
         return self.box("header", name + self.some(0.4, self.remark, self.menu) + self.some(0.2, self.form))
 
     def footer(self) -> str:
-        return self.box("footer", self.some(0.5, self.menu) + self.remark())
+        return self.box("footer", self.some(0.5, self.menu) + self.remark("&copy; " * self.chance(0.5)))
 
     def sidebar(self) -> str:
         return self.box("sidebar", self.some(0.5, self.remark, self.menu, self.advert, self.form) or self.teasers())
@@ -108,7 +111,7 @@ class _Composer:
         return self.box("advert", self.remark() if self.chance(0.6 if self.telling else 0.1) else linked)
 
     def notice(self) -> str:
-        action = self.rng.choice(["<button>ok</button>", f"<a>{self.words(3)}</a>", "" if self.telling else "<input>"])
+        action = self.rng.choice(["<button>ok</button>", f" <a>{self.words(2)}</a>", ""])
         return self.box("notice", self.remark() + action)
 
     def form(self) -> str:
@@ -121,20 +124,18 @@ class _Composer:
     def comments(self) -> str:
         tag = self.rng.choice(["div", "li", "article" if self.semantic else "div"])
         author = self.rng.choice(["<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", *[""] * self.telling])
-        name, reply = self.name("comments" if self.chance(0.7) else None), self.rng.choice(["", "<a>reply</a>"])
-        entries = [
-            f"<{tag}{name}>{author.format(self.words(3))}<p>{self.words(150)}</p>{reply}</{tag}>"
-            for _ in range(self.size(10))
-        ]
+        name, reply = self.name("comments" if self.chance(0.7) else None), self.rng.choice(["", "", "<a>reply</a>"])
+        said = [f"<p>{self.words(30)} {self.words(self.rng.choice([20, 150]))}</p>" for _ in range(self.size(10))]
+        entries = [f"<{tag}{name}>{author.format(self.words(3))}{text}{reply}</{tag}>" for text in said]
         if self.telling and self.chance(0.2):
-            entries = [f"<p>{self.words(150)}</p>" for _ in entries]
+            entries = said
         return self.box("comments", self.some(0.6, self.caption) + "".join(entries) + self.some(0.3, self.form))
 
     def caption(self) -> str:
         return f"<h3>{self.words(3)}</h3>"
 
-    def remark(self) -> str:
-        return self.rng.choice(["{}", "<p>{}</p>"]).format(self.words(self.rng.choice([15, 40, 200])))
+    def remark(self, start: str = "") -> str:
+        return self.rng.choice(["{}", "<p>{}</p>"]).format(start + self.words(self.rng.choice([15, 40, 200])))
 
     def links(self, most_words: int) -> str:
         links = [f"<a>{self.words(most_words)}</a>" for _ in range(1 + self.size(7))]
