@@ -53,6 +53,7 @@ def save_json_lines(rows: DataFrame, path: str) -> DataFrame:
 def _listed_files(scan: DataFrame) -> DataFrame:
     """The URIs that Spark already holds for a scan, dealt out to tasks without passing through Python."""
     spark = scan.sparkSession
-    uris = spark._jsc.parallelize(spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles()))
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.parallelize(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris.rdd(), strings).toDF(), spark)

@@ -49,7 +49,10 @@ class TextAssembly(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         with self.store.commit(version) as commit:
             arrived = commit.write("pages", batch)
-            earlier = self.store.read("pages", only=arrived.select("paper_id").distinct(), default=arrived.schema)
+            # Stored pages are read only for papers that have come before, which a table of bare ids tells.
+            papers = commit.write("arrivals", arrived.select("paper_id").distinct())
+            returning = papers.join(self.store.read("arrivals", default=papers.schema), "paper_id", "left_semi")
+            earlier = self.store.read("pages", only=returning, default=arrived.schema)
             texts = assemble_complete(latest_pages(arrived.unionByName(earlier)))
             commit.write("texts", texts.selectExpr("*", f"{version}L AS assembled_in"))
 
