@@ -16,7 +16,8 @@ MAX_MODEL_NUMBERS = 1 << 25
 
 _TASKS_PER_CORE = 4
 _SEGMENT_WIDTH = 32
-_SMALL_TOTAL = 1 << 15
+# The tasks' arrays are collected as they are if together they have at most this many numbers.
+_COLLECTED_NUMBERS = 1 << 21
 
 
 def sum_over_batches(
@@ -24,13 +25,12 @@ def sum_over_batches(
 ) -> np.ndarray:
     """Lets every task add its batches into an array of zeros, and returns the sum of those arrays.
 
-    The tasks' arrays are cut into segments and added in a shuffle, so only the total is collected.
+    Unless they are few and small, they are cut into segments and added in a shuffle before they are collected.
     """
     size = math.prod(shape)
     if size > MAX_MODEL_NUMBERS:
         raise ValueError(f"A model of shape {shape} has more than {MAX_MODEL_NUMBERS} numbers")
-    width = 1 if size <= _SMALL_TOTAL else _SEGMENT_WIDTH
-    segmented = (math.ceil(size / width), width)
+    segmented = (math.ceil(size / _SEGMENT_WIDTH), _SEGMENT_WIDTH)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = np.zeros(segmented)
@@ -39,14 +39,12 @@ def sum_over_batches(
         used = np.flatnonzero(segments.any(axis=1))
         yield pa.record_batch({"segment": used, "part": to_lists(segments[used])})
 
-    sums = (
-        rows.coalesce(_TASKS_PER_CORE * cores(rows.sparkSession))
-        .mapInArrow(sum_partition, "segment bigint, part array<double>")
-        .groupBy("segment")
-        .agg(vector_sum("part", width).alias("total"))
-        .toArrow()
-    )
+    n_tasks = _TASKS_PER_CORE * cores(rows.sparkSession)
+    parts = rows.coalesce(n_tasks).mapInArrow(sum_partition, "segment bigint, part array<double>")
+    if n_tasks * size > _COLLECTED_NUMBERS:
+        parts = parts.groupBy("segment").agg(vector_sum("part", _SEGMENT_WIDTH).alias("part"))
+    sums = parts.toArrow()
     total = np.zeros(segmented)
     if sums.num_rows:
-        total[sums["segment"].to_numpy()] = to_matrix(sums["total"])
+        np.add.at(total, sums["segment"].to_numpy(), to_matrix(sums["part"]))
     return total.ravel()[:size].reshape(shape)

@@ -29,7 +29,7 @@ RERANKERS: dict[str, PairScorer] = {"late_interaction": LateInteraction(), "pair
 class Effort:
     """How hard an approximate search tries: see ``search_pruned`` and ``Calibration``."""
 
-    lexical: float = 0.7
+    lexical: float = 0.6
     dense: Calibration = Calibration(recall=0.98)
 
 
