@@ -81,7 +81,7 @@ def _judgement(rules: QualityRules, text_column: str) -> Column:
         plain = (text.as_py() for text in texts)
         return pa.array([_count(text) + _compress(text, compressor, rules) for text in plain], _MEASURES)
 
-    def verdict(measures: Column) -> Column:
+    def decide(measures: Column) -> Column:
         short = measures["n_words"] < rules.min_words
         echoing = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * measures["n_words"]
         odd_share = measures["repetitive_share"] + measures["incompressible_share"]
@@ -96,7 +96,7 @@ def _judgement(rules: QualityRules, text_column: str) -> Column:
         fields |= {"base_failed": short | echoing, "kept": reason.isNull(), "reason": reason}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    return let(measure(utf8(text_column)), verdict)
+    return let(measure(utf8(text_column)), decide)
 
 
 def _count(text: bytes) -> tuple[int, ...]:
