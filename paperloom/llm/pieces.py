@@ -26,6 +26,7 @@ from paperloom.functions.matrices import slices
 from paperloom.llm.batches import bounded_slices, offsets
 from paperloom.llm.piece_lattice import Piece, best_paths
 from paperloom.llm.scratch import Buckets, shuffle_width, workspace
+from paperloom.settings import cores
 from paperloom.sources.storage import materialize, new_folder, read_file
 
 # A model file, and so all that is broadcast here, has at most this size.
@@ -35,6 +36,9 @@ MAX_MODEL_BYTES = 16 << 20
 # encoded whole by the sentencepiece library instead.
 MAX_LATTICE_CHARS = 512
 
+# A word's edges take hundreds of times its bytes, and a task sorts all those of its words.
+_LATTICE_WORDS_PER_TASK = 8000
+
 _SPACE = "▁"
 _SPARK_HASH_SEED = 42
 _KIND = ModelProto.SentencePiece
@@ -125,8 +129,7 @@ def encode(
         by_block = Buckets(shuffle_width(spark), ("block",))
         coded = by_block.write(_code_words(texts, vocabulary, block_bytes), new_folder(spark, "words"))
         listed = coded.selectExpr("block", "first_slot", "posexplode(new_words) AS (step, word)")
-        words = listed.select("word").repartition(shuffle_width(spark), "word").distinct()
-        encodings = work.keep(_encode_words(words, vocabulary))
+        encodings = work.keep(_encode_words(work.keep(listed.select("word").distinct()), vocabulary))
         slots = listed.selectExpr("block", "first_slot + step AS slot", "word")
         lists = materialize(slots.join(encodings, "word").drop("word"))
 
@@ -156,9 +159,11 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(word, ids)`` for distinct normalised words. A character without a piece is always a word of its own."""
+    """``(word, ids)`` for a stored table of distinct words. A character without a piece is a word of its own."""
     word_model = vocabulary.word_model
-    paths = best_paths(words.where(F.length("word") <= MAX_LATTICE_CHARS), vocabulary.pieces, vocabulary.is_bpe)
+    ordinary = words.where(F.length("word") <= MAX_LATTICE_CHARS)
+    n_tasks = max(cores(words.sparkSession), words.count() // _LATTICE_WORDS_PER_TASK)
+    paths = best_paths(ordinary.repartition(n_tasks, "word"), vocabulary.pieces, vocabulary.is_bpe)
 
     characters = "".join(piece for piece, _, _ in vocabulary.pieces if len(piece) == 1)
     as_bytes = F.transform(
@@ -176,6 +181,11 @@ def _encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return paths.union(unknown.select("word", as_bytes)).union(overlong.select("word", encode_whole("word")))
 
 
+def _return_memory() -> None:
+    """Arrow's allocator keeps what was freed. While a whole block is held, that would double a worker's size."""
+    pa.default_memory_pool().release_unused()
+
+
 class _WordCutter:
     """Normalises texts and cuts them between any two characters that stand side by side in no piece."""
 
@@ -207,6 +217,7 @@ class _WordCutter:
                 bounds = np.searchsorted(cuts, text_starts)
                 lists = pa.ListArray.from_arrays(bounds, words.dictionary_encode(), mask=texts.is_null())
                 yield pa.record_batch({"row": batch["row"][rows], "words": lists})
+                _return_memory()
 
 
 def _code_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> DataFrame:
@@ -228,15 +239,22 @@ def _code_words(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int) -> D
     return texts.mapInArrow(code, schema)
 
 
+def _slot_bytes(n_words: int) -> int:
+    """A text's slots are packed as all their lowest bytes, then all the next ones, as far as the block needs."""
+    return n_words.bit_length() // 8 + 1
+
+
 def _code_block(parts: list[pa.RecordBatch], block_id: int) -> Iterator[pa.RecordBatch]:
     dictionaries = [part["words"].values.dictionary for part in parts]
     merged, n_known = pa.concat_arrays(dictionaries).dictionary_encode(), 0
     for part, first in zip(parts, offsets(np.array([len(own) for own in dictionaries]))):
+        _return_memory()
         words = part["words"]
         slots, bounds = merged.indices[first:].take(words.values.indices).to_numpy(), words.offsets.to_numpy()
         # Slots are numbered in order of first appearance.
         known = np.maximum.accumulate(np.concatenate([[n_known], slots + 1], dtype=np.int32))[bounds]
-        packed = [slots[start:stop].astype("<i4").tobytes() for start, stop in pairwise(bounds)]
+        planes = slots.astype("<i4").view(np.uint8).reshape(-1, 4).T[: _slot_bytes(len(merged.dictionary))]
+        packed = [planes[:, start:stop].tobytes() for start, stop in pairwise(bounds)]
         n_known = known[-1]
         yield pa.record_batch(
             {
@@ -252,12 +270,14 @@ def _code_block(parts: list[pa.RecordBatch], block_id: int) -> Iterator[pa.Recor
 def _expand(decoder: _Decoder | None, texts: pa.Table, words: pa.Table) -> pa.Table:
     """Replaces each slot of a block's texts by its word's ids."""
     ids_by_slot, parts, hashes = words.sort_by("slot")["ids"].combine_chunks(), [], []
+    width = _slot_bytes(len(words))
     for packed in (chunk[rows] for chunk in texts["slots"].chunks for rows in bounded_slices(chunk)):
-        own = packed.fill_null(b"")
-        ids = ids_by_slot.take(np.frombuffer(b"".join(own.to_pylist()), "<i4"))
-        bounds = offsets(ids.value_lengths().to_numpy())[offsets(pc.binary_length(own).to_numpy() // 4)]
+        own = [np.frombuffer(text or b"", np.uint8).reshape(width, -1) for text in packed.to_pylist()]
+        ids = ids_by_slot.take(sum(plane.astype(np.int32) << 8 * place for place, plane in enumerate(np.hstack(own))))
+        bounds = offsets(ids.value_lengths().to_numpy())[offsets(np.array([planes.shape[1] for planes in own]))]
         parts.append(pa.ListArray.from_arrays(bounds, ids.flatten(), mask=packed.is_null()))
         decoded = decoder.texts(parts[-1]).to_pylist() if decoder else [None] * len(packed)
         hashes += [xxhash.xxh64_intdigest(text or b"", _SPARK_HASH_SEED) for text in decoded]
+        _return_memory()
     token_ids, decoded_hash = pa.chunked_array(parts, pa.list_(pa.int32())), np.array(hashes, np.uint64).view(np.int64)
     return pa.table({"row": texts["row"], "token_ids": token_ids, "decoded_hash": decoded_hash})
