@@ -9,7 +9,7 @@ list, and only those lists travel to the lattice and back, so the commonest word
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -39,6 +39,9 @@ MAX_LATTICE_CHARS = 512
 # A word's edges take hundreds of times its bytes, and a task sorts all those of its words.
 _LATTICE_WORDS_PER_TASK = 8000
 
+# The word lists get their ids in this many joins, one after another, so that disk holds only one's shuffle.
+_JOIN_WAVES = 2
+
 _SPACE = "▁"
 _SPARK_HASH_SEED = 42
 _KIND = ModelProto.SentencePiece
@@ -131,8 +134,10 @@ def encode(
         listed = coded.selectExpr("block", "first_slot", "posexplode(new_words) AS (step, word)")
         encodings = work.keep(_encode_words(work.keep(listed.select("word").distinct()), vocabulary))
         slots = listed.selectExpr("block", "first_slot + step AS slot", "word")
-        lists = materialize(slots.join(encodings, "word").drop("word"))
+        filled, wave_no = slots.join(encodings, "word"), F.pmod(F.xxhash64("word"), F.lit(_JOIN_WAVES))
+        waves = [materialize(filled.where(wave_no == wave).drop("word")) for wave in range(_JOIN_WAVES)]
 
+    lists = reduce(DataFrame.union, waves)
     blocks = coded.select("block", "row", "slots").groupBy("block").cogroup(lists.groupBy("block"))
     schema = f"{coded.select('row').schema.toDDL()}, token_ids array<int>, decoded_hash long"
     encoded = blocks.applyInArrow(partial(_expand, vocabulary.decoder if verify else None), schema)
