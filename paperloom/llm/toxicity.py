@@ -84,6 +84,7 @@ def train_toxicity(
 
     Null texts count as empty. Copies count once among the confirmed texts and each time in the corpus.
     If either table is empty, or no term tells them apart, every text gets the prior as its score.
+    The order and partitioning of the rows do not matter.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share, from 0 to 1")
@@ -100,18 +101,36 @@ def train_toxicity(
         toxic = _Passages.from_table(_passage_table(examples, terms).toArrow())
 
     def fit(shard: pa.Table) -> pa.Table:
-        weights = _fit(toxic, _Passages.from_table(shard), len(terms), prior, training)
-        return pa.table({"term_no": np.arange(len(weights)), "weight": weights * len(shard) / n_texts})
+        shard = shard.sort_by("draw")
+        copies = shard["copies"].to_numpy()
+        weights = _fit(toxic, _Passages.from_table(shard), copies / copies.sum(), len(terms), prior, training)
+        return pa.table({"term_no": np.arange(len(weights)), "weight": weights * copies.sum() / n_texts})
 
-    # Rows are dealt out by position, not by content, so that a flood of copies fills no shard.
     n_shards = max(training.min_shards, math.ceil(n_texts / training.shard_texts))
-    shard = F.pmod(F.monotonically_increasing_id(), F.lit(n_shards))
-    fitted = _passage_table(corpus, terms).withColumn("shard", shard).groupBy("shard")
+    fitted = deal_evenly(_passage_table(corpus, terms), n_shards).groupBy("shard")
     averaged = fitted.applyInArrow(fit, "term_no long, weight double").groupBy("term_no").sum("weight")
     weights = averaged.toArrow().sort_by("term_no")[1].to_numpy()
     return ToxicityModel(terms, weights[:-1], float(weights[-1]))
 
 
+def deal_evenly(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Each distinct row with its hash as ``draw``, once for each ``shard`` that gets some of its ``copies``.
+
+    Copies go to the shards in turn, from the one that the hash picks, so a flood of them fills no shard.
+    Only content decides, so a task that is run again sends every row where it went before.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    dealt = counted.withColumn("draw", F.xxhash64(*rows.columns)).withColumn(
+        "turn", F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(n_shards)) - 1))
+    )
+    return dealt.select(
+        *rows.columns,
+        "draw",
+        ((F.pmod("draw", n_shards) + F.col("turn")) % n_shards).alias("shard"),
+        F.ceil((F.col("copies") - F.col("turn")) / n_shards).alias("copies"),
+    )
+
+
 def _readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
@@ -250,18 +269,21 @@ def _telling_terms(examples: DataFrame, corpus: DataFrame, n_texts: int, trainin
     return terms.take(best[evidence[best] >= training.min_evidence])
 
 
-def _fit(toxic: _Passages, unlabelled: _Passages, n_terms: int, prior: float, training: Training) -> np.ndarray:
+def _fit(
+    toxic: _Passages, unlabelled: _Passages, shares: np.ndarray, n_terms: int, prior: float, training: Training
+) -> np.ndarray:
     """The weights, then the bias, that minimise the non-negative risk with the sigmoid loss, by Adam.
 
-    Weights stay at 0 or above, so that friendly words cannot cancel abuse.
+    The unlabelled texts count by their ``shares``, which add up to 1. Weights stay at 0 or above, so that
+    friendly words cannot cancel abuse.
     """
     model = np.append(np.zeros(n_terms), math.log(prior / (1 - prior)))
     momentum, variance = np.zeros((2, n_terms + 1))
     for step in range(1, training.steps + 1):
         (known, known_at), (unknown, unknown_at) = (texts.worst(model[:-1]) for texts in (toxic, unlabelled))
         known, unknown = _sigmoid(known + model[-1]), _sigmoid(unknown + model[-1])
-        known_slopes, unknown_slopes = -prior * known * (1 - known) / len(known), unknown * (1 - unknown) / len(unknown)
-        clean_risk = unknown.mean() - prior * known.mean()
+        known_slopes, unknown_slopes = -prior * known * (1 - known) / len(known), unknown * (1 - unknown) * shares
+        clean_risk = unknown @ shares - prior * known.mean()
         if clean_risk >= 0:
             # The risk of missing toxic texts has the same slopes as their part of the other risk.
             known_slopes *= 2

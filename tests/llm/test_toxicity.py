@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from paperloom.llm import queries
-from paperloom.llm.toxicity import Training, train_toxicity
+from paperloom.llm.toxicity import Training, deal_evenly, train_toxicity
 from tests.helpers import assert_same_rows, rows_of, table_rows
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
@@ -55,6 +55,21 @@ def test_learning_without_clean_examples_and_scoring_odd_texts(spark):
     assert min(toxic) >= 0.3 > max(clean)
 
 
+def test_order_and_partitioning_change_no_score(spark):
+    corpus = [abusive(seed) if seed < 60 else prose(seed, 120) for seed in range(400)] + [prose(500, 120)] * 200
+    confirmed, asked = documents(spark, enumerate(corpus[:30])), [abusive(2000), f"{prose(3000, 300)} flenth", ""]
+    layouts = [documents(spark, enumerate(corpus), 1), documents(spark, enumerate(corpus[::-1])).repartition(7)]
+    first, second = (train_toxicity(confirmed, rows, 0.1, Training(shard_texts=150)) for rows in layouts)
+    assert scores(spark, first, asked) == pytest.approx(scores(spark, second, asked), abs=1e-9)
+
+
+def test_a_flood_of_copies_is_shared_by_all_shards(spark):
+    dealt = rows_of(deal_evenly(spark.range(1102).selectExpr("least(id, 100) AS value"), 4))
+    flood = {row["shard"]: row["copies"] for row in dealt if row["value"] == 100}
+    assert sorted(flood) == [0, 1, 2, 3] and sorted(flood.values()) == [250, 250, 251, 251]
+    assert sorted((row["value"], row["copies"]) for row in dealt if row["value"] < 100) == [(n, 1) for n in range(100)]
+
+
 @pytest.mark.parametrize("confirmed, unlabelled", [([], ["a"]), (["a b", "a c"], []), ([], []), ([None], [None])])
 def test_with_nothing_to_learn_every_score_is_the_prior(spark, confirmed, unlabelled):
     model = train_toxicity(documents(spark, enumerate(confirmed)), documents(spark, enumerate(unlabelled)), 0.2)
