@@ -147,9 +147,9 @@ def _count_documents(lines: DataFrame, *within: str) -> DataFrame:
 
 
 def _without(documents: DataFrame, lines: DataFrame, common: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Only hashes and line numbers are matched. Texts move once, to meet their lists of line numbers."""
+    """Only hashes and line numbers are matched. Texts move once, to meet their sets of line numbers."""
     doomed = salted_join(lines, common, _HASH, "left_semi")
-    findings = materialize(doomed.groupBy(*ROW_KEY).agg(F.collect_list("line_no").alias("finding")))
+    findings = materialize(doomed.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("finding")))
 
     def change(dropped: Column) -> Column:
         def outcome(parts: Column) -> Column:

@@ -61,7 +61,7 @@ def drop_repeated_passages(
         placed = salted_join(segments.drop("route", "words"), matches.drop("n_rows"), ["high", "low"], counts=matches)
         match = F.when(F.col("id") == F.col("first_id"), F.col("first_match")).otherwise(F.col("later_match"))
         span = F.transform(match, lambda word_no: F.col("start") + word_no)
-        findings = placed.where(match.isNotNull()).groupBy(*ROW_KEY).agg(F.collect_list(span).alias("finding"))
+        findings = placed.where(match.isNotNull()).groupBy(*ROW_KEY).agg(F.collect_set(span).alias("finding"))
         return apply_findings(documents, key, materialize(findings), lambda spans: _remove(text_column, spans))
 
 
@@ -149,7 +149,8 @@ def _cut_segments(texts: DataFrame, marks: DataFrame, window: int) -> DataFrame:
                 yield from pa.table(keys | columns).to_batches(10_000)
 
     mark = F.struct("anchor", "start", "n_windows", "crowded")
-    marked = texts.join(marks.groupBy(*ROW_KEY).agg(F.collect_list(mark).alias("marks")), ROW_KEY)
+    # As a set, the marks are bounded by one text, however often its row is repeated.
+    marked = texts.join(marks.groupBy(*ROW_KEY).agg(F.collect_set(mark).alias("marks")), ROW_KEY)
     segments = marked.mapInArrow(cut, f"{texts.select(ROW_KEY).schema.toDDL()}, route long, start long, words binary")
     return segments.select("*", *wide_hash("words")).withColumn("route", F.coalesce("route", "high"))
 

@@ -42,6 +42,13 @@ def test_the_sample_matches_sql(spark, sample_dir):
     assert_matches_sql(queries.line_dedup_report(spark, sample_dir), sample_dir, queries_sql.LINE_DEDUP_REPORT)
 
 
+def test_repeated_rows_count_each_dropped_line_once(spark):
+    rows = [(1, "menu\nfirst"), (2, "menu\nsecond")] + [(3, "menu\nthird\nMenu")] * 500
+    cleaned = drop_common_lines(documents(spark, rows), min_documents=3, batches=1)
+    outcomes = cleaned.groupBy("doc_id", "text", "n_lines", "n_dropped").count().collect()
+    assert sorted(outcomes) == [(1, "first", 2, 1, 1), (2, "second", 2, 1, 1), (3, "third", 3, 2, 500)]
+
+
 @pytest.mark.parametrize("batches", [1, 5])
 def test_odd_rows(spark, batches):
     cleaned = drop_common_lines(with_clashing_columns(documents(spark, ROWS)), min_documents=3, batches=batches)

@@ -95,6 +95,14 @@ def test_a_passage_in_every_document_is_spread_over_shards(spark):
     assert_matches_brute_force(spark, rows, 50, shard_words=20_000)
 
 
+def test_a_flood_of_one_row_is_not_paired_with_itself(spark):
+    passage = prose(0, 60)
+    flood = spark.range(20_000).selectExpr("2L AS doc_id", f"'{passage} end' AS text")
+    cleaned = drop_repeated_passages(flood.union(documents(spark, [(1, passage)]).select("doc_id", "text")))
+    outcomes = cleaned.groupBy("doc_id", "text", "n_removed").count().collect()
+    assert sorted(outcomes) == [(1, passage, 0, 1), (2, "end", 60, 20_000)]
+
+
 def test_the_layout_around_a_removed_passage_stays(spark):
     rows = [(1, "a b c"), (2, "\tx  y\na\tb c\n z\n\nw a b c"), (3, None)]
     cleaned = sorted(rows_of(drop_repeated_passages(documents(spark, rows), 3)), key=lambda row: row["doc_id"])
