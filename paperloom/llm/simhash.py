@@ -74,9 +74,10 @@ def drop_near_duplicates(
     """Exactly one row of ``documents`` for each of the ``simhash_groups``, even if the kept row is repeated."""
     groups = _groups(documents, shingle_words, max_distance, id_column, text_column, list_rows)
     key = unused_name(documents, "row_key")
-    keyed = documents.withColumn(key, F.struct(*row_key(id_column, text_column)))
     kept = groups.where("kept").select(F.struct(*ROW_KEY).alias(key))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With keys of exactly one type, the join reuses the shuffle that merges repeated rows, so texts move once.
+    keyed = documents.withColumn(key, F.struct(*row_key(id_column, text_column)).cast(kept.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(kept.hint("merge"), key, "left_semi").drop(key)
 
 
 def _groups(

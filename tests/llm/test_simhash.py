@@ -5,11 +5,12 @@ import pytest
 import xxhash
 
 from paperloom.llm import queries, simhash
-from tests.helpers import assert_same_rows, rows_of, table_rows
+from tests.helpers import assert_same_rows, configured, rows_of, table_rows
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     documents,
     least_ids,
+    plan_of,
     prose,
     table,
     with_clashing_columns,
@@ -76,3 +77,12 @@ def test_an_empty_table_and_a_distance_without_guarantee(spark):
     assert rows_of(simhash.drop_near_duplicates(documents(spark, []))) == []
     with pytest.raises(ValueError):
         simhash.simhash_groups(documents(spark, []), max_distance=8)
+
+
+def test_texts_are_shuffled_once(spark):
+    docs = documents(spark, [(number // 2, prose(number // 4, 60)) for number in range(8)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = simhash.drop_near_duplicates(docs)
+        shuffles = [line for line in plan_of(kept).splitlines() if "Exchange" in line and "row_key" in line]
+        assert len(shuffles) == 2, "one of the documents and one of the kept keys"
+        assert sorted(row["doc_id"] for row in rows_of(kept)) == [0, 2]
