@@ -9,6 +9,7 @@ from paperloom.operators.learned_fusion import FusionRanker
 from paperloom.operators.metadata import current_entries
 from paperloom.operators.metrics import relevant_grades
 from paperloom.operators.rerank import rerank
+from paperloom.operators.skew import HotKeys
 from paperloom.plans.answering import logged_contexts
 from paperloom.queries.inputs import by_id, papers_of_passages
 from paperloom.sources.storage import materialize, new_folder
@@ -51,10 +52,10 @@ def learn_fusion_ranker(
 
 def collapse_hits_to_papers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each list of passage hits as a list of papers, with title and best passage."""
-    best = top_papers(_hits(spark, data_dir), papers_of_passages(spark, data_dir), k)
-    # Stored, the titles are a plain table, and Spark can split their join for a paper that is in every list.
-    titles = materialize(current_entries(read_table(spark, data_dir, "paper_entries")).select("base_id", "title"))
-    return best.join(titles, "base_id", "left").selectExpr(
+    best = materialize(top_papers(_hits(spark, data_dir), papers_of_passages(spark, data_dir), k))
+    titles = current_entries(read_table(spark, data_dir, "paper_entries")).select("base_id", "title")
+    titled = HotKeys.find(best, "base_id").join(best, titles, "left", spread_by=["query_id"])
+    return titled.selectExpr(
         "query_id", "retriever", "rank", "base_id", "title", "score", "best_id AS best_chunk_id", "n_hits AS n_chunks"
     )
 
