@@ -1,20 +1,23 @@
 """Quality rules: word counts, repetition, and bands for how well zstandard compresses a text."""
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from paperloom.llm.columns import WHITE_SPACE, let, utf8, with_fields
+from paperloom.llm.columns import WHITE_SPACE, let, utf8, wide_hash, with_fields
 
-# Length in bytes, and the least and greatest ratio of compressed to plain size for prose that long.
-# The least is about half of what prose gives; the greatest lies just below random Base64.
-PROSE_BANDS = (
+# Lengths in bytes, each with the least and greatest ratio of compressed to plain size for a text that long.
+Bands = tuple[tuple[int, float, float], ...]
+
+# What no prose goes beyond, whatever the corpus: about half of its usual ratio, and just below random Base64.
+OUTER_BANDS = (
     (64, 0.50, 1.25),
     (256, 0.34, 0.91),
     (512, 0.29, 0.83),
@@ -34,56 +37,132 @@ _MEASURES = pa.struct(
     [(name, pa.int64()) for name in _COUNTS]
     + [(name, pa.float64()) for name in ("ratio", "min_ratio", "max_ratio", "repetitive_share", "incompressible_share")]
 )
+_PARTS = pa.list_(pa.struct({"is_chunk": pa.bool_(), "size": pa.int64(), "ratio": pa.float64(), "weight": pa.int64()}))
+
+_BINS_PER_DOUBLING = 2
+# What one text weighs in a bin. Whole numbers add up the same in any order.
+_TEXT_WEIGHT = 1 << 20
+# The distance between a normal distribution's quartiles, in standard deviations.
+_QUARTILE_RANGE = 1.349
+_MAX_TEXT_BYTES = 1 << 31
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A text needs ``min_words``, at most ``max_repeat_percent`` of them in repeated three-word windows.
 
-    Its compression ratio must lie in the band for its length; ``bands`` are interpolated on a logarithmic
-    scale. It is also cut into chunks of ``chunk_bytes``, each with the band for its own length, and at most
-    ``max_odd_share`` of its bytes may be in chunks outside their bands. That catches a mixture of padding
-    and noise, whose ratio as a whole looks like prose.
+    Its compression ratio must lie in the band for its length. It is also cut into chunks of ``chunk_bytes``,
+    each with the band for its own length, and at most ``max_odd_share`` of its bytes may be in chunks outside
+    their bands. That catches a mixture of padding and noise, whose ratio as a whole looks like prose.
+
+    The bands come from the corpus. In each length bin with ``min_bin_texts``, they reach ``deviations_below``
+    and ``deviations_above`` robust standard deviations from the median ratio, and at least ``min_margin`` of it,
+    so that a very uniform bin does not reject slight differences. There is more room above, where prose with a
+    richer vocabulary lies. Other lengths are interpolated on a logarithmic scale. Nothing passes outside
+    ``bands``, which alone judge a table too small to fill any bin.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = OUTER_BANDS
     chunk_bytes: int = 2048
     max_odd_share: float = 0.3
     level: int = 3
+    deviations_below: float = 3.5
+    deviations_above: float = 7.0
+    min_margin: float = 0.05
+    min_bin_texts: int = 30
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules(), text_column: str = "text") -> DataFrame:
-    """Adds each text's measures, ``base_failed``, ``kept`` and the ``reason`` if it is not. Nothing is shuffled.
+    """Adds each text's measures, ``base_failed``, ``kept`` and the ``reason`` if it is not. No text is shuffled.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
     an earlier line) and ``n_repeat_words``. Then come the whole text's ``ratio`` with its ``min_ratio`` and
     ``max_ratio``, and the shares of its bytes in chunks below and above their bands.
 
-    A null or empty text has counts of 0 and a null ratio, and is too short. Every row is judged by its
-    own whole text, so repeated rows and other columns do not matter. An empty table gives no rows.
+    A null or empty text has counts of 0 and a null ratio, and is too short. The table is read twice, first
+    by ``fit_bands``. Repeated rows, partitioning and other columns do not matter. An empty table gives no rows.
     """
-    return with_fields(documents, _judgement(rules, text_column))
+    return with_fields(documents, _judgement(documents, rules, text_column))
 
 
 def keep_good_documents(
     documents: DataFrame, rules: QualityRules = QualityRules(), text_column: str = "text"
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with no new column."""
-    return documents.where(_judgement(rules, text_column)["kept"])
+    return documents.where(_judgement(documents, rules, text_column)["kept"])
 
 
-def _judgement(rules: QualityRules, text_column: str) -> Column:
+def fit_bands(
+    documents: DataFrame, rules: QualityRules = QualityRules(), text_column: str = "text"
+) -> tuple[Bands, Bands]:
+    """The corpus's bands for whole texts and for chunks, from the quartiles of each length bin's ratios.
+
+    Each distinct text counts once in a bin, however many copies or chunks it has. Texts that the word rules
+    or ``rules.bands`` reject anyway do not count.
+    """
+
+    @F.arrow_udf(from_arrow_type(_PARTS))
+    def parts_of(texts: pa.Array) -> pa.Array:
+        compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
+        return pa.array([_weighted_parts(text.as_py(), compressor, rules) for text in texts], _PARTS)
+
+    distinct = documents.select(*wide_hash(text_column), parts_of(utf8(text_column)).alias("parts")).distinct()
+    # From a plain inline Spark would infer a filter that measures every text once more.
+    # Rounding bounds the values that a percentile keeps count of, however many texts there are.
+    bins = (
+        distinct.select(F.inline_outer("parts"))
+        .groupBy("is_chunk", F.floor(F.log2("size") * _BINS_PER_DOUBLING).alias("bin"))
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("pow(2, percentile(floor(log2(size) * 256) / 256, 0.5, weight)) AS size"),
+            F.expr("percentile(rint(ratio * 2000) / 2000, array(0.25, 0.5, 0.75), weight) AS quartiles"),
+        )
+        .where(F.col("weight") >= rules.min_bin_texts * _TEXT_WEIGHT)
+        .collect()
+    )
+    bins.sort(key=lambda row: row.bin)
+    return tuple(_bands_of([row for row in bins if row.is_chunk == kind], rules) for kind in (False, True))
+
+
+def _bands_of(bins: list[Row], rules: QualityRules) -> Bands:
+    if not bins:
+        return rules.bands
+    sizes = [round(row.size) for row in bins]
+    lower, medians, upper = np.array([row.quartiles for row in bins]).T
+    deviations, margins = (upper - lower) / _QUARTILE_RANGE, rules.min_margin * medians
+    below, above = (np.maximum(n * deviations, margins) for n in (rules.deviations_below, rules.deviations_above))
+    limits = np.column_stack([medians - below, medians + above])
+    # A bin that one family of near copies has taken over is outvoted by its two neighbours.
+    limits[1:-1] = np.median([limits[:-2], limits[1:-1], limits[2:]], axis=0)
+    bands = [(size, *pair) for size, pair in zip(sizes, limits.tolist())]
+    # The first band holds from where its bin begins.
+    if (start := math.ceil(2 ** (bins[0].bin / _BINS_PER_DOUBLING))) < sizes[0]:
+        bands.insert(0, (start, *bands[0][1:]))
+
+    # Longer texts compress better, so past the last bin the least ratio goes on falling as the medians did.
+    middle = (len(bins) - 1) // 2
+    trend = [*zip(sizes, medians)][middle:] if sizes[-1] >= 2 * sizes[middle] else OUTER_BANDS
+    (near, before, *_), (far, after, *_) = trend[0], trend[-1]
+    per_doubling = min(1.0, float(after / before) ** (1 / math.log2(far / near)))
+    while bands[-1][0] < _MAX_TEXT_BYTES:
+        size, low, high = bands[-1]
+        bands.append((2 * size, low * per_doubling, high))
+    return tuple(bands)
+
+
+def _judgement(documents: DataFrame, rules: QualityRules, text_column: str) -> Column:
+    fitted = fit_bands(documents, rules, text_column)
+
     @F.arrow_udf(from_arrow_type(_MEASURES))
     def measure(texts: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
         plain = (text.as_py() for text in texts)
-        return pa.array([_count(text) + _compress(text, compressor, rules) for text in plain], _MEASURES)
+        return pa.array([_count(text) + _compress(text, compressor, rules, *fitted) for text in plain], _MEASURES)
 
     def decide(measures: Column) -> Column:
-        short = measures["n_words"] < rules.min_words
-        echoing = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * measures["n_words"]
+        short, echoing = _word_failures(measures, rules)
         odd_share = measures["repetitive_share"] + measures["incompressible_share"]
         reason = (
             F.when(short, "too_short")
@@ -99,6 +178,12 @@ def _judgement(rules: QualityRules, text_column: str) -> Column:
     return let(measure(utf8(text_column)), decide)
 
 
+def _word_failures(counts: Column | dict[str, int], rules: QualityRules) -> tuple[Column | bool, Column | bool]:
+    """Whether a text is too short, and whether it repeats too many words."""
+    n_words = counts["n_words"]
+    return n_words < rules.min_words, 100 * counts["n_repeat_words"] > rules.max_repeat_percent * n_words
+
+
 def _count(text: bytes) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -114,15 +199,45 @@ def _count(text: bytes) -> tuple[int, ...]:
     )
 
 
-def _compress(text: bytes, compressor: zstandard.ZstdCompressor, rules: QualityRules) -> tuple[float | None, ...]:
-    if not text:
-        return None, None, None, 0.0, 0.0
+def _ratios(text: bytes, compressor: zstandard.ZstdCompressor, rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes and ratios of the whole text and then of each chunk."""
     parts = [text, *(text[start : start + rules.chunk_bytes] for start in range(0, len(text), rules.chunk_bytes))]
     sizes = np.array([len(part) for part in parts])
-    ratios = np.array([len(compressor.compress(part)) for part in parts]) / sizes
-    lengths, lows, highs = zip(*rules.bands)
-    # Below the first band a frame's header outweighs its content, so any ratio passes.
-    low = np.interp(np.log(sizes), np.log(lengths), lows, left=0)
-    high = np.interp(np.log(sizes), np.log(lengths), highs, left=np.inf)
-    shares = [sizes[1:][outside[1:]].sum() / len(text) for outside in (ratios < low, ratios > high)]
-    return ratios[0], low[0], high[0], *shares
+    return sizes, np.array([len(compressor.compress(part)) for part in parts]) / sizes
+
+
+def _limits(sizes: np.ndarray, *all_bands: Bands) -> tuple[np.ndarray, np.ndarray]:
+    """For each size, the least and greatest ratio that all the bands allow."""
+    low, high = 0, np.inf
+    for bands in all_bands:
+        lengths, lows, highs = zip(*bands)
+        # Below the first band too little is known, or a frame's header outweighs its content, so any ratio passes.
+        low = np.maximum(low, np.interp(np.log(sizes), np.log(lengths), lows, left=0))
+        high = np.minimum(high, np.interp(np.log(sizes), np.log(lengths), highs, left=np.inf))
+    return low, high
+
+
+def _weighted_parts(text: bytes, compressor: zstandard.ZstdCompressor, rules: QualityRules) -> list[tuple]:
+    if not text or any(_word_failures(dict(zip(_COUNTS, _count(text))), rules)):
+        return []
+    sizes, ratios = _ratios(text, compressor, rules)
+    low, high = _limits(sizes[:1], rules.bands)
+    if not low[0] <= ratios[0] <= high[0]:
+        return []
+    whole, *chunks = zip(sizes.tolist(), ratios.tolist())
+    alike = Counter(size for size, _ in chunks)
+    shared = [(True, size, ratio, math.ceil(_TEXT_WEIGHT / alike[size])) for size, ratio in chunks]
+    return [(False, *whole, _TEXT_WEIGHT), *shared]
+
+
+def _compress(
+    text: bytes, compressor: zstandard.ZstdCompressor, rules: QualityRules, text_bands: Bands, chunk_bands: Bands
+) -> tuple[float | None, ...]:
+    if not text:
+        return None, None, None, 0.0, 0.0
+    sizes, ratios = _ratios(text, compressor, rules)
+    (least,), (greatest,) = _limits(sizes[:1], text_bands, rules.bands)
+    # A text's only chunk is the text itself.
+    low, high = _limits(sizes[1:], chunk_bands, rules.bands) if len(sizes) > 2 else (least, greatest)
+    shares = [sizes[1:][outside].sum() / len(text) for outside in (ratios[1:] < low, ratios[1:] > high)]
+    return ratios[0], least, greatest, *shares

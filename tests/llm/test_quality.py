@@ -29,6 +29,25 @@ def test_the_bands_keep_documents_that_people_call_good(spark, large_dir):
     assert all(row["kept"] != row["base_failed"] for row in judged)
 
 
+def test_the_bands_reject_long_documents_that_people_call_junk(spark, large_dir):
+    junk = {row["doc_id"] for row in table_rows(large_dir, "labels") if not row["quality"]}
+    junk &= {row["doc_id"] for row in table_rows(large_dir, "documents") if len(row["text"].encode()) >= 4096}
+    judged = [row for row in rows_of(queries.quality_report(spark, large_dir)) if row["doc_id"] in junk]
+    assert any(not row["base_failed"] for row in judged) and not any(row["kept"] for row in judged)
+
+
+def test_the_bands_follow_the_corpus_but_not_its_copies_or_partitions(spark):
+    good = [prose(seed, 300 + 3 * seed) for seed in range(400)]
+    # Made up for the test: prose that is corrupted with symbols after each word.
+    junk = [prose(seed, seed).replace(" ", "### ") for seed in (400, 800, 2000)]
+    limits = []
+    for texts, partitions in ((junk + good, 1), (junk + good + junk[:1] * 1000, 5)):
+        judged = rows_of(judge_quality(documents(spark, enumerate(texts)).repartition(partitions)))
+        assert {row["text"]: row["reason"] for row in judged if not row["kept"]} == dict.fromkeys(junk, "repetitive")
+        limits.append({row["text"]: (row["min_ratio"], row["max_ratio"]) for row in judged})
+    assert limits[0] == limits[1]
+
+
 def test_counts_worked_by_hand(spark):
     texts = [None, "", "é😀 <a> \n \n \né😀 <a> \né😀  <a>", "a b c x a b c d", "a a a a", "a a a"]
     judged = sorted(rows_of(judge_quality(documents(spark, enumerate(texts)))), key=lambda row: row["doc_id"])
