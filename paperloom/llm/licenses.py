@@ -3,9 +3,10 @@
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,29 @@ _HEADER_PARAGRAPHS = 8
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w-]+(\.\d+)?|\.lesser|\.lib)?(\.(txt|md|rst))?$"
 _TOKEN = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_DIGIT = re.compile(r"\d")
 _ARTICLES = {"a", "an", "the"}
 _SENTENCE_END = re.compile(r"(?<=[.;!])\s+(?=\D)")
 _COMMENT_MARKS = ("#", "//", "/*", "*", "--", ";", "%")
 
 
+class _Hit(NamedTuple):
+    """A stretch of a text, the number of its nearest template, and their cosine."""
+
+    start: int
+    stop: int
+    number: int
+    cosine: float
+
+
 class TemplateIndex:
     """Unit TF-IDF vectors of the templates' words and word pairs, stored by term."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.licenses = [spdx for spdx, _ in templates]
-        counts = [_terms(text) for _, text in templates]
+        self.counts = counts = [_terms(text) for _, text in templates]
         # Frequencies count licences, so that a name stays telling however many wordings repeat it.
-        used = {(term, spdx) for spdx, terms in zip(self.licenses, counts) for term in terms}
+        self.used = used = {(term, spdx) for spdx, terms in zip(self.licenses, counts) for term in terms}
         n_licenses, frequencies = len(set(self.licenses)), Counter(term for term, _ in used)
         self.idf = {term: math.log(1 + n_licenses / frequency) for term, frequency in frequencies.items()}
         self.unknown_idf = math.log(1 + n_licenses)
@@ -59,6 +70,12 @@ class TemplateIndex:
         best = int(products.argmax())
         return best, min(1.0, products[best] / (math.hypot(*vector.values()) or 1))
 
+    def may_mean(self, text: str, number: int, spdx: str) -> bool:
+        """Whether a text lacks its template's version and matches only in words that ``spdx`` uses too."""
+        shared = _terms(text).keys() & self.counts[number].keys()
+        versions = set(filter(_DIGIT.search, self.counts[number]))
+        return bool(versions) and not versions & shared and all((term, spdx) in self.used for term in shared)
+
     def _weigh(self, terms: Counter) -> dict[str, float]:
         return {term: (1 + math.log(count)) * self.idf.get(term, self.unknown_idf) for term, count in terms.items()}
 
@@ -73,8 +90,9 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per file: its id and path, ``is_license_file``, ``license``, ``cosine`` and ``inherited_from``.
 
-    A file's own licence is that of the longest template that one of its headers, anywhere in the text,
-    is nearest to with at least ``min_cosine``. A licence file that matches none is ``UNRECOGNIZED``.
+    A file's own licences are those of the templates that its headers, anywhere in the text, are nearest to
+    with at least ``min_cosine``; where headers overlap, the longest template wins. They are sorted and joined
+    by " AND ", and ``cosine`` is the least of theirs. A licence file that matches none is ``UNRECOGNIZED``.
     A file without its own licence takes those of the licence files in the nearest directory above it
     that has any, joined by " AND ", and ``inherited_from`` is that directory, "" for the top one.
 
@@ -109,8 +127,9 @@ def scan_licenses(
 
 def _nearest_licenses(directories: DataFrame, license_files: DataFrame) -> DataFrame:
     """Joins each directory's ancestors, itself included, to the directories with licence files; the deepest wins."""
+    names = F.array_distinct(F.flatten(F.collect_set(F.split("own.license", " AND "))))
     licensed = license_files.groupBy(F.col("directory.name").alias("ancestor")).agg(
-        F.array_join(F.sort_array(F.collect_set("own.license")), " AND ").alias("license"),
+        F.array_join(F.sort_array(names), " AND ").alias("license"),
         F.min("own.cosine").alias("cosine"),
     )
     ancestors = (
@@ -124,19 +143,13 @@ def _nearest_licenses(directories: DataFrame, license_files: DataFrame) -> DataF
 
 
 def _declared(text: Column, is_license_file: Column, index: TemplateIndex, min_cosine: float) -> Column:
-    def strength(hit: tuple[int, float]) -> tuple[bool, float]:
-        number, cosine = hit
-        return index.licenses[number] != RESERVED, cosine**2 * index.norms[number]
-
     @F.arrow_udf("struct<license: string, cosine: double>")
     def match(texts: pa.Array, flags: pa.Array) -> pa.Array:
         nearest, results = lru_cache(maxsize=1024)(index.nearest), []
         for value, whole in zip(texts, flags.to_pylist()):
             body = value.as_py().lower().decode(errors="replace")
-            hits = [hit for hit in map(nearest, [*_headers(body), *[body] * whole]) if hit[1] >= min_cosine]
-            if hits:
-                number, cosine = max(hits, key=strength)
-                results.append((index.licenses[number], cosine))
+            if cosines := _stated(body, whole, index, nearest, min_cosine):
+                results.append((" AND ".join(sorted(cosines)), min(cosines.values())))
             else:
                 results.append((UNRECOGNIZED if whole else None, None))
         return pa.array(results, pa.struct([("license", pa.string()), ("cosine", pa.float64())]))
@@ -144,28 +157,66 @@ def _declared(text: Column, is_license_file: Column, index: TemplateIndex, min_c
     return match(text, is_license_file)
 
 
+def _stated(
+    text: str, whole: bool, index: TemplateIndex, nearest: Callable[[str], tuple[int, float]], min_cosine: float
+) -> dict[str, float]:
+    """Each licence that a stretch of its own states in a lower-cased text, with its strongest hit's cosine."""
+
+    def strength(hit: _Hit) -> float:
+        return hit.cosine**2 * index.norms[hit.number]
+
+    def can_spare(owner: _Hit, hit: _Hit) -> bool:
+        """A stretch may have run into the notice beside it, and then matches better without that."""
+        number, cosine = nearest(f"{text[owner.start : hit.start]} {text[hit.stop : owner.stop]}")
+        return number == owner.number and cosine > owner.cosine
+
+    spans = dict.fromkeys([*_headers(text), *[(0, len(text))] * whole])
+    scored = (_Hit(start, stop, *nearest(text[start:stop])) for start, stop in spans)
+    hits = sorted((hit for hit in scored if hit.cosine >= min_cosine), key=strength, reverse=True)
+    hits = [hit for hit in hits if index.licenses[hit.number] != RESERVED] or hits
+    if not hits:
+        return {}
+    cosines, owners = {}, np.full(len(text), -1, np.int32)
+    for rank, hit in enumerate(hits):
+        if all(owner < 0 or can_spare(hits[owner], hit) for owner in np.unique(owners[hit.start : hit.stop])):
+            owners[hit.start : hit.stop] = rank
+            # A licence repeats its bare title, which is as near to its other versions.
+            if not any(index.may_mean(text[hit.start : hit.stop], hit.number, spdx) for spdx in cosines):
+                cosines.setdefault(index.licenses[hit.number], hit.cosine)
+    return cosines
+
+
 def _terms(text: str) -> Counter:
     words = [word for word in _TOKEN.findall(text.lower().replace("licenc", "licens")) if word not in _ARTICLES]
     return Counter([*words, *map(" ".join, pairwise(words))])
 
 
 def _has_cue(text: str) -> bool:
-    return any(cue in text for cue in _CUES)
+    unwrapped = " ".join(text.splitlines())
+    return any(cue in unwrapped for cue in _CUES)
+
+
+def _sentences(text: str, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Where the sentences with a cue start and stop within a stretch."""
+    edges = [start, *(edge for gap in _SENTENCE_END.finditer(text, start, stop) for edge in gap.span()), stop]
+    return (span for span in zip(edges[::2], edges[1::2]) if _has_cue(text[slice(*span)]))
 
 
-def _headers(text: str) -> Iterator[str]:
-    """The stretches of a lower-cased text that may state a licence."""
+def _headers(text: str) -> Iterator[tuple[int, int]]:
+    """Where the stretches of a lower-cased text that may state a licence start and stop."""
     if not _has_cue(text):
         return
-    lines = text.splitlines()
+    starts = accumulate(map(len, text.splitlines(keepends=True)), initial=0)
+    lines = [(line, start, start + len(line)) for line, start in zip(text.splitlines(), starts)]
     # A paragraph ends at a line without words, and where a comment begins or ends.
-    blocks = groupby(lines, lambda line: _TOKEN.search(line) and line.lstrip().startswith(_COMMENT_MARKS))
-    paragraphs = [" ".join(block) for is_comment, block in blocks if is_comment is not None]
-    for line in filter(_has_cue, lines):
-        yield line
-        yield from filter(_has_cue, _SENTENCE_END.split(line))
-    for start, paragraph in enumerate(paragraphs):
-        if _has_cue(paragraph):
-            yield from filter(_has_cue, _SENTENCE_END.split(paragraph))
-            for stop in range(start + 1, min(start + _HEADER_PARAGRAPHS, len(paragraphs)) + 1):
-                yield " ".join(paragraphs[start:stop])
+    blocks = groupby(lines, lambda line: _TOKEN.search(line[0]) and line[0].lstrip().startswith(_COMMENT_MARKS))
+    worded = (list(block) for is_comment, block in blocks if is_comment is not None)
+    paragraphs = [(block[0][1], block[-1][2]) for block in worded]
+    for line, start, stop in lines:
+        if _has_cue(line):
+            yield start, stop
+            yield from _sentences(text, start, stop)
+    for first, (start, stop) in enumerate(paragraphs):
+        if _has_cue(text[start:stop]):
+            yield from _sentences(text, start, stop)
+            yield from ((start, end) for _, end in paragraphs[first : first + _HEADER_PARAGRAPHS])

@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import pytest
 
@@ -69,6 +70,27 @@ def test_the_nearest_licence_file_decides(spark):
     assert scanned(spark, [file[:2] for file in TREE]) == [file[2:] for file in TREE]
 
 
+def test_every_licence_of_a_file_is_found_and_inherited(spark):
+    # The files are made up for the test.
+    mit, gpl = LONGEST["MIT"], LONGEST["GPL-3.0"]
+    tree = [
+        ("a/LICENSE", f"{mit}\n\nBundled code:\n\n{gpl}\n\nAll rights reserved.", "GPL-3.0 AND MIT", None),
+        ("a/src/x.c", "code", "GPL-3.0 AND MIT", "a"),
+        ("b/LICENSE", f"{mit}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0 AND MIT", None),
+        ("b/COPYING", f"{gpl}\n\n{mit}\n\n{mit}", "GPL-3.0 AND MIT", None),
+        ("b/x.c", "code", "CC-BY-NC-4.0 AND GPL-3.0 AND MIT", "b"),
+        ("c.txt", "Released under the MIT License. Licensed under CC BY 4.0.", "CC-BY-4.0 AND MIT", None),
+        ("d/COPYING", f"GNU General Public License\n\n{prose(1, 50)}\n\n{LONGEST['GPL-2.0']}", "GPL-2.0", None),
+    ]
+    assert scanned(spark, [file[:2] for file in tree]) == [file[2:] for file in tree]
+
+
+def test_any_two_licences_in_a_file_give_just_those_two(spark):
+    pairs = list(product(sorted(LONGEST.keys() - {RESERVED}), repeat=2))
+    files = [("LICENSE", f"{LONGEST[first]}\n\n{LONGEST[second]}") for first, second in pairs]
+    assert scanned(spark, files) == [(" AND ".join(sorted(set(pair))), None) for pair in pairs]
+
+
 def test_a_licence_at_the_top_reaches_a_crowded_directory_and_many_others(spark):
     files = [(None, f"dir{number % 2 * number}/file{number}", "code") for number in range(2000)]
     files += [(1, "LICENSE", LONGEST["ISC"]), (2, None, "code")]
