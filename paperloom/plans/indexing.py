@@ -12,7 +12,7 @@ from paperloom.operators.dense import embed, exact_search, pool, usable, width_o
 from paperloom.operators.fusion import fuse_by_rank, unite
 from paperloom.operators.lexical_index import LEXICAL_TABLES, LexicalIndex
 from paperloom.operators.lexical_search import search_index
-from paperloom.operators.matching import FILTERED_FIELDS, Ranking, collect_if_small
+from paperloom.operators.matching import FILTERED_FIELDS, Ranking
 from paperloom.operators.metadata import REVISION, current_entries, newest_per, with_search_text, with_versions
 from paperloom.operators.ranking import top_scores
 from paperloom.operators.skew import HotKeys, spread
@@ -83,19 +83,26 @@ class AbstractIndexes:
         return self.update(newest_in_feed(entries), revision=("version", "updated"))
 
     def search(
-        self, questions: DataFrame, k: int = 10, depth: int = 50, filtered: bool = False, n_probe: int | None = None
+        self,
+        questions: DataFrame,
+        k: int = 10,
+        depth: int = 50,
+        filtered: bool = False,
+        n_probe: int | None = None,
+        approximate: bool = False,
     ) -> DataFrame:
         """Merges each question's exact BM25 hits with its nearest papers.
 
-        Those come from the ``n_probe`` nearest cells. Without it, questions that are few enough to broadcast
-        are compared with every vector where it lies, which costs no more than calibrating for them would.
+        Those are exact too, however many questions there are, so the work grows with questions times papers.
+        To trade a few misses for speed, give ``n_probe``, the number of nearest cells to search, or set
+        ``approximate`` to have it calibrated on the questions.
         """
         ranking = Ranking(depth, filtered=filtered)
 
         def nearest() -> DataFrame:
             embedded = materialize(questions.withColumn("embedding", embed("text", self.encoder)))
             asked = usable(embedded, width_of(self.encoder))
-            if n_probe is None and collect_if_small(asked) is not None:
+            if n_probe is None and not approximate:
                 return exact_search(self.vectors.vectors(), asked, ranking)
             return self.vectors.search(asked, ranking, n_probe)
 

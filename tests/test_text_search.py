@@ -19,9 +19,20 @@ from paperloom.operators.pruned_search import PrunedSearch, search_pruned
 from paperloom.plans.indexing import AbstractIndexes, abstracts_of, update_abstract_index
 from paperloom.queries import chunks, hybrid, lexical, logged_hits, vectors
 from paperloom.queries.inputs import by_id
+from paperloom.settings import BROADCAST_QUERIES
 from paperloom.sources.tables import read_table
 from tests import awkward_tables
-from tests.helpers import assert_same_rows, current, grouped, latest, rows_of, search_text, share_right, table_rows
+from tests.helpers import (
+    assert_same_rows,
+    configured,
+    current,
+    grouped,
+    latest,
+    rows_of,
+    search_text,
+    share_right,
+    table_rows,
+)
 
 
 def tokens(text):
@@ -149,6 +160,17 @@ def test_stored_indexes_answer_like_a_search_of_the_source(spark, any_dir, out,
     assert_same_rows(rows_of(hybrid.search_stored_indexes(spark, str(tmp_path), out)), expected)
 
 
+def test_stored_indexes_are_approximate_only_on_request(spark, large_dir, out):
+    indexes = AbstractIndexes(spark, out).build(read_table(spark, large_dir, "paper_entries"))
+    topics = read_table(spark, large_dir, "eval_topics")
+    exact = rows_of(indexes.search(topics, filtered=True))
+    with configured(spark, {BROADCAST_QUERIES.name: 3}):
+        assert_same_rows(rows_of(indexes.search(topics, filtered=True)), exact)
+    approximate = rows_of(indexes.search(topics, filtered=True, approximate=True))
+    wanted, found = ({(row["query_id"], row["id"]) for row in rows} for rows in (exact, approximate))
+    assert 0.9 * len(wanted) <= len(wanted & found) < len(wanted)
+
+
 def test_the_learned_encoder_is_saved_and_consistent(spark, any_dir, out):
     texts = {paper: search_text(entry) for paper, entry in current(table_rows(any_dir, "paper_entries")).items()}
     rows = rows_of(vectors.train_text_encoder(spark, any_dir, out))
