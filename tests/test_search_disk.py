@@ -37,3 +37,20 @@ def test_candidates_of_common_words_are_not_shuffled(spark, out):
     found = rows_of(search_pruned(index, questions, Ranking(10)))
     assert shuffled_bytes(spark) - before < 6e6
     assert_same_rows(found, rows_of(search_texts(documents, questions, Ranking(10))))
+
+
+def test_a_question_is_not_shuffled_once_for_each_cell(spark, out):
+    index = VectorIndex.build(random_vectors(spark, "id", 500), out, n_cells=32)
+    before = shuffled_bytes(spark)
+    assert len(rows_of(index.search(random_vectors(spark, "query_id", 8000), Ranking(3), n_probe=24))) == 24_000
+    assert shuffled_bytes(spark) - before < 6e6
+
+
+@pytest.mark.parametrize("ranking", [Ranking(3, carry=("paper",)), Ranking(3, best_per="paper")])
+def test_many_questions_get_the_same_neighbours_as_few(spark, out, ranking):
+    copies = random_vectors(spark, "n", 60).selectExpr("explode(sequence(n, 299, 60)) AS id", "embedding")
+    index = VectorIndex.build(copies.selectExpr("*", "id % 7 AS paper"), out, n_cells=6)
+    questions = random_vectors(spark, "query_id", 50)
+    expected = rows_of(index.search(questions, ranking, n_probe=4))
+    with configured(spark, {BROADCAST_QUERIES.name: 3, TILE_ROWS.name: 16}):
+        assert_same_rows(rows_of(index.search(questions, ranking, n_probe=4)), expected)
