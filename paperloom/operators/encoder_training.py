@@ -1,21 +1,24 @@
 """Learning a text encoder from the texts alone, by latent semantic analysis (Deerwester et al. 1990)."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperloom.functions.matrices import number_terms, to_lists, to_matrix
+from paperloom.functions.matrices import number_terms, slices, to_lists, to_matrix
 from paperloom.functions.text import terms
-from paperloom.models.encoders import TermVectorEncoder
+from paperloom.models.encoders import Encoder, TermVectorEncoder
 from paperloom.operators.summation import MAX_MODEL_NUMBERS, sum_over_batches
-from paperloom.sources.storage import save, together
+from paperloom.sources.storage import save, staging, together
 
 TERM_BUCKETS = 1 << 19
 
 _READS_PER_SENT_ROW = 8
+# A task works on only so many columns of the model at a time that they have this many numbers.
+_NUMBERS_PER_TASK = 1 << 21
 
 
 def train_encoder(
@@ -25,13 +28,20 @@ def train_encoder(
 
     Terms are hashed into ``n_buckets``, which bounds the model however large the vocabulary grows. Every
     bucket that occurs in ``min_df`` texts gets a vector, so terms may share one but none is left out.
-    Every pass reads all of ``texts``, so they should be a stored table. The matrix is never formed.
+    The ``texts`` are read once, and their buckets stored for the passes. The matrix is never formed.
     """
     if n_buckets * width > MAX_MODEL_NUMBERS:
         raise ValueError(f"{n_buckets} buckets of width {width} are too many to send to every task")
     bags = texts.select(F.transform(terms("text"), lambda term: F.crc32(term) % n_buckets).alias("terms"))
+    with staging(texts.sparkSession) as keep:
+        vocabulary, vectors = _learn_vectors(keep(bags), width, min_df, passes, seed)
+    return TermVectorEncoder(n_buckets, vocabulary, vectors)
+
+
+def _learn_vectors(bags: DataFrame, width: int, min_df: int, passes: int, seed: int) -> tuple[pa.Array, np.ndarray]:
+    """The buckets that enough rows have among their ``terms``, and a vector for each."""
     counts = bags.selectExpr("explode_outer(terms) AS bucket").groupBy("bucket").agg(F.expr("count(bucket) AS df"))
-    known, n_texts = together(texts.sparkSession, counts.where(f"df >= {max(min_df, 1)}").toArrow, texts.count)
+    known, n_texts = together(bags.sparkSession, counts.where(f"df >= {max(min_df, 1)}").toArrow, bags.count)
     known = known.sort_by("bucket")
     vocabulary = known["bucket"].combine_chunks()
     idf = np.log((n_texts + 1) / known["df"].to_numpy())
@@ -42,9 +52,21 @@ def train_encoder(
         bags = bags.coalesce(math.ceil(known["df"].to_numpy().mean() / _READS_PER_SENT_ROW))
         basis = np.random.default_rng(seed).standard_normal((len(vocabulary), rank))
         for _ in range(passes):
-            basis, _, _ = np.linalg.svd(_times_gram(bags, vocabulary, idf, basis), full_matrices=False)
+            for columns in slices(rank, _NUMBERS_PER_TASK // len(vocabulary)):
+                basis[:, columns] = _times_gram(bags, vocabulary, idf, basis[:, columns])
+            basis, _, _ = np.linalg.svd(basis, full_matrices=False)
         vectors[:, :rank] = basis * idf[:, None]
-    return TermVectorEncoder(n_buckets, vocabulary, vectors)
+    return vocabulary, vectors
+
+
+class SharedEncoder:
+    """An encoder of which each worker loads one copy. Sent with a function, it would also be kept there as bytes."""
+
+    def __init__(self, spark: SparkSession, encoder: Encoder):
+        self._shared = spark.sparkContext.broadcast(encoder)
+
+    def encode(self, texts: Sequence[str]) -> np.ndarray:
+        return self._shared.value.encode(texts)
 
 
 def save_encoder(spark: SparkSession, encoder: TermVectorEncoder, path: str) -> None:

@@ -7,7 +7,7 @@ from paperloom.functions.text import terms
 from paperloom.functions.times import utc_instant
 from paperloom.models.encoders import Encoder, HashingEncoder
 from paperloom.operators import dense
-from paperloom.operators.encoder_training import TERM_BUCKETS, save_encoder, train_encoder
+from paperloom.operators.encoder_training import TERM_BUCKETS, SharedEncoder, save_encoder, train_encoder
 from paperloom.operators.matching import Ranking
 from paperloom.operators.metadata import current_entries, with_search_text
 from paperloom.operators.quantization import CompressedVectors
@@ -49,7 +49,7 @@ def train_text_encoder(
     out_dir = out_dir or new_folder(spark, "encoder")
     papers = current_papers(spark, data_dir, "paper_id", "text")
     encoder = train_encoder(papers, n_buckets=n_buckets)
-    vectors = papers.select("paper_id", dense.embed("text", encoder).alias("embedding"))
+    vectors = papers.select("paper_id", dense.embed("text", SharedEncoder(spark, encoder)).alias("embedding"))
     saved, _ = together(
         spark, lambda: save(vectors, f"{out_dir}/vectors"), lambda: save_encoder(spark, encoder, f"{out_dir}/encoder")
     )
