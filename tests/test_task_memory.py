@@ -26,3 +26,10 @@ def test_a_task_trains_only_a_part_of_a_large_model(spark, monkeypatch):
     assert max(sizes) <= 1 << 21 < in_parts.vectors.size == sum(sizes)
     monkeypatch.setattr(encoder_training, "_NUMBERS_PER_TASK", 1 << 25)
     assert np.allclose(in_parts.vectors, encoder_training.train_encoder(texts, min_df=1, passes=1).vectors, atol=1e-6)
+
+
+def test_a_bulky_batch_is_cut_into_small_tables():
+    batch = pa.record_batch({"id": range(3000), "text": ["word " * 2000] * 3000})
+    tables = list(tables_of([batch], 32_768))
+    assert max(table.nbytes for table in tables) < 11 << 20
+    assert pa.concat_tables(tables).equals(pa.table(batch))
