@@ -33,3 +33,13 @@ def test_a_bulky_batch_is_cut_into_small_tables():
     tables = list(tables_of([batch], 32_768))
     assert max(table.nbytes for table in tables) < 11 << 20
     assert pa.concat_tables(tables).equals(pa.table(batch))
+
+
+def test_documents_with_many_tokens_are_scored_in_small_blocks(spark):
+    def by_block_size(block):
+        return lambda queries: np.full((queries.num_rows, block.num_rows), float(block.nbytes))
+
+    documents = spark.range(30_000, numPartitions=1).selectExpr("id", "array_repeat('word', 100) AS tokens")
+    asked = spark.sql("SELECT 1 AS query_id")
+    largest = match_broadcast(documents, asked.toArrow(), asked.schema, exhaustive(by_block_size), Ranking(1))
+    assert largest.first().score < 11 << 20
