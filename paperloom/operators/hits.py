@@ -2,7 +2,7 @@
 
 A list is one retriever's answer to one query. Hits without a score are ignored, and a document that
 was returned several times counts once, with its highest score. A standing query can hold a large
-share of the log, so nothing here puts a long list into one task.
+share of the log, so nothing here puts a long list into one task. A longer log gets more tasks, not larger ones.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from paperloom.operators.fusion import RETRIEVERS, candidates
 from paperloom.operators.ranking import rank_across_tasks, top_k
-from paperloom.operators.skew import HotKeys
+from paperloom.operators.skew import HotKeys, deal, tasks_for
+from paperloom.settings import cores
 
 LIST = ["query_id", "retriever"]
 
@@ -38,10 +39,10 @@ def logged_candidates(hits: DataFrame, ranks: bool = True, scaled: bool = False)
     All of an ordinary query's work happens after one shuffle. Hot queries are split across tasks.
     """
     values = ["score", *(["rank"] if ranks else []), *(["scaled"] if scaled else [])]
-    hot = HotKeys.find(hits, "query_id")
+    hot, n_tasks = HotKeys.find(hits, "query_id"), max(tasks_for(hits), cores(hits.sparkSession))
 
     whole_list = Window.partitionBy(*LIST)
-    ordinary = best_hits(hot.cold_rows(hits).repartition("query_id")).withColumns(
+    ordinary = best_hits(hot.cold_rows(hits).repartition(n_tasks, "query_id")).withColumns(
         {
             "rank": F.row_number().over(whole_list.orderBy(*_best_first())),
             "scaled": _scaled(lambda bound: f"{bound}(score) OVER (PARTITION BY query_id, retriever)"),
@@ -50,13 +51,15 @@ def logged_candidates(hits: DataFrame, ranks: bool = True, scaled: bool = False)
     if not hot:
         return candidates(ordinary, values)
 
-    long_lists = best_hits(hot.hot_rows(hits))
+    n_hot_tasks = tasks_for(hot.hot_rows(hits))
+    long_lists = best_hits(deal(hot.hot_rows(hits), n_hot_tasks, "query_id", "id"))
     if ranks:
-        long_lists = rank_across_tasks(long_lists, LIST, _best_first())
+        long_lists = rank_across_tasks(long_lists, LIST, _best_first(), n_hot_tasks)
     if scaled:
         # One row per hot query and retriever, and the hot queries are bounded.
         bounds = long_lists.groupBy(*LIST).agg(F.expr("min(score) AS min_score"), F.expr("max(score) AS max_score"))
         long_lists = long_lists.join(F.broadcast(bounds), LIST).withColumn("scaled", _scaled("{}_score".format))
+    long_lists = deal(long_lists, n_hot_tasks, "query_id", "id")
     return candidates(ordinary, values).unionByName(candidates(long_lists, values))
 
 

@@ -43,3 +43,48 @@ def test_documents_with_many_tokens_are_scored_in_small_blocks(spark):
     asked = spark.sql("SELECT 1 AS query_id")
     largest = match_broadcast(documents, asked.toArrow(), asked.schema, exhaustive(by_block_size), Ranking(1))
     assert largest.first().score < 11 << 20
+
+
+@pytest.fixture(scope="module")
+def long_log(spark, tmp_path_factory):
+    """24,000 hits of ten questions, one of which has half of them."""
+    folder = awkward_tables.write(tmp_path_factory.mktemp("long_log"), {})
+    hit = "if(id < 12000, 0, 1 + id % 9) AS query_id", "string(id div 2 % 6000) AS chunk_id"
+    side = "if(id % 2 = 0, 'lexical', 'dense') AS retriever"
+    content = "concat('text ', id) AS text", "array(array(float(1 + id % 5), float(id % 3))) AS token_vectors"
+    tables = {
+        "retrieval_hits": spark.range(24_000).selectExpr(*hit, side, "double(hash(id) % 500) AS score"),
+        "judgments": spark.range(0, 24_000, 13).selectExpr(*hit, "int(id % 4) AS grade"),
+        "passages": spark.range(5000).selectExpr("string(id) AS chunk_id", *content),
+        "search_queries": spark.range(10).selectExpr("id AS query_id", *content),
+    }
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), f"{folder}/{name}.parquet")
+    return folder
+
+
+def most_rows_shuffled_to_a_task(spark, job_group):
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    task_lists = [context.statusStore().taskList(stage, 0, 1000) for stage in stages]
+    metrics = (tasks.apply(place).taskMetrics() for tasks in task_lists for place in range(tasks.size()))
+    return max(found.get().shuffleReadMetrics().recordsRead() for found in metrics if found.isDefined())
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (evaluation.sweep_fusion_weight, evaluation_sql.SWEEP_FUSION_WEIGHT),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_long_log_is_shared_among_small_tasks(spark, long_log, query, sql):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", query.__name__)
+    try:
+        with configured(spark, {"spark.paperloom.taskRows": 2000, "spark.paperloom.hotKeyRows": 2000}):
+            found = rows_of(query(spark, long_log))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_rows_shuffled_to_a_task(spark, query.__name__) <= 8000
+    assert_same_rows(found, run_sql(long_log, sql).to_pylist())
