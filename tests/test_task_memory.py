@@ -76,6 +76,7 @@ def most_rows_shuffled_to_a_task(spark, job_group):
     "query, sql",
     [
         (evaluation.sweep_fusion_weight, evaluation_sql.SWEEP_FUSION_WEIGHT),
+        (evaluation.compare_retrievers, evaluation_sql.COMPARE_RETRIEVERS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
