@@ -78,6 +78,7 @@ def most_rows_shuffled_to_a_task(spark, job_group):
         (evaluation.sweep_fusion_weight, evaluation_sql.SWEEP_FUSION_WEIGHT),
         (evaluation.compare_retrievers, evaluation_sql.COMPARE_RETRIEVERS),
         (logged_hits.fuse_reciprocal_rank, logged_hits_sql.FUSE_RECIPROCAL_RANK),
+        (logged_hits.fuse_weighted_scores, logged_hits_sql.FUSE_WEIGHTED_SCORES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
