@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paperloom.models.scorers import PairScorer
 from paperloom.operators.matching import collect_if_small
 from paperloom.operators.ranking import top_scores
-from paperloom.operators.skew import HotKeys
+from paperloom.operators.skew import HotKeys, tasks_for
 from paperloom.settings import cores
 from paperloom.sources.storage import materialize, together
 
@@ -35,8 +35,10 @@ def rerank(
     else:
         candidates = materialize(candidates)
         long_lists, popular = together(spark, *(partial(HotKeys.find, candidates, key) for key in ("query_id", "id")))
+        n_tasks = tasks_for(candidates)
         # One side's features must travel with the pairs. A question's are the smaller.
-        pairs = popular.join(long_lists.join(candidates, asked, spread_by=["id"]), offered, how, ["query_id"])
+        with_question = long_lists.join(candidates, asked, spread_by=["id"], n_tasks=n_tasks)
+        pairs = popular.join(with_question, offered, how, ["query_id"], n_tasks)
     if scorer.costly:
         pairs = pairs.repartition(cores(spark))
     score = scorer.score(F.col("_question"), F.col("_passage"))
