@@ -30,7 +30,16 @@ def returned_pairs(hits: DataFrame) -> DataFrame:
 
 def top_hits(hits: DataFrame, k: int) -> DataFrame:
     """The first k documents of each list, with their ``rank``."""
-    return top_k(best_hits(hits), LIST, _best_first(), k)
+
+    def first_k(rows: DataFrame) -> DataFrame:
+        return top_k(best_hits(rows), LIST, _best_first(), k)
+
+    hits, n_tasks = hits.select(*LIST, "id", "score"), tasks_for(hits)
+    if n_tasks > 1 and (hot := HotKeys.find(hits, "query_id")):
+        long_lists = hot.hot_rows(hits)
+        shortened = first_k(deal(long_lists, tasks_for(long_lists), "query_id", "id"))
+        hits = hot.cold_rows(hits).unionByName(shortened.drop("rank"))
+    return first_k(deal(hits, n_tasks, "query_id"))
 
 
 def logged_candidates(hits: DataFrame, ranks: bool = True, scaled: bool = False) -> DataFrame:
@@ -91,10 +100,9 @@ def unjudged_pool(hits: DataFrame, judgments: DataFrame, depth: int) -> DataFram
 
 def overlap(hits: DataFrame, relevant: DataFrame, queries: DataFrame, depth: int) -> DataFrame:
     """Per query: the sizes of both cut lists, what they share, and where its relevant documents are."""
+    listed = top_hits(hits, depth).selectExpr("query_id", "id", "retriever AS seen_in")
     sightings = (
-        top_hits(hits, depth)
-        .selectExpr("query_id", "id", "retriever AS seen_in")
-        .union(relevant.selectExpr("query_id", "id", "'relevant'"))
+        deal(listed.union(relevant.selectExpr("query_id", "id", "'relevant'")), tasks_for(hits), "query_id", "id")
         .groupBy("query_id", "id")
         .agg(*(F.expr(f"any(seen_in = '{place}') AS {place}") for place in (*RETRIEVERS, "relevant")))
     )

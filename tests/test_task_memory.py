@@ -81,6 +81,7 @@ def most_rows_shuffled_to_a_task(spark, job_group):
         (logged_hits.fuse_weighted_scores, logged_hits_sql.FUSE_WEIGHTED_SCORES),
         (logged_hits.union_candidates, logged_hits_sql.UNION_CANDIDATES),
         (evaluation.rerank_gain, evaluation_sql.RERANK_GAIN),
+        (evaluation.retriever_overlap, evaluation_sql.RETRIEVER_OVERLAP),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
