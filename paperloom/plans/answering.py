@@ -6,7 +6,7 @@ from paperloom.models.answerers import Answerer
 from paperloom.operators.contexts import pack_contexts, with_answers
 from paperloom.operators.fusion import fuse_by_rank, unite
 from paperloom.operators.hits import logged_candidates
-from paperloom.operators.skew import HotKeys
+from paperloom.operators.skew import HotKeys, tasks_for
 from paperloom.plans.search import Retriever
 from paperloom.settings import cores
 from paperloom.sources.storage import materialize, save
@@ -33,8 +33,8 @@ def logged_contexts(
     hits: DataFrame, queries: DataFrame, documents: DataFrame, k: int = 5, max_chars: int = 2000
 ) -> DataFrame:
     """Each logged question's context, from the k best fused hits whose documents still exist."""
-    popular = HotKeys.find(hits, "id")
-    available = popular.join(logged_candidates(hits), documents.select("id"), spread_by=["query_id"])
+    popular, n_tasks = HotKeys.find(hits, "id"), tasks_for(hits)
+    available = popular.join(logged_candidates(hits), documents.select("id"), spread_by=["query_id"], n_tasks=n_tasks)
     return pack_contexts(fuse_by_rank(available, k), queries, documents, max_chars, popular)
 
 

@@ -82,6 +82,7 @@ def most_rows_shuffled_to_a_task(spark, job_group):
         (logged_hits.union_candidates, logged_hits_sql.UNION_CANDIDATES),
         (evaluation.rerank_gain, evaluation_sql.RERANK_GAIN),
         (evaluation.retriever_overlap, evaluation_sql.RETRIEVER_OVERLAP),
+        (logged_hits.pack_answer_context, logged_hits_sql.PACK_ANSWER_CONTEXT),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
