@@ -42,10 +42,17 @@ def top_hits(hits: DataFrame, k: int) -> DataFrame:
     return first_k(deal(hits, n_tasks, "query_id"))
 
 
-def logged_candidates(hits: DataFrame, ranks: bool = True, scaled: bool = False) -> DataFrame:
+def logged_candidates(
+    hits: DataFrame,
+    ranks: bool = True,
+    scaled: bool = False,
+    fuse: Callable[[DataFrame], DataFrame] = lambda united: united,
+) -> DataFrame:
     """``fusion.candidates`` of the whole lists, with each side's ranks, min-max scaled scores, or both.
 
     All of an ordinary query's work happens after one shuffle. Hot queries are split across tasks.
+    ``fuse`` turns the candidates into the result, and must treat each query on its own. It runs before both
+    kinds of queries are put together, since after that Spark would shuffle all of them again, to few tasks.
     """
     values = ["score", *(["rank"] if ranks else []), *(["scaled"] if scaled else [])]
     hot, n_tasks = HotKeys.find(hits, "query_id"), max(tasks_for(hits), cores(hits.sparkSession))
@@ -58,7 +65,7 @@ def logged_candidates(hits: DataFrame, ranks: bool = True, scaled: bool = False)
         }
     )
     if not hot:
-        return candidates(ordinary, values)
+        return fuse(candidates(ordinary, values))
 
     n_hot_tasks = tasks_for(hot.hot_rows(hits))
     long_lists = best_hits(deal(hot.hot_rows(hits), n_hot_tasks, "query_id", "id"))
@@ -69,7 +76,7 @@ def logged_candidates(hits: DataFrame, ranks: bool = True, scaled: bool = False)
         bounds = long_lists.groupBy(*LIST).agg(F.expr("min(score) AS min_score"), F.expr("max(score) AS max_score"))
         long_lists = long_lists.join(F.broadcast(bounds), LIST).withColumn("scaled", _scaled("{}_score".format))
     long_lists = deal(long_lists, n_hot_tasks, "query_id", "id")
-    return candidates(ordinary, values).unionByName(candidates(long_lists, values))
+    return fuse(candidates(ordinary, values)).unionByName(fuse(candidates(long_lists, values)))
 
 
 def top_papers(hits: DataFrame, papers_of: DataFrame, k: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import product
+from math import prod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from paperloom.operators.metrics import (
 )
 from paperloom.operators.question_sets import sentence_questions, title_questions
 from paperloom.operators.rerank import rerank
-from paperloom.operators.skew import spread
+from paperloom.operators.skew import deal, spread, tasks_for
 from paperloom.plans.search import Retriever
 from paperloom.sources.storage import materialize, save, together
 
@@ -133,7 +134,7 @@ def compare_widths(
 
 def grade_logged_lists(hits: DataFrame, queries: DataFrame, judgments: DataFrame, depth: int) -> DataFrame:
     """``grade_run`` for each retriever's logged lists."""
-    return grade_run(top_hits(hits, depth), relevant_grades(judgments), queries, {"retriever": RETRIEVERS}, depth)
+    return _graded(top_hits(hits, depth), judgments, queries, {"retriever": RETRIEVERS}, depth)
 
 
 def paper_level_curves(
@@ -155,9 +156,9 @@ def sweep_dense_weight(hits: DataFrame, queries: DataFrame, judgments: DataFrame
 
 def hybrid_gains(hits: DataFrame, queries: DataFrame, judgments: DataFrame) -> DataFrame:
     """How far rank fusion beats each single retriever in nDCG, question by question."""
-    run = fused_and_single(logged_candidates(hits), NDCG_K)
+    run = logged_candidates(hits, fuse=lambda united: fused_and_single(united, NDCG_K))
     per_query = _ndcg_per_query(run, judgments, queries, {"retriever": [*RETRIEVERS, "hybrid"]})
-    return paired_gains(per_query, "retriever", "hybrid", RETRIEVERS, "ndcg")
+    return paired_gains(deal(per_query, tasks_for(queries), "query_id"), "retriever", "hybrid", RETRIEVERS, "ndcg")
 
 
 def rerank_gains(
@@ -176,8 +177,14 @@ def _paper_grades(judgments: DataFrame, papers_of: DataFrame) -> DataFrame:
     return relevant_grades(judged.selectExpr("query_id", "base_id AS id", "grade"))
 
 
+def _graded(run: DataFrame, judgments: DataFrame, queries: DataFrame, variants: Mapping, depth: int) -> DataFrame:
+    """``grade_run`` in tasks of bounded size. The run is sized by its queries, since counting it would compute it."""
+    n_tasks = max(tasks_for(judgments), tasks_for(queries, weight=depth * prod(map(len, variants.values()))))
+    return grade_run(run, relevant_grades(judgments, n_tasks), queries, variants, depth, n_tasks)
+
+
 def _ndcg_per_query(run: DataFrame, judgments: DataFrame, queries: DataFrame, variants: Mapping) -> DataFrame:
-    return with_ndcg(grade_run(run, relevant_grades(judgments), queries, variants, NDCG_K), NDCG_K)
+    return with_ndcg(_graded(run, judgments, queries, variants, NDCG_K), NDCG_K)
 
 
 def _stacked(runs: Mapping[str, DataFrame], variant: str) -> DataFrame:

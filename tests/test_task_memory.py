@@ -95,3 +95,39 @@ def test_a_long_log_is_shared_among_small_tasks(spark, long_log, query, sql):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert most_rows_shuffled_to_a_task(spark, query.__name__) <= 8000
     assert_same_rows(found, run_sql(long_log, sql).to_pylist())
+
+
+@pytest.fixture(scope="module")
+def wide_log(spark, tmp_path_factory):
+    """24,000 hits, all judged: 3,000 of one question, and so few of each other one that no cut removes any."""
+    folder = awkward_tables.write(tmp_path_factory.mktemp("wide_log"), {})
+    hit = "if(id < 3000, 0, id div 10) AS query_id", "string(id * 3 div 4) AS chunk_id"
+    side = "if(id % 2 = 0, 'lexical', 'dense') AS retriever"
+    tables = {
+        "retrieval_hits": spark.range(24_000).selectExpr(*hit, side, "double(hash(id) % 500) AS score"),
+        "judgments": spark.range(24_000).selectExpr(*hit, "pmod(hash(id, 1), 4) AS grade"),
+        "search_queries": spark.range(2390).selectExpr("id AS query_id"),
+    }
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (evaluation.compare_retrievers, evaluation_sql.COMPARE_RETRIEVERS),
+        (evaluation.ndcg_at_10, evaluation_sql.NDCG_AT_10),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_many_questions_are_ranked_and_graded_in_small_tasks(spark, wide_log, query, sql):
+    job_group = f"{query.__name__} of many questions"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", job_group)
+    try:
+        with configured(spark, {"spark.paperloom.taskRows": 2000, "spark.paperloom.hotKeyRows": 2000}):
+            found = rows_of(query(spark, wide_log))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_rows_shuffled_to_a_task(spark, job_group) <= 4000
+    assert_same_rows(found, run_sql(wide_log, sql).to_pylist())
