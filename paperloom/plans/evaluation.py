@@ -165,7 +165,8 @@ def rerank_gains(
     hits: DataFrame, queries: DataFrame, documents: DataFrame, judgments: DataFrame, scorer: PairScorer, depth: int = 50
 ) -> DataFrame:
     """Per question, ndcg_before and ndcg_after reranking its ``depth`` best fused hits."""
-    fused = fuse_by_rank(logged_candidates(hits), depth).selectExpr("query_id", "id", "rank AS fused_rank")
+    best = logged_candidates(hits, fuse=lambda united: fuse_by_rank(united, depth))
+    fused = best.selectExpr("query_id", "id", "rank AS fused_rank")
     reranked = rerank(fused, queries, documents, scorer, depth, keep_unknown=True)
     run = reranked.selectExpr("query_id", "id", "stack(2, 'before', fused_rank, 'after', rank) AS (moment, rank)")
     moments = ["before", "after"]

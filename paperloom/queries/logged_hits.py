@@ -29,7 +29,7 @@ def union_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuse_reciprocal_rank(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """One ranking per question from the two engines' ranks."""
-    fused = fusion.fuse_by_rank(logged_candidates(_hits(spark, data_dir)), k)
+    fused = logged_candidates(_hits(spark, data_dir), fuse=lambda united: fusion.fuse_by_rank(united, k))
     return fused.selectExpr(*_RUN, "int(lexical_rank IS NOT NULL) + int(dense_rank IS NOT NULL) AS n_lists")
 
 
