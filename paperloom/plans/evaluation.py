@@ -150,7 +150,9 @@ def paper_level_curves(
 def sweep_dense_weight(hits: DataFrame, queries: DataFrame, judgments: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Mean nDCG of score fusion for every ``dense_percent``."""
     variants = {"dense_percent": percents}
-    run = fuse_by_each_weight(logged_candidates(hits, ranks=False, scaled=True), NDCG_K, percents)
+    run = logged_candidates(
+        hits, ranks=False, scaled=True, fuse=lambda united: fuse_by_each_weight(united, NDCG_K, percents)
+    )
     return means(_ndcg_per_query(run, judgments, queries, variants), variants, ["ndcg"])
 
 

@@ -35,7 +35,12 @@ def fuse_reciprocal_rank(spark: SparkSession, data_dir: str, k: int = 50) -> Dat
 
 def fuse_weighted_scores(spark: SparkSession, data_dir: str, k: int = 50, dense_weight: float = 0.5) -> DataFrame:
     """One ranking per question from the two engines' scores, each rescaled to lie between 0 and 1."""
-    fused = fusion.fuse_by_score(logged_candidates(_hits(spark, data_dir), ranks=False, scaled=True), k, dense_weight)
+    fused = logged_candidates(
+        _hits(spark, data_dir),
+        ranks=False,
+        scaled=True,
+        fuse=lambda united: fusion.fuse_by_score(united, k, dense_weight),
+    )
     return fused.selectExpr(*_RUN, "lexical_scaled AS lexical", "dense_scaled AS dense")
 
 
