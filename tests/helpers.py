@@ -1,6 +1,7 @@
 """Comparing results, and plain Python versions of the basic definitions."""
 
 import math
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager
 
@@ -40,6 +41,21 @@ def configured(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stages_run(spark):
+    """Gives a list that holds, once the block has ended, Spark's counters for each stage that ran in it."""
+    context, job_group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", job_group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [stage for stage in map(store.lastStageAttempt, sorted(ids)) if stage.numCompleteTasks()]
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
