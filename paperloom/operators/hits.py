collapse_hits_to_papers: shuffle the hit log twice instead of four times

Symptom: Turning passage hits into papers shuffled 261 MB for 0.07 GB of input.
Evidence: Dropping repeats, joining the passages, grouping by paper and ranking each had a shuffle of most of the 2.2 million hits: 58, 60, 70 and 48 MB.
Fix: One shuffle by passage now serves the repeats and the join, and one by question the grouping and ranking. Task counts follow the rows, frequent questions and passages are split, and no table is broadcast. paper_level_metric_curves shares this step.
Effect: at 1 GB of input CPU 543 -> 580 s, shuffle 2.78 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 539 -> 235 MB; at 6 GB of input CPU 2114 -> 1802 s, shuffle 17.71 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.46 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 573 -> 537 MB; with hot keys, at 1 GB of input CPU 554 -> 523 s, shuffle 2.23 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.88 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 405 -> 235 MB.

@@ -83,15 +83,26 @@ def top_papers(hits: DataFrame, papers_of: DataFrame, k: int) -> DataFrame:
     """Each list's k best papers, given ``(id, base_id)`` rows. Documents of no paper are dropped.
 
     A paper has the score of its best document, ``best_id``, and ``n_hits`` documents in the list.
+    A long log is shuffled twice: by document to drop repeats and find the papers, then by query to rank them.
     """
-    per_paper = (
-        HotKeys.find(hits, "id")
-        .join(best_hits(hits), papers_of, spread_by=["query_id"])
-        .groupBy(*LIST, "base_id")
-        .agg(F.expr("min(struct(-score AS cost, id)) AS best"), F.expr("count(*) AS n_hits"))
-        .selectExpr(*LIST, "base_id", "-best.cost AS score", "best.id AS best_id", "n_hits")
-    )
-    return top_k(per_paper, LIST, [F.desc("score"), "base_id"], k)
+    # After either shuffle a task holds its rows in two steps.
+    n_tasks, order = tasks_for(hits, weight=2), [F.desc("score"), "base_id"]
+
+    def best_papers(rows: DataFrame, *share: str) -> DataFrame:
+        per_paper = (
+            deal(rows, n_tasks, "query_id", *share)
+            .groupBy(*LIST, *share, "base_id")
+            .agg(F.expr("min(struct(-score AS cost, id)) AS best"), F.expr("count(*) AS n_hits"))
+            .selectExpr(*LIST, *share, "base_id", "-best.cost AS score", "best.id AS best_id", "n_hits")
+        )
+        return top_k(per_paper, [*LIST, *share], order, k)
+
+    found = _with_papers(hits, papers_of, n_tasks)
+    if n_tasks > 1 and (long_lists := HotKeys.find(hits, "query_id")):
+        # A long list is split by paper, so its k best papers are among the k best of its shares.
+        finalists = best_papers(long_lists.with_share(found, "base_id"), "_share")
+        return top_k(finalists.drop("_share", "rank"), LIST, order, k)
+    return best_papers(found)
 
 
 def unjudged_pool(hits: DataFrame, judgments: DataFrame, depth: int) -> DataFrame:
@@ -128,6 +139,22 @@ def overlap(hits: DataFrame, relevant: DataFrame, queries: DataFrame, depth: int
     return queries.select("query_id").join(counts, "query_id", "left").fillna(0, list(conditions))
 
 
+def _with_papers(hits: DataFrame, papers_of: DataFrame, n_tasks: int) -> DataFrame:
+    """``best_hits`` with their ``base_id``. In a long log, the task that drops a document's repeats also joins it."""
+    popular = HotKeys.find(hits, "id")
+    if n_tasks <= 1:
+        return popular.join(best_hits(hits), papers_of, spread_by=["query_id"])
+    # A task looks up its part of ``papers_of`` in memory, so that part must be bounded too.
+    n_tasks = max(n_tasks, tasks_for(papers_of))
+    lookup = deal(papers_of, n_tasks, "id").hint("shuffle_hash")
+    ordinary = best_hits(deal(popular.cold_rows(hits), n_tasks, "id")).join(lookup, "id")
+    if not popular:
+        return ordinary
+    # These lose their repeats before they are shuffled, since all of them may belong to one list.
+    frequent = best_hits(popular.hot_rows(hits))
+    return ordinary.unionByName(popular.join(frequent, popular.hot_rows(papers_of), spread_by=["query_id"]))
+
+
 def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("id")]
 

@@ -89,5 +89,10 @@ class HotKeys:
         on = [self.key, "_share"]
         return deal(left, n_tasks, *on).join(deal(right, n_tasks, *on), on, how).drop("_share")
 
+    def with_share(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Adds ``_share``, which deals out the rows of a hot key by a hash of ``spread_by``. Other rows have 0."""
+        share = F.expr(f"pmod(hash({spread_by}), coalesce(_splits, 1))")
+        return self._match(rows, "left").withColumn("_share", share).drop("_hot_key", "_splits")
+
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self.splits, F.expr(f"{self.key} <=> _hot_key"), how)
