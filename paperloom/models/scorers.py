@@ -67,7 +67,10 @@ class LateInteraction:
     def features(self) -> Column:
         return F.col("token_vectors")
 
-    def score(self, question: Column, passage: Column) -> Column:
+    def score(self, question: Column | pa.Array, passage: Column | pa.Array) -> Column | pa.Array:
+        """Takes columns or, inside a task, Arrow arrays."""
+        if isinstance(question, pa.Array):
+            return _max_similarity(question, passage)
         return F.arrow_udf(_max_similarity, "double")(question, passage)
 
 

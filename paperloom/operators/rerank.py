@@ -1,17 +1,26 @@
 """Reordering candidates with a scorer that is too costly to run on the whole corpus."""
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from paperloom.models.scorers import PairScorer
+from paperloom.models.scorers import LateInteraction, PairScorer
 from paperloom.operators.matching import collect_if_small
 from paperloom.operators.ranking import top_scores
-from paperloom.operators.skew import HotKeys, tasks_for
-from paperloom.settings import cores
+from paperloom.operators.skew import HotKeys, deal, tasks_for
+from paperloom.settings import TASK_ROWS, cores
 from paperloom.sources.storage import materialize, together
 
+# A task that sorts only scores can take this many times the pairs of one that sorts them with their matrices.
+_STREAMED_PAIRS = 4
+# This many numbers of a matrix take about the memory of one bare pair.
+_NUMBERS_PER_ROW = 24
+
 
 def rerank(
     candidates: DataFrame,
@@ -38,6 +47,13 @@ def rerank(
         n_tasks = tasks_for(candidates)
         # One side's features must travel with the pairs. A question's are the smaller.
         with_question = long_lists.join(candidates, asked, spread_by=["id"], n_tasks=n_tasks)
+        # A subclass may score columns only.
+        if n_tasks > 1 and type(scorer) is LateInteraction:
+            pairs = _look_up_matrices(popular.cold_rows(with_question), documents, scorer, how, n_tasks)
+            if popular:
+                hot_pairs, hot_passages = popular.hot_rows(with_question), popular.hot_rows(offered)
+                pairs = pairs.unionByName(popular.join(hot_pairs, hot_passages, how, ["query_id"], n_tasks))
+            return top_scores(_score_in_batches(pairs.drop("score"), scorer), k)
         pairs = popular.join(with_question, offered, how, ["query_id"], n_tasks)
     if scorer.costly:
         pairs = pairs.repartition(cores(spark))
@@ -45,3 +61,32 @@ def rerank(
     if keep_unknown:
         score = F.when(F.isnull("_passage"), 0.0).otherwise(score)
     return top_scores(pairs.withColumn("score", score).drop("_question", "_passage"), k)
+
+
+def _look_up_matrices(
+    pairs: DataFrame, documents: DataFrame, scorer: LateInteraction, how: str, n_tasks: int
+) -> DataFrame:
+    """Adds ``_passage`` to pairs that would take ``n_tasks`` to sort. A task holds a bounded part of the passages.
+
+    The pairs stream past that part unsorted, so fewer tasks suffice. That matters because a question's matrix
+    is shuffled to every task that has one of its candidates, whereas its repeats within a task compress well.
+    """
+    spark, matrix = pairs.sparkSession, scorer.features()
+    n_numbers = F.coalesce(F.size(matrix) * F.size(F.get(matrix, 0)), F.lit(0))
+    # Without its numbers, an entry of the hash table counts for two rows.
+    n_rows = documents.agg(F.sum(2 + n_numbers / _NUMBERS_PER_ROW)).first()[0] or 0
+    n_tasks = math.ceil(max(n_tasks / _STREAMED_PAIRS, n_rows / TASK_ROWS.get(spark), cores(spark)))
+    # The columns are chosen after the shuffle, since Spark widens a join of two bare shuffles to its default.
+    lookup = deal(documents, n_tasks, "id").select("id", matrix.alias("_passage"))
+    return deal(pairs, n_tasks, "id").join(lookup.hint("shuffle_hash"), "id", how)
+
+
+def _score_in_batches(pairs: DataFrame, scorer: LateInteraction) -> DataFrame:
+    """Replaces both matrices with their ``score``. For a score column, Spark would queue them until it is ready."""
+    sides = ["_question", "_passage"]
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns(sides).append_column("score", scorer.score(*(batch[side] for side in sides)))
+
+    return pairs.mapInArrow(score_batches, StructType(list(pairs.drop(*sides).schema)).add("score", "double"))

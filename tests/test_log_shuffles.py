@@ -2,13 +2,16 @@
 
 import pytest
 
-from paperloom.operators.hits import top_papers
-from paperloom.settings import HOT_KEY_ROWS, TASK_ROWS
-from tests.helpers import configured, stages_run
+from paperloom.models.scorers import LateInteraction
+from paperloom.operators.hits import returned_pairs, top_papers
+from paperloom.operators.rerank import rerank
+from paperloom.settings import BROADCAST_QUERIES, HOT_KEY_ROWS, TASK_ROWS, cores
+from tests.helpers import assert_same_rows, configured, rows_of, stages_run
 
 N_HITS = 24_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_TASKS = {**NO_BROADCASTS, TASK_ROWS.name: 4000, HOT_KEY_ROWS.name: 1000}
+MANY_QUESTIONS = {**SMALL_TASKS, BROADCAST_QUERIES.name: 1}
 
 
 def most_rows_read_by_a_task(spark, stages):
@@ -78,3 +81,66 @@ def test_odd_hits_become_the_same_papers_on_every_path(spark, task_rows, hot_row
         (1, None, "a", 0.3, "a1", 1, 1),
         (None, "dense", "a", 0.1, "a2", 1, 1),
     ]
+
+
+def matrices(spark, key, n_rows, n_tokens):
+    vectors = f"transform(sequence(1, {n_tokens}), t -> transform(sequence(1, 16), i -> float(hash(id, t, i))))"
+    return spark.range(n_rows, numPartitions=2).selectExpr(f"id AS {key}", f"{vectors} AS token_vectors")
+
+
+def test_a_question_is_shuffled_to_few_tasks(spark):
+    questions, passages = matrices(spark, "query_id", 120, 8), matrices(spark, "id", 600, 2)
+    pairs = returned_pairs(log_of(spark))
+    with configured(spark, {**MANY_QUESTIONS, TASK_ROWS.name: 250}), stages_run(spark) as stages:
+        found = rows_of(rerank(pairs, questions, passages, LateInteraction(), 10))
+    matrix_bytes, n_copies = 8 * 16 * 4, max(30, cores(spark))
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 120 * n_copies * matrix_bytes + 20 * N_HITS
+    assert_same_rows(found, rows_of(rerank(pairs, questions, passages, LateInteraction(), 10)))
+
+
+def test_the_matrices_of_many_pairs_are_neither_sorted_nor_queued(spark, capsys):
+    questions, passages = matrices(spark, "query_id", 120, 2), matrices(spark, "id", 600, 2)
+    with configured(spark, MANY_QUESTIONS):
+        rerank(returned_pairs(log_of(spark)), questions, passages, LateInteraction(), 10).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [id" in plan and "ArrowEvalPython" not in plan
+
+
+def test_long_passages_are_looked_up_in_small_parts(spark):
+    questions, passages = matrices(spark, "query_id", 120, 2), matrices(spark, "id", 600, 400)
+    with configured(spark, MANY_QUESTIONS), stages_run(spark) as stages:
+        rerank(returned_pairs(log_of(spark)), questions, passages, LateInteraction(), 10).collect()
+    assert max(stage.numTasks() for stage in stages) >= 600 * 400 * 16 * 4 / (100 * 4000)
+
+
+def test_a_passage_in_every_list_is_looked_up_by_many_tasks(spark):
+    questions, passages = matrices(spark, "query_id", 8000, 2), matrices(spark, "id", 600, 2)
+    pairs = returned_pairs(log_of(spark, "id div 3", "if(id % 3 = 0, 0, pmod(hash(id), 600))"))
+    with configured(spark, MANY_QUESTIONS), stages_run(spark) as stages:
+        found = rows_of(rerank(pairs, questions, passages, LateInteraction(), 2))
+    scoring = [stage for stage in stages if stage.shuffleReadRecords() > 20_000 and stage.shuffleWriteRecords()][-1:]
+    assert most_rows_read_by_a_task(spark, scoring) < 8000
+    assert_same_rows(found, rows_of(rerank(pairs, questions, passages, LateInteraction(), 2)))
+
+
+@pytest.mark.parametrize("keep_unknown", [False, True])
+@pytest.mark.parametrize("settings", [{}, {TASK_ROWS.name: 4}, {TASK_ROWS.name: 4, HOT_KEY_ROWS.name: 1}])
+def test_odd_pairs_are_reranked_alike_on_every_path(spark, settings, keep_unknown):
+    vectors = "token_vectors array<array<float>>"
+    asked = [(1, [[1.0, 0.0]]), (2, None), (None, [[1.0, 0.0]])]
+    offered = [*[("twice", [[2.0, 0.0]])] * 2, ("opposite", [[-1.0, 0.0]]), ("empty", []), ("null", None), (None, [])]
+    listed = [(1, name) for name in ("twice", "opposite", "empty", "null", "unknown", None)]
+    pairs = spark.createDataFrame([*listed, (2, "twice"), (3, "twice"), (None, "empty")], "query_id long, id string")
+    questions = spark.createDataFrame(asked, f"query_id long, {vectors}")
+    passages = spark.createDataFrame(offered, f"id string, {vectors}")
+    with configured(spark, {**MANY_QUESTIONS, **settings}):
+        found = rerank(pairs, questions, passages, LateInteraction(), 10, keep_unknown).sort("query_id", "rank")
+        without_passages = rerank(pairs, questions, passages.limit(0), LateInteraction(), 10, keep_unknown)
+        assert without_passages.count() == (7 if keep_unknown else 0)
+        zeros = [None, "empty", "null", "unknown"] if keep_unknown else ["empty", "null"]
+        assert [(row.query_id, row.id, row.score) for row in found.collect()] == [
+            *[(1, "twice", 1.0)] * 2,
+            *((1, name, 0.0) for name in zeros),
+            (1, "opposite", -1.0),
+            *[(2, "twice", 0.0)] * 2,
+        ]
