@@ -125,6 +125,8 @@ def process_papers(
     spark = entries.sparkSession
     jobs = keep(_with_cache_state(metadata.to_papers(entries, tools.source), cache))
     texts, errors = _obtain_texts(jobs, tools, cache)
+    # Both the papers and the outcomes need these, and they come from several tables.
+    errors = keep(errors)
 
     standing = jobs.join(errors, "paper_id", "left_anti").select(*PAPER_COLUMNS)
     papers = write("papers", standing.join(texts, "paper_id"))
@@ -207,9 +209,9 @@ def _obtain_texts(jobs: DataFrame, tools: Tools, cache: PaperCache) -> tuple[Dat
     """
     is_waiting = "need_extract AND NOT needed_fetch"
     old_documents, old_texts = cache.documents(), cache.texts()
-    (n_waiting, n_ready), downloads = together(
+    (n_waiting, n_ready, n_undecodable), downloads = together(
         jobs.sparkSession,
-        jobs.selectExpr(f"count_if({is_waiting})", "count_if(NOT need_extract)").first,
+        jobs.selectExpr(f"count_if({is_waiting})", "count_if(NOT need_extract)", "count_if(NOT decodable)").first,
         lambda: cache.download_missing(jobs.select("paper_id", "pdf_url", "need_extract"), tools.host),
     )
 
@@ -222,12 +224,15 @@ def _obtain_texts(jobs: DataFrame, tools: Tools, cache: PaperCache) -> tuple[Dat
     texts = new_texts.union(old_texts) if n_ready else new_texts
 
     not_fetched = failures(downloads, "paper_id", "fetch")
+    errors = not_fetched.union(failures(unreadable, "paper_id", "extract"))
+    if not n_undecodable:
+        return texts, errors
     undecodable = (
         jobs.where("NOT decodable")
         .join(not_fetched, "paper_id", "left_anti")
         .selectExpr("paper_id", "'extract'", "'bad_encoding'", "'the cached text is not valid UTF-8'")
     )
-    return texts, not_fetched.union(failures(unreadable, "paper_id", "extract")).union(undecodable)
+    return texts, errors.union(undecodable)
 
 
 def _outcomes(jobs: DataFrame, errors: DataFrame, papers: DataFrame, chunks: DataFrame) -> DataFrame:

@@ -1,7 +1,14 @@
 """A result that is already stored must not be worked out again from a larger table."""
 
+import pytest
+
 from paperloom.operators.bm25 import CorpusStats
 from paperloom.operators.lexical_index import LexicalIndex
+from paperloom.plans.cache import PaperCache
+from paperloom.plans.corpus import Tools, process_papers
+from paperloom.sources.hosts import RecordedHost
+from paperloom.sources.storage import materialize, save
+from paperloom.sources.tables import SCHEMAS
 from tests.helpers import stages_run
 
 
@@ -22,3 +29,41 @@ def test_index_totals_count_odd_documents_and_follow_removals(spark, out):
     assert index.stats() == CorpusStats(6, 10)
     index.update(spark.sql("SELECT 5 AS id, 'd d' AS text"), removed=documents.where("id IN (2, 4)"))
     assert index.stats() == CorpusStats(5, 9)
+
+
+@pytest.fixture
+def build(spark, out):
+    """Builds a corpus of odd papers. Gives each one's error, and the files that each table was made from."""
+
+    def table(name, rows):
+        return spark.createDataFrame(rows, SCHEMAS[name])
+
+    # The papers, answers and corrupted bytes are made up for the test.
+    urls = {"good": "good", "twin": "good", "no_url": None, "lost": "lost", "empty": "empty"}
+    entries = table("paper_entries", [{"entry_id": f"/abs/{name}", "pdf_url": url} for name, url in urls.items()])
+    answers = [*[("good", 1, 200, None, b"Some words.")] * 2, ("empty", 1, 200, None, b"")]
+    tools = Tools(RecordedHost(table("fetch_responses", answers)))
+    cache, sources = PaperCache(spark, f"{out}/cache"), {}
+
+    def write(name, rows):
+        sources[name] = " ".join(rows.inputFiles())
+        return save(rows, f"{out}/{name}")
+
+    def run(corrupted=()):
+        files = [{"file_path": f"texts/{name}.txt", "content": b"\xff"} for name in corrupted]
+        cache.import_texts(table("cache_files", files), entries)
+        errors = process_papers(entries, tools, cache, materialize, write).errors
+        return sorted((row.paper_id, row.error_class) for row in errors.collect()), sources
+
+    return run
+
+
+def test_a_build_gathers_its_failures_once(build):
+    _, sources = build()
+    assert "table=failed_" not in sources["papers"] + sources["outcomes"]
+
+
+@pytest.mark.parametrize("corrupted", [[], ["twin", "lost"]])
+def test_a_build_reports_each_failed_paper_once(build, corrupted):
+    failed = [("empty", "empty_document"), ("lost", "no_answer"), ("no_url", "no_url")]
+    assert build(corrupted)[0] == failed + [("twin", "bad_encoding")] * bool(corrupted)
